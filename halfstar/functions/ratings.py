@@ -36,16 +36,21 @@ def half_steps() -> Column:
 
 
 def draw_digest(seed: int) -> Column:
-    """A row's lottery ticket: the hexadecimal MD5 of ``seed|user_id|movie_id|ts``.
+    """The order in which rows are drawn: the hexadecimal MD5 of ``seed|user_id|movie_id|ts``.
 
     It depends on the row alone, so draws are the same on any cluster, in any input order and after any retry.
     """
     return F.md5(F.concat_ws("|", F.lit(seed), "user_id", "movie_id", "ts"))
 
 
+def digest_number(seed: int, digits: int) -> Column:
+    """The number that the first ``digits`` digits of the row's digest spell, at most 15 of them."""
+    return F.conv(F.substring(draw_digest(seed), 1, digits), 16, 10).cast("bigint")
+
+
 def fold_number(folds: int, seed: int) -> Column:
-    """A repeatable fold from 0 to ``folds - 1``, taken from the first eight digits of the row's ticket."""
-    return (F.conv(F.substring(draw_digest(seed), 1, 8), 16, 10).cast("bigint") % folds).cast("int")
+    """A repeatable fold from 0 to ``folds - 1``."""
+    return (digest_number(seed, digits=8) % folds).cast("int")
 
 
 def recency() -> Column:

@@ -5,15 +5,14 @@ Every penalty gets a complete, exact fit, but they all share the data movement:
 1. A movie's effect at any penalty follows from two numbers, its count and its total. Those are joined to the ratings.
 2. The ratings are shuffled by user, once. Each task fits the movie and user effects for every penalty and reports
    sums only (see :mod:`halfstar.models.sweep_task`). Hot users are salted, and their sums are taken beforehand.
-3. The catalog factors are fitted from those sums, and the test error is corrected for them algebraically, on tables
-   that have a row per genre string, age or year.
+3. The catalog factors are fitted from those sums, and the test error is corrected for them algebraically, in three
+   small shuffles with a row per genre string, age or year.
 
 Several trials, such as the folds of a cross-validation, share the same shuffles too.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +24,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.functions.moments import sum_or_zero, summed
 from halfstar.functions.times import utc_year
 from halfstar.models import sweep_task
-from halfstar.models.effects import AGE, CATALOG_FACTORS, FIVE_FACTORS, MOVIE, TWO_FACTORS, USER
-from halfstar.models.sweep_task import CATALOG_STAGE_ERROR, LEVEL, OVERLAP, USER_STAGE_ERROR, SweepTask, TrialFacts
+from halfstar.models.effects import AGE, CATALOG_FACTORS, MOVIE, RELEASE_YEAR, USER
+from halfstar.models.sweep_task import (
+    FIVE_FACTOR_ERROR,
+    TWO_FACTOR_ERROR,
+    FitCatalogFactor,
+    FitMoviesAndUsers,
+    TrialFacts,
+    level_name,
+)
 from halfstar.operators.features import age, movie_features
 from halfstar.operators.joins import SALT, hot_keys, key_counts, lookup, with_salt
-from halfstar.operators.reshape import union_all
-from halfstar.session import cached, concurrently, small_table
+from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sweep_task)
@@ -86,21 +91,20 @@ def sweep(
         for number, trial in enumerate(trials)
         if means[number] is not None
     }
-    task = SweepTask(penalties, facts, np.array(hot_users, dtype=np.int64), () if movies is None else CATALOG_FACTORS)
+    catalog_factors = () if movies is None else CATALOG_FACTORS
     arranged = _arrange_by_user(ratings, movie_sums, small_table(spark, hot, f"{USER} bigint, pieces int"))
-    sums = arranged.mapInArrow(task, from_arrow_schema(sweep_task.SUMS_SCHEMA))
-
-    if movies is None:
-        stages = {USER_STAGE_ERROR: len(TWO_FACTORS)}
-        errors = _add_up(_task_errors(sums))
-    else:
-        stages = {USER_STAGE_ERROR: len(TWO_FACTORS), CATALOG_STAGE_ERROR: len(FIVE_FACTORS)}
-        errors = _errors_with_catalog_factors(materialize(sums), penalties)
+    first_task = FitMoviesAndUsers(penalties, facts, np.array(hot_users, dtype=np.int64), catalog_factors)
+    sums = arranged.mapInArrow(first_task, from_arrow_schema(sweep_task.SUMS_SCHEMA))
+    for factor in catalog_factors:
+        sums = sums.repartition("trial", "level").mapInArrow(FitCatalogFactor(factor, penalties), sums.schema)
+
+    errors = _total_errors(sums)
+    models = {2: TWO_FACTOR_ERROR} if movies is None else {2: TWO_FACTOR_ERROR, 5: FIVE_FACTOR_ERROR}
     result = [
-        (number, n_factors, penalty, *errors.get((number, kind, slot), (0, 0.0)))
+        (number, n_factors, penalty, round(errors[number, model, 0]), errors[number, model, place])
         for number in range(len(trials))
-        for kind, n_factors in stages.items()
-        for slot, penalty in enumerate(penalties)
+        for n_factors, model in models.items()
+        for place, penalty in enumerate(penalties, start=1)
     ]
     return small_table(spark, result, _RESULT_SCHEMA)
 
@@ -131,14 +135,14 @@ def _movie_sums(ratings: DataFrame, trials: Sequence[Trial], movies: DataFrame |
     return per_part.withColumns(per_trial).drop(*part_columns), list(means.first())
 
 
-def _ages_by_part(ratings: DataFrame, movies: DataFrame | None) -> dict[int, set]:
+def _ages_by_part(ratings: DataFrame, movies: DataFrame | None) -> dict[int, set[str]]:
     """The ages that occur in each part, of which the calendar allows about 10,000."""
     ages = defaultdict(set)
     if movies is not None:
         years = ratings.select(MOVIE, "part", utc_year("ts").alias("rating_year")).distinct()
         dated = years.join(movie_features(movies), MOVIE, "left")
         for part, value in dated.select("part", age(F.col("rating_year"))).distinct().collect():
-            ages[part].add(value)
+            ages[part].add(level_name(AGE, value))
     return ages
 
 
@@ -194,54 +198,14 @@ def _arrange_by_user(ratings: DataFrame, movie_sums: DataFrame, hot: DataFrame)
     """Ratings with their movie's sums and features, each user's rows together, and each hot user's in pieces."""
     rows = ratings.select(USER, MOVIE, "part", "rating", utc_year("ts").alias("rating_year"))
     rows = lookup(rows, MOVIE, movie_sums.drop("n"), counts=movie_sums)
-    if "release_year" in rows.columns:
+    if RELEASE_YEAR in rows.columns:
         rows = rows.withColumn(AGE, age(F.col("rating_year")))
     salted = with_salt(rows, hot, USER).drop(MOVIE, "rating_year")
     return salted.repartition(USER, SALT).drop(SALT).sortWithinPartitions(USER)
 
 
-def _task_errors(sums: DataFrame) -> DataFrame:
-    errors = sums.where(F.col("kind").isin(USER_STAGE_ERROR, CATALOG_STAGE_ERROR))
-    return errors.select("trial", "kind", "n_test", F.posexplode("test_sums").alias("slot", "error"))
-
-
-def _add_up(errors: DataFrame) -> dict[tuple[int, int, int], tuple[int, float]]:
-    totals = errors.groupBy("trial", "kind", "slot").agg(F.sum("n_test"), F.sum("error")).collect()
-    return {(trial, kind, slot): (n, max(error, 0.0)) for trial, kind, slot, n, error in totals}
-
-
-def _errors_with_catalog_factors(sums: DataFrame, penalties: np.ndarray) -> dict[tuple[int, int, int], tuple[int, float]]:
-    """Fit the catalog factors in turn from their levels' sums, and correct the squared error for each.
-
-    Taking an effect ``b`` from ``n`` test rows whose errors add up to ``s`` changes their squared error by
-    ``b * (n * b - 2 * s)``. It also lowers the sums of each later level by ``b`` for every row that the two share.
-    """
-    level_key = ["trial", "factor", "level"]
-    overlaps = sums.where(F.col("kind") == OVERLAP).groupBy(*level_key, "later_factor", "later_level").agg(*summed("n_fit", "n_test"))
-    levels = (
-        sums.where(F.col("kind") == LEVEL)
-        .select(*level_key, "n_fit", "n_test", "test_sums", F.posexplode("fit_sums").alias("slot", "fit_sum"))
-        .withColumn("test_sum", F.get("test_sums", "slot"))
-        .drop("test_sums")
-    )
-    effect = F.col("effect")
-    errors = [_task_errors(sums)]
-    with ExitStack() as caches:
-        for factor in CATALOG_FACTORS:
-            totals = levels.where(F.col("factor") == factor).groupBy(*level_key, "slot").agg(*summed("n_fit", "n_test", "fit_sum", "test_sum"))
-            shrunk = F.try_divide("fit_sum", F.col("n_fit") + F.get(F.lit(penalties), "slot"))
-            fitted = caches.enter_context(cached(totals.withColumn("effect", shrunk)))
-
-            change = effect * (F.col("n_test") * effect - 2 * F.col("test_sum"))
-            errors.append(fitted.select("trial", F.lit(CATALOG_STAGE_ERROR).alias("kind"), F.lit(0).alias("n_test"), "slot", change.alias("error")))
-
-            passed_on = overlaps.where(F.col("factor") == factor).join(fitted.select(*level_key, "slot", "effect"), level_key).select(
-                "trial",
-                F.col("later_factor").alias("factor"),
-                F.col("later_level").alias("level"),
-                "slot",
-                (-F.col("n_fit") * effect).alias("fit_sum"),
-                (-F.col("n_test") * effect).alias("test_sum"),
-            )
-            levels = levels.unionByName(passed_on, allowMissingColumns=True)
-        return _add_up(union_all(errors))
+def _total_errors(sums: DataFrame) -> dict[tuple[int, str, int], float]:
+    """Per trial and model, the rows scored (place 0) and the squared error for each penalty (from place 1)."""
+    entries = sums.select("trial", "level", F.posexplode("sums").alias("place", "value"))
+    totals = entries.groupBy("trial", "level", "place").agg(F.sum("value")).collect()
+    return defaultdict(float, {(trial, level, place): max(total, 0.0) for trial, level, place, total in totals})

@@ -1,12 +1,13 @@
-"""What a task of a penalty sweep does with its share of the users.
+"""What the tasks of a penalty sweep do with their partitions.
 
-The task gets all ratings of its users, each with the sums of its movie. That is enough to fit the movie and user
-effects for any penalty, so it loops over the penalties in NumPy and returns only sums. A vector per penalty and rating,
-or per penalty and user, never enters a shuffle.
+The first task gets all ratings of its users, each with the sums of its movie. That is enough to fit the movie and user
+effects for any penalty, so it loops over the penalties in NumPy and returns only sums per *level*, one value of a
+catalog factor. A vector per rating or per user never enters a shuffle. Later tasks fit the levels from those sums.
 
 The module is shipped to the executors by value and must not import the rest of the package.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -14,38 +15,60 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-# A block this large keeps the sums returned far smaller than the rows read, in a few hundred megabytes.
-ROWS_PER_BLOCK = 1_000_000
+# Small enough that the arrays of a block stay in the processor's cache while the penalties go by.
+ROWS_PER_BLOCK = 50_000
 
-# The kinds of output row. Arrays have one entry per penalty.
-#   USER_STAGE_ERROR     n_test and, in test_sums, the squared error of the movie and user model.
-#   CATALOG_STAGE_ERROR  The same over the test rows that the catalog factors can score too.
-#   LEVEL                For one value of a catalog factor: row counts, and the sums of what that model leaves.
-#   OVERLAP              The rows that such a value shares with a value of a later factor.
-USER_STAGE_ERROR, CATALOG_STAGE_ERROR, LEVEL, OVERLAP = range(4)
+# Under these two names, in the place of a level, the test rows' squared errors are added up.
+TWO_FACTOR_ERROR = "two_factor_error"
+FIVE_FACTOR_ERROR = "five_factor_error"
 
+FIT, TEST = SIDES = ("fit", "test")
+
+# ``sums`` holds the number of the level's rows on that side, then what the effects so far leave of them per penalty.
+# ``shared`` tells how many of the rows fall on each level of the later factors.
 SUMS_SCHEMA = pa.schema(
     {
         "trial": pa.int32(),
-        "kind": pa.int32(),
-        "factor": pa.string(),
         "level": pa.string(),
-        "later_factor": pa.string(),
-        "later_level": pa.string(),
-        "n_fit": pa.int64(),
-        "n_test": pa.int64(),
-        "fit_sums": pa.list_(pa.float64()),
-        "test_sums": pa.list_(pa.float64()),
+        "side": pa.string(),
+        "sums": pa.list_(pa.float64()),
+        "shared": pa.map_(pa.string(), pa.int64()),
     }
 )
 
 
+def level_name(factor: str, value: object) -> str:
+    """The name of one value of a factor; null has the bare factor's name."""
+    return factor if value is None else f"{factor}={value}"
+
+
+class LevelSums:
+    """Rows of ``SUMS_SCHEMA``, added up in memory by trial, level and side."""
+
+    def __init__(self) -> None:
+        self.sums = defaultdict(float)
+        self.shared = defaultdict(Counter)
+
+    def read(self, batch: pa.RecordBatch) -> None:
+        """Add the rows of a batch."""
+        keys = zip(*(batch[column].to_pylist() for column in ("trial", "level", "side")))
+        for key, sums, shared in zip(keys, batch["sums"].to_pandas(), batch["shared"].to_pandas()):
+            self.sums[key] += sums
+            self.shared[key].update(dict(shared))
+
+    def to_batch(self) -> pa.RecordBatch:
+        """All rows."""
+        keys = [[key[place] for key in self.sums] for place in range(3)]
+        shared = [list(self.shared[key].items()) for key in self.sums]
+        return pa.record_batch([*keys, list(self.sums.values()), shared], SUMS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class TrialFacts:
     """What a task must know about a trial and cannot see in its own rows.
 
     Attributes:
-        fitted_ages: The ages that occur in the fitted rows, None included.
+        fitted_ages: The names of the age levels that occur in the fitted rows.
         hot_counts: The fitted rows of each hot user, whose ratings are spread over several tasks.
         hot_sums: Per penalty and hot user, the sum of what the movie effects leave of those rows.
     """
@@ -53,26 +76,28 @@ class TrialFacts:
     fit_parts: Sequence[int]
     test_part: int
     mu: float
-    fitted_ages: frozenset
+    fitted_ages: frozenset[str]
     hot_counts: np.ndarray
     hot_sums: np.ndarray
 
 
 @dataclass(frozen=True)
-class SweepTask:
-    """The function for ``mapInArrow``. Rows must arrive sorted by ``user_id``; ``hot_users`` is sorted too."""
+class FitMoviesAndUsers:
+    """A function for ``mapInArrow``. Rows must arrive sorted by ``user_id``; ``hot_users`` is sorted too."""
 
-    penalties: Sequence[float]
+    penalties: np.ndarray
     trials: Mapping[int, TrialFacts]
     hot_users: np.ndarray
     catalog_factors: Sequence[str]
     rows_per_block: int = ROWS_PER_BLOCK
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = LevelSums()
         for block in self._blocks_of_whole_users(batches):
-            factors = [_Factor.of(block, name) for name in self.catalog_factors]
-            for number, facts in self.trials.items():
-                yield from self._run_trial(block, factors, number, facts)
+            factors = {name: _Levels.of(block, name) for name in self.catalog_factors}
+            for trial in self.trials:
+                self._fit_block(block, factors, trial, found)
+        yield found.to_batch()
 
     def _blocks_of_whole_users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Regroup batches so that only hot users, whose effects are known already, span two blocks."""
@@ -90,52 +115,76 @@ class SweepTask:
         if held:
             yield pa.Table.from_batches(held)
 
-    def _run_trial(self, block: pa.Table, factors: list["_Factor"], number: int, facts: TrialFacts) -> Iterator[pa.RecordBatch]:
+    def _fit_block(self, block: pa.Table, factors: Mapping[str, "_Levels"], trial: int, found: LevelSums) -> None:
+        facts = self.trials[trial]
         user_ids, user = np.unique(block["user_id"].to_numpy(), return_inverse=True)
         _, hot_here, hot_known = np.intersect1d(user_ids, self.hot_users, assume_unique=True, return_indices=True)
-        part, movie_n = block["part"].to_numpy(), block[f"movie_n_{number}"].to_numpy().astype(float)
-        rows = _Rows(
-            user, block["rating"].to_numpy() - facts.mu, movie_n, block[f"movie_total_{number}"].to_numpy() - movie_n * facts.mu
-        )
+        part, movie_n = block["part"].to_numpy(), block[f"movie_n_{trial}"].to_numpy().astype(float)
+        movie_sum = block[f"movie_total_{trial}"].to_numpy() - movie_n * facts.mu
+        rows = _Ratings(user, block["rating"].to_numpy() - facts.mu, movie_n, movie_sum)
 
         fit_at = np.flatnonzero(np.isin(part, facts.fit_parts))
         user_n = np.bincount(user[fit_at], minlength=len(user_ids))
         user_n[hot_here] = facts.hot_counts[hot_known]
         test_at = np.flatnonzero((part == facts.test_part) & (movie_n > 0) & (user_n[user] > 0))
         fit, test = rows.take(fit_at), rows.take(test_at)
+        fit_users, first_rows = np.unique(fit.user, return_index=True)
 
         # The genres and the year of a fitted movie are fitted too. Only its age at a test rating may be new.
-        age_fitted = np.ones(len(test_at), dtype=bool)
-        for factor in factors:
-            if factor.name == "age":
-                age_fitted = factor.is_in(facts.fitted_ages)[test_at]
-        tallies = [_LevelSums(factor, fit_at, test_at[age_fitted], len(self.penalties)) for factor in factors]
+        scorable = factors["age"].is_in(facts.fitted_ages)[test_at] if factors else np.ones(len(test_at), dtype=bool)
+        fit_tally = _Tally(factors, fit_at, len(self.penalties))
+        test_tally = _Tally(factors, test_at[scorable], len(self.penalties))
+        errors = [(len(test_at), scorable.sum())]
 
-        errors = np.zeros((2, len(self.penalties)))
         for slot, penalty in enumerate(self.penalties):
             fit_left = fit.without_movie_effect(penalty)
-            user_sums = np.bincount(fit.user, fit_left, len(user_ids)).astype(float, copy=False)
+            user_sums = np.zeros(len(user_ids))
+            user_sums[fit_users] = np.add.reduceat(fit_left, first_rows)
             user_sums[hot_here] = facts.hot_sums[slot, hot_known]
             user_effect = user_sums / (np.maximum(user_n, 1) + penalty)
 
             test_left = test.without_movie_effect(penalty) - user_effect[test.user]
-            scored_left = test_left[age_fitted]
-            errors[:, slot] = np.square(test_left).sum(), np.square(scored_left).sum()
-            if tallies:
-                fit_left -= user_effect[fit.user]
-            for tally in tallies:
-                tally.record(slot, fit_left, scored_left)
+            errors.append((np.square(test_left).sum(), np.square(test_left[scorable]).sum()))
+            if factors:
+                fit_tally.record(slot, np.subtract(fit_left, user_effect.take(fit.user), out=fit_left))
+                test_tally.record(slot, test_left[scorable])
+
+        for name, sums in zip((TWO_FACTOR_ERROR, FIVE_FACTOR_ERROR), np.array(errors, dtype=float).T):
+            found.sums[trial, name, TEST] += sums
+        fit_tally.report(found, trial, FIT)
+        test_tally.report(found, trial, TEST)
+
+
+@dataclass(frozen=True)
+class FitCatalogFactor:
+    """A function for ``mapInArrow`` on level sums that are partitioned by trial and level.
+
+    It replaces the levels of one factor by what their effects do to the rest. Taking an effect ``b`` from ``n`` test
+    rows whose errors add up to ``s`` changes their squared error by ``b * (n * b - 2 * s)``. It also lowers the sums of
+    each later level by ``b`` for every row that the two share.
+    """
+
+    factor: str
+    penalties: np.ndarray
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = LevelSums()
+        for batch in batches:
+            found.read(batch)
 
-        kinds, counts = [USER_STAGE_ERROR, CATALOG_STAGE_ERROR], [len(test_at), int(age_fitted.sum())]
-        yield _output(2, trial=number, kind=kinds, n_test=counts, test_sums=errors)
-        for tally in tallies:
-            yield tally.levels(number)
-        for earlier, later in combinations(tallies, 2):
-            yield earlier.overlaps(later, number)
+        for trial, level in {key[:2] for key in found.sums if key[1].partition("=")[0] == self.factor}:
+            fit = found.sums.pop((trial, level, FIT))
+            test = found.sums.pop((trial, level, TEST), np.zeros_like(fit))
+            effect = np.append(0.0, fit[1:] / (fit[0] + self.penalties))
+            found.sums[trial, FIVE_FACTOR_ERROR, TEST] += effect * (test[0] * effect - 2 * test)
+            for side in SIDES:
+                for later_level, n in found.shared[trial, level, side].items():
+                    found.sums[trial, later_level, side] -= n * effect
+        yield found.to_batch()
 
 
 @dataclass(frozen=True)
-class _Rows:
+class _Ratings:
     """Ratings as arrays. ``rating`` and ``movie_sum`` are centred on the trial's mean."""
 
     user: np.ndarray
@@ -143,8 +192,8 @@ class _Rows:
     movie_n: np.ndarray
     movie_sum: np.ndarray
 
-    def take(self, at: np.ndarray) -> "_Rows":
-        return _Rows(self.user[at], self.rating[at], self.movie_n[at], self.movie_sum[at])
+    def take(self, at: np.ndarray) -> "_Ratings":
+        return _Ratings(self.user[at], self.rating[at], self.movie_n[at], self.movie_sum[at])
 
     def without_movie_effect(self, penalty: float) -> np.ndarray:
         left = self.movie_n + penalty
@@ -153,76 +202,42 @@ class _Rows:
 
 
 @dataclass(frozen=True)
-class _Factor:
-    """A column as its distinct ``values`` and each row's index among them. ``labels`` name the values, null too."""
+class _Levels:
+    """A factor's column as the ``names`` of its levels and each row's index among them."""
 
-    name: str
-    values: list
-    labels: pa.Array
+    names: list[str]
     codes: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Table, name: str) -> "_Factor":
-        encoded = block[name].dictionary_encode(null_encoding="encode")
-        values = encoded.chunks[-1].dictionary.to_pylist()
-        labels = pa.array(["" if value is None else f"={value}" for value in values])
-        return cls(name, values, labels, np.concatenate([chunk.indices for chunk in encoded.chunks]).astype(np.intp))
-
-    def is_in(self, wanted: frozenset) -> np.ndarray:
-        return np.array([value in wanted for value in self.values])[self.codes]
-
-
-class _LevelSums:
-    """Collects, per value of a factor and per penalty, the sums over fitted rows and over test rows."""
-
-    def __init__(self, factor: _Factor, fit_at: np.ndarray, test_at: np.ndarray, penalty_count: int):
-        self.factor = factor
-        self.size = len(factor.values)
-        self.fit_codes, self.test_codes = factor.codes[fit_at], factor.codes[test_at]
-        self.fit_sums, self.test_sums = np.zeros((2, self.size, penalty_count))
-
-    def record(self, slot: int, fit_left: np.ndarray, test_left: np.ndarray) -> None:
-        self.fit_sums[:, slot] = np.bincount(self.fit_codes, fit_left, self.size)
-        self.test_sums[:, slot] = np.bincount(self.test_codes, test_left, self.size)
-
-    def levels(self, trial: int) -> pa.RecordBatch:
-        return _output(
-            self.size,
-            trial=trial,
-            kind=LEVEL,
-            factor=self.factor.name,
-            level=self.factor.labels,
-            n_fit=np.bincount(self.fit_codes, minlength=self.size),
-            n_test=np.bincount(self.test_codes, minlength=self.size),
-            fit_sums=self.fit_sums,
-            test_sums=self.test_sums,
-        )
-
-    def overlaps(self, later: "_LevelSums", trial: int) -> pa.RecordBatch:
-        codes = np.concatenate([self.fit_codes, self.test_codes]) * later.size
-        pairs, pair = np.unique(codes + np.concatenate([later.fit_codes, later.test_codes]), return_inverse=True)
-        fit_pair, test_pair = np.split(pair, [len(self.fit_codes)])
-        return _output(
-            len(pairs),
-            trial=trial,
-            kind=OVERLAP,
-            factor=self.factor.name,
-            level=self.factor.labels.take(pairs // later.size),
-            later_factor=later.factor.name,
-            later_level=later.factor.labels.take(pairs % later.size),
-            n_fit=np.bincount(fit_pair, minlength=len(pairs)),
-            n_test=np.bincount(test_pair, minlength=len(pairs)),
-        )
-
-
-def _output(size: int, **columns) -> pa.RecordBatch:
-    """A batch of ``SUMS_SCHEMA`` from scalars, vectors and matrices; the columns left out are null."""
-
-    def column(value, data_type: pa.DataType) -> pa.Array:
-        if value is None or np.isscalar(value):
-            return pa.repeat(pa.scalar(value, data_type), size)
-        if pa.types.is_list(data_type):
-            return pa.ListArray.from_arrays(np.arange(size + 1) * value.shape[1], value.ravel())
-        return pa.array(value, data_type)
-
-    return pa.record_batch([column(columns.get(field.name), field.type) for field in SUMS_SCHEMA], SUMS_SCHEMA)
+    def of(cls, block: pa.Table, factor: str) -> "_Levels":
+        encoded = block[factor].combine_chunks().dictionary_encode(null_encoding="encode")
+        names = [level_name(factor, value) for value in encoded.dictionary.to_pylist()]
+        return cls(names, encoded.indices.to_numpy().astype(np.intp))
+
+    def is_in(self, wanted: frozenset[str]) -> np.ndarray:
+        return np.array([name in wanted for name in self.names])[self.codes]
+
+    def add_up(self, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(self.codes, values, len(self.names))
+
+
+class _Tally:
+    """The sums per level and penalty over some rows of a block."""
+
+    def __init__(self, factors: Mapping[str, _Levels], at: np.ndarray, penalty_count: int):
+        self.factors = [_Levels(levels.names, levels.codes[at]) for levels in factors.values()]
+        self.sums = [np.tile(levels.add_up().astype(float), (1 + penalty_count, 1)) for levels in self.factors]
+
+    def record(self, slot: int, left: np.ndarray) -> None:
+        for levels, sums in zip(self.factors, self.sums):
+            sums[1 + slot] = levels.add_up(left)
+
+    def report(self, found: LevelSums, trial: int, side: str) -> None:
+        for levels, sums in zip(self.factors, self.sums):
+            for code in np.flatnonzero(sums[0]):
+                found.sums[trial, levels.names[code], side] += sums[:, code]
+        for earlier, later in combinations(self.factors, 2):
+            shared = [found.shared[trial, name, side] for name in earlier.names]
+            pairs, counts = np.unique(earlier.codes * len(later.names) + later.codes, return_counts=True)
+            for code, later_code, n in np.column_stack([*np.divmod(pairs, len(later.names)), counts]).tolist():
+                shared[code][later.names[later_code]] += n

@@ -13,11 +13,13 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's latest valid rating of each movie, the higher one within a second, and the pair's ``n`` rows.
+    """Each user's latest valid rating of each movie, the higher one within a second, and the pair's ``n`` rows."""
+    return combine_latest_ratings(ratings.withColumn("n", F.lit(1)))
 
-    It works on a stream too.
-    """
-    pairs = ratings.groupBy(*RATING_KEY).agg(F.max(recency()).alias("latest"), F.count("*").alias("n"))
+
+def combine_latest_ratings(results: DataFrame) -> DataFrame:
+    """Reduce the appended :func:`latest_ratings` of several logs to those of the logs together."""
+    pairs = results.groupBy(*RATING_KEY).agg(F.max(recency()).alias("latest"), F.sum("n").alias("n"))
     return pairs.select(*RATING_KEY, *from_recency("latest"), "n")
 
 

@@ -15,9 +15,9 @@ PIECES_PER_PARTITION = 4
 SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
+    """Whether the table, or one of ``parts`` equal parts of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= parts * table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -62,7 +62,11 @@ def lookup(
         hot = hot_keys(key_counts(rows, key) if counts is None else counts, key)
         rows = with_salt(rows, hot, key)
         for table in large:
-            rows = _join(rows, _with_every_salt(table, hot, key), [key, SALT], how, null_matches)
+            salted = _with_every_salt(table, hot, key)
+            if fits_broadcast(table, parts=shuffle_partitions(table.sparkSession)):
+                # Each task can hold its share of the table in a hash map, which spares it sorting the rows.
+                salted = salted.hint("shuffle_hash")
+            rows = _join(rows, salted, [key, SALT], how, null_matches)
         rows = rows.drop(SALT)
     for table in small:
         rows = bounded_lookup(rows, key, table, how=how, null_matches=null_matches)

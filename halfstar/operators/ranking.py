@@ -14,8 +14,8 @@ TIE_DECIMALS = 9
 
 
 def comparable(score: Column | str) -> Column:
-    """A computed score in the form in which it is ranked."""
-    return F.round(score, TIE_DECIMALS)
+    """A computed score in whole units of its last ranked decimal, which is far cheaper than decimal rounding."""
+    return F.rint((F.col(score) if isinstance(score, str) else score) * 10**TIE_DECIMALS)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, number: str = "rank_no") -> DataFrame:

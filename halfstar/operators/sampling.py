@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.selection import DIGITS_PER_STEP, Place, rows_at
+from halfstar.operators.selection import HASH_BITS, first_bucket, rows_at
 from halfstar.session import small_table
 
 
@@ -16,9 +16,8 @@ def sample_rows(rows: DataFrame, size: int = 10, seed: int = 1) -> DataFrame:
     each of many exact copies too, and neither input order nor partitioning matters. To draw a share of a table, use
     the stratified split.
     """
-    sort_key = F.lpad(F.hex(F.xxhash64(*rows.columns)), 16, "0")
-    bucket_sizes = dict(rows.groupBy(F.substring(sort_key, 1, DIGITS_PER_STEP)).count().collect())
+    sort_key = F.shiftrightunsigned(F.xxhash64(*rows.columns), 64 - HASH_BITS)
+    bucket_sizes = dict(rows.groupBy(first_bucket(sort_key)).count().collect())
     total = sum(bucket_sizes.values())
-    numbers = random.Random(seed).sample(range(1, total + 1), min(size, total))
-    hits = rows_at(rows, sort_key, [Place("", number) for number in numbers], bucket_sizes)
-    return small_table(rows.sparkSession, [hit.row for hit in hits], rows.schema)
+    places = random.Random(seed).sample(range(1, total + 1), min(size, total))
+    return small_table(rows.sparkSession, [hit.row for hit in rows_at(rows, sort_key, places, bucket_sizes)], rows.schema)

@@ -1,98 +1,97 @@
 """Finding the rows at given places of a hash order, without sorting or shuffling the table.
 
-Counting rows per leading digits of the hash tells which bucket holds each wanted place. Only those buckets, a few
-thousandths of the table, are looked at again, with more digits, until what is left is small enough to sort in memory.
+Counting rows per leading bits of the hash tells which bucket holds each wanted place. Only those buckets, a few
+thousandths of the table, are looked at again, with more bits, until what is left is small enough to sort in memory.
 Exact copies are merged into one row with a count, so even a third of the table in one place does no harm.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.scratch import materialize
 
-# Each step splits a bucket on this many further hexadecimal digits.
-DIGITS_PER_STEP = 3
+HASH_BITS = 48
+BITS_PER_STEP = 12
 MAX_ROWS_IN_MEMORY = 20_000
 
 
 @dataclass(frozen=True)
-class Place:
-    """The ``number``-th row, from 1, among those whose sort key starts with ``prefix``."""
+class Hit:
+    """Where a place falls: it is the ``number``-th, from 1, of the rows with this ``sort_key``.
+
+    Attributes:
+        rows: Each distinct row with that key, in order, and its number of copies. Nearly always there is just one.
+    """
 
-    prefix: str
+    sort_key: int
     number: int
+    rows: Sequence[tuple[tuple, int]]
 
+    @property
+    def row(self) -> tuple:
+        """The row at the place."""
+        return self.rows[bisect_left(list(accumulate(copies for _, copies in self.rows)), self.number)][0]
 
-@dataclass(frozen=True)
-class Hit:
-    """The row at a place, which is the ``copy_no``-th of its ``copies``."""
 
-    sort_key: str
-    row: tuple
-    copies: int
-    copy_no: int
+def first_bucket(sort_key: Column) -> Column:
+    """The bucket of a sort key, a number that is not negative and whose last ``HASH_BITS`` bits are a hash."""
+    return F.shiftright(sort_key, HASH_BITS - BITS_PER_STEP)
 
 
 def rows_at(
     rows: DataFrame,
     sort_key: Column,
-    places: Sequence[Place],
-    bucket_sizes: Mapping[str, int],
+    places: Sequence[int],
+    bucket_sizes: Mapping[int, int],
+    tie_breaker: Column | None = None,
     max_rows_in_memory: int = MAX_ROWS_IN_MEMORY,
 ) -> list[Hit]:
-    """The row at each of a few places when ``rows`` are ordered by ``sort_key``, a hexadecimal hash of the row.
+    """Look up a few places, counted from 1, in the order of ``sort_key``, then ``tie_breaker``, then all columns.
 
     Args:
-        bucket_sizes: The number of rows per prefix of the sort key, all prefixes of one length. The caller counts
-            them because it needs the same pass to choose the places.
+        bucket_sizes: The rows per :func:`first_bucket`. The caller counts them, as it needs that pass to choose places.
     """
     if not places:
         return []
-    places = [_narrow(place, bucket_sizes) for place in places]
-    remaining = sum(bucket_sizes[prefix] for prefix in _prefixes(places))
-    nearby = _within(rows.withColumn("sort_key", sort_key), places)
-    nearby = nearby.groupBy("sort_key", *rows.columns).agg(F.count("*").alias("copies"))
-
-    while remaining > max(max_rows_in_memory, 2 * len(places)):
+    shift = HASH_BITS - BITS_PER_STEP
+    found = [_locate(place, bucket_sizes) for place in places]
+    wanted = {bucket for bucket, _ in found}
+    remaining = sum(bucket_sizes[bucket] for bucket in wanted)
+    nearby = rows.where(first_bucket(sort_key).isin(sorted(wanted))).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    while remaining > max_rows_in_memory and shift > 0:
+        shift -= BITS_PER_STEP
         nearby = materialize(nearby)
-        longer_prefix = F.substring("sort_key", 1, len(places[0].prefix) + DIGITS_PER_STEP)
-        buckets = nearby.groupBy(longer_prefix).agg(F.sum("copies"), F.count("*")).collect()
-        bucket_sizes = {prefix: size for prefix, size, _ in buckets}
-        places = [_narrow(place, bucket_sizes) for place in places]
-        wanted = _prefixes(places)
-        remaining = sum(distinct for prefix, _, distinct in buckets if prefix in wanted)
-        nearby = _within(nearby, places)
-
-    candidates = sorted(nearby.collect())
-    return [_find(place, candidates) for place in places]
-
-
-def _prefixes(places: Sequence[Place]) -> set[str]:
-    return {place.prefix for place in places}
-
-
-def _within(rows: DataFrame, places: Sequence[Place]) -> DataFrame:
-    return rows.where(F.substring("sort_key", 1, len(places[0].prefix)).isin(sorted(_prefixes(places))))
-
-
-def _narrow(place: Place, bucket_sizes: Mapping[str, int]) -> Place:
-    """The same place, counted within the bucket that holds it."""
-    number = place.number
-    for prefix in sorted(prefix for prefix in bucket_sizes if prefix.startswith(place.prefix)):
-        if number <= bucket_sizes[prefix]:
-            return Place(prefix, number)
-        number -= bucket_sizes[prefix]
-    raise IndexError(f"there is no row at {place}")
-
-
-def _find(place: Place, candidates: Sequence[tuple]) -> Hit:
-    number = place.number
-    for sort_key, *row, copies in candidates:
-        if sort_key.startswith(place.prefix):
-            if number <= copies:
-                return Hit(sort_key, tuple(row), copies, number)
-            number -= copies
-    raise IndexError(f"there is no row at {place}")
+        buckets = nearby.groupBy(F.shiftright(sort_key, shift)).agg(F.sum("copies"), F.count("*")).collect()
+        found = _refine(found, {bucket: size for bucket, size, _ in buckets}, BITS_PER_STEP)
+        wanted = {bucket for bucket, _ in found}
+        remaining = sum(distinct for bucket, _, distinct in buckets if bucket in wanted)
+        nearby = nearby.where(F.shiftright(sort_key, shift).isin(sorted(wanted)))
+
+    by_key = defaultdict(list)
+    for key, _, *row, copies in sorted(nearby.select(sort_key, F.lit(0) if tie_breaker is None else tie_breaker, "*").collect()):
+        by_key[key].append((tuple(row), copies))
+    key_sizes = {key: sum(copies for _, copies in tied) for key, tied in by_key.items()}
+    return [Hit(key, number, by_key[key]) for key, number in _refine(found, key_sizes, shift)]
+
+
+def _locate(number: int, sizes: Mapping[int, int]) -> tuple[int, int]:
+    """The bucket that holds the ``number``-th row, and that row's number within it."""
+    for bucket in sorted(sizes):
+        if number <= sizes[bucket]:
+            return bucket, number
+        number -= sizes[bucket]
+    raise IndexError("a place lies beyond the last row")
+
+
+def _refine(found: Sequence[tuple[int, int]], sizes: Mapping[int, int], bits: int) -> list[tuple[int, int]]:
+    """Locate each row again among the parts of its bucket, which have ``bits`` more bits."""
+    return [
+        _locate(number, {part: size for part, size in sizes.items() if part >> bits == bucket}) for bucket, number in found
+    ]

@@ -1,19 +1,19 @@
 """Exact, repeatable splits of valid ratings into training and test rows."""
 
 import math
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import draw_digest, half_steps
+from halfstar.functions.ratings import digest_number, draw_digest
 from halfstar.operators.coverage import is_covered, mark_known
 from halfstar.operators.reshape import stack, union_all
-from halfstar.operators.selection import DIGITS_PER_STEP, Hit, Place, rows_at
+from halfstar.operators.selection import BITS_PER_STEP, HASH_BITS, Hit, first_bucket, rows_at
 from halfstar.schema import RATING_COLUMNS
 from halfstar.sources.scratch import materialize
 
@@ -28,31 +28,81 @@ def stratified_split(ratings: DataFrame, seed: int = 1, share: Fraction = TEST_S
 
     Strata lie between the distinct quartiles of the rating. Within one, rows are drawn in the order of a seeded hash.
     Instead of ranking the rows, which would leave a stratum to a single task, the last row drawn is looked up; every
-    row then compares itself with that one. The ratings are scanned three times and never shuffled.
+    row then compares itself with that one. The ratings are never sorted or shuffled.
     """
+    return _draw(_with_tickets(ratings, [seed]), seed, share).select(*RATING_COLUMNS, "stratum", "is_test")
+
+
+def covered_split(train: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Label rows ``train`` or ``test`` so that training knows every test user and movie.
+
+    Candidates with an unseen user or movie go to training, with ``moved`` set. That is decided once: a moved row does
+    not make other candidates known.
+    """
+    labels = {"split_name": F.when(is_covered(), "test").otherwise(TRAIN), "moved": ~is_covered()}
+    labelled = mark_known(candidates, train).withColumns(labels).select(*candidates.columns, *labels)
+    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).unionByName(labelled)
+
+
+def nested_split(ratings: DataFrame, seeds: tuple[int, int] = (1, 2), share: Fraction = TEST_SHARE) -> DataFrame:
+    """Add a ``split_name``: ``holdout`` is drawn from all rows, ``validation`` from the rest, and ``train`` remains.
+
+    After each stratified draw, rows whose user or movie has no undrawn row go back. The two seeds should differ: with
+    one seed, the rows that the first draw gave back would be drawn first again.
+    """
+    development, holdout = _hold_out(_with_tickets(ratings, seeds), seeds[0], share)
+    train, validation = _hold_out(development, seeds[1], share)
+    labelled = stack({TRAIN: train, VALIDATION: validation, HOLDOUT: holdout}, "split_name")
+    return labelled.select(*RATING_COLUMNS, "split_name")
+
+
+def _ticket(seed: int) -> str:
+    return f"ticket_{seed}"
+
+
+def _with_tickets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Store the leading bits of each row's hashes as numbers, so that all later passes only compare integers."""
+    tickets = {_ticket(seed): digest_number(seed, HASH_BITS // 4) for seed in seeds}
+    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets))
+
+
+def _hold_out(rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The rest, and a test set whose users and movies all occur in the rest."""
+    drawn = _draw(rows, seed, share)
+    undrawn = drawn.where(~F.col("is_test")).select(*rows.columns)
+    candidates = materialize(mark_known(drawn.where("is_test").select(*rows.columns), undrawn))
+    returned = candidates.where(~is_covered()).select(*rows.columns)
+    return undrawn.unionByName(returned), candidates.where(is_covered()).select(*rows.columns)
+
+
+def _draw(rows: DataFrame, seed: int, share: Fraction) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
-    rows = ratings.select(*RATING_COLUMNS)
-    digest = draw_digest(seed)
-    counted = rows.groupBy("rating", F.substring(digest, 1, DIGITS_PER_STEP)).count().toArrow()
-    buckets = list(zip(*counted.to_pydict().values()))
+    ticket = F.col(_ticket(seed))
+    counts = rows.groupBy("rating", first_bucket(ticket).alias("bucket")).count().toArrow().to_pandas()
+    limits = _inner_stratum_limits(counts.groupby("rating")["count"].sum().to_dict())
+    strata = 1 + np.searchsorted(limits, counts["rating"])
+    stratum_sizes = counts["count"].groupby(strata).sum().to_dict()
+    bucket_sizes = counts["count"].groupby((strata << BITS_PER_STEP) + counts["bucket"]).sum().to_dict()
+
+    stratum = _by_stratum(limits, range(1, len(limits) + 2))
+    starts = accumulate(stratum_sizes.values(), initial=0)
+    quota_ends = [start + math.ceil(size * share) for start, size in zip(starts, stratum_sizes.values())]
+    sort_key = F.shiftleft(stratum.cast("bigint"), HASH_BITS) + ticket
+    last_drawn = dict(zip(stratum_sizes, rows_at(rows, sort_key, quota_ends, bucket_sizes, _full_order(seed))))
+    return _label(rows, ticket, limits, last_drawn).withColumn("stratum", stratum)
+
 
-    rating_counts = Counter()
-    for rating, _, size in buckets:
-        rating_counts[rating] += size
-    limits = _inner_stratum_limits(rating_counts)
+def _full_order(seed: int) -> Column:
+    return F.struct(draw_digest(seed), "rating")
 
-    stratum_sizes, bucket_sizes = Counter(), Counter()
-    for rating, digits, size in buckets:
-        stratum_no = 1 + bisect_left(limits, rating)
-        stratum_sizes[stratum_no] += size
-        bucket_sizes[f"{stratum_no}{digits}"] += size
 
-    stratum = sum(((F.col("rating") > limit).cast("int") for limit in limits), F.lit(1))
-    sort_key = F.concat(stratum.cast("string"), digest, F.hex(half_steps()))
-    quotas = [Place(str(stratum_no), math.ceil(size * share)) for stratum_no, size in stratum_sizes.items()]
-    last_drawn = dict(zip(stratum_sizes, rows_at(rows, sort_key, quotas, bucket_sizes)))
-    return _label(rows, stratum, sort_key, last_drawn)
+def _by_stratum(limits: Sequence[float], values: Sequence[int]) -> Column:
+    """The entry of ``values`` for the row's stratum, the lowest first."""
+    value = F.lit(values[-1])
+    for limit, lower_value in reversed(list(zip(limits, values))):
+        value = F.when(F.col("rating") <= limit, lower_value).otherwise(value)
+    return value
 
 
 def _inner_stratum_limits(rating_counts: Mapping[float, int]) -> list[float]:
@@ -70,54 +120,29 @@ def _inner_stratum_limits(rating_counts: Mapping[float, int]) -> list[float]:
     return sorted({quantile(level) for level in STRATUM_QUANTILES})[1:-1]
 
 
-def _label(rows: DataFrame, stratum: Column, sort_key: Column, last_drawn: Mapping[int, Hit]) -> DataFrame:
-    """Mark the rows up to each stratum's last drawn one.
+def _label(rows: DataFrame, ticket: Column, limits: Sequence[float], last_drawn: Mapping[int, Hit]) -> DataFrame:
+    """Add ``is_test``, true up to the last ticket drawn in the row's stratum.
 
-    Where a quota ends among exact copies, no comparison can tell them apart. They are taken out and generated again
-    with a serial number, as many as there were.
+    Where a quota ends among rows with the same ticket, such as exact copies, no comparison can tell them apart. Those
+    are taken out and generated again with a serial number, as many as there were.
     """
-    last_keys = [last_drawn[number].sort_key if number in last_drawn else "" for number in range(len(STRATUM_QUANTILES))]
-    divided = [hit for hit in last_drawn.values() if hit.copy_no < hit.copies]
-
+    no_ticket = -1
+    last_tickets, divided_tickets = [no_ticket] * (len(limits) + 1), [no_ticket] * (len(limits) + 1)
     regenerated = []
-    for hit in divided:
-        values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(hit.row, rows.schema)]
-        rows = rows.where(F.struct(*RATING_COLUMNS) != F.struct(*values))
-        copies = rows.sparkSession.range(hit.copies)
-        regenerated.append(copies.select(*values, (F.col("id") < hit.copy_no).alias("is_test")))
-
-    compared = rows.withColumn("is_test", sort_key <= F.lit(last_keys)[stratum])
-    return union_all([compared, *regenerated]).select(*RATING_COLUMNS, stratum.alias("stratum"), "is_test")
-
-
-def covered_split(train: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Label rows ``train`` or ``test`` so that training knows every test user and movie.
-
-    Candidates with an unseen user or movie go to training, with ``moved`` set. That is decided once: a moved row does
-    not make other candidates known.
-    """
-    labelled = mark_known(candidates, train).select(
-        *candidates.columns, F.when(is_covered(), "test").otherwise(TRAIN).alias("split_name"), (~is_covered()).alias("moved")
-    )
-    return train.withColumns({"split_name": F.lit(TRAIN), "moved": F.lit(False)}).unionByName(labelled)
-
-
-def hold_out(ratings: DataFrame, seed: int, share: Fraction = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
-    """Split ratings into the rest and a stratified test set whose users and movies all occur in the rest."""
-    drawn = materialize(stratified_split(ratings, seed, share).drop("stratum"))
-    undrawn = drawn.where(~F.col("is_test")).select(*RATING_COLUMNS)
-    candidates = materialize(mark_known(drawn.where("is_test").select(*RATING_COLUMNS), undrawn))
-    returned = candidates.where(~is_covered()).select(*RATING_COLUMNS)
-    return undrawn.unionByName(returned), candidates.where(is_covered()).select(*RATING_COLUMNS)
-
-
-def nested_split(ratings: DataFrame, seeds: Sequence[int] = (1, 2), share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add a ``split_name``: ``holdout`` is drawn from all rows, ``validation`` from the rest, and ``train`` remains.
-
-    The two seeds should differ. With one seed, the rows that the first draw gave back would be drawn first again.
-    """
-    holdout_seed, validation_seed = seeds
-    development, holdout = hold_out(ratings, holdout_seed, share)
-    train, validation = hold_out(development, validation_seed, share)
-    labelled = stack({TRAIN: train, VALIDATION: validation, HOLDOUT: holdout}, "split_name")
-    return labelled.select(*RATING_COLUMNS, "split_name")
+    for stratum, hit in last_drawn.items():
+        last_tickets[stratum - 1] = hit.sort_key % (1 << HASH_BITS)
+        if hit.number < sum(copies for _, copies in hit.rows):
+            divided_tickets[stratum - 1] = last_tickets[stratum - 1]
+            regenerated += _regenerate(rows, hit)
+
+    if regenerated:
+        rows = rows.where(ticket != _by_stratum(limits, divided_tickets))
+    return union_all([rows.withColumn("is_test", ticket <= _by_stratum(limits, last_tickets)), *regenerated])
+
+
+def _regenerate(like: DataFrame, hit: Hit) -> Iterator[DataFrame]:
+    start = 0
+    for row, copies in hit.rows:
+        values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, like.schema)]
+        yield like.sparkSession.range(start, start + copies).select(*values, (F.col("id") < hit.number).alias("is_test"))
+        start += copies

@@ -1,21 +1,25 @@
 """Merging deliveries of raw lines into the tables of current ratings and movies.
 
-Each delivery has an output folder of its own, for its typed rows, its quarantine and the ``changes`` it made.
+Each delivery has an output folder of its own for its typed rows and its quarantine. Each row of a table records the
+``delivery`` that last changed it, by that folder's path, and the ``outcome``; both are null for the first rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.operators.current import KEPT, MOVIE_KEY, RATING_KEY, catalog_changes, latest_ratings, rating_changes
+from halfstar.operators.joins import fits_broadcast
 from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
 
-_CHANGES = "changes"
 _RECEIPT = "merged.json"
 
 
 def current_ratings(folder: OutputFolder, ratings: DataFrame) -> KeyedTable:
-    """Open the table of each user's current rating per movie. The first time, it is built from the valid ``ratings``."""
+    """Open the table of each user's current rating per movie. The first time, it is built from valid ``ratings``."""
     return _open(KeyedTable(folder, RATING_KEY), latest_ratings(ratings).drop("n"))
 
 
@@ -26,25 +30,31 @@ def current_catalog(folder: OutputFolder, movies: DataFrame) -> KeyedTable:
 
 def merge_ratings(table: KeyedTable, lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Upsert a delivery of rating lines; return the table's rows with the ``outcome`` of the delivery for each."""
-    return _merge(table, rating_changes(table.read(), ingest_ratings(lines, output).table), output)
+    return _merge(table, ingest_ratings(lines, output).table, rating_changes, output)
 
 
 def merge_catalog(table: KeyedTable, lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Upsert a delivery of catalog lines; return the table's rows with the ``outcome`` of the delivery for each."""
-    return _merge(table, catalog_changes(table.read(), ingest_movies(lines, output).table), output)
+    return _merge(table, ingest_movies(lines, output).table, catalog_changes, output)
 
 
 def _open(table: KeyedTable, first_rows: DataFrame) -> KeyedTable:
     if not table.exists():
-        table.replace(first_rows)
+        table.upsert(first_rows.withColumns(dict.fromkeys(("outcome", "delivery"), F.lit(None).cast("string"))))
     return table
 
 
-def _merge(table: KeyedTable, pending: DataFrame, output: OutputFolder) -> DataFrame:
+def _merge(
+    table: KeyedTable, delivered: DataFrame, find_changes: Callable[[DataFrame, DataFrame], DataFrame], output: OutputFolder
+) -> DataFrame:
+    """A delivery that is applied twice finds nothing to change; the receipt also keeps it from undoing a later one."""
     if not output.has(_RECEIPT):
-        # After a stop the table may have moved on, so the recorded changes are kept as a record but not replayed.
-        changes = pending if output.has(_CHANGES) else output.table(_CHANGES, pending)
-        table.upsert(changes.drop("outcome"))
+        current = table.read()
+        delivered_keys = delivered.select(*table.keys)
+        if fits_broadcast(delivered_keys):
+            # A small delivery should cost a scan of the table, not a shuffle.
+            current = current.join(F.broadcast(delivered_keys), list(table.keys), "left_semi")
+        table.upsert(find_changes(current, delivered).withColumn("delivery", F.lit(output.path)))
         output.document(_RECEIPT, {"version": table.version()})
-    outcomes = output.read(_CHANGES).select(*table.keys, "outcome")
-    return table.read().join(outcomes, list(table.keys), "left").fillna({"outcome": KEPT})
+    outcome = F.when(F.col("delivery") == output.path, F.col("outcome")).otherwise(KEPT)
+    return table.read().withColumn("outcome", outcome).drop("delivery")

@@ -1,78 +1,103 @@
 """Upserts on plain Parquet."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.reshape import stack
+from halfstar.operators.reshape import stack, union_all
+from halfstar.session import estimated_bytes
 from halfstar.sources.output import OutputFolder
 
+LAYERS_PER_MERGE = 4
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a full snapshot and the change sets that came after it.
+    """A table with one row per key, stored as layers of changes that are laid over each other when it is read.
+
+    An upsert writes only its own rows, as a new layer named by the versions it covers. Once a few layers together have
+    outgrown the oldest of them, they are merged into one. So there are only logarithmically many, and a small upsert
+    seldom rewrites a large table. Keys are never null.
 
-    An upsert writes only the rows that change. After ``max_change_sets`` of them, the next one writes a new snapshot,
-    which keeps reads cheap; older entries are then no longer read and may be expired. Keys are never null.
+    Attributes:
+        combine: Reduces rows from several layers to one per key, with the same columns. By default the newest wins.
     """
 
     folder: OutputFolder
     keys: tuple[str, ...]
-    max_change_sets: int = 8
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def version(self) -> int:
-        """The number of the latest write, from 0; -1 before the first."""
-        names = self.folder.names()
-        return int(names[-1].partition("-")[0]) if names else -1
+        """The number of the latest upsert, from 0; -1 before the first."""
+        return max((_versions(name)[1] for name in self.folder.names()), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return self.version() >= 0
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, *change_sets = self._live_entries()
-        return self._overlay(snapshot, change_sets)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table, as the given version or else the next."""
-        self._write("snapshot", rows, version)
-
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace the rows of ``changes``, one per key, as the given version or else the next."""
+        """The current rows. While the later layers are small, the oldest and largest is scanned but not shuffled."""
         if not self.exists():
-            self.replace(changes, version)
-            return
-        snapshot, *change_sets = self._live_entries()
-        if len(change_sets) < self.max_change_sets:
-            self._write("changes", changes, version)
-        else:
-            self.replace(self._latest([snapshot, *change_sets, changes]), version)
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        oldest, *later = map(self.folder.read, self._live_layers())
+        if not later:
+            return oldest
+        changed_keys = union_all(later).select(*self.keys)
+        if self.combine is not None:
+            later = [oldest.join(changed_keys, list(self.keys), "left_semi"), *later]
+        untouched = oldest.join(changed_keys, list(self.keys), "left_anti")
+        return untouched.unionByName(self._merged(later)).select(*oldest.columns)
 
-    def _write(self, kind: str, rows: DataFrame, version: int | None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Insert or update the rows of ``changes``, one per key, as the given version or else as the next."""
         latest = self.version()
-        if version is not None and version <= latest:
+        version = latest + 1 if version is None else version
+        if version <= latest:
             raise ValueError(f"{self.folder.path} is already at version {latest}")
-        self.folder.table(f"{latest + 1 if version is None else version:012d}-{kind}", rows)
+        self.folder.table(_layer_name(version, version), changes)
+        self._merge_recent_layers(version)
+
+    def superseded(self) -> list[str]:
+        """The paths of the layers that have been merged into others. They may be expired once no reader uses them."""
+        live = set(self._live_layers())
+        return [self.folder.path_of(name) for name in self.folder.names() if name not in live]
+
+    def _live_layers(self) -> list[str]:
+        """The widest layers that cover each version once, oldest first."""
+        live, covered = [], -1
+        for name in sorted(self.folder.names(), key=lambda name: (_versions(name)[0], -_versions(name)[1])):
+            first, last = _versions(name)
+            if first > covered:
+                live.append(name)
+                covered = last
+        return live
+
+    def _merge_recent_layers(self, version: int) -> None:
+        names = self._live_layers()
+        if len(names) < LAYERS_PER_MERGE:
+            return
+        layers = [self.folder.read(name) for name in names]
+        sizes = [estimated_bytes(layer) for layer in layers]
+        for start in range(len(names) - LAYERS_PER_MERGE + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                self.folder.table(_layer_name(_versions(names[start])[0], version), self._merged(layers[start:]))
+                return
+
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        if self.combine is not None:
+            return self.combine(union_all(layers))
+        newest = F.max_by(F.struct(*layers[0].columns), "layer").alias("row")
+        return stack(dict(enumerate(layers)), "layer").groupBy(*self.keys).agg(newest).select("row.*")
 
-    def _live_entries(self) -> list[DataFrame]:
-        names = self.folder.names()
-        snapshots = [index for index, name in enumerate(names) if name.endswith("-snapshot")]
-        if not snapshots:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return [self.folder.read(name) for name in names[snapshots[-1] :]]
 
-    def _overlay(self, snapshot: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-        """Apply changes by an anti join, which leaves the snapshot unshuffled while the changes are small."""
-        if not change_sets:
-            return snapshot
-        changes = self._latest(change_sets)
-        return snapshot.join(changes, list(self.keys), "left_anti").unionByName(changes).select(*snapshot.columns)
+def _layer_name(first: int, last: int) -> str:
+    return f"{first:012d}-{last:012d}"
 
-    def _latest(self, layers: list[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has one."""
-        if len(layers) == 1:
-            return layers[0]
-        row = F.max_by(F.struct(*layers[0].columns), "layer").alias("row")
-        return stack(dict(enumerate(layers)), "layer").groupBy(*self.keys).agg(row).select("row.*")
+
+def _versions(layer_name: str) -> tuple[int, int]:
+    first, last = layer_name.split("-")
+    return int(first), int(last)

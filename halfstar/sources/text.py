@@ -4,12 +4,11 @@ Reading and parsing are apart, so that lines can come from files, from a stream
 is not used because it drops blank lines and accepts numbers such as ``1e0`` and ``NaN``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.parsing import field, parse_decimal, parse_integer, split_fields
 from halfstar.functions.ratings import is_valid_rating, is_valid_time
-from halfstar.schema import MOVIE_COLUMNS, RATING_COLUMNS
 
 OK = "ok"
 
@@ -42,8 +41,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``bad_key``, ``bad_rating``, ``bad_time`` and ``ok``. Rejected lines still
     show the fields that parsed.
     """
-    typed = lines.withColumn("fields", split_fields("line", len(RATING_COLUMNS))).select(
-        *lines.columns,
+    typed = _with_fields(
+        lines,
         parse_integer(field("fields", 0)).alias("user_id"),
         parse_integer(field("fields", 1)).alias("movie_id"),
         parse_decimal(field("fields", 2)).alias("rating"),
@@ -63,10 +62,20 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
     Title and genres are kept exactly; missing ones are empty strings.
     """
-    typed = lines.withColumn("fields", split_fields("line", len(MOVIE_COLUMNS))).select(
-        *lines.columns,
+    typed = _with_fields(
+        lines,
         parse_integer(field("fields", 0)).alias("movie_id"),
         field("fields", 1).alias("title"),
         field("fields", 2).alias("genres"),
     )
     return typed.withColumn("status", F.when(F.isnull("movie_id"), "bad_key").otherwise(OK))
+
+
+def _with_fields(lines: DataFrame, *parsed: Column) -> DataFrame:
+    """Split each line into the array ``fields`` and add the columns parsed from it.
+
+    They come out of a one-row generator. Out of a plain projection, Spark would copy the splitting and the patterns
+    into every later filter and parse each line several times.
+    """
+    split = lines.withColumn("fields", split_fields("line", len(parsed)))
+    return split.withColumn("parsed", F.struct(*parsed)).select(*lines.columns, F.inline(F.array("parsed")))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import is_valid
 from halfstar.models.additive import DEFAULT_PENALTY
 from halfstar.models.incremental import effects_from_totals, movie_totals
-from halfstar.operators.current import RATING_KEY, latest_ratings
+from halfstar.operators.current import RATING_KEY, combine_latest_ratings, latest_ratings
 from halfstar.operators.raters import BURST_SIZE, minute_activity
 from halfstar.operators.summaries import as_moments, monthly_mean
 from halfstar.schema import RATING_COLUMNS
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.text import OK, parse_rating_lines
 from halfstar.streaming.deduplication import first_arrivals
-from halfstar.streaming.sinks import StreamJob, append_sink, upsert_sink
+from halfstar.streaming.sinks import StreamJob, append_sink, combining_sink, upsert_sink
 
 
 def ingest_ratings(lines: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
@@ -38,7 +38,8 @@ def track_monthly_mean(ratings: DataFrame, output: OutputFolder, interval: str |
 
 def track_latest_ratings(ratings: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
     """Keep ``latest_ratings``, each user's current rating per movie. An older rating that comes late only counts."""
-    return upsert_sink(latest_ratings(ratings.where(is_valid())), RATING_KEY, output, "latest_ratings", interval)
+    valid = ratings.where(is_valid())
+    return combining_sink(valid, latest_ratings, combine_latest_ratings, RATING_KEY, output, "latest_ratings", interval)
 
 
 def track_movie_effects(

@@ -6,13 +6,14 @@ The model is applied to each micro-batch as to any table, so large effect tables
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.moments import summed
 from halfstar.functions.ratings import is_valid
 from halfstar.functions.times import nearest_month
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.requests import answer_requests
 from halfstar.sources.output import OutputFolder
 from halfstar.streaming.deduplication import first_arrivals
-from halfstar.streaming.sinks import StreamJob, append_sink, summing_sink
+from halfstar.streaming.sinks import StreamJob, append_sink, combining_sink
 
 
 def serve_requests(
@@ -37,6 +38,10 @@ def monitor_error(
         months = model.predict(batch, movies).groupBy(nearest_month("ts").alias("month_start"))
         return months.agg(F.count("*").alias("n_rows"), F.count(error).alias("n_scored"), F.sum(error * error).alias("squared_error"))
 
-    job = summing_sink(ratings.where(is_valid()), errors_by_month, ["month_start"], output, "monthly_error", interval)
+    def add_up(months: DataFrame) -> DataFrame:
+        return months.groupBy("month_start").agg(*summed("n_rows", "n_scored", "squared_error"))
+
+    valid = ratings.where(is_valid())
+    job = combining_sink(valid, errors_by_month, add_up, ["month_start"], output, "monthly_error", interval)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
     return job.viewed_as(lambda months: months.withColumn("rmse", rmse).drop("squared_error"))

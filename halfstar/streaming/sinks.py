@@ -13,15 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.moments import summed
 from halfstar.session import cached, small_table
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, off the heap, and a batch uploads only what it changed. A session's own choices win.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -91,17 +96,24 @@ def append_sink(
     return StreamJob((_start(rows, write, output, name, interval),), read)
 
 
-def summing_sink(
-    rows: DataFrame, per_batch: Transform, keys: Sequence[str], output: OutputFolder, name: str, interval: str | None
+def combining_sink(
+    rows: DataFrame,
+    per_batch: Transform,
+    combine: Transform,
+    keys: Sequence[str],
+    output: OutputFolder,
+    name: str,
+    interval: str | None,
 ) -> StreamJob:
-    """Add up, per key, the few rows that ``per_batch`` makes of each batch. The table ``name`` is the only state."""
-    table = KeyedTable(output.child(name), tuple(keys))
+    """Keep an aggregate whose parts can be combined: upsert what ``per_batch`` makes of each batch into ``name``.
+
+    The table is the only state, so no key is held a second time in a state store.
+    """
+    table = KeyedTable(output.child(name), tuple(keys), combine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version():
-            sums = per_batch(batch)
-            both = sums.unionByName(table.read()) if table.exists() else sums
-            table.replace(both.groupBy(*keys).agg(*summed(*sums.drop(*keys).columns)), batch_id)
+            table.upsert(per_batch(batch), batch_id)
 
     query = _start(rows, write, output, name, interval)
     return StreamJob((query,), lambda: table.read() if table.exists() else per_batch(_no_rows(rows)))
@@ -112,21 +124,21 @@ def _start(
 ) -> StreamingQuery:
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path_of(f"_checkpoints/{name}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.foreachBatch(write).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start here keep their state in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are needed only for that moment."""
+    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def _replay(batch: DataFrame) -> None:
