@@ -34,7 +34,7 @@ from halfstar.models.sweep_task import (
     level_name,
 )
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import SALT, hot_keys, key_counts, lookup, with_salt
+from halfstar.operators.joins import PIECES, SALT, hot_keys, key_counts, lookup, with_salt
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def sweep(
         if means[number] is not None
     }
     catalog_factors = () if movies is None else CATALOG_FACTORS
-    arranged = _arrange_by_user(ratings, movie_sums, small_table(spark, hot, f"{USER} bigint, pieces int"))
+    arranged = _arrange_by_user(ratings, movie_sums, small_table(spark, hot, f"{USER} bigint, {PIECES} int"))
     first_task = FitMoviesAndUsers(penalties, facts, np.array(hot_users, dtype=np.int64), catalog_factors)
     sums = arranged.mapInArrow(first_task, from_arrow_schema(sweep_task.SUMS_SCHEMA))
     for factor in catalog_factors:

@@ -12,6 +12,7 @@ from halfstar.session import estimated_bytes, shuffle_partitions
 # A key is hot if it holds more than one in this many rows of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+PIECES = "_pieces"
 SALT = "_salt"
 
 
@@ -26,14 +27,14 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def hot_keys(counts: DataFrame, key: str) -> DataFrame:
-    """The keys of a table of counts ``n`` that are too heavy for one task, and the ``pieces`` to cut each into.
+    """The keys of a table of counts ``n`` that are too heavy for one task, and the ``PIECES`` to cut each into.
 
     Whatever the data, there are fewer than ``PIECES_PER_PARTITION`` hot keys per shuffle partition, because each of
     them holds more than that share of the rows. That bound makes the result safe to broadcast.
     """
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
     share = F.col("n") / counts.agg(F.sum("n")).scalar()
-    return counts.select(key, F.ceil(share * all_pieces).cast("int").alias("pieces")).where(F.col("pieces") > 1)
+    return counts.select(key, F.ceil(share * all_pieces).cast("int").alias(PIECES)).where(F.col(PIECES) > 1)
 
 
 def lookup(
@@ -85,14 +86,14 @@ def with_salt(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     a lost task is run again, so a retry cannot lose or double rows.
     """
     integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
-    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *integers), "pieces"), F.lit(0))
-    return bounded_lookup(rows, key, hot, null_matches=True).withColumn(SALT, salt).drop("pieces")
+    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *integers), PIECES), F.lit(0))
+    return bounded_lookup(rows, key, hot, null_matches=True).withColumn(SALT, salt).drop(PIECES)
 
 
 def _with_every_salt(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat the row of each hot key once per piece."""
-    salts = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
-    return bounded_lookup(table, key, hot, null_matches=True).withColumn(SALT, salts).drop("pieces")
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce(PIECES, F.lit(1)) - 1))
+    return bounded_lookup(table, key, hot, null_matches=True).withColumn(SALT, salts).drop(PIECES)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_matches: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.schema import RATING_COLUMNS
 from halfstar.session import concurrently
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.tables import Tables
 
 
 class SplitError(RuntimeError):
@@ -20,13 +21,18 @@ class SplitError(RuntimeError):
 
 
 class Splits(NamedTuple):
-    """The three splits with their features, and the catalog that those came from."""
+    """The valid ratings of the three splits, and the catalog that goes with them."""
 
     train: DataFrame
     validation: DataFrame
     holdout: DataFrame
     movies: DataFrame
 
+    @classmethod
+    def stored(cls, tables: Tables) -> "Splits":
+        """The splits that a site keeps as separate logs."""
+        return cls(tables.ratings, tables.validation, tables.holdout, tables.movies)
+
 
 def write_splits(ratings: DataFrame, output: OutputFolder) -> DataFrame:
     """Split valid ratings and write them as ``splits``, partitioned by ``split_name`` so that each is read alone."""

@@ -22,7 +22,7 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     roll-ups by movie, by user and by month, and everything else is derived from these.
     """
     tables = Tables(spark, input_folder)
-    output = OutputFolder.for_run(spark, output_folder, [tables.path_of("ratings"), tables.path_of("movies")], {"job": "report"})
+    output = OutputFolder.for_run(spark, output_folder, "report", tables.path_of("ratings"), tables.path_of("movies"))
     moments, movies = as_moments(tables.ratings), tables.movies
     by_movie, by_user, by_month = concurrently(
         spark,

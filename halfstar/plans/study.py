@@ -24,7 +24,7 @@ def run_study(spark: SparkSession, input_folder: str, output_folder: str) -> Dat
     After a stop, a run with the same folders goes on from the last finished table.
     """
     inputs = [f"{input_folder}/ratings*", f"{input_folder}/movies*"]
-    output = OutputFolder.for_run(spark, output_folder, inputs, {"job": "study"})
+    output = OutputFolder.for_run(spark, output_folder, "study", *inputs)
     splits = prepare_splits(*(read_lines(spark, path) for path in inputs), output)
     board = compare_models(splits, output)
 

@@ -14,11 +14,6 @@ from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import Tables
 
 
-def _stored_splits(spark: SparkSession, data_dir: str) -> Splits:
-    tables = Tables(spark, data_dir)
-    return Splits(tables.ratings, tables.validation, tables.holdout, tables.movies)
-
-
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of the training mean and of a fixed guess, the bar for every model."""
     tables = Tables(spark, data_dir)
@@ -83,9 +78,9 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final holdout error against the target, with the penalty tuned on validation and on the holdout itself."""
-    return tuning.holdout_evaluation(tuning.study_curves(*_stored_splits(spark, data_dir)))
+    return tuning.holdout_evaluation(tuning.study_curves(*Splits.stored(Tables(spark, data_dir))))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model of the study, fitted, tuned and scored on the stored splits."""
-    return study.compare_models(_stored_splits(spark, data_dir), OutputFolder.scratch(spark, "leaderboard"))
+    return study.compare_models(Splits.stored(Tables(spark, data_dir)), OutputFolder.scratch(spark, "leaderboard"))

@@ -1,7 +1,7 @@
 """Output folders whose entries are written once."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -35,18 +35,19 @@ class OutputFolder:
         return cls(spark, scratch_path(spark, label))
 
     @classmethod
-    def for_run(
-        cls, spark: SparkSession, path: str, inputs: Sequence[str], settings: Mapping[str, Any]
-    ) -> "OutputFolder":
-        """Open ``path`` for a job that reads ``inputs``, unless it holds results of other inputs or settings."""
+    def for_run(cls, spark: SparkSession, path: str, job: str, *inputs: str) -> "OutputFolder":
+        """Open ``path`` for a job that reads the files below ``inputs``, unless it holds results of something else.
+
+        Finished entries are reused, so this check is what keeps a changed input from getting a stale result.
+        """
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
         listing = files.agg(
             F.count("*").alias("files"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum")
         )
-        run = json.loads(json.dumps({"inputs": listing.first().asDict(), "settings": settings}))
+        run = {"job": job, "inputs": listing.first().asDict()}
         folder = cls(spark, path)
         if folder.document(_RUN_FILE, run) != run:
-            raise FileExistsError(f"{path} holds the results of other inputs or settings; choose a new folder")
+            raise FileExistsError(f"{path} holds the results of another job or other inputs; choose a new folder")
         return folder
 
     def child(self, name: str) -> "OutputFolder":

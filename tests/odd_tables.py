@@ -74,6 +74,15 @@ def write_tables(folder: Path, rows_by_table: Mapping[str, Sequence[tuple]]) ->
     return str(folder)
 
 
+def write_text_files(folder: Path, rows_by_table: Mapping[str, Sequence[tuple]]) -> str:
+    """Write the two tables of delivered lines as text files, the catalog as ``movies.dat``."""
+    catalog = [(line_id, "movies.dat", line) for line_id, line in rows_by_table["movie_lines"]]
+    for _, file_name, line in sorted([*rows_by_table["rating_lines"], *catalog]):
+        with open(folder / file_name, "a", encoding="utf-8") as file:
+            print(line, file=file)
+    return str(folder)
+
+
 def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table. A guest, a hit movie and one group of copies each hold about a third of the ratings."""
     rng = random.Random(seed)
