@@ -186,7 +186,7 @@ def _effect_table(solved: DataFrame, factor: str) -> DataFrame:
 def _separate_movie_effects(combined: DataFrame, solution: DataFrame, rated: DataFrame) -> dict[str, DataFrame]:
     """The effect tables of genres and years, and that of movies once those two are taken out."""
     effects = {}
-    own = rated.select(MOVIE, GENRES, RELEASE_YEAR).join(combined, MOVIE)
+    own = rated.select(MOVIE, "n", GENRES, RELEASE_YEAR).join(combined.drop("n"), MOVIE)
     for factor, code in ((GENRES, F.col("genres_code")), (RELEASE_YEAR, _code(RELEASE_YEAR))):
         levels = rated.groupBy(factor, code.alias("code")).agg(*summed("n"))
         unknowns = solution.where(F.col("factor") == FIVE_FACTORS.index(factor))

@@ -32,8 +32,9 @@ def dense_local_regression(x, y, grid):
         distance = np.abs(x - target)
         reach = np.sort(distance)[int(0.75 * len(x)) - 1]
         weight = np.maximum(0, 1 - (distance / reach) ** 3) ** 3
-        design = np.vander((x - target) / reach, 3, increasing=True)
-        return np.linalg.solve(design.T * weight @ design, design.T * weight)[0]
+        centre = np.average(x, weights=weight)
+        design = np.vander(x - centre, 3)
+        return (np.vander([target - centre], 3) @ np.linalg.solve(design.T * weight @ design, design.T * weight))[0]
 
     residual_maker = np.eye(len(x)) - np.array([weights_at(point) for point in x])
     variance = np.sum((residual_maker @ y) ** 2) / np.trace(residual_maker.T @ residual_maker)
