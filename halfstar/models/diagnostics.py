@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.effects import MOVIE, USER
 from halfstar.operators.features import describe_movies, movie_features
-from halfstar.operators.joins import key_counts
+from halfstar.operators.joins import fits_broadcast, key_counts, lookup
 from halfstar.operators.ranking import comparable, number_rows, top_rows
 from halfstar.operators.reshape import stack
+from halfstar.sources.scratch import materialize
 
 
 def residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
@@ -17,11 +19,26 @@ def residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame | None
 
 def top_residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` ratings that the model misses most, with their titles. Ties go by user, movie, time and rating."""
-    missed = residuals(model, ratings, movies).where(F.isnotnull("residual")).withColumn("miss", comparable(F.abs("residual")))
-    worst = top_rows(missed, [F.desc("miss"), "user_id", "movie_id", "ts", "rating"], k)
+    if model.factors == (MOVIE,) and not fits_broadcast(model.effects[MOVIE]):
+        ratings = _of_most_missed_movies(model, ratings, k)
+    missed = residuals(model, ratings, movies).where(F.isnotnull("residual"))
+    worst = top_rows(missed.withColumn("miss", comparable(F.abs("residual"))), [F.desc("miss"), USER, MOVIE, "ts", "rating"], k)
     return describe_movies(worst, movie_features(movies)).select("rank_no", *ratings.columns, "title", "residual")
 
 
+def _of_most_missed_movies(model: AdditiveModel, ratings: DataFrame, k: int) -> DataFrame:
+    """The only ratings that can be among the ``k`` most missed, found without shuffling the others.
+
+    A movie's effect misses its lowest or its highest rating most. ``k`` movies reach the ``k``-th largest such miss,
+    so no movie that stays below it has a row in the result.
+    """
+    ranges = ratings.groupBy(MOVIE).agg(F.min("rating").alias("lowest"), F.max("rating").alias("highest"))
+    misses = [F.abs(F.col(end) - (model.mu_column() + F.col("effect"))) for end in ("lowest", "highest")]
+    missed = materialize(ranges.join(model.effects[MOVIE], MOVIE).select(MOVIE, comparable(F.greatest(*misses)).alias("miss")))
+    bar = missed.orderBy(F.desc("miss")).limit(k).agg(F.min("miss")).scalar()
+    return materialize(lookup(ratings, MOVIE, materialize(missed.where(F.col("miss") >= bar).select(MOVIE)), how="inner"))
+
+
 def extreme_movies(movie_effects: DataFrame, movies: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
     """The ``k`` movies on the ``best`` side and the ``k`` on the ``worst``; the lower id wins a tie on both.
 

@@ -63,7 +63,8 @@ def attach_effects(
         rows = lookup(rows, MOVIE, movie_features(movies).drop("title"), *per_movie, counts=counts.get(MOVIE))
         rows = rows.withColumn(AGE, age(F.col("rating_year")))
 
-    for factor, table in values.items():
+    # Users come last, so that genre strings need not travel through their shuffle.
+    for factor, table in sorted(values.items(), key=lambda entry: entry[0] == USER):
         if factor in BOUNDED_FACTORS:
             rows = bounded_lookup(rows, factor, table, null_matches=True)
         else:

@@ -9,9 +9,11 @@ is its three effects together, and a prior row per movie charges the penalty on
 This describes the same loss, takes about a third of the iterations, and keeps genre strings out of the big joins.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +24,14 @@ from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel
 from halfstar.models.conjugate_gradient import conjugate_gradient
 from halfstar.models.effects import AGE, BOUNDED_FACTORS, FIVE_FACTORS, GENRES, MOVIE, RELEASE_YEAR, TWO_FACTORS, USER
 from halfstar.operators.features import age
-from halfstar.operators.joins import bounded_lookup, lookup
+from halfstar.operators.joins import bounded_lookup, lookup, repeated_lookup
 from halfstar.operators.reshape import union_all
 from halfstar.operators.summaries import as_moments, per_movie, roll_up
 from halfstar.session import small_table
 from halfstar.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 500
 
 # Unknowns are keyed by the factor's place in FIVE_FACTORS and a whole number; this one stands for a null age or year.
@@ -79,24 +83,31 @@ class _Term:
     rows: DataFrame
     factors: tuple[str, ...]
 
-    def scatter(self, *values: Column) -> DataFrame:
-        """List the values of each row under each of its unknowns."""
-        unknowns = [
-            F.struct(F.lit(FIVE_FACTORS.index(factor)).alias("factor"), F.col(factor).alias("code")) for factor in self.factors
-        ]
-        return self.rows.select(F.inline(F.array(*unknowns)), *values)
-
-    def multiply(self, vector: DataFrame, system: DataFrame) -> DataFrame:
-        """These rows' share of the normal matrix times ``vector``, not yet added up per unknown."""
-        rows = self.rows.select(*self.factors, "weight")
-        for factor in self.factors:
-            values = _entries(vector, factor, "value", f"{factor}_value")
-            if factor in BOUNDED_FACTORS:
-                rows = bounded_lookup(rows, factor, values)
-            else:
-                rows = lookup(rows, factor, values, counts=_entries(system, factor, "diagonal", "n"))
-        product = F.col("weight") * sum(F.col(f"{factor}_value") for factor in self.factors)
-        return _Term(rows, self.factors).scatter(product.alias("product"))
+    @cached_property
+    def unknowns(self) -> Column:
+        """A generator that lists a row under each of its unknowns."""
+        keys = [F.struct(_number(factor).alias("factor"), F.col(factor).alias("code")) for factor in self.factors]
+        return F.inline(F.array(*keys))
+
+    @contextmanager
+    def multiplier(self, system: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that gives these rows' share of the normal matrix times a vector, not yet added up per unknown."""
+        first, *others = self.factors
+        counts = {factor: _entries(system, factor, "diagonal", "n") for factor in self.factors}
+        product = (F.col("weight") * sum(F.col(f"{factor}_value") for factor in self.factors)).alias("product")
+
+        def multiply(vector: DataFrame) -> DataFrame:
+            values = {factor: _entries(vector, factor, "value", f"{factor}_value") for factor in self.factors}
+            rows = with_first_values(values[first])
+            for factor in others:
+                if factor in BOUNDED_FACTORS:
+                    rows = bounded_lookup(rows, factor, values[factor])
+                else:
+                    rows = lookup(rows, factor, values[factor], counts=counts[factor])
+            return rows.select(self.unknowns, product)
+
+        with repeated_lookup(self.rows.select(*self.factors, "weight"), first, counts[first]) as with_first_values:
+            yield multiply
 
 
 def fit_jointly(
@@ -113,41 +124,56 @@ def fit_jointly(
     ridge = F.lit(penalty)
     if movies is not None:
         terms.append(_prior_term(rated, penalty))
-        ridge = F.when(F.col("factor") == FIVE_FACTORS.index(MOVIE), 0.0).otherwise(penalty)
+        ridge = F.when(F.col("factor") == _number(MOVIE), 0.0).otherwise(penalty)
 
-    weights = union_all(term.scatter(F.col("weight"), F.col("target")) for term in terms)
+    weights = union_all(term.rows.select(term.unknowns, "weight", "target") for term in terms)
     totals = weights.groupBy(*_KEYS).agg(*summed("weight", "target"))
     system = materialize(totals.withColumn("diagonal", F.col("weight") + ridge))
+    solution, history = _minimize(system, terms, ridge, initial_loss or 0.0, settled)
 
-    def multiply(vector: DataFrame) -> DataFrame:
-        penalised = vector.select(*_KEYS, (ridge * F.col("value")).alias("product"))
-        shares = union_all([penalised, *(term.multiply(vector, system) for term in terms)])
-        return shares.groupBy(*_KEYS).agg(*summed("product"))
-
-    history = []
-    for estimate in islice(conjugate_gradient(system, _KEYS, multiply), MAX_ITERATIONS + 1):
-        history.append(Progress(len(history), (initial_loss or 0.0) - estimate.gain, estimate.deviation))
-        if settled(history):
-            break
-        if len(history) > MAX_ITERATIONS:
-            raise RuntimeError(f"the fit has not settled after {MAX_ITERATIONS} iterations: {history[-1]}")
-
-    solved = estimate.solution.join(system, list(_KEYS))
+    solved = solution.join(system, list(_KEYS))
     effects = {factor: _effect_table(solved, factor) for factor in terms[0].factors}
     if movies is not None:
-        effects |= _separate_movie_effects(effects[MOVIE], estimate.solution, rated)
+        effects |= _separate_movie_effects(effects[MOVIE], solution, rated)
         effects = {factor: effects[factor] for factor in FIVE_FACTORS}
     progress = small_table(ratings.sparkSession, history, "iteration int, loss double, deviation double")
     return JointFit(AdditiveModel(mu, penalty, effects), progress)
 
 
+def _minimize(
+    system: DataFrame, terms: Sequence[_Term], ridge: Column, initial_loss: float, settled: StopRule
+) -> tuple[DataFrame, list[Progress]]:
+    """The ``value`` of every unknown once ``settled`` holds or nothing is left to gain, and the way there."""
+    penalised = (ridge * F.col("value")).alias("product")
+    history = []
+    with ExitStack() as prepared:
+        multipliers = [prepared.enter_context(term.multiplier(system)) for term in terms]
+
+        def multiply(vector: DataFrame) -> DataFrame:
+            shares = [vector.select(*_KEYS, penalised), *(multiplier(vector) for multiplier in multipliers)]
+            return union_all(shares).groupBy(*_KEYS).agg(*summed("product"))
+
+        for iteration, estimate in enumerate(conjugate_gradient(system, _KEYS, multiply)):
+            history.append(Progress(iteration, initial_loss - estimate.gain, estimate.deviation))
+            _log.info("iteration %d: loss %.6f, largest deviation %.6f", *history[-1])
+            if settled(history):
+                break
+            if iteration >= MAX_ITERATIONS:
+                raise RuntimeError(f"the fit has not settled: {history[-1]}")
+    return estimate.solution, history
+
+
+def _number(factor: str) -> Column:
+    return F.lit(FIVE_FACTORS.index(factor))
+
+
 def _code(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(_NULL_CODE)).cast("bigint")
 
 
 def _entries(vector: DataFrame, factor: str, column: str, name: str) -> DataFrame:
     """One factor's part of a vector, as a lookup table from its code to ``name``."""
-    part = vector.where(F.col("factor") == FIVE_FACTORS.index(factor))
+    part = vector.where(F.col("factor") == _number(factor))
     return part.select(F.col("code").alias(factor), F.col(column).alias(name))
 
 
@@ -179,7 +205,7 @@ def _prior_term(rated: DataFrame, penalty: float) -> _Term:
 
 def _effect_table(solved: DataFrame, factor: str) -> DataFrame:
     value = F.nullif("code", F.lit(_NULL_CODE)).cast("int") if factor == AGE else F.col("code")
-    part = solved.where(F.col("factor") == FIVE_FACTORS.index(factor))
+    part = solved.where(F.col("factor") == _number(factor))
     return part.select(value.alias(factor), F.col("weight").cast("bigint").alias("n"), F.col("value").alias("effect"))
 
 
@@ -189,7 +215,7 @@ def _separate_movie_effects(combined: DataFrame, solution: DataFrame, rated: Dat
     own = rated.select(MOVIE, "n", GENRES, RELEASE_YEAR).join(combined.drop("n"), MOVIE)
     for factor, code in ((GENRES, F.col("genres_code")), (RELEASE_YEAR, _code(RELEASE_YEAR))):
         levels = rated.groupBy(factor, code.alias("code")).agg(*summed("n"))
-        unknowns = solution.where(F.col("factor") == FIVE_FACTORS.index(factor))
+        unknowns = solution.where(F.col("factor") == _number(factor))
         table = effects[factor] = materialize(levels.join(unknowns, "code").select(factor, "n", (-F.col("value")).alias("effect")))
         shared = lookup(own, factor, table.select(factor, F.col("effect").alias("shared")), counts=table, null_matches=True)
         own = shared.withColumn("effect", F.col("effect") - F.col("shared")).drop("shared")

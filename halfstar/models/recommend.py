@@ -9,6 +9,7 @@ That is exact for any account, even one that has rated nearly everything.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.bits import bits_below, single_bit
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import MOVIE, USER, attach_effects, effect_sum
 from halfstar.operators.joins import bounded_lookup, lookup
@@ -62,20 +63,15 @@ def _movie_pages(model: AdditiveModel, movies: DataFrame, year: int) -> DataFram
     return ordered.withColumn("page", F.floor(F.col("place") / PAGE_SIZE))
 
 
-def _bit(offset: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
-
-
 def _masks(rated_places: DataFrame) -> DataFrame:
-    return rated_places.groupBy(USER, "page").agg(F.bit_or(_bit(F.col("place") % PAGE_SIZE)).alias("mask"))
+    return rated_places.groupBy(USER, "page").agg(F.bit_or(single_bit(F.col("place") % PAGE_SIZE)).alias("mask"))
 
 
 def _unrated_places(opened_pages: DataFrame, k: int) -> DataFrame:
     """Replace ``page`` and ``mask`` by a row for each of the page's first ``k`` places that the mask leaves free."""
     offset, mask = F.col("offset"), F.col("mask")
     offsets = F.sequence(F.lit(0), F.least(F.bit_count(mask) + k, F.lit(PAGE_SIZE)) - 1)
-    bits_below = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), offset))
-    free_before = offset - F.bit_count(mask.bitwiseAND(bits_below))
+    free_before = offset - F.bit_count(mask.bitwiseAND(bits_below(offset)))
     return (
         opened_pages.withColumn("offset", F.explode(offsets))
         .where((F.getbit(mask, offset) == 0) & (free_before < k))

@@ -14,13 +14,16 @@ Several trials, such as the folds of a cross-validation, share the same shuffles
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.functions.bits import single_bit
 from halfstar.functions.moments import sum_or_zero, summed
 from halfstar.functions.times import utc_year
 from halfstar.models import sweep_task
@@ -34,7 +37,7 @@ from halfstar.models.sweep_task import (
     level_name,
 )
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import PIECES, SALT, hot_keys, key_counts, lookup, with_salt
+from halfstar.operators.joins import SALT, hot_keys, key_counts, lookup, with_salt
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
@@ -42,6 +45,10 @@ cloudpickle.register_pickle_by_value(sweep_task)
 
 _RESULT_SCHEMA = "trial int, n_factors int, lam double, n_scored bigint, squared_error double"
 
+# The years in which a movie was rated are kept as bits. Valid times span 69 years, which takes two 64-bit words.
+_FIRST_YEAR = 1970
+_YEAR_WORDS = 2
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -52,6 +59,12 @@ class Trial:
     mean_parts: tuple[int, ...] | None = None
 
 
+class _PartSummary(NamedTuple):
+    n: int
+    total: float
+    ages: frozenset[str]
+
+
 def sweep(
     ratings: DataFrame, trials: Sequence[Trial], penalties: Sequence[float], movies: DataFrame | None = None
 ) -> DataFrame:
@@ -70,13 +83,11 @@ def sweep(
     spark = ratings.sparkSession
     penalties = np.array(penalties, dtype=float)
 
-    (movie_sums, means), ages_by_part, hot = concurrently(
-        spark,
-        lambda: _movie_sums(ratings, trials, movies),
-        lambda: _ages_by_part(ratings, movies),
-        lambda: sorted(hot_keys(key_counts(ratings, USER), USER).collect()),
+    (movie_sums, parts), hot = concurrently(
+        spark, lambda: _movie_sums(ratings, trials, movies), lambda: hot_keys(key_counts(ratings, USER), USER)
     )
-    hot_users = [user_id for user_id, _ in hot]
+    means = [_mean([parts[part] for part in trial.mean_parts or trial.fit_parts]) for trial in trials]
+    hot_users = sorted(row[USER] for row in hot.collect())
     hot_counts, hot_sums = _hot_user_sums(ratings, hot_users, movie_sums, trials, means, penalties)
 
     facts = {
@@ -84,7 +95,7 @@ def sweep(
             trial.fit_parts,
             trial.test_part,
             means[number],
-            frozenset().union(*(ages_by_part[part] for part in trial.fit_parts)),
+            frozenset().union(*(parts[part].ages for part in trial.fit_parts)),
             hot_counts[number],
             hot_sums[number],
         )
@@ -92,7 +103,7 @@ def sweep(
         if means[number] is not None
     }
     catalog_factors = () if movies is None else CATALOG_FACTORS
-    arranged = _arrange_by_user(ratings, movie_sums, small_table(spark, hot, f"{USER} bigint, {PIECES} int"))
+    arranged = _arrange_by_user(ratings, movie_sums, hot)
     first_task = FitMoviesAndUsers(penalties, facts, np.array(hot_users, dtype=np.int64), catalog_factors)
     sums = arranged.mapInArrow(first_task, from_arrow_schema(sweep_task.SUMS_SCHEMA))
     for factor in catalog_factors:
@@ -109,41 +120,53 @@ def sweep(
     return small_table(spark, result, _RESULT_SCHEMA)
 
 
-def _movie_sums(ratings: DataFrame, trials: Sequence[Trial], movies: DataFrame | None) -> tuple[DataFrame, list[float | None]]:
-    """Per movie its rows ``n``, its features, and each trial's count and total; and each trial's mean."""
+def _movie_sums(
+    ratings: DataFrame, trials: Sequence[Trial], movies: DataFrame | None
+) -> tuple[DataFrame, dict[int, _PartSummary]]:
+    """Per movie its rows ``n``, its features, and each trial's count and total; and a summary of each fitted part."""
     parts = sorted({part for trial in trials for part in (*trial.fit_parts, *(trial.mean_parts or ()))})
-    per_part = ratings.groupBy(MOVIE).agg(
-        F.count("*").alias("n"),
-        *(F.count_if(F.col("part") == part).alias(f"n_{part}") for part in parts),
-        *(sum_or_zero(F.when(F.col("part") == part, F.col("rating"))).alias(f"total_{part}") for part in parts),
-    )
-    part_columns = per_part.columns[2:]
+    words = range(0 if movies is None else _YEAR_WORDS)
+    year_index = utc_year("ts") - _FIRST_YEAR
+    rows = ratings.withColumns({"word": F.shiftright(year_index, 6), "bit": single_bit(year_index % 64)})
+
+    sums, masks = {}, {}
+    for part in parts:
+        in_part = F.col("part") == part
+        sums[f"n_{part}"] = F.count_if(in_part)
+        sums[f"total_{part}"] = sum_or_zero(F.when(in_part, F.col("rating")))
+        for word in words:
+            masks[f"years_{part}_{word}"] = F.bit_or(F.when(in_part & (F.col("word") == word), F.col("bit")))
+    aggregates = [aggregate.alias(name) for name, aggregate in (sums | masks).items()]
+    per_movie = rows.groupBy(MOVIE).agg(F.count("*").alias("n"), *aggregates)
     if movies is not None:
-        per_part = per_part.join(movie_features(movies).drop("title"), MOVIE, "left")
-    per_part = materialize(per_part)
-
-    def over(parts: Sequence[int], moment: str) -> Column:
-        return sum(F.col(f"{moment}_{part}") for part in parts)
+        per_movie = per_movie.join(movie_features(movies).drop("title"), MOVIE, "left")
+    per_movie = materialize(per_movie)
 
-    mean_parts = [trial.mean_parts or trial.fit_parts for trial in trials]
-    means = per_part.agg(*(F.try_divide(F.sum(over(parts, "total")), F.sum(over(parts, "n"))) for parts in mean_parts))
+    releases = per_movie.groupBy(*([] if movies is None else [RELEASE_YEAR]))
+    releases = releases.agg(*summed(*sums), *(F.bit_or(mask).alias(mask) for mask in masks)).collect()
     per_trial = {
-        f"movie_{moment}_{number}": over(trial.fit_parts, moment)
+        f"movie_{moment}_{number}": sum(F.col(f"{moment}_{part}") for part in trial.fit_parts)
         for number, trial in enumerate(trials)
         for moment in ("n", "total")
     }
-    return per_part.withColumns(per_trial).drop(*part_columns), list(means.first())
+    summaries = {part: _summarize(releases, part, words) for part in parts}
+    return per_movie.withColumns(per_trial).drop(*sums, *masks), summaries
 
 
-def _ages_by_part(ratings: DataFrame, movies: DataFrame | None) -> dict[int, set[str]]:
-    """The ages that occur in each part, of which the calendar allows about 10,000."""
-    ages = defaultdict(set)
-    if movies is not None:
-        years = ratings.select(MOVIE, "part", utc_year("ts").alias("rating_year")).distinct()
-        dated = years.join(movie_features(movies), MOVIE, "left")
-        for part, value in dated.select("part", age(F.col("rating_year"))).distinct().collect():
-            ages[part].add(level_name(AGE, value))
-    return ages
+def _summarize(releases: Sequence[Row], part: int, words: range) -> _PartSummary:
+    """Add up one part over the release years, of which there are at most 10,000."""
+    ages = {
+        None if release[RELEASE_YEAR] is None else _FIRST_YEAR + 64 * word + bit - release[RELEASE_YEAR]
+        for release, word, bit in product(releases, words, range(64))
+        if (release[f"years_{part}_{word}"] or 0) >> bit & 1
+    }
+    n, total = (sum(release[f"{moment}_{part}"] or 0 for release in releases) for moment in ("n", "total"))
+    return _PartSummary(n, total, frozenset(level_name(AGE, value) for value in ages))
+
+
+def _mean(parts: Sequence[_PartSummary]) -> float | None:
+    n = sum(part.n for part in parts)
+    return sum(part.total for part in parts) / n if n else None
 
 
 def _hot_user_sums(

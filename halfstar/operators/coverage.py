@@ -1,6 +1,7 @@
 """What test rows share with the rows a model is fitted on: too little cannot be scored, too much is a leak."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from halfstar.schema import RATING_COLUMNS
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
+_FLAGS = {"user_id": "user_known", "movie_id": "movie_known"}
+
 _AUDIT_SCHEMA = (
     "split_name string, n_rows bigint, n_valid bigint, mean_rating double, "
     "n_new_user bigint, n_new_movie bigint, n_same_pair bigint, n_same_row bigint"
@@ -22,11 +25,24 @@ _AUDIT_SCHEMA = (
 
 def mark_known(rows: DataFrame, base: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``movie_known``: whether ``base`` has the row's user, and its movie, anywhere."""
+    return mark_known_among(rows, stack({True: base.select(*_FLAGS), False: rows.select(*_FLAGS)}, "in_base"), F.col("in_base"))
+
+
+def mark_known_among(rows: DataFrame, everything: DataFrame, in_base: Column) -> DataFrame:
+    """Like :func:`mark_known`, given one table that holds both ``rows`` and the base.
+
+    Nearly all keys are known. So it is the unknown ones that are looked up: that list is often short enough to
+    broadcast, and the rows then stay where they are.
+    """
+
+    def unknown(key: str) -> DataFrame:
+        keys = everything.groupBy(key).agg(F.bool_or(in_base).alias(_FLAGS[key]))
+        return materialize(keys.where(~F.col(_FLAGS[key])))
+
     marked = rows
-    for key, flag in (("user_id", "user_known"), ("movie_id", "movie_known")):
-        known = base.select(key).distinct().withColumn(flag, F.lit(True))
-        marked = lookup(marked, key, known, counts=key_counts(rows, key)).withColumn(flag, F.isnotnull(flag))
-    return marked
+    for key, table in zip(_FLAGS, concurrently(rows.sparkSession, *(partial(unknown, key) for key in _FLAGS))):
+        marked = lookup(marked, key, table, counts=key_counts(rows, key))
+    return marked.fillna(True, list(_FLAGS.values()))
 
 
 def is_covered() -> Column:

@@ -1,16 +1,20 @@
 """Looking rows up in tables that have one row per key, however unevenly the rows fall on the keys.
 
 Catalogs and effect tables grow with the data, so they are broadcast only after a check of their size. Larger tables
-are joined by a shuffle in which every hot key, such as a shared guest account, is salted over several tasks.
+are joined by a shuffle in which every hot key, such as a shared guest account, is salted over many tasks.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import estimated_bytes, shuffle_partitions
+from halfstar.session import cached, estimated_bytes, pinned, shuffle_partitions
 
-# A key is hot if it holds more than one in this many rows of an average shuffle partition.
-PIECES_PER_PARTITION = 4
+# In shares of an average shuffle partition: above how many rows a key is hot, and how large its pieces are.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 32
 
 PIECES = "_pieces"
 SALT = "_salt"
@@ -29,12 +33,12 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
 def hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The keys of a table of counts ``n`` that are too heavy for one task, and the ``PIECES`` to cut each into.
 
-    Whatever the data, there are fewer than ``PIECES_PER_PARTITION`` hot keys per shuffle partition, because each of
-    them holds more than that share of the rows. That bound makes the result safe to broadcast.
+    Whatever the data, fewer than ``1 / HOT_SIZE`` keys per shuffle partition can be that heavy. That bound makes the
+    result safe to broadcast. It is computed at once, because both sides of a join must agree on it.
     """
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
-    share = F.col("n") / counts.agg(F.sum("n")).scalar()
-    return counts.select(key, F.ceil(share * all_pieces).cast("int").alias(PIECES)).where(F.col(PIECES) > 1)
+    partitions_filled = F.col("n") / counts.agg(F.sum("n")).scalar() * shuffle_partitions(counts.sparkSession)
+    sized = counts.select(key, partitions_filled.alias("size")).where(F.col("size") > HOT_SIZE)
+    return pinned(sized.select(key, F.ceil(F.col("size") / PIECE_SIZE).cast("int").alias(PIECES)))
 
 
 def lookup(
@@ -63,22 +67,36 @@ def lookup(
         hot = hot_keys(key_counts(rows, key) if counts is None else counts, key)
         rows = with_salt(rows, hot, key)
         for table in large:
-            salted = _with_every_salt(table, hot, key)
-            if fits_broadcast(table, parts=shuffle_partitions(table.sparkSession)):
-                # Each task can hold its share of the table in a hash map, which spares it sorting the rows.
-                salted = salted.hint("shuffle_hash")
-            rows = _join(rows, salted, [key, SALT], how, null_matches)
+            rows = _join(rows, _with_every_salt(table, hot, key), [key, SALT], how, null_matches)
         rows = rows.drop(SALT)
     for table in small:
-        rows = bounded_lookup(rows, key, table, how=how, null_matches=null_matches)
+        rows = bounded_lookup(rows, key, table, how, null_matches)
     return rows
 
 
-def bounded_lookup(rows: DataFrame, key: str, table: DataFrame, how: str = "left", null_matches: bool = False) -> DataFrame:
+def bounded_lookup(
+    rows: DataFrame, key: str, table: DataFrame, how: str = "left", null_matches: bool = False
+) -> DataFrame:
     """Like :func:`lookup`, by broadcast, for a table whose size has a bound that no amount of data can break."""
     return _join(rows, F.broadcast(table), [key], how, null_matches)
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, counts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that looks the same rows up in one table after another, each about as large as ``counts``.
+
+    If those are too large to broadcast, the rows are shuffled and sorted once and kept so; only the tables move.
+    """
+    if fits_broadcast(counts):
+        yield lambda table: lookup(rows, key, table, counts=counts)
+        return
+    hot = hot_keys(counts, key)
+    salted = with_salt(rows, hot, key).repartition(shuffle_partitions(rows.sparkSession), key, SALT)
+    with cached(salted.sortWithinPartitions(key, SALT)) as arranged:
+        arranged.count()
+        yield lambda table: _join(arranged, _with_every_salt(table, hot, key), [key, SALT], "left", False).drop(SALT)
+
+
 def with_salt(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Add a column ``SALT`` that deals the rows of each of the :func:`hot_keys` over its pieces; 0 for other keys.
 
@@ -93,7 +111,9 @@ def with_salt(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 def _with_every_salt(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat the row of each hot key once per piece."""
     salts = F.explode(F.sequence(F.lit(0), F.coalesce(PIECES, F.lit(1)) - 1))
-    return bounded_lookup(table, key, hot, null_matches=True).withColumn(SALT, salts).drop(PIECES)
+    salted = bounded_lookup(table, key, hot, null_matches=True).withColumn(SALT, salts).drop(PIECES)
+    # A task that can hold its share of the table in a hash map is spared sorting the rows.
+    return salted.hint("shuffle_hash") if fits_broadcast(table, shuffle_partitions(table.sparkSession)) else salted
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_matches: bool) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.moments import sum_or_zero
 from halfstar.operators.features import describe_movies, with_catalog
+from halfstar.operators.joins import key_counts
 from halfstar.operators.ranking import top_rows
-from halfstar.operators.reshape import stack, under_both_keys
+from halfstar.operators.reshape import for_both_keys
 
 
 def table_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -48,18 +49,14 @@ def user_history(ratings: DataFrame, movies: DataFrame, user_id: int) -> DataFra
 
 def key_activity(ratings: DataFrame) -> DataFrame:
     """The number of ratings ``n`` of every movie and every user, as ``kind`` and ``key_id``."""
-    return under_both_keys(ratings).groupBy("kind", "key_id").agg(F.count("*").alias("n"))
+    return for_both_keys(ratings, lambda keyed: key_counts(keyed, "key_id"))
 
 
 def key_profile(ratings: DataFrame) -> DataFrame:
     """The range and exact number of movie ids and of user ids. ``max_per_distinct`` shows how sparse user ids are."""
-
-    def reach(key: str) -> DataFrame:
-        ids = ratings.select(key).distinct()
-        return ids.agg(F.min(key).alias("min_id"), F.max(key).alias("max_id"), F.count("*").alias("n_distinct"))
-
-    sparseness = F.when(F.col("kind") == "user", F.try_divide("max_id", "n_distinct"))
-    return stack({"movie": reach("movie_id"), "user": reach("user_id")}, "kind").withColumn("max_per_distinct", sparseness)
+    reach = [F.min("key_id").alias("min_id"), F.max("key_id").alias("max_id"), F.count("*").alias("n_distinct")]
+    profile = for_both_keys(ratings, lambda keyed: keyed.select("key_id").distinct().agg(*reach))
+    return profile.withColumn("max_per_distinct", F.when(F.col("kind") == "user", F.try_divide("max_id", "n_distinct")))
 
 
 def distinct_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Stacking tables and listing ratings under their keys."""
+"""Stacking tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ def stack(tables: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str)
     return union_all(table.select(F.lit(key).alias(label), "*") for key, table in tables.items())
 
 
-def under_both_keys(ratings: DataFrame, *kept: str) -> DataFrame:
-    """List each rating twice, as ``kind``, ``key_id`` and the ``kept`` columns, so one scan serves movies and users."""
-    keys = [F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key_id")) for kind, key in ID_COLUMN_BY_KIND.items()]
-    return ratings.select(F.inline(F.array(*keys)), *kept)
+def for_both_keys(ratings: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarise ratings once with the movie and once with the user as ``key_id``, and label the results by ``kind``."""
+    keyed = {kind: ratings.withColumn("key_id", F.col(key)) for kind, key in ID_COLUMN_BY_KIND.items()}
+    return stack({kind: summarize(rows) for kind, rows in keyed.items()}, "kind")

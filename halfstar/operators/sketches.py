@@ -1,5 +1,6 @@
 """Estimates in fixed memory, for logs on which exact answers cost too much."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.moments import sum_or_zero
 from halfstar.functions.times import utc_year
-from halfstar.operators.reshape import under_both_keys
-from halfstar.schema import ID_COLUMN_BY_KIND
-from halfstar.session import small_table
+from halfstar.operators.joins import key_counts
+from halfstar.operators.reshape import for_both_keys
 from halfstar.sources.scratch import materialize
 
 # 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.
@@ -19,6 +19,7 @@ PERCENTILES = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
 
 HEAVY_SHARE = 0.005
+BUCKETS_PER_HEAVY_KEY = 50
 
 
 def distinct_estimates(ratings: DataFrame, log2_registers: int = LOG2_REGISTERS) -> DataFrame:
@@ -49,15 +50,15 @@ def activity_quantiles(
 def heavy_keys(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The movies and users with at least ``share`` of all ratings, without a count for every key.
 
-    A first scan finds at most ``2 / share`` candidates of each kind and misses no heavy key. A second counts only
-    those, so the numbers are exact, and no task sends more than the candidates into a shuffle.
+    A first scan counts rows in a fixed number of hash buckets; a heavy key makes its bucket heavy. A second scan counts
+    only the keys of those buckets, at most one key in ``BUCKETS_PER_HEAVY_KEY``, so the numbers are in fact exact.
     """
-    candidates = dict(zip(ID_COLUMN_BY_KIND, ratings.freqItems(list(ID_COLUMN_BY_KIND.values()), share / 2).first()))
-    key_id = F.col("key_id")
-    is_candidate = F.when(F.col("kind") == "movie", key_id.isin(candidates["movie"])).otherwise(key_id.isin(candidates["user"]))
-    # All other keys are counted together under a null id, which completes the total.
-    counts = under_both_keys(ratings).groupBy("kind", F.when(is_candidate, key_id)).count().collect()
-
-    total = sum(n for kind, _, n in counts if kind == "movie")
-    heavy = [(kind, key, n) for kind, key, n in counts if key is not None and n / total >= share]
-    return small_table(ratings.sparkSession, heavy, "kind string, key_id bigint, n_estimate bigint")
+    bucket = F.pmod(F.xxhash64("key_id"), F.lit(math.ceil(BUCKETS_PER_HEAVY_KEY / share)))
+
+    def heavy(keyed: DataFrame) -> DataFrame:
+        sizes = dict(keyed.groupBy(bucket).count().collect())
+        total = sum(sizes.values())
+        candidates = keyed.where(bucket.isin([number for number, size in sizes.items() if size / total >= share]))
+        return key_counts(candidates, "key_id").where(F.try_divide("n", F.lit(total)) >= share)
+
+    return for_both_keys(ratings, heavy).withColumnRenamed("n", "n_estimate")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import digest_number, draw_digest
-from halfstar.operators.coverage import is_covered, mark_known
+from halfstar.operators.coverage import is_covered, mark_known, mark_known_among
 from halfstar.operators.reshape import stack, union_all
 from halfstar.operators.selection import BITS_PER_STEP, HASH_BITS, Hit, first_bucket, rows_at
 from halfstar.schema import RATING_COLUMNS
@@ -70,7 +70,7 @@ def _hold_out(rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, D
     """The rest, and a test set whose users and movies all occur in the rest."""
     drawn = _draw(rows, seed, share)
     undrawn = drawn.where(~F.col("is_test")).select(*rows.columns)
-    candidates = materialize(mark_known(drawn.where("is_test").select(*rows.columns), undrawn))
+    candidates = materialize(mark_known_among(drawn.where("is_test").select(*rows.columns), drawn, ~F.col("is_test")))
     returned = candidates.where(~is_covered()).select(*rows.columns)
     return undrawn.unionByName(returned), candidates.where(is_covered()).select(*rows.columns)
 

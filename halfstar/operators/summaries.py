@@ -52,7 +52,12 @@ def roll_up(moments: DataFrame, *keys: str) -> DataFrame:
 
 
 def per_movie(moments: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
-    """One group per movie and value of ``keys``, with the movie's features, and ``age`` if the year is a key."""
+    """One group per movie and value of ``keys``, with the movie's features, and ``age`` if the year is a key.
+
+    Moments that have the features already are returned as they are.
+    """
+    if "release_year" in moments.columns:
+        return moments
     groups = roll_up(moments, "movie_id", *keys).join(movie_features(movies), "movie_id", "left")
     return groups.withColumn("age", age(F.col("rating_year"))) if "rating_year" in keys else groups
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import with_features
-from halfstar.operators.reshape import under_both_keys
+from halfstar.operators.reshape import for_both_keys
 from halfstar.operators.splits import SPLIT_NAMES, TRAIN, nested_split
 from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.schema import RATING_COLUMNS
@@ -58,8 +58,8 @@ def verify_splits(labelled: DataFrame, ratings: DataFrame) -> None:
     The rows are compared by their number and the sum of their 64-bit hashes, which needs no shuffle.
     """
     fingerprint = [F.count("*").alias("rows"), F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)")).alias("checksum")]
-    keys = under_both_keys(labelled, "split_name").groupBy("kind", "key_id")
-    untrained = keys.agg(F.bool_or(F.col("split_name") == TRAIN).alias("trained")).where(~F.col("trained"))
+    trained = F.bool_or(F.col("split_name") == TRAIN).alias("trained")
+    untrained = for_both_keys(labelled, lambda keyed: keyed.groupBy("key_id").agg(trained)).where(~F.col("trained"))
 
     given, split, n_untrained = concurrently(
         ratings.sparkSession, ratings.agg(*fingerprint).first, labelled.agg(*fingerprint).first, untrained.count

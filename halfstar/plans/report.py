@@ -24,42 +24,36 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     tables = Tables(spark, input_folder)
     output = OutputFolder.for_run(spark, output_folder, "report", tables.path_of("ratings"), tables.path_of("movies"))
     moments, movies = as_moments(tables.ratings), tables.movies
-    by_movie, by_user, by_month = concurrently(
-        spark,
-        lambda: materialize(roll_up(moments, "movie_id", "rating_year", "rating")),
-        lambda: materialize(roll_up(moments, "user_id")),
-        lambda: materialize(roll_up(moments, "month_start")),
-    )
-    featured = per_movie(by_movie, movies, "rating_year")
-    activity = stack({"movie": roll_up(by_movie, "movie_id").select("n"), "user": by_user.select("n")}, "kind")
+    by_movie, by_cell, by_user, by_month = _roll_ups(moments, movies)
+    activity = stack({"movie": by_movie.select("n"), "user": by_user.select("n")}, "kind")
 
     sections = {
         "all": (by_month.withColumn("everything", F.lit(None)), "everything"),
-        "rating": (by_movie, "rating"),
+        "rating": (by_cell, "rating"),
         "movie_id": (by_movie, "movie_id"),
         "user_id": (by_user, "user_id"),
-        "release_year": (featured, "release_year"),
-        "age": (featured, "age"),
-        "genres": (featured, "genres"),
+        "release_year": (by_cell, "release_year"),
+        "age": (by_cell, "age"),
+        "genres": (by_cell, "genres"),
         "month": (by_month, "month_start"),
     }
     contents = {
         "trends": {
             "popularity": lambda: trends.popularity_trend(by_movie, movies),
-            "age": lambda: trends.age_trend(by_movie, movies),
+            "age": lambda: trends.age_trend(by_cell, movies),
             "month": lambda: trends.monthly_trend(by_month),
         },
         "summaries": {
-            "genre_error_bars": lambda: summaries.genre_error_bars(by_movie, movies),
-            "short_genre_error_bars": lambda: summaries.short_genre_error_bars(by_movie, movies),
-            "short_genre_stats": lambda: summaries.short_genre_stats(by_movie, movies),
-            "numeric": lambda: summaries.numeric_summary(by_movie, movies),
+            "genre_error_bars": lambda: summaries.genre_error_bars(by_cell, movies),
+            "short_genre_error_bars": lambda: summaries.short_genre_error_bars(by_cell, movies),
+            "short_genre_stats": lambda: summaries.short_genre_stats(by_cell, movies),
+            "numeric": lambda: summaries.numeric_summary(by_cell, movies),
             "dispersion": lambda: summaries.rating_dispersion(by_month),
             "popularity": lambda: summaries.movie_popularity(by_movie, movies),
         },
         "histograms": {
             "ids": lambda: histograms.id_histograms(by_movie, by_user),
-            "rating": lambda: histograms.rating_histogram(by_movie),
+            "rating": lambda: histograms.rating_histogram(by_cell),
             "activity": lambda: histograms.activity_histograms(activity),
             "activity_log": lambda: histograms.activity_log_histograms(activity),
         },
@@ -70,6 +64,22 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     return stack({name: output.child("sections").read(name) for name in sections}, "section_name")
 
 
+def _roll_ups(moments: DataFrame, movies: DataFrame) -> list[DataFrame]:
+    """Moments by movie, by cell of genres, years and rating, by user and by month. The first two have features."""
+
+    def stored(*tables: DataFrame) -> list[DataFrame]:
+        return concurrently(moments.sparkSession, *(partial(materialize, table) for table in tables))
+
+    detailed, by_user, by_month = stored(
+        roll_up(moments, "movie_id", "rating_year", "rating"),
+        roll_up(moments, "user_id"),
+        roll_up(moments, "month_start"),
+    )
+    featured = per_movie(detailed, movies, "rating_year", "rating")
+    by_cell = roll_up(featured, "genres", "release_year", "rating_year", "age", "rating")
+    return [*stored(per_movie(detailed, movies), by_cell), by_user, by_month]
+
+
 def _section(moments: DataFrame, key: str) -> DataFrame:
     return group_means(moments, key).select(F.col(key).cast("string").alias("label"), "n", "mean_rating", "se")
 

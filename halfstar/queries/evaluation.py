@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models import evaluation, tuning
 from halfstar.models.additive import DEFAULT_PENALTY, fit_additive
-from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
+from halfstar.models.effects import FIVE_FACTORS
 from halfstar.operators.splits import HOLDOUT, VALIDATION
 from halfstar.plans import study, training
 from halfstar.plans.prepare import Splits
-from halfstar.session import concurrently
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import Tables
 
@@ -37,12 +36,7 @@ def stagewise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors with and without shrinkage, from rarely to often rated movies."""
     tables = Tables(spark, data_dir)
-    plain, shrunk = concurrently(
-        spark,
-        lambda: fit_additive(tables.ratings, TWO_FACTORS),
-        lambda: fit_additive(tables.ratings, TWO_FACTORS, penalty=DEFAULT_PENALTY),
-    )
-    return evaluation.error_by_support({"plain": plain, "shrunk": shrunk}, tables.validation)
+    return evaluation.error_by_support(tables.ratings, tables.validation, {"plain": 0.0, "shrunk": DEFAULT_PENALTY})
 
 
 def sweep_two_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute a table whose size has a small, fixed bound, and keep it in the plan as a :func:`small_table`."""
+    return small_table(rows.sparkSession, rows.collect(), rows.schema)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size. It is close for a scan and errs far upward after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
