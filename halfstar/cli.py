@@ -32,7 +32,9 @@ QUERIES = {
 
 TRAINERS = {
     "additive": lambda tables, output: training.train_additive(tables.ratings, tables.movies, output),
-    "tuned": lambda tables, output: training.train_final_model(tables.ratings, tables.validation, tables.movies, output),
+    "tuned": lambda tables, output: training.train_final_model(
+        tables.ratings, tables.validation, tables.movies, output
+    ),
     "joint": lambda tables, output: training.train_jointly(tables.ratings, loss_settled(), output, tables.movies),
     "tree": lambda tables, output: training.train_tree(tables.ratings, tables.movies, output),
     "forest": lambda tables, output: training.train_forest(tables.ratings, tables.movies, output),
@@ -70,14 +72,16 @@ def _report(spark: SparkSession, data: str, output: str) -> DataFrame:
 @_command("ingest-ratings")
 def _ingest_ratings(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load raw rating files into a typed table and a quarantine."""
-    loaded = ingest.ingest_ratings(read_lines(spark, files), OutputFolder.for_run(spark, output, "ingest-ratings", files))
+    folder = OutputFolder.for_run(spark, output, "ingest-ratings", files)
+    loaded = ingest.ingest_ratings(read_lines(spark, files), folder)
     return ingest.line_statuses(loaded).groupBy("status").count()
 
 
 @_command("ingest-movies")
 def _ingest_movies(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load raw catalog files into a typed table and a quarantine."""
-    return ingest.ingest_movies(read_lines(spark, files), OutputFolder.for_run(spark, output, "ingest-movies", files)).table
+    folder = OutputFolder.for_run(spark, output, "ingest-movies", files)
+    return ingest.ingest_movies(read_lines(spark, files), folder).table
 
 
 @_command("prepare")
@@ -99,7 +103,8 @@ def _split(spark: SparkSession, data: str, output: str) -> DataFrame:
 def _compare(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Tune and score the additive models on the stored splits."""
     tables = Tables(spark, data)
-    return study.compare_models(prepare.Splits.stored(tables), OutputFolder.for_run(spark, output, "compare", tables.path_of("*")))
+    folder = OutputFolder.for_run(spark, output, "compare", tables.path_of("*"))
+    return study.compare_models(prepare.Splits.stored(tables), folder)
 
 
 @_command("train")
@@ -114,7 +119,7 @@ def _train(spark: SparkSession, kind: str, data: str, output: str) -> DataFrame:
 def _score(spark: SparkSession, model: str, data: str, output: str) -> DataFrame:
     """Answer the stored requests from a saved model."""
     tables = Tables(spark, data)
-    folder = OutputFolder.for_run(spark, output, "score", model, tables.path_of("score_requests"), tables.path_of("movies"))
+    folder = OutputFolder.for_run(spark, output, "score", model, *map(tables.path_of, ("score_requests", "movies")))
     return scoring.score_requests(_load(spark, model), tables.read("score_requests"), tables.movies, folder)
 
 
@@ -122,7 +127,7 @@ def _score(spark: SparkSession, model: str, data: str, output: str) -> DataFrame
 def _recommend(spark: SparkSession, model: str, data: str, output: str, k: int = 10) -> DataFrame:
     """List every user's best unrated movies under a saved model."""
     tables = Tables(spark, data)
-    folder = OutputFolder.for_run(spark, output, f"recommend {k}", model, tables.path_of("ratings"), tables.path_of("movies"))
+    folder = OutputFolder.for_run(spark, output, f"recommend {k}", model, *map(tables.path_of, ("ratings", "movies")))
     return scoring.write_recommendations(_load(spark, model), tables.ratings, tables.movies, folder, k)
 
 
@@ -143,7 +148,9 @@ def _merge_movies(spark: SparkSession, data: str, table: str, files: str, output
 
 
 @_command("refresh-effects")
-def _refresh_effects(spark: SparkSession, data: str, store: str, files: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def _refresh_effects(
+    spark: SparkSession, data: str, store: str, files: str, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
     """Add raw rating files to the movie effects in STORE, which starts from the stored ratings."""
     movie_effects = MovieEffectStore(OutputFolder(spark, store))
     movie_effects.initialize(Tables(spark, data).ratings)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.moments import mean, shrunk_effect, summed
 from halfstar.functions.times import utc_year
 from halfstar.models.effects import (
+    BOUNDED_FACTORS,
     CATALOG_FACTORS,
     FIVE_FACTORS,
     TWO_FACTORS,
@@ -28,7 +29,7 @@ from halfstar.models.effects import (
 )
 from halfstar.operators.joins import key_counts
 from halfstar.operators.reshape import stack
-from halfstar.session import concurrently
+from halfstar.session import concurrently, pinned
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.scratch import materialize
 
@@ -75,7 +76,8 @@ class AdditiveModel:
         """Add a ``prediction`` to which values that were not fitted add nothing, and their number ``n_unseen``."""
         prediction = self.mu_column() + effect_sum(self.factors, unseen=0.0)
         n_unseen = sum(F.isnull(effect_column(factor)).cast("int") for factor in self.factors)
-        return self.explain(rows, movies).select(*rows.columns, prediction.alias("prediction"), n_unseen.alias("n_unseen"))
+        explained = self.explain(rows, movies)
+        return explained.select(*rows.columns, prediction.alias("prediction"), n_unseen.alias("n_unseen"))
 
     def effect_table(self) -> DataFrame:
         """All effects in one table: ``factor``, ``factor_value`` as text, ``n``, ``effect`` and ``mu``."""
@@ -128,10 +130,12 @@ def fit_additive(
         remaining = factors[position:]
         if len(remaining) > 1 and set(remaining) <= set(CATALOG_FACTORS) and needs_catalog(remaining, groups):
             groups, not_yet_removed = materialize(residual_totals(groups, not_yet_removed, remaining, catalog)), {}
-        totals = materialize(residual_totals(groups, not_yet_removed, [factor], catalog))
+        totals = residual_totals(groups, not_yet_removed, [factor], catalog)
+        totals = pinned(totals) if factor in BOUNDED_FACTORS else materialize(totals)
         if position == 0 and mu is None:
             mu = totals.agg(*summed("n", "total")).select(mean()).first()[0]
-        effects[factor] = not_yet_removed[factor] = totals.select(factor, "n", shrunk_effect(mu, penalty).alias("effect"))
+        effects[factor] = totals.select(factor, "n", shrunk_effect(mu, penalty).alias("effect"))
+        not_yet_removed[factor] = effects[factor]
     return AdditiveModel(mu, float(penalty), effects)
 
 

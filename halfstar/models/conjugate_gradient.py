@@ -50,7 +50,9 @@ def conjugate_gradient(
     while True:
         state = materialize(state.join(multiply(state.select(*keys, correction.alias("value"))), list(keys)))
         size, curvature, deviation = state.agg(
-            sum_or_zero(correction * F.col("residual")), sum_or_zero(correction * F.col("product")), F.max(F.abs(correction))
+            sum_or_zero(correction * F.col("residual")),
+            sum_or_zero(correction * F.col("product")),
+            F.max(F.abs(correction)),
         ).first()
         yield Estimate(state.select(*keys, F.col("solution").alias("value")), gain, deviation or 0.0)
 

@@ -14,7 +14,8 @@ from halfstar.sources.scratch import materialize
 
 def residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """Add the ``residual``, rating minus prediction; null where the model has no prediction."""
-    return model.predict(ratings, movies).select(*ratings.columns, (F.col("rating") - F.col("prediction")).alias("residual"))
+    residual = F.col("rating") - F.col("prediction")
+    return model.predict(ratings, movies).select(*ratings.columns, residual.alias("residual"))
 
 
 def top_residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
@@ -22,7 +23,8 @@ def top_residuals(model: AdditiveModel, ratings: DataFrame, movies: DataFrame, k
     if model.factors == (MOVIE,) and not fits_broadcast(model.effects[MOVIE]):
         ratings = _of_most_missed_movies(model, ratings, k)
     missed = residuals(model, ratings, movies).where(F.isnotnull("residual"))
-    worst = top_rows(missed.withColumn("miss", comparable(F.abs("residual"))), [F.desc("miss"), USER, MOVIE, "ts", "rating"], k)
+    order = [F.desc("miss"), USER, MOVIE, "ts", "rating"]
+    worst = top_rows(missed.withColumn("miss", comparable(F.abs("residual"))), order, k)
     return describe_movies(worst, movie_features(movies)).select("rank_no", *ratings.columns, "title", "residual")
 
 
@@ -34,12 +36,16 @@ def _of_most_missed_movies(model: AdditiveModel, ratings: DataFrame, k: int) ->
     """
     ranges = ratings.groupBy(MOVIE).agg(F.min("rating").alias("lowest"), F.max("rating").alias("highest"))
     misses = [F.abs(F.col(end) - (model.mu_column() + F.col("effect"))) for end in ("lowest", "highest")]
-    missed = materialize(ranges.join(model.effects[MOVIE], MOVIE).select(MOVIE, comparable(F.greatest(*misses)).alias("miss")))
+    largest_miss = comparable(F.greatest(*misses)).alias("miss")
+    missed = materialize(ranges.join(model.effects[MOVIE], MOVIE).select(MOVIE, largest_miss))
     bar = missed.orderBy(F.desc("miss")).limit(k).agg(F.min("miss")).scalar()
-    return materialize(lookup(ratings, MOVIE, materialize(missed.where(F.col("miss") >= bar).select(MOVIE)), how="inner"))
+    finalists = materialize(missed.where(F.col("miss") >= bar).select(MOVIE))
+    return materialize(lookup(ratings, MOVIE, finalists, how="inner"))
 
 
-def extreme_movies(movie_effects: DataFrame, movies: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
+def extreme_movies(
+    movie_effects: DataFrame, movies: DataFrame, k: int = 10, counted: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` movies on the ``best`` side and the ``k`` on the ``worst``; the lower id wins a tie on both.
 
     Args:

@@ -94,7 +94,7 @@ def residual_totals(
 
 
 def _subtract(groups: DataFrame, effects: Mapping[str, DataFrame], movies: DataFrame | None) -> DataFrame:
-    attached = attach_effects(groups, effects, effects, movies)
+    attached = attach_effects(groups, effects, counts=effects, movies=movies)
     return attached.withColumn("total", F.col("total") - F.col("n") * effect_sum(effects)) if effects else attached
 
 

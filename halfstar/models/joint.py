@@ -216,7 +216,9 @@ def _separate_movie_effects(combined: DataFrame, solution: DataFrame, rated: Dat
     for factor, code in ((GENRES, F.col("genres_code")), (RELEASE_YEAR, _code(RELEASE_YEAR))):
         levels = rated.groupBy(factor, code.alias("code")).agg(*summed("n"))
         unknowns = solution.where(F.col("factor") == _number(factor))
-        table = effects[factor] = materialize(levels.join(unknowns, "code").select(factor, "n", (-F.col("value")).alias("effect")))
-        shared = lookup(own, factor, table.select(factor, F.col("effect").alias("shared")), counts=table, null_matches=True)
+        table = materialize(levels.join(unknowns, "code").select(factor, "n", (-F.col("value")).alias("effect")))
+        effects[factor] = table
+        values = table.select(factor, F.col("effect").alias("shared"))
+        shared = lookup(own, factor, values, counts=table, null_matches=True)
         own = shared.withColumn("effect", F.col("effect") - F.col("shared")).drop("shared")
     return {MOVIE: own.select(MOVIE, "n", "effect"), **effects}

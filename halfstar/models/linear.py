@@ -2,64 +2,83 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.times import utc_year
-from halfstar.operators.features import age, movie_features
+from halfstar.operators.features import movie_features
 from halfstar.operators.joins import key_counts, lookup
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
-POPULARITY_INPUTS = ("age", "release_year", "log_movie_n", "log_user_n")
+POPULARITY_TERMS = ("intercept", "age", "release_year", "log_movie_n", "log_user_n")
 
 # Inputs whose correlation matrix has an eigenvalue below this are taken to be linearly dependent.
 _DEPENDENCE_TOLERANCE = 1e-11
 
 
-def popularity_inputs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``rating`` and the ``POPULARITY_INPUTS`` of every rating whose movie has a release year.
+class LinearFit(NamedTuple):
+    """A fit on ``n`` rows. If the solution is not unique, there are no ``coefficients`` and no ``rmse``."""
 
-    The two counts, in base-10 logarithms, are taken over all ratings, also those without a year.
+    n: int
+    coefficients: dict[str, float]
+    rmse: float | None
+
+
+def popularity_regression(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Regress the rating on age, release year and the base-10 logarithms of the movie's and user's rating counts.
+
+    Returns one row per ``term`` with its ``coefficient``, and the fit's ``n`` and ``rmse``. Rows without a release year
+    are not fitted, but they do count toward their user's ratings.
     """
-    per_movie, per_user = concurrently(
-        ratings.sparkSession,
-        lambda: materialize(key_counts(ratings, "movie_id").join(movie_features(movies), "movie_id", "left").drop("title", "genres")),
-        lambda: materialize(key_counts(ratings, "user_id")),
-    )
-    rows = ratings.select("user_id", "movie_id", "rating", utc_year("ts").alias("rating_year"))
-    for key, counts, name in (("movie_id", per_movie, "log_movie_n"), ("user_id", per_user, "log_user_n")):
-        rows = lookup(rows, key, counts.withColumn(name, F.log10("n")).drop("n"), counts=counts)
-    dated = rows.where(F.isnotnull("release_year")).withColumn("age", age(F.col("rating_year")))
-    return dated.select("rating", *POPULARITY_INPUTS)
+    inputs = ["rating_year", "release_year", "log_movie_n", "log_user_n"]
+    n, coefficients, rmse = least_squares(_with_counts(ratings, movies).dropna(subset="release_year"), inputs, "rating")
+    if coefficients:
+        # Age nearly mirrors the release year, which would cost digits. The year of the rating spans the same model.
+        coefficients["age"] = coefficients["rating_year"]
+        coefficients["release_year"] += coefficients["rating_year"]
+    terms = [(term, coefficients.get(term), n, rmse) for term in POPULARITY_TERMS]
+    return small_table(ratings.sparkSession, terms, "term string, coefficient double, n bigint, rmse double")
 
 
-def least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> DataFrame:
-    """Regress ``target`` on ``inputs``, none of them null, and an intercept: one row per ``term``.
+def least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> LinearFit:
+    """Regress ``target`` on an ``intercept`` and on ``inputs``, none of them null.
 
-    Each row has the term's ``coefficient``, the number of rows ``n`` and the fit's ``rmse``. Coefficients and error
-    are null if the solution is not unique. One aggregate gives the means and covariances; being centred, they stay
-    accurate for inputs such as years, which lie far from zero.
+    One aggregate gives the means and covariances. Being centred, they stay accurate for inputs far from zero.
     """
     columns = [*inputs, target]
     pairs = np.triu_indices(len(columns))
     n, means, covariances = rows.agg(
-        F.count("*"), F.array(*map(F.avg, columns)), F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*pairs)))
+        F.count("*"),
+        F.array(*map(F.avg, columns)),
+        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*pairs))),
     ).first()
+    if n <= len(inputs):
+        return LinearFit(n, {}, None)
 
-    coefficients, rmse = [None] * len(columns), None
-    if n > len(inputs):
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[pairs] = covariance.T[pairs] = covariances
-        slopes = _slopes(covariance[:-1, :-1], covariance[:-1, -1])
-        if slopes is not None:
-            coefficients = [means[-1] - slopes @ means[:-1], *slopes]
-            rmse = math.sqrt(max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0))
-
-    terms = [(term, coefficient, n, rmse) for term, coefficient in zip(["intercept", *inputs], coefficients)]
-    return small_table(rows.sparkSession, terms, "term string, coefficient double, n bigint, rmse double")
+    covariance = np.zeros((len(columns), len(columns)))
+    covariance[pairs] = covariance.T[pairs] = covariances
+    slopes = _slopes(covariance[:-1, :-1], covariance[:-1, -1])
+    if slopes is None:
+        return LinearFit(n, {}, None)
+    coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(inputs, slopes))}
+    return LinearFit(n, coefficients, math.sqrt(max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)))
+
+
+def _with_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    years = movie_features(movies).select("movie_id", "release_year")
+    per_movie, per_user = concurrently(
+        ratings.sparkSession,
+        lambda: materialize(key_counts(ratings, "movie_id").join(years, "movie_id", "left")),
+        lambda: materialize(key_counts(ratings, "user_id")),
+    )
+    rows = ratings.select("user_id", "movie_id", "rating", utc_year("ts").alias("rating_year"))
+    for key, counts, name in (("movie_id", per_movie, "log_movie_n"), ("user_id", per_user, "log_user_n")):
+        rows = lookup(rows, key, counts.withColumn(name, F.log10("n")).drop("n"), counts=counts)
+    return rows
 
 
 def _slopes(among_inputs: np.ndarray, with_target: np.ndarray) -> np.ndarray | None:

@@ -31,38 +31,50 @@ def recommend(
     if not 0 < k <= PAGE_SIZE:
         raise ValueError(f"k must be from 1 to {PAGE_SIZE}")
     pages = _movie_pages(model, movies, year)
-    first_page, later_pages = pages.where(F.col("page") == 0), pages.where(F.col("page") > 0)
-    users = model.effects[USER].select(USER, F.col("effect").alias("user_effect"))
+    first_page = pages.where(F.col("page") == 0)
     rated = ratings.select(USER, MOVIE)
-    is_crowded = PAGE_SIZE - F.bit_count("mask") < k
-
+    users = model.effects[USER].select(USER, F.col("effect").alias("user_effect"))
     first_masks = _masks(bounded_lookup(rated, MOVIE, first_page, how="inner"))
-    opened = materialize(users.join(first_masks, USER, "left").fillna(0, ["page", "mask"]))
-    easy = bounded_lookup(_unrated_places(opened.where(~is_crowded), k), "place", first_page.drop("page"), how="inner")
-
-    avid = materialize(opened.where(is_crowded))
-    avid_rated = materialize(lookup(rated, USER, avid.select(USER), how="inner", counts=model.effects[USER]).distinct())
-    masks = materialize(_masks(lookup(avid_rated, MOVIE, later_pages, how="inner")).unionByName(avid.drop("user_effect")))
-    turned_to = masks.where(is_crowded).select(USER, (F.col("page") + 1).alias("page"))
-    read = turned_to.join(masks, [USER, "page"], "left").fillna(0, ["mask"]).unionByName(avid.drop("user_effect"))
-    places = _first_per_user(_unrated_places(read, k), [F.col("place")], k).drop("rank_no")
-    hard = lookup(materialize(places.join(avid.select(USER, "user_effect"), USER)), "place", pages.drop("page"), how="inner")
+    readers = materialize(users.join(first_masks, USER, "left").fillna(0, ["page", "mask"]))
 
-    predicted = easy.unionByName(hard).withColumn("prediction", F.col("score") + F.col("user_effect"))
-    ranked = _first_per_user(predicted, [comparable("prediction").desc(), F.col(MOVIE)], k)
-    return ranked.select(USER, "rank_no", MOVIE, "prediction")
+    # Partitioned while there is one row per user, the lists are ranked without a shuffle of their own.
+    content = readers.where(~_is_crowded(k)).repartition(USER)
+    from_first_page = bounded_lookup(_unrated_places(content, k), "place", first_page.drop("page"), how="inner")
+    from_all_pages = _read_on(materialize(readers.where(_is_crowded(k))), rated, pages, model, k)
+    return _ranked(from_first_page, k).unionByName(_ranked(from_all_pages, k))
 
 
 def _movie_pages(model: AdditiveModel, movies: DataFrame, year: int) -> DataFrame:
-    """Every fitted movie's ``score`` for an average user, its ``place`` from 0 in the common order, and its ``page``."""
+    """Every fitted movie's ``score`` for an average user, its ``place`` from 0 in the common order and its ``page``."""
     effects = {factor: table for factor, table in model.effects.items() if factor != USER}
     fitted = effects[MOVIE].select(MOVIE, F.lit(year).alias("rating_year"))
     score = model.mu_column() + effect_sum(effects, unseen=0.0)
-    scored = materialize(attach_effects(fitted, effects, effects, movies).select(MOVIE, score.alias("score")))
+    scored = attach_effects(fitted, effects, counts=effects, movies=movies).select(MOVIE, score.alias("score"))
     ordered = number_rows(scored, [comparable("score").desc(), MOVIE], "place").withColumn("place", F.col("place") - 1)
     return ordered.withColumn("page", F.floor(F.col("place") / PAGE_SIZE))
 
 
+def _read_on(avid: DataFrame, rated: DataFrame, pages: DataFrame, model: AdditiveModel, k: int) -> DataFrame:
+    """The first ``k`` unrated movies of the few ``avid`` users whose first page is crowded."""
+    theirs = lookup(rated, USER, avid.select(USER), how="inner", counts=model.effects[USER])
+    masks = materialize(_masks(lookup(theirs, MOVIE, pages, how="inner", counts=model.effects[MOVIE])))
+
+    turned_to = masks.where(_is_crowded(k)).select(USER, (F.col("page") + 1).alias("page"))
+    read = avid.select(USER, "page").unionByName(turned_to).join(masks, [USER, "page"], "left").fillna(0, ["mask"])
+    places = _first_per_user(_unrated_places(read, k), [F.col("place")], k).drop("rank_no")
+    return lookup(places.join(avid.select(USER, "user_effect"), USER), "place", pages.drop("page"), how="inner")
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    predicted = candidates.withColumn("prediction", F.col("score") + F.col("user_effect"))
+    ranked = _first_per_user(predicted, [comparable("prediction").desc(), F.col(MOVIE)], k)
+    return ranked.select(USER, "rank_no", MOVIE, "prediction")
+
+
+def _is_crowded(k: int) -> Column:
+    return PAGE_SIZE - F.bit_count("mask") < k
+
+
 def _masks(rated_places: DataFrame) -> DataFrame:
     return rated_places.groupBy(USER, "page").agg(F.bit_or(single_bit(F.col("place") % PAGE_SIZE)).alias("mask"))
 

@@ -52,7 +52,7 @@ _YEAR_WORDS = 2
 
 @dataclass(frozen=True)
 class Trial:
-    """Fit on some parts of the ratings and score another. ``mu`` is the mean of ``mean_parts``, or else of those fitted."""
+    """Fit on some parts of the ratings and score another, around the mean of ``mean_parts`` or of those fitted."""
 
     fit_parts: tuple[int, ...]
     test_part: int

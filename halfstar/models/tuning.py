@@ -92,7 +92,11 @@ def search_penalty(
 
 
 def study_curves(
-    train: DataFrame, validation: DataFrame, holdout: DataFrame, movies: DataFrame, penalties: Sequence[float] = PENALTY_GRID
+    train: DataFrame,
+    validation: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame,
+    penalties: Sequence[float] = PENALTY_GRID,
 ) -> DataFrame:
     """All score curves of a study from one sweep, told apart by a column ``curve``. They always include penalty 0.
 
@@ -128,7 +132,8 @@ def leaderboard(curves: DataFrame) -> DataFrame:
     }
     bar = on_validation["mean"].rmse
     board = [
-        (name, *row, 1 - row.rmse / bar if bar and row.rmse is not None else None) for name, row in on_validation.items()
+        (name, *row, 1 - row.rmse / bar if bar and row.rmse is not None else None)
+        for name, row in on_validation.items()
     ]
     board.append(("final_holdout", *_best(rows["holdout"]), None))
     return small_table(curves.sparkSession, board, f"model_name string, {_CURVE_SCHEMA}, gain double")

@@ -25,7 +25,8 @@ _AUDIT_SCHEMA = (
 
 def mark_known(rows: DataFrame, base: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``movie_known``: whether ``base`` has the row's user, and its movie, anywhere."""
-    return mark_known_among(rows, stack({True: base.select(*_FLAGS), False: rows.select(*_FLAGS)}, "in_base"), F.col("in_base"))
+    everything = stack({"base": base.select(*_FLAGS), "rows": rows.select(*_FLAGS)}, "source")
+    return mark_known_among(rows, everything, F.col("source") == "base")
 
 
 def mark_known_among(rows: DataFrame, everything: DataFrame, in_base: Column) -> DataFrame:
@@ -70,14 +71,15 @@ def split_audit(splits: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(splits.values())).sparkSession
     rows = stack(dict(enumerate(splits.values())), "split_no")
-    sizes = rows.groupBy("split_no").agg(F.count("*"), F.count_if(is_valid()), F.avg(F.when(is_valid(), F.col("rating"))))
+    valid_rating = F.when(is_valid(), F.col("rating"))
+    sizes = rows.groupBy("split_no").agg(F.count("*"), F.count(valid_rating), F.avg(valid_rating))
 
     tallies = [f"rows_{number}" for number in range(len(splits))]
     counted = rows.where(is_valid()).withColumns(
         {tally: (F.col("split_no") == number).cast("bigint") for number, tally in enumerate(tallies)}
     )
-    by_user = _overlaps(counted, tallies, {"row": RATING_COLUMNS, "pair": ("user_id", "movie_id"), "user": ("user_id",)})
-    by_movie = _overlaps(counted, tallies, {"movie": ("movie_id",)})
+    by_user = _overlaps(counted, tallies, {"row": RATING_COLUMNS, "pair": ["user_id", "movie_id"], "user": ["user_id"]})
+    by_movie = _overlaps(counted, tallies, {"movie": ["movie_id"]})
 
     size_rows, user_overlaps, movie_overlaps = concurrently(spark, sizes.collect, by_user.first, by_movie.first)
     size_of = {number: size for number, *size in size_rows}

@@ -63,7 +63,8 @@ def histogram_by_count(counts: DataFrame, series: Sequence[str] = ()) -> DataFra
         .withColumn("width", F.when(spread > 0, spread / (F.col("bins") - 1)).otherwise(CONSTANT_WIDTH))
         .withColumn("first_bin", F.floor(F.col("lowest") / F.col("width") + (0.5 + EDGE_TOLERANCE)))
     )
-    filled = frequencies.join(F.broadcast(layouts), chart).select(*chart, "width", _bin_of("value").alias("bin_no"), "n")
+    placed = frequencies.join(F.broadcast(layouts), chart)
+    filled = placed.select(*chart, "width", _bin_of("value").alias("bin_no"), "n")
     every_bin = F.explode(F.sequence("first_bin", _bin_of("highest")))
     empty = layouts.select(*chart, "width", every_bin.alias("bin_no"), F.lit(0).alias("n"))
 

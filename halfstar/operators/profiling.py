@@ -64,4 +64,5 @@ def distinct_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     n_users = ratings.select("user_id").distinct().agg(F.count("*")).scalar()
     by_genres = ratings.select("movie_id").distinct().join(movies, "movie_id", "left").groupBy("genres").count()
     counts = by_genres.agg(sum_or_zero("count").alias("n_movies"), F.count("*").alias("n_genres"))
-    return counts.select(n_users.alias("n_users"), "*").withColumn("movies_per_user", F.try_divide("n_movies", "n_users"))
+    ratio = F.try_divide("n_movies", "n_users")
+    return counts.select(n_users.alias("n_users"), "*").withColumn("movies_per_user", ratio)

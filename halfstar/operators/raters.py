@@ -66,10 +66,12 @@ def rater_profile(ratings: DataFrame) -> DataFrame:
 
     Each measure is first aggregated per user and rating, day or movie, which spreads a hot account over many tasks.
     """
-    days = ratings.groupBy("user_id", utc_date("ts")).count().groupBy("user_id").agg(F.max("count").alias("busiest_day_n"))
+    per_day = ratings.groupBy("user_id", utc_date("ts")).count()
+    days = per_day.groupBy("user_id").agg(F.max("count").alias("busiest_day_n"))
 
-    consensus = materialize(ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.avg("rating").alias("consensus")))
-    compared = lookup(ratings.select("user_id", "movie_id", "rating"), "movie_id", consensus.drop("n"), counts=consensus)
+    per_movie = materialize(roll_up(as_moments(ratings), "movie_id"))
+    consensus = per_movie.select("movie_id", mean().alias("consensus"))
+    compared = lookup(ratings.select("user_id", "movie_id", "rating"), "movie_id", consensus, counts=per_movie)
     gaps = (
         compared.groupBy("user_id", "movie_id")
         .agg(F.count("*").alias("n"), F.sum(F.abs(F.col("rating") - F.col("consensus"))).alias("gap"))
@@ -77,7 +79,9 @@ def rater_profile(ratings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_movies"), (F.sum("gap") / F.sum("n")).alias("mean_gap"))
     )
     profile = rating_habits(ratings).join(days, "user_id").join(gaps, "user_id")
-    return profile.select("user_id", "n", "n_movies", "mean_rating", "sd_rating", "top_share", "busiest_day_n", "mean_gap")
+    return profile.select(
+        "user_id", "n", "n_movies", "mean_rating", "sd_rating", "top_share", "busiest_day_n", "mean_gap"
+    )
 
 
 def detect_bots(ratings: DataFrame, rule: BotRule = BotRule()) -> DataFrame:

@@ -20,4 +20,5 @@ def sample_rows(rows: DataFrame, size: int = 10, seed: int = 1) -> DataFrame:
     bucket_sizes = dict(rows.groupBy(first_bucket(sort_key)).count().collect())
     total = sum(bucket_sizes.values())
     places = random.Random(seed).sample(range(1, total + 1), min(size, total))
-    return small_table(rows.sparkSession, [hit.row for hit in rows_at(rows, sort_key, places, bucket_sizes)], rows.schema)
+    hits = rows_at(rows, sort_key, places, bucket_sizes)
+    return small_table(rows.sparkSession, [hit.row for hit in hits], rows.schema)

@@ -63,7 +63,8 @@ def rows_at(
     found = [_locate(place, bucket_sizes) for place in places]
     wanted = {bucket for bucket, _ in found}
     remaining = sum(bucket_sizes[bucket] for bucket in wanted)
-    nearby = rows.where(first_bucket(sort_key).isin(sorted(wanted))).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    in_wanted_buckets = rows.where(first_bucket(sort_key).isin(sorted(wanted)))
+    nearby = in_wanted_buckets.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     while remaining > max_rows_in_memory and shift > 0:
         shift -= BITS_PER_STEP
@@ -75,7 +76,8 @@ def rows_at(
         nearby = nearby.where(F.shiftright(sort_key, shift).isin(sorted(wanted)))
 
     by_key = defaultdict(list)
-    for key, _, *row, copies in sorted(nearby.select(sort_key, F.lit(0) if tie_breaker is None else tie_breaker, "*").collect()):
+    keyed = nearby.select(sort_key, F.lit(0) if tie_breaker is None else tie_breaker, "*")
+    for key, _, *row, copies in sorted(keyed.collect()):
         by_key[key].append((tuple(row), copies))
     key_sizes = {key: sum(copies for _, copies in tied) for key, tied in by_key.items()}
     return [Hit(key, number, by_key[key]) for key, number in _refine(found, key_sizes, shift)]
@@ -93,5 +95,6 @@ def _locate(number: int, sizes: Mapping[int, int]) -> tuple[int, int]:
 def _refine(found: Sequence[tuple[int, int]], sizes: Mapping[int, int], bits: int) -> list[tuple[int, int]]:
     """Locate each row again among the parts of its bucket, which have ``bits`` more bits."""
     return [
-        _locate(number, {part: size for part, size in sizes.items() if part >> bits == bucket}) for bucket, number in found
+        _locate(number, {part: size for part, size in sizes.items() if part >> bits == bucket})
+        for bucket, number in found
     ]

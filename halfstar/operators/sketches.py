@@ -27,7 +27,11 @@ def distinct_estimates(ratings: DataFrame, log2_registers: int = LOG2_REGISTERS)
 
     One scan builds a sketch per year. The overall row merges those, so a key of several years counts once.
     """
-    counted = {"users_estimate": "user_id", "movies_estimate": "movie_id", "pairs_estimate": F.xxhash64("user_id", "movie_id")}
+    counted = {
+        "users_estimate": "user_id",
+        "movies_estimate": "movie_id",
+        "pairs_estimate": F.xxhash64("user_id", "movie_id"),
+    }
     sketches = [F.hll_sketch_agg(value, log2_registers).alias(name) for name, value in counted.items()]
     years = materialize(ratings.groupBy(utc_year("ts").alias("rating_year")).agg(F.count("*").alias("n"), *sketches))
     overall = years.agg(sum_or_zero("n").alias("n"), *(F.hll_union_agg(name).alias(name) for name in counted))

@@ -144,5 +144,6 @@ def _regenerate(like: DataFrame, hit: Hit) -> Iterator[DataFrame]:
     start = 0
     for row, copies in hit.rows:
         values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, like.schema)]
-        yield like.sparkSession.range(start, start + copies).select(*values, (F.col("id") < hit.number).alias("is_test"))
+        serials = like.sparkSession.range(start, start + copies)
+        yield serials.select(*values, (F.col("id") < hit.number).alias("is_test"))
         start += copies

@@ -183,7 +183,8 @@ def short_genre_stats(moments: DataFrame, movies: DataFrame, below: int = SHORT_
 
 def genre_name_stats(moments: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, movies and combinations per individual genre name. Each combination is split once, not per rating."""
-    combinations = per_movie(moments, movies).groupBy("genres").agg(*summed("n", "total"), F.count("*").alias("n_movies"))
+    rated = per_movie(moments, movies)
+    combinations = rated.groupBy("genres").agg(*summed("n", "total"), F.count("*").alias("n_movies"))
     named = combinations.withColumn("genre", F.explode(genre_names()))
     totals = named.groupBy("genre").agg(*summed("n", "total", "n_movies"), F.count("*").alias("n_combinations"))
     return totals.select("genre", "n", mean().alias("mean_rating"), "n_movies", "n_combinations")

@@ -45,7 +45,10 @@ def _open(table: KeyedTable, first_rows: DataFrame) -> KeyedTable:
 
 
 def _merge(
-    table: KeyedTable, delivered: DataFrame, find_changes: Callable[[DataFrame, DataFrame], DataFrame], output: OutputFolder
+    table: KeyedTable,
+    delivered: DataFrame,
+    find_changes: Callable[[DataFrame, DataFrame], DataFrame],
+    output: OutputFolder,
 ) -> DataFrame:
     """A delivery that is applied twice finds nothing to change; the receipt also keeps it from undoing a later one."""
     if not output.has(_RECEIPT):

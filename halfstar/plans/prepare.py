@@ -42,7 +42,9 @@ def write_splits(ratings: DataFrame, output: OutputFolder) -> DataFrame:
 def prepare_splits(rating_lines: DataFrame, movie_lines: DataFrame, output: OutputFolder) -> Splits:
     """Load raw lines, split the ratings, check the splits, and write each with its features under its own name."""
     ratings, movies = concurrently(
-        output.spark, lambda: ingest_ratings(rating_lines, output).table, lambda: ingest_movies(movie_lines, output).table
+        output.spark,
+        lambda: ingest_ratings(rating_lines, output).table,
+        lambda: ingest_movies(movie_lines, output).table,
     )
     if not all(map(output.has, SPLIT_NAMES)):
         labelled = nested_split(ratings)
@@ -57,7 +59,8 @@ def verify_splits(labelled: DataFrame, ratings: DataFrame) -> None:
 
     The rows are compared by their number and the sum of their 64-bit hashes, which needs no shuffle.
     """
-    fingerprint = [F.count("*").alias("rows"), F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)")).alias("checksum")]
+    checksum = F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)"))
+    fingerprint = [F.count("*").alias("rows"), checksum.alias("checksum")]
     trained = F.bool_or(F.col("split_name") == TRAIN).alias("trained")
     untrained = for_both_keys(labelled, lambda keyed: keyed.groupBy("key_id").agg(trained)).where(~F.col("trained"))
 

@@ -24,7 +24,7 @@ _LEDGER_SCHEMA = "file_name string, n bigint, checksum bigint"
 
 @dataclass(frozen=True)
 class MovieEffectStore:
-    """A folder of numbered versions. Each holds ``totals`` and the ledger ``files``, and appears whole or not at all."""
+    """A folder of numbered versions, each with its ``totals`` and its ledger ``files`` and published whole."""
 
     folder: OutputFolder
 
@@ -43,7 +43,8 @@ class MovieEffectStore:
         if new_files.isEmpty():
             return
 
-        new_lines = lookup(lines.select("file_name", "line"), "file_name", new_files.select("file_name"), how="inner", counts=new_files)
+        names = new_files.select("file_name")
+        new_lines = lookup(lines.select("file_name", "line"), "file_name", names, how="inner", counts=new_files)
         # Rejected lines are blanked rather than filtered: Spark would copy the parser into a filter and run it twice.
         accepted = F.when(F.col("status") == OK, F.col("rating"))
         added = movie_totals(parse_rating_lines(new_lines).withColumn("rating", accepted))

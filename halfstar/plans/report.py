@@ -59,7 +59,11 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
         },
         "sections": {name: partial(_section, *grouping) for name, grouping in sections.items()},
     }
-    writes = [partial(output.child(part).table, name, build) for part, builds in contents.items() for name, build in builds.items()]
+    writes = [
+        partial(output.child(part).table, name, build)
+        for part, builds in contents.items()
+        for name, build in builds.items()
+    ]
     concurrently(spark, *writes)
     return stack({name: output.child("sections").read(name) for name in sections}, "section_name")
 
@@ -85,7 +89,7 @@ def _section(moments: DataFrame, key: str) -> DataFrame:
 
 
 def write_top_movie_matrix(ratings: DataFrame, output: OutputFolder, k: int = 10) -> DataFrame:
-    """Write the user-by-movie ``matrix`` of the ``k`` most rated movies, and ``columns``, the movie behind each column."""
+    """Write the user-by-movie ``matrix`` of the ``k`` most rated movies, and ``columns``, the movie behind each."""
     column_name = F.format_string("movie_%d", "rank_no").alias("column_name")
     columns = output.table("columns", lambda: pivots.most_rated_movies(ratings, k).select("*", column_name))
     movie_ids = [row.movie_id for row in sorted(columns.collect())]

@@ -29,5 +29,6 @@ def run_study(spark: SparkSession, input_folder: str, output_folder: str) -> Dat
     board = compare_models(splits, output)
 
     penalty = board.where(F.col("model_name") == "final_holdout").first().lam
-    train_additive(splits.train.unionByName(splits.validation), splits.movies, output, penalty, mean_rating(splits.train))
+    development = splits.train.unionByName(splits.validation)
+    train_additive(development, splits.movies, output, penalty, mu=mean_rating(splits.train))
     return board

@@ -26,7 +26,7 @@ def valid(*tables: str) -> str:
 def featured(rows: str, movies: str = "movies") -> str:
     """A subquery that adds the catalog and time features to rows with a ``movie_id`` and a ``ts``."""
     return f"""(
-        SELECT *, CAST(year({RATED_AT}) AS INTEGER) AS rating_year, CAST(year({RATED_AT}) - release_year AS INTEGER) AS age
+        SELECT *, CAST(year({RATED_AT}) AS INTEGER) AS rating_year, rating_year - release_year AS age
         FROM {rows}
         LEFT JOIN (SELECT movie_id, {CLEAN_TITLE} AS title, genres, {RELEASE_YEAR} AS release_year FROM {movies})
         USING (movie_id))"""
@@ -52,7 +52,8 @@ def predicted(rows: str, factors: Sequence[str]) -> str:
         for factor in factors
     )
     total = " + ".join(["mu", *(f"{factor}_fit.effect" for factor in factors)])
-    return f"(SELECT r.*, s.lam, s.mu{effects}, {total} AS prediction FROM {rows} AS r JOIN settings AS s ON true {joins})"
+    return f"""(
+        SELECT r.*, s.lam, s.mu{effects}, {total} AS prediction FROM {rows} AS r JOIN settings AS s ON true {joins})"""
 
 
 def effect_table(factors: Sequence[str]) -> str:
@@ -124,7 +125,8 @@ def nested(rows: str) -> str:
         second_draw AS MATERIALIZED {stratified("(SELECT * FROM first_split WHERE NOT held)", 2)}
         SELECT {ROW}, 'holdout' AS split_name FROM first_split WHERE held
         UNION ALL
-        SELECT {ROW}, if(is_test AND {is_known("second_draw WHERE NOT is_test")}, 'validation', 'train') FROM second_draw)"""
+        SELECT {ROW}, if(is_test AND {is_known("second_draw WHERE NOT is_test")}, 'validation', 'train')
+        FROM second_draw)"""
 
 
 def _parsed(index: int, pattern: str, data_type: str) -> str:

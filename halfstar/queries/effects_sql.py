@@ -58,7 +58,7 @@ MOVIE_RESIDUALS = f"""
 {model(RATINGS, _MOVIE)} SELECT {ROW}, rating - prediction AS residual FROM {predicted(DEVELOPMENT, _MOVIE)}"""
 
 TOP_RESIDUALS = f"""
-SELECT CAST(row_number() OVER (ORDER BY round(abs(residual), 9) DESC, user_id, movie_id, ts, rating) AS INTEGER) AS rank_no,
+SELECT row_number() OVER (ORDER BY round(abs(residual), 9) DESC, user_id, movie_id, ts, rating)::INTEGER AS rank_no,
        {ROW}, {CLEAN_TITLE} AS title, residual
 FROM ({MOVIE_RESIDUALS}) LEFT JOIN movies USING (movie_id) WHERE residual IS NOT NULL QUALIFY rank_no <= 10"""
 

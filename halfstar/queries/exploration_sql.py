@@ -35,8 +35,10 @@ def _equal_bins(values: str) -> str:
                CAST(greatest(ceil(x / w - 0.5 - 1e-8), floor(lowest / w - 0.5 + 1e-8) + 1) AS BIGINT) AS bin_no
         FROM scaled),
     all_bins AS (
-        SELECT kind, bins, w, unnest(generate_series(min(bin_no), max(bin_no))) AS bin_no FROM binned GROUP BY kind, bins, w)
-    SELECT kind, bins, bin_no, (bin_no - 0.5) * all_bins.w AS lo, (bin_no + 0.5) * all_bins.w AS hi, count(binned.w) AS n
+        SELECT kind, bins, w, unnest(generate_series(min(bin_no), max(bin_no))) AS bin_no
+        FROM binned GROUP BY kind, bins, w)
+    SELECT kind, bins, bin_no, (bin_no - 0.5) * all_bins.w AS lo, (bin_no + 0.5) * all_bins.w AS hi,
+           count(binned.w) AS n
     FROM all_bins LEFT JOIN binned USING (kind, bins, bin_no) GROUP BY ALL)"""
 
 
@@ -53,13 +55,15 @@ NUMERIC_SUMMARY = " UNION ALL ".join(
     for column in ("rating", "release_year", "rating_year")
 )
 
-RATING_DISPERSION = f"SELECT count(*) AS n, stddev_samp(rating) AS sd_rating, var_samp(rating) AS var_rating FROM {RATINGS}"
+RATING_DISPERSION = f"""
+SELECT count(*) AS n, stddev_samp(rating) AS sd_rating, var_samp(rating) AS var_rating FROM {RATINGS}"""
 
 RATING_DISTRIBUTION = f"SELECT rating, count(*) AS n FROM {RATINGS} GROUP BY rating"
 
 GENRE_ERROR_BARS = f"SELECT *, n >= 100000 AS charted FROM ({_error_bars(FEATURED_RATINGS)})"
 
-SHORT_GENRE_COUNTS = f"SELECT genres, count(*) AS n, count(DISTINCT movie_id) AS n_movies FROM {_SINGLE_GENRE} GROUP BY genres"
+SHORT_GENRE_COUNTS = f"""
+SELECT genres, count(*) AS n, count(DISTINCT movie_id) AS n_movies FROM {_SINGLE_GENRE} GROUP BY genres"""
 
 SHORT_GENRE_ERROR_BARS = _error_bars(_SINGLE_GENRE)
 
@@ -76,7 +80,8 @@ WHERE genre <> '' GROUP BY genre"""
 
 MEAN_BY_AGE = f"SELECT age, {_MEANS} FROM {FEATURED_RATINGS} GROUP BY age"
 
-MONTHLY_MEAN = f"SELECT {MONTH_START} AS month_start, count(*) AS n, avg(rating) AS mean_rating FROM {RATINGS} GROUP BY 1"
+MONTHLY_MEAN = f"""
+SELECT {MONTH_START} AS month_start, count(*) AS n, avg(rating) AS mean_rating FROM {RATINGS} GROUP BY 1"""
 
 MOVIE_POPULARITY = f"""
 SELECT movie_id, title, count(*) AS n, 2009 - release_year AS years_out, avg(rating) AS mean_rating,

@@ -15,7 +15,7 @@ from halfstar.queries.common_sql import (
 _PENALTY = "SELECT 3 AS lam"
 _LENIENT_PREDICTION = "mu" + "".join(f" + coalesce({factor}_effect, 0)" for factor in FIVE)
 _REQUESTS = """(
-    SELECT DISTINCT request_id, user_id, movie_id, CAST(floor(epoch(requested_at)) AS BIGINT) AS ts FROM score_requests)"""
+    SELECT DISTINCT request_id, user_id, movie_id, floor(epoch(requested_at))::BIGINT AS ts FROM score_requests)"""
 _UNRATED_IN_2009 = f"""(
     SELECT *, CAST(epoch(DATE '2009-07-01') AS BIGINT) AS ts
     FROM (SELECT user_id, movie_id FROM user_id_fit, movie_id_fit) ANTI JOIN {RATINGS} USING (user_id, movie_id))"""
@@ -29,7 +29,7 @@ FROM {predicted(featured(_REQUESTS), FIVE)}"""
 RECOMMEND_MOVIES = f"""
 {model(FEATURED_RATINGS, FIVE, _PENALTY)}
 SELECT user_id,
-       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS INTEGER) AS rank_no,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id)::INTEGER AS rank_no,
        movie_id, prediction
 FROM (SELECT user_id, movie_id, {_LENIENT_PREDICTION} AS prediction FROM {predicted(featured(_UNRATED_IN_2009), FIVE)})
 QUALIFY rank_no <= 10"""

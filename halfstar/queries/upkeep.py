@@ -34,7 +34,9 @@ def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.effects()
 
 
-def _after_whole_stream(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, OutputFolder], StreamJob]) -> DataFrame:
+def _after_whole_stream(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, OutputFolder], StreamJob]
+) -> DataFrame:
     return start(Tables(spark, data_dir).stream("ratings"), OutputFolder.scratch(spark, "stream")).wait()
 
 

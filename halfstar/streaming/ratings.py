@@ -22,10 +22,11 @@ from halfstar.streaming.sinks import StreamJob, append_sink, combining_sink, ups
 
 
 def ingest_ratings(lines: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
-    """Append each valid rating in a stream of raw lines once to ``ratings``, and bad lines to ``ratings_quarantine``."""
+    """Append each valid rating in raw lines once to ``ratings``, and every bad line to ``ratings_quarantine``."""
     parsed = parse_rating_lines(lines)
     is_accepted = F.col("status") == OK
-    accepted = append_sink(first_arrivals(parsed.where(is_accepted).select(*RATING_COLUMNS)), output, "ratings", interval)
+    new_ratings = first_arrivals(parsed.where(is_accepted).select(*RATING_COLUMNS))
+    accepted = append_sink(new_ratings, output, "ratings", interval)
     rejected = append_sink(parsed.where(~is_accepted), output, "ratings_quarantine", interval)
     return StreamJob(accepted.queries + rejected.queries, accepted.read)
 
@@ -53,7 +54,9 @@ def track_movie_effects(
     return job.viewed_as(lambda totals: effects_from_totals(totals, penalty))
 
 
-def track_bursts(ratings: DataFrame, output: OutputFolder, interval: str | None = None, size: int = BURST_SIZE) -> StreamJob:
+def track_bursts(
+    ratings: DataFrame, output: OutputFolder, interval: str | None = None, size: int = BURST_SIZE
+) -> StreamJob:
     """Keep ``bursts``, the minutes in which one user gave at least ``size`` ratings."""
     bursts = minute_activity(ratings.where(is_valid())).where(F.col("n") >= size)
     return upsert_sink(bursts, ["user_id", "minute_start"], output, "bursts", interval)

@@ -3,6 +3,8 @@
 The model is applied to each micro-batch as to any table, so large effect tables and hot users are handled as in batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def serve_requests(
 ) -> StreamJob:
     """Append one row per request to ``predictions``, however late its retries arrive."""
     new_requests = first_arrivals(requests)
-    return append_sink(new_requests, output, "predictions", interval, lambda batch: answer_requests(model, batch, movies))
+    return append_sink(new_requests, output, "predictions", interval, partial(answer_requests, model, movies=movies))
 
 
 def monitor_error(
@@ -36,7 +38,11 @@ def monitor_error(
     def errors_by_month(batch: DataFrame) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
         months = model.predict(batch, movies).groupBy(nearest_month("ts").alias("month_start"))
-        return months.agg(F.count("*").alias("n_rows"), F.count(error).alias("n_scored"), F.sum(error * error).alias("squared_error"))
+        return months.agg(
+            F.count("*").alias("n_rows"),
+            F.count(error).alias("n_scored"),
+            F.sum(error * error).alias("squared_error"),
+        )
 
     def add_up(months: DataFrame) -> DataFrame:
         return months.groupBy("month_start").agg(*summed("n_rows", "n_scored", "squared_error"))

@@ -55,7 +55,9 @@ class StreamJob:
             query.stop()
 
 
-def upsert_sink(aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, interval: str | None) -> StreamJob:
+def upsert_sink(
+    aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, interval: str | None
+) -> StreamJob:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that a batch changes."""
     table = KeyedTable(output.child(name), tuple(keys))
 
@@ -122,7 +124,8 @@ def combining_sink(
 def _start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], output: OutputFolder, name: str, interval: str | None
 ) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path_of(f"_checkpoints/{name}"))
+    checkpoint = output.path_of(f"_checkpoints/{name}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_settings(stream.sparkSession):
         return writer.foreachBatch(write).start()

@@ -50,8 +50,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _canonical(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, and show instants without a time zone."""
     columns = {
-        field.name: table[field.name].cast(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else table[field.name]
-        for field in table.schema
+        name: values.cast(pa.timestamp("us")) if pa.types.is_timestamp(values.type) else values
+        for name, values in zip(table.column_names, table.columns)
     }
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(columns).sort_by([(field.name, "ascending") for field in order if not pa.types.is_list(field.type)])

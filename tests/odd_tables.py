@@ -14,7 +14,12 @@ GUEST = 1
 HIT_MOVIE = 15
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 # Deliberately damaged titles and genre strings.
 _ODD_TITLES = [
@@ -34,7 +39,8 @@ _ODD_TITLES = [
     "Far Off (9999)",
     "Year Zero (0000)",
 ]
-_GENRES = [None, "", "Drama", "drama", "Drama ", "War|Epic", "Epic|War", "Documentary", "Drama|Drama", "|Noir|", "Comédie", "🎬"]
+_GENRES = ["Drama", "War|Epic", "Epic|War", "Documentary"]
+_GENRES += [None, "", "drama", "Drama ", "Drama|Drama", "|Noir|", "Comédie", "🎬"]
 _INVALID = [(None, 10**9), (float("nan"), 10**9), (float("inf"), 10**9), (3.7, 10**9), (0.0, 10**9), (5.5, 10**9)]
 _INVALID += [(3.0, None), (3.0, 0), (3.0, -1), (3.0, 2**31), (3.0, HIGHEST_ID)]
 
@@ -62,7 +68,15 @@ ODD_RATING_LINES = [
     "7::15::4::1000000000.0",
     "7::15::4::1000000000000",
 ]
-ODD_MOVIE_LINES = ["", "movie::title::genres", "m3::Bad Id (1990)::War", " 16 ::Padded (1991)::War", "17", "18::::", "19::A::B (1995)::War"]
+ODD_MOVIE_LINES = [
+    "",
+    "movie::title::genres",
+    "m3::Bad Id (1990)::War",
+    " 16 ::Padded (1991)::War",
+    "17",
+    "18::::",
+    "19::A::B (1995)::War",
+]
 
 
 def write_tables(folder: Path, rows_by_table: Mapping[str, Sequence[tuple]]) -> str:
@@ -95,7 +109,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     def rating(user_id: int, movie_id: int) -> tuple:
         stars = min(max(round(6 + movie_id % 5 - user_id % 3 + rng.gauss(0, 2)), 1), 10) / 2
         edge_times = [1, 2**31 - 1, 979646399, 979646400]
-        return user_id, movie_id, stars, rng.choice(edge_times) if rng.random() < 0.01 else rng.randint(9 * 10**8, 12 * 10**8)
+        ts = rng.choice(edge_times) if rng.random() < 0.01 else rng.randint(9 * 10**8, 12 * 10**8)
+        return user_id, movie_id, stars, ts
 
     def log(size: int, stranger: int) -> list[tuple]:
         rows = [rating(rng.choice(users), rng.choice(rated)) for _ in range(size)]
@@ -110,13 +125,17 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
 
     ratings = log(500, 1000)
     valid = [row for row in ratings if row[2] in (2.0, 4.0) and row[3] and 1 < row[3] < 2**31 - 1]
-    resent = [(user_id, movie_id, rng.choice([1.0, stars]), ts + rng.choice([-1, 0, 1])) for user_id, movie_id, stars, ts in valid[:80]]
+    resent = [
+        (user_id, movie_id, rng.choice([1.0, stars]), ts + rng.choice([-1, 0, 1]))
+        for user_id, movie_id, stars, ts in valid[:80]
+    ]
     rating_lines = ODD_RATING_LINES + ["::".join(map(str, row)) for row in log(200, 4000) + resent]
     movie_lines = [f"{movie_id}::{title or ''}::{genres or ''}" for movie_id, title, genres in movies[:120]]
     movie_lines += [*ODD_MOVIE_LINES, "900::New (2001)::War", "900::Corrected (2002)::Drama"]
 
     times = [datetime(year, 12, 31, 23, 59, 59, 999_999, timezone.utc) for year in (1969, 2005, 2008, 2090)]
-    requests = [(number, rng.choice([None, GUEST, 77, *users[:5]]), rng.choice([*listed, 900, 950]), rng.choice(times)) for number in range(200)]
+    visitors, requested = [None, GUEST, 77, *users[:5]], [*listed, 900, 950]
+    requests = [(number, rng.choice(visitors), rng.choice(requested), rng.choice(times)) for number in range(200)]
     return {
         "ratings": ratings,
         "validation_ratings": log(80, 2000) + ratings[:20],

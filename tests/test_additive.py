@@ -32,7 +32,12 @@ def test_example_worked_by_hand(ratings_of, penalty, movie_effects, user_effects
 
 @pytest.mark.parametrize(
     "factors",
-    [("user_id", "movie_id"), ("age", "genres"), ("genres", "age", "user_id", "release_year", "movie_id"), ("user_id", "age")],
+    [
+        ("user_id", "movie_id"),
+        ("user_id", "age"),
+        ("age", "genres"),
+        ("genres", "age", "user_id", "release_year", "movie_id"),
+    ],
     ids=",".join,
 )
 def test_any_order_of_factors(odd, factors):
@@ -44,7 +49,8 @@ def test_any_order_of_factors(odd, factors):
 def test_a_weight_counts_like_repeated_rows(ratings_of):
     weight = F.when(F.col("user_id") == 1, 3).otherwise(1)
     weighted = fit_additive(ratings_of(TRAIN), TWO_FACTORS, penalty=2, weight=weight)
-    assert_same_rows(weighted.effect_table(), fit_additive(ratings_of(TRAIN + TRAIN[:2] * 2), TWO_FACTORS, penalty=2).effect_table())
+    repeated = fit_additive(ratings_of(TRAIN + TRAIN[:2] * 2), TWO_FACTORS, penalty=2)
+    assert_same_rows(weighted.effect_table(), repeated.effect_table())
 
 
 def test_an_unseen_age_is_reported_and_a_saved_model_predicts_the_same(ratings_of, movies_of, output):
@@ -63,7 +69,9 @@ def test_an_unseen_age_is_reported_and_a_saved_model_predicts_the_same(ratings_o
     assert_same_rows(loaded.predict_all(test, movies), model.predict_all(test, movies))
 
 
-@pytest.mark.parametrize("factors, penalty", [([], 0), (["user_id", "user_id"], 0), (["title"], 0), (["genres"], 0), (["user_id"], -1)])
+@pytest.mark.parametrize(
+    "factors, penalty", [([], 0), (["user_id", "user_id"], 0), (["title"], 0), (["genres"], 0), (["user_id"], -1)]
+)
 def test_bad_settings_are_refused(ratings_of, factors, penalty):
     with pytest.raises(ValueError):
         fit_additive(ratings_of(TRAIN), factors, penalty=penalty)

@@ -39,8 +39,10 @@ def test_only_the_planted_accounts_are_suspected(attacked):
 
 def test_discounting_lowers_the_error_for_people(attacked, ratings_of, movies_of):
     rng = random.Random(2)
-    test = ratings_of([(user, movie, honest_rating(rng, movie)) for user in range(60) for movie in rng.sample(range(80), 5)])
-    scores = {row.model_name: row for row in compare_discounting(attacked, test, detect_bots(attacked), movies_of([])).collect()}
+    pairs = [(user, movie) for user in range(60) for movie in rng.sample(range(80), 5)]
+    test = ratings_of([(user, movie, honest_rating(rng, movie)) for user, movie in pairs])
+    compared = compare_discounting(attacked, test, detect_bots(attacked), movies_of([]))
+    scores = {row.model_name: row for row in compared.collect()}
     assert scores["discounted"].n_trusted == scores["plain"].n_trusted == 300
     assert scores["discounted"].rmse_trusted < 0.85 * scores["plain"].rmse_trusted
 

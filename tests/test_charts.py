@@ -85,7 +85,11 @@ def test_the_chart_threshold_marks_groups_and_drops_none(stored):
 
 @pytest.mark.parametrize(
     "ids, bins",
-    [([6, 15, 16], [(1, 5, 15, 2), (2, 15, 25, 1)]), ([5, 15], [(1, 5, 15, 2)]), ([-16, -15, -5], [(-2, -25, -15, 2), (-1, -15, -5, 1)])],
+    [
+        ([6, 15, 16], [(1, 5, 15, 2), (2, 15, 25, 1)]),
+        ([5, 15], [(1, 5, 15, 2)]),
+        ([-16, -15, -5], [(-2, -25, -15, 2), (-1, -15, -5, 1)]),
+    ],
 )
 def test_edges_belong_to_the_lower_bin_but_for_the_minimum(spark, ids, bins):
     counts = small_table(spark, [(value, 1) for value in ids], "id bigint, n bigint")

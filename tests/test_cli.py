@@ -1,5 +1,7 @@
 """The command line, driven as an operator would."""
 
+import re
+
 import pytest
 
 from halfstar.cli import main
@@ -13,7 +15,8 @@ def run(spark, odd_dir, raw_dir, output, capsys, monkeypatch):
     monkeypatch.setattr("halfstar.cli.build_session", lambda: spark)
 
     def run_command(command):
-        main([word.replace("DATA", odd_dir).replace("RAW", raw_dir).replace("OUT", output.path) for word in command.split()])
+        folders = {"DATA": odd_dir, "RAW": raw_dir, "OUT": output.path}
+        main([re.sub("^[A-Z]+", lambda name: folders[name[0]], word) for word in command.split()])
         return capsys.readouterr().out
 
     return run_command
@@ -29,7 +32,8 @@ def test_a_trained_model_serves_later_commands(run, odd_dir, output):
     run("score OUT/training/model DATA OUT/scoring")
     assert_matches_sql(output.read("scoring/predictions"), serving_sql.SCORED_REQUESTS, odd_dir)
     run("recommend OUT/training/model DATA OUT/lists --k 3")
-    assert_matches_sql(output.read("lists/recommendations"), f"FROM ({serving_sql.RECOMMEND_MOVIES}) WHERE rank_no <= 3", odd_dir)
+    best_three = f"FROM ({serving_sql.RECOMMEND_MOVIES}) WHERE rank_no <= 3"
+    assert_matches_sql(output.read("lists/recommendations"), best_three, odd_dir)
     assert "n_unseen" in run("stream-score OUT/training/model DATA OUT/answers")
     assert "n_scored" in run("stream-monitor OUT/training/model DATA OUT/monitor")
 

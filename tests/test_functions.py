@@ -89,5 +89,6 @@ def test_recency_orders_by_time_then_rating_and_unpacks(ratings_of):
 
 def test_spread_is_null_for_one_rating_and_zero_for_equal_ones(spark):
     many = 10**11 + 1
-    groups = small_table(spark, [(1, 3.0, 9.0), (many, 3.5 * many, 12.25 * many), (2, 6.0, 20.0)], "n bigint, total double, squares double")
+    rows = [(1, 3.0, 9.0), (many, 3.5 * many, 12.25 * many), (2, 6.0, 20.0)]
+    groups = small_table(spark, rows, "n bigint, total double, squares double")
     assert groups.select(moments.variance(), moments.standard_error()).collect() == [(None, None), (0, 0), (2, 1)]

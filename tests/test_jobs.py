@@ -29,7 +29,8 @@ def test_every_rating_line_is_loaded_or_quarantined_once(spark, odd_dir, raw_dir
         assert_matches_sql(ingest.line_statuses(loaded), f"FROM {common_sql.PARSED_RATING_LINES}", odd_dir)
 
     statuses = {row.line: row.status for row in loaded.quarantine.collect()}
-    assert Counter(statuses.get(line, "ok") for line in ODD_RATING_LINES) == {"ok": 4, "bad_key": 8, "bad_rating": 6, "bad_time": 3}
+    outcomes = Counter(statuses.get(line, "ok") for line in ODD_RATING_LINES)
+    assert outcomes == {"ok": 4, "bad_key": 8, "bad_rating": 6, "bad_time": 3}
 
 
 def test_the_last_catalog_line_wins_and_quotes_are_text(spark, odd_dir, raw_dir, output):
@@ -51,7 +52,8 @@ def test_a_stopped_study_resumes_from_its_finished_tables(spark, odd_dir, raw_di
 
     prepared = common_sql.featured(common_sql.nested(common_sql.DELIVERED_RATINGS), common_sql.DELIVERED_MOVIES)
     splits = [f"(FROM prepared WHERE split_name = '{name}')" for name in ("train", "validation", "holdout")]
-    assert_matches_sql(board, f"WITH prepared AS MATERIALIZED {prepared} FROM ({common_sql.leaderboard(*splits)})", odd_dir)
+    expected = f"WITH prepared AS MATERIALIZED {prepared} FROM ({common_sql.leaderboard(*splits)})"
+    assert_matches_sql(board, expected, odd_dir)
 
     final = board.where("model_name = 'final_holdout'").first()
     score = overall_score(AdditiveModel.load(output.child(training.MODEL)).predict(output.read("holdout"))).first()
@@ -79,10 +81,12 @@ def test_the_report_writes_what_the_single_queries_return(spark, odd_dir, output
 
 
 def test_the_matrix_names_the_movie_behind_each_column(ratings_of, output):
-    matrix = report.write_top_movie_matrix(ratings_of([(1, 8, 2.0), (1, 8, 3.0), (2, 5, 4.0), (2, 6, 1.0)]), output, k=4)
+    ratings = ratings_of([(1, 8, 2.0), (1, 8, 3.0), (2, 5, 4.0), (2, 6, 1.0)])
+    matrix = report.write_top_movie_matrix(ratings, output, k=4)
     assert sorted(matrix.collect()) == [(1, 2.5, None, None, None), (2, None, 4.0, 1.0, None)]
     assert [field.metadata.get("movie_id") for field in matrix.schema[1:]] == [8, 5, 6, None]
-    assert {row.column_name: row.movie_id for row in output.read("columns").collect()} == {"movie_1": 8, "movie_2": 5, "movie_3": 6}
+    legend = {row.column_name: row.movie_id for row in output.read("columns").collect()}
+    assert legend == {"movie_1": 8, "movie_2": 5, "movie_3": 6}
 
 
 def test_merging_ratings_again_or_after_a_stop_leaves_the_same_table(odd, output, monkeypatch):
@@ -92,13 +96,15 @@ def test_merging_ratings_again_or_after_a_stop_leaves_the_same_table(odd, output
         merge.merge_ratings(table, lines, output.child("first"))
     merged = merge.merge_ratings(table, lines, output.child("first"))
     assert_matches_sql(merged, upkeep_sql.MERGE_RATINGS, odd.folder)
-    assert_same_rows(merge.merge_ratings(table, lines, output.child("resent")), merged.withColumn("outcome", F.lit("kept")))
+    resent = merge.merge_ratings(table, lines, output.child("resent"))
+    assert_same_rows(resent, merged.withColumn("outcome", F.lit("kept")))
 
 
 def test_a_replayed_catalog_delivery_does_not_undo_a_later_one(spark, movies_of, output):
     table = merge.current_catalog(output.child("current"), movies_of([(1, "Old", None), (2, None, None)]))
     first, second = (small_table(spark, [(1, line)], MOVIE_LINES) for line in ("1::Old", "1::New::War"))
-    assert sorted(merge.merge_catalog(table, first, output.child("first")).collect()) == [(1, "Old", "", "updated"), (2, None, None, "kept")]
+    merged = merge.merge_catalog(table, first, output.child("first"))
+    assert sorted(merged.collect()) == [(1, "Old", "", "updated"), (2, None, None, "kept")]
     merge.merge_catalog(table, second, output.child("second"))
     assert min(merge.merge_catalog(table, first, output.child("first")).collect()) == (1, "New", "War", "kept")
 

@@ -32,7 +32,9 @@ def planned(result):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("null_matches", [False, True])
-@pytest.mark.parametrize("limit, join", [("10m", "BroadcastHashJoin"), ("4k", "ShuffledHashJoin"), ("-1", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    "limit, join", [("10m", "BroadcastHashJoin"), ("4k", "ShuffledHashJoin"), ("-1", "SortMergeJoin")]
+)
 def test_lookup_equals_a_plain_join(rows, table, threshold, how, null_matches, limit, join):
     threshold(limit)
     matches = rows.key.eqNullSafe(table.key) if null_matches else rows.key == table.key

@@ -67,7 +67,8 @@ def test_pivot_merges_equal_titles_and_averages(ratings_of, movies_of):
     sample = ratings_of([(1, 1, 2.0), (1, 2, 5.0), (2, 3, 1.0), (2, 9, 4.0)])
     movies = movies_of([(1, "a.`b` (1990)", ""), (2, "a.`b` (2001)", ""), (3, "A.`B` (1990)", "")])
     titles = ["A.`B`", "NA", "a.`b`"]
-    assert sorted(pivot_by_title(sample, movies).collect()) == [(1, titles, [None, None, 3.5]), (2, titles, [1.0, 4.0, None])]
+    expected = [(1, titles, [None, None, 3.5]), (2, titles, [1.0, 4.0, None])]
+    assert sorted(pivot_by_title(sample, movies).collect()) == expected
 
 
 def test_the_pivot_widens_the_sample(spark, odd_dir):

@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models import joint
 from halfstar.models.effects import FIVE_FACTORS
-from halfstar.models.linear import POPULARITY_INPUTS, least_squares
+from halfstar.models.linear import POPULARITY_TERMS, least_squares, popularity_regression
+from halfstar.models.sweep_task import level_name
 from halfstar.plans.training import MODEL, train_jointly
 from halfstar.queries import common_sql, learning
 from halfstar.session import small_table
@@ -39,7 +41,7 @@ def test_five_factors_come_within_a_thousandth_of_the_least_loss(request, tables
         return np.sum((target - design @ effects) ** 2) + 3 * effects @ effects
 
     model = train_jointly(tables.ratings, joint.loss_settled(), output, tables.movies)
-    fitted = {row.factor + ("" if row.factor_value is None else f"={row.factor_value}"): row for row in model.effect_table().collect()}
+    fitted = {level_name(row.factor, row.factor_value): row for row in model.effect_table().collect()}
     assert {name: row.n for name, row in fitted.items()} == dummies.sum().to_dict()
 
     reached = loss(np.array([fitted[name].effect for name in dummies]))
@@ -51,7 +53,8 @@ def test_five_factors_come_within_a_thousandth_of_the_least_loss(request, tables
 
 def test_a_joint_fit_takes_the_same_steps_without_broadcasts(odd, request):
     def first_steps():
-        return np.array(joint.fit_jointly(odd.ratings, lambda history: len(history) == 3, odd.movies).progress.collect())
+        fit = joint.fit_jointly(odd.ratings, lambda history: len(history) == 3, odd.movies)
+        return np.array(fit.progress.collect())
 
     expected = first_steps()
     request.getfixturevalue("no_broadcasts")
@@ -78,7 +81,7 @@ def test_linear_regression_equals_a_dense_solution(spark, request, folder, no_br
                log10(count(*) OVER (PARTITION BY user_id)) AS log_user_n
         FROM {common_sql.FEATURED_RATINGS} QUALIFY release_year IS NOT NULL"""
     rows = run_sql(counted, data_dir).to_pandas().assign(intercept=1.0)
-    terms = ["intercept", *POPULARITY_INPUTS]
+    terms = list(POPULARITY_TERMS)
     coefficients, (squared_error,), *_ = np.linalg.lstsq(rows[terms].to_numpy(dtype=float), rows.rating.to_numpy())
 
     result = learning.linear_regression(spark, data_dir).collect()
@@ -89,4 +92,9 @@ def test_linear_regression_equals_a_dense_solution(spark, request, folder, no_br
 @pytest.mark.parametrize("second_input", [lambda x: 0.3, lambda x: 2001 - x], ids=["constant", "dependent"])
 def test_a_solution_that_is_not_unique_is_null(spark, second_input):
     rows = small_table(spark, [(x, second_input(x), x % 3) for x in range(1990, 2000)], "a double, b double, y double")
-    assert {row[1:] for row in least_squares(rows, ["a", "b"], "y").collect()} == {(None, 10, None)}
+    assert least_squares(rows, ["a", "b"], "y") == (10, {}, None)
+
+
+def test_ratings_of_a_single_year_cannot_tell_age_from_release_year(odd):
+    result = popularity_regression(odd.ratings.withColumn("ts", F.lit(10**9)), odd.movies).collect()
+    assert [(row.term, row.coefficient, row.rmse) for row in result] == [(t, None, None) for t in POPULARITY_TERMS]

@@ -1,6 +1,5 @@
 """Output folders, keyed tables, scratch space and text files."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -37,7 +36,8 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, output):
 def test_a_folder_is_not_reused_for_other_inputs_or_jobs(spark, tmp_path):
     source, results = tmp_path / "input.dat", str(tmp_path / "results")
     source.write_text("one")
-    assert OutputFolder.for_run(spark, results, "job", str(source)) == OutputFolder.for_run(spark, results, "job", str(source))
+    opened = OutputFolder.for_run(spark, results, "job", str(source))
+    assert OutputFolder.for_run(spark, results, "job", str(source)) == opened
     with pytest.raises(FileExistsError):
         OutputFolder.for_run(spark, results, "another job", str(source))
     source.write_text("changed")
@@ -73,7 +73,7 @@ def test_small_upserts_are_merged_without_rewriting_the_large_layer(spark, outpu
     assert table.version() == 9
     assert len(output.names()) - len(table.superseded()) <= 5
     assert output.path_of(large_layer) not in table.superseded()
-    assert not [path for path in table.read().inputFiles() if str(Path(path).parent).endswith(tuple(table.superseded()))]
+    assert not [path for path in table.read().inputFiles() for layer in table.superseded() if layer in path]
 
 
 def test_a_version_cannot_be_written_twice(spark, output):
@@ -98,5 +98,6 @@ def test_line_ids_follow_the_files_however_they_are_split(spark, tmp_path):
 
 
 def test_a_filter_on_parsed_fields_does_not_parse_again(stored):
-    accepted = parse_rating_lines(stored.read("rating_lines")).where("status = 'ok' and rating > 3").select("user_id", "ts")
+    parsed = parse_rating_lines(stored.read("rating_lines"))
+    accepted = parsed.where("status = 'ok' and rating > 3").select("user_id", "ts")
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -85,7 +85,7 @@ def test_the_error_monitor_counts_each_rating_once(feed, odd, output):
     assert_matches_sql(months, serving_sql.MONTHLY_ERROR, odd.folder)
 
 
-def test_arriving_files_are_loaded_once_and_resent_ones_add_no_rating(spark, odd_dir, raw_dir, tmp_path, output, stop_after_write):
+def test_arriving_files_are_loaded_once_even_if_resent(spark, odd_dir, raw_dir, tmp_path, output, stop_after_write):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
