@@ -1,16 +1,17 @@
-"""Conjugate gradients on vectors that are tables, for least-squares problems with an unknown per user and movie.
+"""Conjugate gradients on a sparse matrix and vectors that are tables, for problems with billions of unknowns.
 
-This is the variant of Chronopoulos and Gear (J. Comput. Appl. Math. 1989) with a diagonal preconditioner. It needs one
-product with the matrix and one aggregate per iteration, and only three numbers per iteration leave the cluster.
+This is the variant of Chronopoulos and Gear (J. Comput. Appl. Math. 1989) with a diagonal preconditioner. An iteration
+takes one product with the matrix and one aggregate, and only three numbers leave the cluster.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.moments import sum_or_zero
+from halfstar.operators.joins import repeated_lookup
 from halfstar.sources.scratch import materialize
 
 
@@ -19,8 +20,8 @@ class Estimate:
     """An approximate solution ``x`` of ``A x = b``.
 
     Attributes:
-        solution: The keys and their ``value``.
-        gain: ``2 b'x - x'A x``, by which the least-squares loss lies below its value at zero.
+        solution: Each unknown's ``id`` and ``value``.
+        gain: ``2 b'x - x'A x``, by which a least-squares loss lies below its value at zero.
         deviation: The most that any one unknown would move if it alone were solved for.
     """
 
@@ -29,32 +30,51 @@ class Estimate:
     deviation: float
 
 
-def conjugate_gradient(
-    system: DataFrame, keys: Sequence[str], multiply: Callable[[DataFrame], DataFrame]
-) -> Iterator[Estimate]:
-    """Yield ever better estimates, starting from zero, for as long as the caller asks and one can be improved.
+def solve(unknowns: DataFrame, links: DataFrame, is_good_enough: Callable[[Estimate], bool]) -> Estimate:
+    """Improve an estimate, starting from zero, until it ``is_good_enough`` or exact.
 
-    Every iteration is written to scratch space, so plans stay short and a lost executor costs one iteration at most.
+    The matrix is partitioned once and stays in place; only vectors move. Every iteration is written to scratch space,
+    so plans stay short and a lost executor costs no more than one iteration.
 
     Args:
-        system: One row per unknown: its ``keys``, its entry ``diagonal`` of the positive definite ``A``, and its
-            entry ``target`` of ``b``.
-        multiply: Maps a vector (``keys`` and ``value``) to its product with ``A`` (``keys`` and ``product``).
+        unknowns: One row per unknown: its ``id``, its ``diagonal`` entry of the symmetric, positive definite ``A`` and
+            its entry ``target`` of ``b``.
+        links: The other entries on one side of the diagonal: the ids ``first`` and ``second`` and a ``weight``.
     """
-    zero = F.lit(0.0)
-    state = system.select(*keys, "diagonal", F.col("target").alias("residual"))
-    state = state.withColumns({"solution": zero, "direction": zero, "direction_product": zero})
+    directions = [
+        F.struct(F.col(source).alias("source"), F.col(target).alias("id"))
+        for source, target in (("first", "second"), ("second", "first"))
+    ]
+    matrix = links.select(F.inline(F.array(*directions)), "weight")
+    with repeated_lookup(matrix, "source", like=unknowns.select("id", "target")) as with_values:
+
+        def multiply(vector: DataFrame) -> DataFrame:
+            terms = with_values(vector.withColumnRenamed("id", "source"))
+            return terms.groupBy("id").agg(F.sum(F.col("weight") * F.col("value")).alias("from_others"))
+
+        for estimate in _estimates(unknowns, multiply):
+            if is_good_enough(estimate):
+                break
+    return estimate
+
+
+def _estimates(unknowns: DataFrame, multiply_off_diagonal: Callable[[DataFrame], DataFrame]) -> Iterator[Estimate]:
+    zeros = dict.fromkeys(("solution", "direction", "direction_product"), F.lit(0.0))
+    state = unknowns.select("id", "diagonal", F.col("target").alias("residual")).withColumns(zeros)
     correction = F.col("residual") / F.col("diagonal")
+    product = F.col("residual") + F.coalesce("from_others", F.lit(0.0))
+    measures = [
+        sum_or_zero(correction * F.col("residual")),
+        sum_or_zero(correction * product),
+        F.max(F.abs(correction)),
+    ]
     gain, previous_size, previous_step = 0.0, float("inf"), 1.0
 
     while True:
-        state = materialize(state.join(multiply(state.select(*keys, correction.alias("value"))), list(keys)))
-        size, curvature, deviation = state.agg(
-            sum_or_zero(correction * F.col("residual")),
-            sum_or_zero(correction * F.col("product")),
-            F.max(F.abs(correction)),
-        ).first()
-        yield Estimate(state.select(*keys, F.col("solution").alias("value")), gain, deviation or 0.0)
+        from_others = multiply_off_diagonal(state.select("id", correction.alias("value")))
+        state = materialize(state.join(from_others.hint("merge"), "id", "left"))
+        size, curvature, deviation = state.agg(*measures).first()
+        yield Estimate(state.select("id", F.col("solution").alias("value")), gain, deviation or 0.0)
 
         momentum = size / previous_size
         curvature -= momentum * size / previous_step
@@ -62,13 +82,13 @@ def conjugate_gradient(
             return
         step = size / curvature
         direction = correction + momentum * F.col("direction")
-        direction_product = F.col("product") + momentum * F.col("direction_product")
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + step * direction,
-                "residual": F.col("residual") - step * direction_product,
-                "direction": direction,
-                "direction_product": direction_product,
-            }
-        ).drop("product")
+        direction_product = product + momentum * F.col("direction_product")
+        state = state.select(
+            "id",
+            "diagonal",
+            (F.col("residual") - step * direction_product).alias("residual"),
+            (F.col("solution") + step * direction).alias("solution"),
+            direction.alias("direction"),
+            direction_product.alias("direction_product"),
+        )
         gain, previous_size, previous_step = gain + step * size, size, step

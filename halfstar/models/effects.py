@@ -36,6 +36,13 @@ def needs_catalog(factors: Iterable[str], rows: DataFrame) -> bool:
     return any(factor in CATALOG_FACTORS and factor not in rows.columns for factor in factors)
 
 
+def lookup_factor(rows: DataFrame, factor: str, table: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Add the columns of a table that has one row per value of a factor."""
+    if factor in BOUNDED_FACTORS:
+        return bounded_lookup(rows, factor, table, null_matches=True)
+    return lookup(rows, factor, table, counts=counts, null_matches=factor in CATALOG_FACTORS)
+
+
 def attach_effects(
     rows: DataFrame,
     effects: Mapping[str, DataFrame],
@@ -65,10 +72,7 @@ def attach_effects(
 
     # Users come last, so that genre strings need not travel through their shuffle.
     for factor, table in sorted(values.items(), key=lambda entry: entry[0] == USER):
-        if factor in BOUNDED_FACTORS:
-            rows = bounded_lookup(rows, factor, table, null_matches=True)
-        else:
-            rows = lookup(rows, factor, table, counts=counts.get(factor), null_matches=factor in CATALOG_FACTORS)
+        rows = lookup_factor(rows, factor, table, counts.get(factor))
     return rows
 
 

@@ -6,37 +6,34 @@ in turn, do not stall when one account or one group of copies dominates the data
 
 Genres and release year belong to the movie, which makes the plain equations nearly singular. So the unknown of a movie
 is its three effects together, and a prior row per movie charges the penalty on what genres and year leave of that.
-This describes the same loss, takes about a third of the iterations, and keeps genre strings out of the big joins.
+This describes the same loss and takes about a third of the iterations.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.moments import mean, summed
+from halfstar.models import conjugate_gradient
 from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel
-from halfstar.models.conjugate_gradient import conjugate_gradient
-from halfstar.models.effects import AGE, BOUNDED_FACTORS, FIVE_FACTORS, GENRES, MOVIE, RELEASE_YEAR, TWO_FACTORS, USER
+from halfstar.models.effects import AGE, GENRES, MOVIE, RELEASE_YEAR, USER, attach_effects, effect_sum, lookup_factor
 from halfstar.operators.features import age
-from halfstar.operators.joins import bounded_lookup, lookup, repeated_lookup
 from halfstar.operators.reshape import union_all
 from halfstar.operators.summaries import as_moments, per_movie, roll_up
-from halfstar.session import small_table
+from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 500
 
-# Unknowns are keyed by the factor's place in FIVE_FACTORS and a whole number; this one stands for a null age or year.
-_KEYS = ("factor", "code")
-_NULL_CODE = -(2**31)
+_MOVIE_TRAITS = (GENRES, RELEASE_YEAR)
 
 
 class Progress(NamedTuple):
@@ -76,40 +73,6 @@ class JointFit:
     progress: DataFrame
 
 
-@dataclass(frozen=True)
-class _Term:
-    """Rows of the least-squares problem. Each has a ``weight`` and names one unknown of each of the ``factors``."""
-
-    rows: DataFrame
-    factors: tuple[str, ...]
-
-    @cached_property
-    def unknowns(self) -> Column:
-        """A generator that lists a row under each of its unknowns."""
-        keys = [F.struct(_number(factor).alias("factor"), F.col(factor).alias("code")) for factor in self.factors]
-        return F.inline(F.array(*keys))
-
-    @contextmanager
-    def multiplier(self, system: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """A function that gives these rows' share of the normal matrix times a vector, not yet added up per unknown."""
-        first, *others = self.factors
-        counts = {factor: _entries(system, factor, "diagonal", "n") for factor in self.factors}
-        product = (F.col("weight") * sum(F.col(f"{factor}_value") for factor in self.factors)).alias("product")
-
-        def multiply(vector: DataFrame) -> DataFrame:
-            values = {factor: _entries(vector, factor, "value", f"{factor}_value") for factor in self.factors}
-            rows = with_first_values(values[first])
-            for factor in others:
-                if factor in BOUNDED_FACTORS:
-                    rows = bounded_lookup(rows, factor, values[factor])
-                else:
-                    rows = lookup(rows, factor, values[factor], counts=counts[factor])
-            return rows.select(self.unknowns, product)
-
-        with repeated_lookup(self.rows.select(*self.factors, "weight"), first, counts[first]) as with_first_values:
-            yield multiply
-
-
 def fit_jointly(
     ratings: DataFrame, settled: StopRule, movies: DataFrame | None = None, penalty: float = DEFAULT_PENALTY
 ) -> JointFit:
@@ -117,108 +80,81 @@ def fit_jointly(
     if not penalty > 0:
         raise ValueError("a joint fit needs a positive penalty, or its effects are not unique")
     moments = as_moments(ratings)
-    rated = materialize(roll_up(moments, MOVIE)) if movies is None else _coded_movies(moments, movies)
-    mu, initial_loss = roll_up(rated).select(mean(), F.col("squares") - F.col("total") * mean()).first()
-
-    terms = [_rating_term(moments, rated, mu)]
-    ridge = F.lit(penalty)
-    if movies is not None:
-        terms.append(_prior_term(rated, penalty))
-        ridge = F.when(F.col("factor") == _number(MOVIE), 0.0).otherwise(penalty)
+    levels = _levels(moments, movies)
+    mu, loss_at_zero = roll_up(levels[MOVIE]).select(mean(), F.col("squares") - F.col("total") * mean()).first()
+    history = []
 
-    weights = union_all(term.rows.select(term.unknowns, "weight", "target") for term in terms)
-    totals = weights.groupBy(*_KEYS).agg(*summed("weight", "target"))
-    system = materialize(totals.withColumn("diagonal", F.col("weight") + ridge))
-    solution, history = _minimize(system, terms, ridge, initial_loss or 0.0, settled)
+    def record(estimate: conjugate_gradient.Estimate) -> bool:
+        history.append(Progress(len(history), (loss_at_zero or 0.0) - estimate.gain, estimate.deviation))
+        _log.info("iteration %d: loss %.6f, largest deviation %.6f", *history[-1])
+        if len(history) > MAX_ITERATIONS and not settled(history):
+            raise RuntimeError(f"the fit has not settled: {history[-1]}")
+        return settled(history)
 
-    solved = solution.join(system, list(_KEYS))
-    effects = {factor: _effect_table(solved, factor) for factor in terms[0].factors}
-    if movies is not None:
-        effects |= _separate_movie_effects(effects[MOVIE], solution, rated)
-        effects = {factor: effects[factor] for factor in FIVE_FACTORS}
+    unknowns = union_all(_unknowns(factor, table, mu, penalty) for factor, table in levels.items())
+    solution = conjugate_gradient.solve(unknowns, materialize(_links(moments, levels, penalty)), record).solution
     progress = small_table(ratings.sparkSession, history, "iteration int, loss double, deviation double")
-    return JointFit(AdditiveModel(mu, penalty, effects), progress)
+    return JointFit(AdditiveModel(mu, penalty, _effects(levels, solution)), progress)
 
 
-def _minimize(
-    system: DataFrame, terms: Sequence[_Term], ridge: Column, initial_loss: float, settled: StopRule
-) -> tuple[DataFrame, list[Progress]]:
-    """The ``value`` of every unknown once ``settled`` holds or nothing is left to gain, and the way there."""
-    penalised = (ridge * F.col("value")).alias("product")
-    history = []
-    with ExitStack() as prepared:
-        multipliers = [prepared.enter_context(term.multiplier(system)) for term in terms]
-
-        def multiply(vector: DataFrame) -> DataFrame:
-            shares = [vector.select(*_KEYS, penalised), *(multiplier(vector) for multiplier in multipliers)]
-            return union_all(shares).groupBy(*_KEYS).agg(*summed("product"))
-
-        for iteration, estimate in enumerate(conjugate_gradient(system, _KEYS, multiply)):
-            history.append(Progress(iteration, initial_loss - estimate.gain, estimate.deviation))
-            _log.info("iteration %d: loss %.6f, largest deviation %.6f", *history[-1])
-            if settled(history):
-                break
-            if iteration >= MAX_ITERATIONS:
-                raise RuntimeError(f"the fit has not settled: {history[-1]}")
-    return estimate.solution, history
-
-
-def _number(factor: str) -> Column:
-    return F.lit(FIVE_FACTORS.index(factor))
-
-
-def _code(column: Column | str) -> Column:
-    return F.coalesce(column, F.lit(_NULL_CODE)).cast("bigint")
-
-
-def _entries(vector: DataFrame, factor: str, column: str, name: str) -> DataFrame:
-    """One factor's part of a vector, as a lookup table from its code to ``name``."""
-    part = vector.where(F.col("factor") == _number(factor))
-    return part.select(F.col("code").alias(factor), F.col(column).alias(name))
-
-
-def _coded_movies(moments: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rated movies with their moments and features. A genre string's code is the lowest id that has it."""
-    rated = materialize(per_movie(moments, movies).drop("title"))
-    codes = rated.groupBy(GENRES).agg(F.min(MOVIE).alias("genres_code"))
-    return materialize(lookup(rated, GENRES, codes, null_matches=True))
-
-
-def _rating_term(moments: DataFrame, rated: DataFrame, mu: float | None) -> _Term:
-    """One row per user, movie and, with a catalog, age; repeated ratings only add to its weight."""
-    factors = TWO_FACTORS
-    if RELEASE_YEAR in rated.columns:
-        factors += (AGE,)
-        rows = moments.select(USER, MOVIE, "rating_year", "n", "total")
-        dated = lookup(rows, MOVIE, rated.select(MOVIE, RELEASE_YEAR), counts=rated)
-        moments = dated.withColumn(AGE, _code(age(F.col("rating_year"))))
-    target = F.sum("total") - F.sum("n") * F.lit(mu).cast("double")
-    cells = moments.groupBy(*factors).agg(F.sum("n").cast("double").alias("weight"), target.alias("target"))
-    return _Term(materialize(cells), factors)
-
-
-def _prior_term(rated: DataFrame, penalty: float) -> _Term:
-    """One row per movie. The unknowns of genres and years are minus their effects, so a row is a plain sum."""
-    rows = rated.select(MOVIE, F.col("genres_code").alias(GENRES), _code(RELEASE_YEAR).alias(RELEASE_YEAR))
-    return _Term(rows.withColumns({"weight": F.lit(penalty), "target": F.lit(0.0)}), (MOVIE, GENRES, RELEASE_YEAR))
-
-
-def _effect_table(solved: DataFrame, factor: str) -> DataFrame:
-    value = F.nullif("code", F.lit(_NULL_CODE)).cast("int") if factor == AGE else F.col("code")
-    part = solved.where(F.col("factor") == _number(factor))
-    return part.select(value.alias(factor), F.col("weight").cast("bigint").alias("n"), F.col("value").alias("effect"))
-
-
-def _separate_movie_effects(combined: DataFrame, solution: DataFrame, rated: DataFrame) -> dict[str, DataFrame]:
-    """The effect tables of genres and years, and that of movies once those two are taken out."""
-    effects = {}
-    own = rated.select(MOVIE, "n", GENRES, RELEASE_YEAR).join(combined.drop("n"), MOVIE)
-    for factor, code in ((GENRES, F.col("genres_code")), (RELEASE_YEAR, _code(RELEASE_YEAR))):
-        levels = rated.groupBy(factor, code.alias("code")).agg(*summed("n"))
-        unknowns = solution.where(F.col("factor") == _number(factor))
-        table = materialize(levels.join(unknowns, "code").select(factor, "n", (-F.col("value")).alias("effect")))
-        effects[factor] = table
-        values = table.select(factor, F.col("effect").alias("shared"))
-        shared = lookup(own, factor, values, counts=table, null_matches=True)
-        own = shared.withColumn("effect", F.col("effect") - F.col("shared")).drop("shared")
-    return {MOVIE: own.select(MOVIE, "n", "effect"), **effects}
+def _levels(moments: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
+    """Per factor, one row for each value, with its sums and an ``id`` that no other value of any factor has."""
+    tables = {MOVIE: roll_up(moments, MOVIE), USER: roll_up(moments, USER)}
+    if movies is not None:
+        yearly = materialize(per_movie(moments, movies, "rating_year").drop("title"))
+        rated = roll_up(yearly, MOVIE, *_MOVIE_TRAITS)
+        genres, years = (rated.groupBy(key).agg(*summed("n"), F.count("*").alias("n_movies")) for key in _MOVIE_TRAITS)
+        tables |= {MOVIE: rated, GENRES: genres, AGE: roll_up(yearly, AGE), RELEASE_YEAR: years}
+
+    numbered = [
+        partial(materialize, table.withColumn("id", F.monotonically_increasing_id() * len(tables) + number))
+        for number, table in enumerate(tables.values())
+    ]
+    return dict(zip(tables, concurrently(moments.sparkSession, *numbered)))
+
+
+def _unknowns(factor: str, levels: DataFrame, mu: float | None, penalty: float) -> DataFrame:
+    """The diagonal and the right-hand side of the normal equations. Genres and years occur in prior rows only."""
+    if factor in _MOVIE_TRAITS:
+        diagonal, target = (F.col("n_movies") + 1) * float(penalty), F.lit(0.0)
+    else:
+        diagonal, target = F.col("n") + float(penalty), F.col("total") - F.col("n") * F.lit(mu).cast("double")
+    return levels.select("id", diagonal.alias("diagonal"), target.alias("target"))
+
+
+def _links(moments: DataFrame, levels: Mapping[str, DataFrame], penalty: float) -> DataFrame:
+    """The rest of the normal equations: the weight of the ratings and prior rows that name both of two unknowns."""
+
+    def with_id(rows: DataFrame, factor: str, *kept: str) -> DataFrame:
+        ids = levels[factor].select(factor, F.col("id").alias(f"id_of_{factor}"), *kept)
+        return lookup_factor(rows, factor, ids, counts=levels[factor])
+
+    def pairs(rows: DataFrame, factors: Sequence[str], weight: Column) -> DataFrame:
+        ids = [F.col(f"id_of_{factor}") for factor in factors]
+        each_pair = [F.struct(first.alias("first"), second.alias("second")) for first, second in combinations(ids, 2)]
+        return rows.select(F.inline(F.array(*each_pair)), weight.alias("weight"))
+
+    ratings = moments.select(USER, MOVIE, "rating_year")
+    if AGE in levels:
+        dated = with_id(ratings, MOVIE, RELEASE_YEAR).withColumn(AGE, age(F.col("rating_year")))
+        priors = levels[MOVIE].select(F.col("id").alias(f"id_of_{MOVIE}"), *_MOVIE_TRAITS)
+        terms = [
+            pairs(with_id(with_id(dated, AGE), USER), [MOVIE, USER, AGE], F.lit(1.0)),
+            pairs(with_id(with_id(priors, GENRES), RELEASE_YEAR), [MOVIE, *_MOVIE_TRAITS], F.lit(float(penalty))),
+        ]
+    else:
+        terms = [pairs(with_id(with_id(ratings, MOVIE), USER), [MOVIE, USER], F.lit(1.0))]
+    return union_all(terms).groupBy("first", "second").agg(*summed("weight"))
+
+
+def _effects(levels: Mapping[str, DataFrame], solution: DataFrame) -> dict[str, DataFrame]:
+    """The effect tables. The unknowns of genres and years are minus their effects, and a movie's includes both."""
+    solved = {
+        factor: table.join(solution, "id").withColumn("effect", F.col("value") * (-1 if factor in _MOVIE_TRAITS else 1))
+        for factor, table in levels.items()
+    }
+    effects = {factor: table.select(factor, "n", "effect") for factor, table in solved.items()}
+    traits = {factor: materialize(effects[factor]) for factor in _MOVIE_TRAITS if factor in effects}
+    with_traits = attach_effects(solved[MOVIE], traits, counts=traits, movies=None)
+    own_effect = (F.col("effect") - effect_sum(traits)).alias("effect")
+    return effects | traits | {MOVIE: with_traits.select(MOVIE, "n", own_effect)}

@@ -82,15 +82,15 @@ def bounded_lookup(
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, key: str, counts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that looks the same rows up in one table after another, each about as large as ``counts``.
+def repeated_lookup(rows: DataFrame, key: str, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that looks the same rows up in one table after another, each with the keys and width of ``like``.
 
     If those are too large to broadcast, the rows are shuffled and sorted once and kept so; only the tables move.
     """
-    if fits_broadcast(counts):
-        yield lambda table: lookup(rows, key, table, counts=counts)
+    if fits_broadcast(like):
+        yield lambda table: bounded_lookup(rows, key, table)
         return
-    hot = hot_keys(counts, key)
+    hot = hot_keys(key_counts(rows, key), key)
     salted = with_salt(rows, hot, key).repartition(shuffle_partitions(rows.sparkSession), key, SALT)
     with cached(salted.sortWithinPartitions(key, SALT)) as arranged:
         arranged.count()

@@ -32,9 +32,9 @@ def ingest_ratings(lines: DataFrame, output: OutputFolder, interval: str | None
 
 
 def track_monthly_mean(ratings: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
-    """Keep ``monthly_mean``, the count and mean rating per nearest month start."""
+    """Keep ``monthly_mean``, the count and mean rating per nearest month start. There are under 820 months."""
     months = monthly_mean(as_moments(ratings.where(is_valid())))
-    return upsert_sink(months, ["month_start"], output, "monthly_mean", interval)
+    return upsert_sink(months, ["month_start"], output, "monthly_mean", interval, state_partitions=1)
 
 
 def track_latest_ratings(ratings: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:

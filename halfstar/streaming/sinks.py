@@ -6,7 +6,7 @@ replays a batch after a stop, the entry is there already and nothing is written
 Every sink takes an ``interval`` such as ``"1 minute"``. Without one, it handles all that has arrived and stops.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -56,9 +56,17 @@ class StreamJob:
 
 
 def upsert_sink(
-    aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, interval: str | None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    output: OutputFolder,
+    name: str,
+    interval: str | None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
-    """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that a batch changes."""
+    """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that a batch changes.
+
+    Every shuffle partition has a state store to commit. For an aggregate of few groups, set ``state_partitions``.
+    """
     table = KeyedTable(output.child(name), tuple(keys))
 
     def write(changes: DataFrame, batch_id: int) -> None:
@@ -67,7 +75,7 @@ def upsert_sink(
         else:
             _replay(changes)
 
-    query = _start(aggregate, write, output, name, interval)
+    query = _start(aggregate, write, output, name, interval, state_partitions)
     return StreamJob((query,), lambda: table.read() if table.exists() else _no_rows(aggregate))
 
 
@@ -122,26 +130,39 @@ def combining_sink(
 
 
 def _start(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], output: OutputFolder, name: str, interval: str | None
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    output: OutputFolder,
+    name: str,
+    interval: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    spark = stream.sparkSession
+    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
     checkpoint = output.path_of(f"_checkpoints/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
+    with _temporary_settings(spark, settings):
         return writer.foreachBatch(write).start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only for that moment."""
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _replay(batch: DataFrame) -> None:

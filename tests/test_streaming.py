@@ -113,3 +113,4 @@ def test_a_running_job_can_be_read_and_leaves_the_session_as_it_was(spark, odd,
     finally:
         job.stop()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
