@@ -20,6 +20,7 @@ from halfstar.models.effects import (
     BOUNDED_FACTORS,
     CATALOG_FACTORS,
     FIVE_FACTORS,
+    MOVIE,
     TWO_FACTORS,
     attach_effects,
     effect_column,
@@ -27,7 +28,7 @@ from halfstar.models.effects import (
     needs_catalog,
     residual_totals,
 )
-from halfstar.operators.joins import key_counts
+from halfstar.operators.joins import key_counts, narrowed
 from halfstar.operators.reshape import stack
 from halfstar.session import concurrently, pinned
 from halfstar.sources.output import OutputFolder
@@ -62,10 +63,16 @@ class AdditiveModel:
         An effect is null if its value was not fitted. The catalog is needed only for its own factors.
         ``with_counts`` also adds the number of ratings behind each effect.
         """
-        counts = {**self.effects, **{key: key_counts(rows, key) for key in TWO_FACTORS}}
+        effects, counts = dict(self.effects), dict(self.effects)
+        for key in TWO_FACTORS:
+            counts[key] = key_counts(rows, key)
+            if key in effects:
+                effects[key] = narrowed(effects[key], rows, key)
         catalog = _required_catalog(self.factors, rows, movies)
+        if catalog is not None:
+            catalog = narrowed(catalog, rows, MOVIE)
         dated = rows.withColumn("rating_year", utc_year("ts"))
-        return attach_effects(dated, self.effects, counts, catalog, with_counts).drop("rating_year")
+        return attach_effects(dated, effects, counts, catalog, with_counts).drop("rating_year")
 
     def predict(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """Add a ``prediction``, null if any of the row's values was not fitted."""

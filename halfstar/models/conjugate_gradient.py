@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.moments import sum_or_zero
 from halfstar.operators.joins import repeated_lookup
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import IterationState
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Estimate:
     """An approximate solution ``x`` of ``A x = b``.
 
     Attributes:
-        solution: Each unknown's ``id`` and ``value``.
+        solution: Each unknown's ``id`` and ``value``; readable until the next estimate is made.
         gain: ``2 b'x - x'A x``, by which a least-squares loss lies below its value at zero.
         deviation: The most that any one unknown would move if it alone were solved for.
     """
@@ -69,10 +69,12 @@ def _estimates(unknowns: DataFrame, multiply_off_diagonal: Callable[[DataFrame],
         F.max(F.abs(correction)),
     ]
     gain, previous_size, previous_step = 0.0, float("inf"), 1.0
+    versions = IterationState()
 
     while True:
         from_others = multiply_off_diagonal(state.select("id", correction.alias("value")))
-        state = materialize(state.join(from_others.hint("merge"), "id", "left"))
+        # The sums are partitioned by id already, so a merge join adds no stage after them, as a broadcast would.
+        state = versions.replace(state.join(from_others.hint("merge"), "id", "left"))
         size, curvature, deviation = state.agg(*measures).first()
         yield Estimate(state.select("id", F.col("solution").alias("value")), gain, deviation or 0.0)
 

@@ -16,7 +16,7 @@ from halfstar.functions.ratings import fold_number
 from halfstar.models.sweep import Trial, sweep
 from halfstar.operators.reshape import stack
 from halfstar.schema import RATING_COLUMNS
-from halfstar.session import small_table
+from halfstar.session import pinned, small_table
 
 # Penalties from 0 to 10 in tenths. Dividing gives the exact decimals, which adding up 0.1 does not.
 PENALTY_GRID = tuple(step / 10 for step in range(101))
@@ -117,7 +117,7 @@ def study_curves(
         "five_factor": curve(_VALIDATION_TRIAL, 5).where(finite),
         "holdout": curve(_HOLDOUT_TRIAL, 5).where(finite),
     }
-    return stack(curves, "curve")
+    return pinned(stack(curves, "curve"))
 
 
 def leaderboard(curves: DataFrame) -> DataFrame:

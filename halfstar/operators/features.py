@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import clean_title, release_year
 from halfstar.functions.times import nearest_month, utc_year
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, narrowed
 
 
 def movie_features(movies: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def age(rating_year: Column) -> Column:
 
 def with_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalog's columns to any number of rows. They are null for a movie that the catalog lacks."""
-    return lookup(rows, "movie_id", movies)
+    return lookup(rows, "movie_id", narrowed(movies, rows, "movie_id"))
 
 
 def describe_movies(short_list: DataFrame, movies: DataFrame) -> DataFrame:

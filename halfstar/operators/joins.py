@@ -81,6 +81,16 @@ def bounded_lookup(
     return _join(rows, F.broadcast(table), [key], how, null_matches)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """If a large table is to meet few rows, only its entries for their ``keys``; else the table as it is.
+
+    A micro-batch, a small delivery or one user's history then costs a scan of the table instead of a shuffle.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that looks the same rows up in one table after another, each with the keys and width of ``like``.

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.moments import sum_or_zero
+from halfstar.functions.moments import summed
 from halfstar.functions.times import utc_year
 from halfstar.operators.joins import key_counts
 from halfstar.operators.reshape import for_both_keys
-from halfstar.sources.scratch import materialize
+from halfstar.session import small_table
 
 # 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.
 LOG2_REGISTERS = 15
+MERGE_SHARDS = 256
 
 PERCENTILES = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
@@ -25,7 +26,8 @@ BUCKETS_PER_HEAVY_KEY = 50
 def distinct_estimates(ratings: DataFrame, log2_registers: int = LOG2_REGISTERS) -> DataFrame:
     """Rows, and estimated distinct users, movies and pairs, per ``rating_year`` and (with a null year) overall.
 
-    One scan builds a sketch per year. The overall row merges those, so a key of several years counts once.
+    One scan builds sketches per year. They are merged in two steps, so that no task receives one from every other.
+    The overall row merges all years, so a key of several years counts once.
     """
     counted = {
         "users_estimate": "user_id",
@@ -33,10 +35,14 @@ def distinct_estimates(ratings: DataFrame, log2_registers: int = LOG2_REGISTERS)
         "pairs_estimate": F.xxhash64("user_id", "movie_id"),
     }
     sketches = [F.hll_sketch_agg(value, log2_registers).alias(name) for name, value in counted.items()]
-    years = materialize(ratings.groupBy(utc_year("ts").alias("rating_year")).agg(F.count("*").alias("n"), *sketches))
-    overall = years.agg(sum_or_zero("n").alias("n"), *(F.hll_union_agg(name).alias(name) for name in counted))
-    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
-    return years.unionByName(overall, allowMissingColumns=True).withColumns(estimates)
+    shards = ratings.select("*", utc_year("ts").alias("year"), (F.spark_partition_id() % MERGE_SHARDS).alias("shard"))
+    sketched = shards.groupBy("year", "shard").agg(F.count("*").alias("n"), *sketches)
+
+    listed = sketched.withColumn("rating_year", F.explode(F.array("year", F.lit(None))))
+    overall_if_empty = small_table(ratings.sparkSession, [(None, 0)], "rating_year int, n bigint")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    years = listed.unionByName(overall_if_empty, allowMissingColumns=True).groupBy("rating_year")
+    return years.agg(*summed("n"), *estimates)
 
 
 def activity_quantiles(

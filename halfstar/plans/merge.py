@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.current import KEPT, MOVIE_KEY, RATING_KEY, catalog_changes, latest_ratings, rating_changes
-from halfstar.operators.joins import fits_broadcast
+from halfstar.operators.joins import narrowed
 from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
@@ -52,11 +52,7 @@ def _merge(
 ) -> DataFrame:
     """A delivery that is applied twice finds nothing to change; the receipt also keeps it from undoing a later one."""
     if not output.has(_RECEIPT):
-        current = table.read()
-        delivered_keys = delivered.select(*table.keys)
-        if fits_broadcast(delivered_keys):
-            # A small delivery should cost a scan of the table, not a shuffle.
-            current = current.join(F.broadcast(delivered_keys), list(table.keys), "left_semi")
+        current = narrowed(table.read(), delivered, *table.keys)
         table.upsert(find_changes(current, delivered).withColumn("delivery", F.lit(output.path)))
         output.document(_RECEIPT, {"version": table.version()})
     outcome = F.when(F.col("delivery") == output.path, F.col("outcome")).otherwise(KEPT)

@@ -6,11 +6,12 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.recommend import recommend
 from halfstar.models.requests import answer_requests
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.scratch import materialize
 
 
 def score_requests(model: AdditiveModel, requests: DataFrame, movies: DataFrame, output: OutputFolder) -> DataFrame:
     """Write ``predictions``, one per request. A retry repeats its row unchanged and is answered once."""
-    return output.table("predictions", answer_requests(model, requests.distinct(), movies))
+    return output.table("predictions", lambda: answer_requests(model, materialize(requests.distinct()), movies))
 
 
 def write_recommendations(

@@ -22,6 +22,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path, which may have wildcards, stands for. It is an error if there are none."""
+    filesystem, location = _resolve(spark, pattern)
+    paths = [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+    if not paths:
+        raise FileNotFoundError(pattern)
+    return paths
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken."""
     filesystem, destination = _resolve(spark, target)
@@ -31,6 +40,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made in its own scratch space."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. It fails if the file exists."""
     filesystem, location = _resolve(spark, path)

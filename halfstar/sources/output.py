@@ -40,7 +40,8 @@ class OutputFolder:
 
         Finished entries are reused, so this check is what keeps a changed input from getting a stale result.
         """
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
+        paths = [match for pattern in inputs for match in filesystem.matching(spark, pattern)]
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         listing = files.agg(
             F.count("*").alias("files"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum")
         )
@@ -88,7 +89,9 @@ class OutputFolder:
 
         def write(path: str) -> None:
             built = rows if isinstance(rows, DataFrame) else rows()
-            built.write.parquet(path, partitionBy=list(partition_by) or None)
+            # A few rows that are held in the plan itself go to one file, which also keeps their order.
+            writer = built.coalesce(1).write if built.isLocal() else built.write
+            writer.parquet(path, partitionBy=list(partition_by) or None)
             filesystem.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", built.schema.json())
 
         self.publish(name, write)

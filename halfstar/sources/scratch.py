@@ -35,7 +35,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark the table's true size, on which the choice to broadcast it rests.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class IterationState:
+    """The state of an iterative job, of which only the latest version takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._path = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may derive from the version before, and then remove that version."""
+        previous, self._path = self._path, scratch_path(rows.sparkSession, "state")
+        stored = _stored(rows, self._path)
+        if previous is not None:
+            filesystem.remove(rows.sparkSession, previous)
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.parsing import field, parse_decimal, parse_integer, split_fields
 from halfstar.functions.ratings import is_valid_rating, is_valid_time
+from halfstar.sources import filesystem
 
 OK = "ok"
 
@@ -16,12 +17,12 @@ _LINE_SCHEMA = "line string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files below a folder: ``line_id``, ``file_name`` and ``line``.
+    """The lines of the text files at or below a path, which may have wildcards: ``line_id``, ``file_name``, ``line``.
 
     ``line_id`` sorts lines by file path and then by place in the file, however Spark splits the files. It is a
     struct, since consecutive numbers would cost a pass of their own.
     """
-    lines = spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
+    lines = spark.read.schema(_LINE_SCHEMA).text(filesystem.matching(spark, path), recursiveFileLookup=True)
     located = lines.select("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "line")
     line_id = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("serial"))
     return located.select(line_id.alias("line_id"), "file_name", "line")

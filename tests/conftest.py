@@ -1,6 +1,7 @@
 """The session and the data that all tests share."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -29,11 +30,28 @@ def spark():
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def setting(spark):
+    """Give a session setting that is otherwise unset a value for the rest of the test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def broadcast_limit(setting):
+    return partial(setting, "spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def no_broadcasts(broadcast_limit):
     """Make every table count as too large to broadcast, as on a real cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    broadcast_limit("-1")
 
 
 @pytest.fixture(scope="session")

@@ -69,6 +69,14 @@ def test_an_unseen_age_is_reported_and_a_saved_model_predicts_the_same(ratings_o
     assert_same_rows(loaded.predict_all(test, movies), model.predict_all(test, movies))
 
 
+def test_a_few_rows_get_the_same_predictions_from_a_model_too_large_to_broadcast(setting, odd, ratings_of):
+    model = fit_additive(odd.ratings, FIVE_FACTORS, odd.movies)
+    few = ratings_of([(1, 15, 3.0), (1, 15, 3.0), (None, 16, 3.0), (77, 900, 3.0), (2, 164, 3.0)])
+    expected = model.predict_all(few, odd.movies)
+    setting("spark.sql.autoBroadcastJoinThreshold", "400")
+    assert_same_rows(model.predict_all(few, odd.movies), expected)
+
+
 @pytest.mark.parametrize(
     "factors, penalty", [([], 0), (["user_id", "user_id"], 0), (["title"], 0), (["genres"], 0), (["user_id"], -1)]
 )

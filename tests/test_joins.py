@@ -20,12 +20,6 @@ def table(spark):
     return small_table(spark, [(key, f"entry {key}") for key in [None, *range(400)]], "key bigint, entry string")
 
 
-@pytest.fixture
-def threshold(spark):
-    yield lambda limit: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def planned(result):
     return result._jdf.queryExecution().sparkPlan().toString()
 
@@ -35,8 +29,8 @@ def planned(result):
 @pytest.mark.parametrize(
     "limit, join", [("10m", "BroadcastHashJoin"), ("4k", "ShuffledHashJoin"), ("-1", "SortMergeJoin")]
 )
-def test_lookup_equals_a_plain_join(rows, table, threshold, how, null_matches, limit, join):
-    threshold(limit)
+def test_lookup_equals_a_plain_join(rows, table, broadcast_limit, how, null_matches, limit, join):
+    broadcast_limit(limit)
     matches = rows.key.eqNullSafe(table.key) if null_matches else rows.key == table.key
     result = joins.lookup(rows, "key", table, how=how, null_matches=null_matches)
     assert join in planned(result)
@@ -62,6 +56,28 @@ def test_salt_leaves_no_group_near_the_size_of_a_partition(rows):
     assert largest < 6000 / 8 / 2
 
 
+def test_salt_is_the_same_when_a_retry_sees_the_rows_in_another_order(rows):
+    hot = joins.hot_keys(joins.key_counts(rows, "key"), "key")
+    reordered = rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(joins.with_salt(reordered, hot, "key"), joins.with_salt(rows, hot, "key"))
+
+
+def test_a_large_table_is_narrowed_only_to_few_rows(spark, broadcast_limit):
+    broadcast_limit("1k")
+    large, few = spark.range(10_000), spark.range(5, 8)
+    assert sorted(joins.narrowed(large, few, "id").collect()) == few.collect()
+    assert joins.narrowed(large, large, "id") is large
+    assert joins.narrowed(few, few, "id") is few
+
+
+def test_repeated_lookups_do_not_shuffle_the_rows_again(rows, table, no_broadcasts):
+    with joins.repeated_lookup(rows, "key", like=table) as look_up:
+        result = look_up(table)
+        assert_same_rows(result, joins.lookup(rows, "key", table))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_salt_parts_exact_copies(spark):
     copies = spark.range(6000, numPartitions=24).select(F.lit(7).alias("key"))
     salted = joins.with_salt(copies, joins.hot_keys(joins.key_counts(copies, "key"), "key"), "key")

@@ -13,14 +13,11 @@ from halfstar.queries import profiling
 from halfstar.session import small_table
 
 
-def test_number_rows_is_gapless_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        rows = spark.range(5000).withColumn("score", F.col("id") % 3)
-        numbered = number_rows(rows, [F.desc("score"), "id"], "place")
-        assert len(numbered.inputFiles()) > 1
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_number_rows_is_gapless_across_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(5000).withColumn("score", F.col("id") % 3)
+    numbered = number_rows(rows, [F.desc("score"), "id"], "place")
+    assert len(numbered.inputFiles()) > 1
     in_order = sorted(numbered.collect(), key=lambda row: (-row.score, row.id))
     assert [row.place for row in in_order] == list(range(1, 5001))
 

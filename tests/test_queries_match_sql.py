@@ -1,4 +1,11 @@
-"""Every query that SQL can state gives the same result as DuckDB."""
+"""Every query that SQL can state gives the same result as DuckDB.
+
+Each runs on the sample tables, and on the odd, skewed ones with broadcasts turned off, as on a real cluster.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -18,7 +25,7 @@ from halfstar.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
     profiling.table_profile: profiling_sql.TABLE_PROFILE,
@@ -113,22 +120,33 @@ EMPTY_INPUT_CASES = [
     upkeep.stream_movie_effects,
 ]
 
+CASES = [*product(["data_dir", "odd_dir"], STATEMENTS), *product(["empty_dir"], EMPTY_INPUT_CASES)]
+
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_stored_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Start all selected cases, a few at a time: on small tables, a single query leaves most cores idle."""
 
+    def run(query, data_dir, broadcasts):
+        session = spark.newSession()
+        if not broadcasts:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = query(session, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_odd_skewed_tables_without_broadcasts(spark, odd_dir, no_broadcasts, query):
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, STATEMENTS[query], odd_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (folder, query): pool.submit(run, query, request.getfixturevalue(folder), broadcasts=folder != "odd_dir")
+        for folder, query in map(itemgetter("folder", "query"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", EMPTY_INPUT_CASES)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("folder, query", CASES)
+def test_query_matches_sql(request, runs, folder, query):
+    result, plan = runs[folder, query].result()
+    assert_same_table(result, run_sql(STATEMENTS[query], request.getfixturevalue(folder)))
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]

@@ -1,5 +1,6 @@
 """Output folders, keyed tables, scratch space and text files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.session import small_table
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.scratch import checkpoint_root, materialize
+from halfstar.sources.scratch import IterationState, checkpoint_root, materialize
 from halfstar.sources.text import parse_rating_lines, read_lines
 
 
@@ -50,6 +51,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_only_the_latest_state_of_an_iteration_is_kept(spark):
+    versions = IterationState()
+    first = versions.replace(spark.range(5))
+    first_files = [Path(path.removeprefix("file:")) for path in first.inputFiles()]
+    assert versions.replace(first.where("id > 1")).count() == 3
+    assert not any(path.exists() for path in first_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -85,15 +94,12 @@ def test_a_version_cannot_be_written_twice(spark, output):
         table.upsert(spark.range(2), version=4)
 
 
-def test_line_ids_follow_the_files_however_they_are_split(spark, tmp_path):
+def test_line_ids_follow_the_files_however_they_are_split(spark, setting, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(900)]
     (tmp_path / "a.dat").write_text("\n".join(lines[:200]) + "\n")
     (tmp_path / "b.dat").write_bytes("\r\n".join(lines[200:]).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    try:
-        read = read_lines(spark, str(tmp_path)).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    setting("spark.sql.files.maxPartitionBytes", 700)
+    read = read_lines(spark, str(tmp_path)).collect()
     assert [row.line for row in sorted(read)] == lines
 
 

@@ -13,13 +13,10 @@ from halfstar.session import small_table
 from tests.comparison import assert_matches_sql, run_sql
 
 
-def test_tiny_batches_and_blocks_do_not_change_the_scores(spark, odd, monkeypatch):
+def test_tiny_batches_and_blocks_do_not_change_the_scores(setting, odd, monkeypatch):
     monkeypatch.setattr(sweep, "FitMoviesAndUsers", partial(sweep.FitMoviesAndUsers, rows_per_block=10))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    try:
-        curve = tuning.score_curve(odd.ratings, odd.validation, odd.movies)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    curve = tuning.score_curve(odd.ratings, odd.validation, odd.movies)
     assert_matches_sql(curve, evaluation_sql.SWEEP_FIVE_FACTOR, odd.folder)
 
 
