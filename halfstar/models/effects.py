@@ -84,20 +84,26 @@ def residual_totals(
     Unless the result is per user, users are dealt with first and the groups are then merged per movie and year. The
     catalog and all other effects thus meet a table that grows with the movies, not with the ratings.
     """
-    effects = dict(effects)
-    catalog = movies if needs_catalog([*effects, *by], groups) else None
-    if catalog is not None and USER not in by:
-        user_effects = {USER: effects.pop(USER)} if USER in effects else {}
-        merged = _totals(_subtract(groups, user_effects, None), [MOVIE, "rating_year"])
-        groups = merged.join(movie_features(catalog), MOVIE, "left").withColumn(AGE, age(F.col("rating_year")))
-        if MOVIE in effects:
-            joined = groups.join(effects.pop(MOVIE).drop("n"), MOVIE)
-            groups = joined.withColumn("total", F.col("total") - F.col("n") * F.col("effect")).drop("effect")
-        catalog = None
-    return _totals(_subtract(groups, effects, catalog), by)
-
-
-def _subtract(groups: DataFrame, effects: Mapping[str, DataFrame], movies: DataFrame | None) -> DataFrame:
+    if not needs_catalog([*effects, *by], groups):
+        return _totals(_subtract(groups, effects), by)
+    if USER in by:
+        return _totals(_subtract(groups, effects, movies), by)
+    catalog_effects = {factor: table for factor, table in effects.items() if factor in CATALOG_FACTORS}
+    return _totals(_subtract(_per_movie_and_year(groups, effects, movies), catalog_effects), by)
+
+
+def _per_movie_and_year(groups: DataFrame, effects: Mapping[str, DataFrame], movies: DataFrame) -> DataFrame:
+    """What user and movie effects leave, with the catalog factors. A movie has at most 69 rows, so none is hot."""
+    if USER in effects:
+        groups = _subtract(groups, {USER: effects[USER]})
+    merged = _totals(groups, [MOVIE, "rating_year"]).join(movie_features(movies), MOVIE, "left")
+    if MOVIE in effects:
+        left = F.col("total") - F.col("n") * F.col("effect")
+        merged = merged.join(effects[MOVIE].drop("n"), MOVIE).withColumn("total", left).drop("effect")
+    return merged.withColumn(AGE, age(F.col("rating_year")))
+
+
+def _subtract(groups: DataFrame, effects: Mapping[str, DataFrame], movies: DataFrame | None = None) -> DataFrame:
     attached = attach_effects(groups, effects, counts=effects, movies=movies)
     return attached.withColumn("total", F.col("total") - F.col("n") * effect_sum(effects)) if effects else attached
 

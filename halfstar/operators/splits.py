@@ -76,25 +76,31 @@ def _hold_out(rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, D
 
 
 def _draw(rows: DataFrame, seed: int, share: Fraction) -> DataFrame:
+    """Add ``stratum`` and ``is_test`` to rows that have their tickets."""
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
     ticket = F.col(_ticket(seed))
-    counts = rows.groupBy("rating", first_bucket(ticket).alias("bucket")).count().toArrow().to_pandas()
-    limits = _inner_stratum_limits(counts.groupby("rating")["count"].sum().to_dict())
-    strata = 1 + np.searchsorted(limits, counts["rating"])
-    stratum_sizes = counts["count"].groupby(strata).sum().to_dict()
-    bucket_sizes = counts["count"].groupby((strata << BITS_PER_STEP) + counts["bucket"]).sum().to_dict()
+    limits, stratum_sizes, bucket_sizes = _count_strata(rows, ticket)
 
+    # In the order of stratum and then ticket, each quota ends a known number of rows after its stratum starts.
     stratum = _by_stratum(limits, range(1, len(limits) + 2))
+    sort_key = F.shiftleft(stratum.cast("bigint"), HASH_BITS) + ticket
     starts = accumulate(stratum_sizes.values(), initial=0)
     quota_ends = [start + math.ceil(size * share) for start, size in zip(starts, stratum_sizes.values())]
-    sort_key = F.shiftleft(stratum.cast("bigint"), HASH_BITS) + ticket
-    last_drawn = dict(zip(stratum_sizes, rows_at(rows, sort_key, quota_ends, bucket_sizes, _full_order(seed))))
-    return _label(rows, ticket, limits, last_drawn).withColumn("stratum", stratum)
+    hits = rows_at(rows, sort_key, quota_ends, bucket_sizes, tie_breaker=F.struct(draw_digest(seed), "rating"))
+    return _label(rows, ticket, limits, dict(zip(stratum_sizes, hits))).withColumn("stratum", stratum)
 
 
-def _full_order(seed: int) -> Column:
-    return F.struct(draw_digest(seed), "rating")
+def _count_strata(rows: DataFrame, ticket: Column) -> tuple[list[float], dict[int, int], dict[int, int]]:
+    """The limits between strata, and the rows per stratum and per bucket of the sort key.
+
+    All three follow from one count per rating value and bucket of tickets, which has at most 10 times 4,096 rows.
+    """
+    counts = rows.groupBy("rating", first_bucket(ticket).alias("bucket")).count().toArrow().to_pandas()
+    limits = _inner_stratum_limits(counts.groupby("rating")["count"].sum().to_dict())
+    strata = 1 + np.searchsorted(limits, counts["rating"])
+    buckets = (strata << BITS_PER_STEP) + counts["bucket"]
+    return limits, counts["count"].groupby(strata).sum().to_dict(), counts["count"].groupby(buckets).sum().to_dict()
 
 
 def _by_stratum(limits: Sequence[float], values: Sequence[int]) -> Column:
