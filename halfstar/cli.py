@@ -6,6 +6,7 @@ additive model, and OUTPUT the folder for the job's results. Running a job again
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,4 +221,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default the one on the command line."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
     options.pop("run")(build_session(), **options).show(truncate=60)

@@ -1,6 +1,7 @@
 """Output folders whose entries are written once."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from halfstar.sources import filesystem
 from halfstar.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 _RUN_FILE = "_run.json"
 
@@ -69,11 +72,15 @@ class OutputFolder:
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the entry ``name``, unless it is finished already, and return its path."""
-        if not self.has(name):
+        path = self.path_of(name)
+        if self.has(name):
+            _log.info("reusing %s", path)
+        else:
             draft = self.path_of(f"_draft-{uuid4().hex}")
             write(draft)
-            filesystem.rename(self.spark, draft, self.path_of(name))
-        return self.path_of(name)
+            filesystem.rename(self.spark, draft, path)
+            _log.info("wrote %s", path)
+        return path
 
     def subfolder(self, name: str, fill: Callable[["OutputFolder"], None]) -> "OutputFolder":
         """Publish a folder of several entries that must appear together or not at all."""
