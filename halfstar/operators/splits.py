@@ -15,6 +15,7 @@ from halfstar.operators.coverage import is_covered, mark_known, mark_known_among
 from halfstar.operators.reshape import stack, union_all
 from halfstar.operators.selection import BITS_PER_STEP, HASH_BITS, Hit, first_bucket, rows_at
 from halfstar.schema import RATING_COLUMNS
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 TEST_SHARE = Fraction(1, 10)
@@ -130,7 +131,7 @@ def _label(rows: DataFrame, ticket: Column, limits: Sequence[float], last_drawn:
     """Add ``is_test``, true up to the last ticket drawn in the row's stratum.
 
     Where a quota ends among rows with the same ticket, such as exact copies, no comparison can tell them apart. Those
-    are taken out and generated again with a serial number, as many as there were.
+    are taken out and generated again, as many as there were.
     """
     no_ticket = -1
     last_tickets, divided_tickets = [no_ticket] * (len(limits) + 1), [no_ticket] * (len(limits) + 1)
@@ -147,9 +148,13 @@ def _label(rows: DataFrame, ticket: Column, limits: Sequence[float], last_drawn:
 
 
 def _regenerate(like: DataFrame, hit: Hit) -> Iterator[DataFrame]:
-    start = 0
+    """The tied rows, of which the first ``hit.number`` are drawn. Each side is spread over all partitions."""
+    spark, still_to_draw = like.sparkSession, hit.number
     for row, copies in hit.rows:
         values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, like.schema)]
-        serials = like.sparkSession.range(start, start + copies)
-        yield serials.select(*values, (F.col("id") < hit.number).alias("is_test"))
-        start += copies
+        drawn = min(copies, still_to_draw)
+        still_to_draw -= drawn
+        for is_test, count in ((True, drawn), (False, copies - drawn)):
+            if count:
+                repeated = spark.range(count, numPartitions=min(count, shuffle_partitions(spark)))
+                yield repeated.select(*values, F.lit(is_test).alias("is_test"))

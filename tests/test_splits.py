@@ -23,7 +23,9 @@ def test_every_stratum_gives_its_exact_share(odd, share):
 
 
 def test_a_quota_may_end_among_exact_copies(ratings_of):
-    assert quotas(stratified_split(ratings_of([(1, 1, 4.0)] * 95))) == {1: (95, 10)}
+    labelled = stratified_split(ratings_of([(1, 1, 4.0)] * 95))
+    assert quotas(labelled) == {1: (95, 10)}
+    assert labelled.where("is_test").select(F.spark_partition_id()).distinct().count() == 8
 
 
 def test_rows_with_one_hash_are_drawn_by_rating(ratings_of):
