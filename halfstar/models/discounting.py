@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel, fit_additive
 from halfstar.models.effects import FIVE_FACTORS
 from halfstar.models.evaluation import rmse
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.operators.reshape import stack
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -15,9 +15,13 @@ SUSPECT_WEIGHT = 0.1
 
 
 def mark_suspects(ratings: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Add ``suspect``: whether the rating's user is in ``suspects``, a table with one row per ``user_id``."""
-    marked = lookup(ratings, "user_id", suspects.select("user_id", F.lit(True).alias("suspect")))
-    return marked.withColumn("suspect", F.isnotnull("suspect"))
+    """Add ``suspect``: whether the rating's user is in ``suspects``, a table with one row per ``user_id``.
+
+    A fit reads the result several times, so it is stored if it took a shuffle to make.
+    """
+    flags = suspects.select("user_id", F.lit(True).alias("suspect"))
+    marked = lookup(ratings, "user_id", flags).withColumn("suspect", F.isnotnull("suspect"))
+    return marked if fits_broadcast(flags) else materialize(marked)
 
 
 def fit_discounted(
