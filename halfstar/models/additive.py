@@ -111,7 +111,7 @@ def fit_additive(
     factors: Sequence[str],
     movies: DataFrame | None = None,
     penalty: float = 0.0,
-    mu: float | None = None,
+    centre_on: DataFrame | None = None,
     weight: Column | None = None,
 ) -> AdditiveModel:
     """Fit the model on valid ratings.
@@ -122,7 +122,7 @@ def fit_additive(
     Args:
         factors: Any of ``FIVE_FACTORS``, in any order. The order changes the result.
         movies: The catalog, if a factor comes from it.
-        mu: The mean to centre on, by default that of ``ratings``.
+        centre_on: The valid ratings whose mean is ``mu``, if not the fitted ones.
         weight: How much each rating counts, above 0. The tables' ``n`` then adds up weights.
     """
     _check_settings(factors, penalty)
@@ -132,6 +132,7 @@ def fit_additive(
         *TWO_FACTORS, utc_year("ts").alias("rating_year"), count.alias("n"), (count * F.col("rating")).alias("total")
     )
 
+    mu = None if centre_on is None else mean_rating(centre_on)
     effects, not_yet_removed = {}, {}
     for position, factor in enumerate(factors):
         remaining = factors[position:]
@@ -139,7 +140,7 @@ def fit_additive(
             groups, not_yet_removed = materialize(residual_totals(groups, not_yet_removed, remaining, catalog)), {}
         totals = residual_totals(groups, not_yet_removed, [factor], catalog)
         totals = pinned(totals) if factor in BOUNDED_FACTORS else materialize(totals)
-        if position == 0 and mu is None:
+        if position == 0 and centre_on is None:
             mu = totals.agg(*summed("n", "total")).select(mean()).first()[0]
         effects[factor] = totals.select(factor, "n", shrunk_effect(mu, penalty).alias("effect"))
         not_yet_removed[factor] = effects[factor]

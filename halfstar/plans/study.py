@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models import tuning
-from halfstar.models.additive import mean_rating
 from halfstar.plans.prepare import Splits, prepare_splits
 from halfstar.plans.training import train_additive
 from halfstar.sources.output import OutputFolder
@@ -30,5 +29,5 @@ def run_study(spark: SparkSession, input_folder: str, output_folder: str) -> Dat
 
     penalty = board.where(F.col("model_name") == "final_holdout").first().lam
     development = splits.train.unionByName(splits.validation)
-    train_additive(development, splits.movies, output, penalty, mu=mean_rating(splits.train))
+    train_additive(development, splits.movies, output, penalty, centre_on=splits.train)
     return board

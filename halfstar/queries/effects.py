@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import diagnostics
-from halfstar.models.additive import DEFAULT_PENALTY, fit_additive, mean_rating
+from halfstar.models.additive import DEFAULT_PENALTY, fit_additive
 from halfstar.models.effects import AGE, FIVE_FACTORS, GENRES, MOVIE, RELEASE_YEAR, TWO_FACTORS, USER, effect_column
 from halfstar.schema import RATING_COLUMNS
 from halfstar.sources.tables import Tables
@@ -92,7 +92,7 @@ def extreme_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_effects_regularized(spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Shrunk movie effects from all development ratings, around the training mean."""
     tables = Tables(spark, data_dir)
-    return fit_additive(tables.development, [MOVIE], penalty=penalty, mu=mean_rating(tables.ratings)).effects[MOVIE]
+    return fit_additive(tables.development, [MOVIE], penalty=penalty, centre_on=tables.ratings).effects[MOVIE]
 
 
 def extreme_movies_regularized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_any_order_of_factors(odd, factors):
     assert_matches_sql(fit_additive(odd.ratings, factors, odd.movies, 1.5).effect_table(), expected, odd.folder)
 
 
+def test_the_mean_comes_from_the_ratings_to_centre_on_even_if_there_are_none(ratings_of):
+    centred = fit_additive(ratings_of(TRAIN), ["movie_id"], centre_on=ratings_of([(9, 9, 1.0)]))
+    assert (centred.mu, min(centred.effects["movie_id"].collect()).effect) == (1.0, 3.0)
+    assert fit_additive(ratings_of(TRAIN), ["movie_id"], centre_on=ratings_of([])).mu is None
+
+
 def test_a_weight_counts_like_repeated_rows(ratings_of):
     weight = F.when(F.col("user_id") == 1, 3).otherwise(1)
     weighted = fit_additive(ratings_of(TRAIN), TWO_FACTORS, penalty=2, weight=weight)
