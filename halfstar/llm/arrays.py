@@ -3,6 +3,8 @@
 A ragged array is a flat array plus ``offsets``: row ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 
@@ -67,6 +69,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows into stretches whose sizes add up to ``limit``, or exceed it by the last row. There is always one."""
+    cuts = run_starts(offsets_of(sizes)[:-1] // limit)[1:].tolist()
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)])]
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values: each element's number, and for each number one element's position."""
     codes, uniques = pd.factorize(values)

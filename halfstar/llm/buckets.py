@@ -45,7 +45,8 @@ def scatter(docs: DataFrame, bucket_bytes: int, seed: int = 0, min_buckets: int
     buckets = _dealt(rows, count, load)
     if buckets.sizes.where(F.col("load") > CROWDED * bucket_bytes).isEmpty():
         return buckets
-    return _dealt(materialize(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))), count, load)
+    parted = rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    return _dealt(materialize(parted), count, load)
 
 
 def _dealt(rows: DataFrame, count: int, load: Column) -> Buckets:

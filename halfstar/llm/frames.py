@@ -1,7 +1,6 @@
 """What the corpus operators share on the Spark side: batch functions, result columns and bounded samples."""
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -9,21 +8,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, run_starts
+from halfstar.llm.arrays import stretches
 
 SLICE_BYTES = 1 << 20
 MAX_SLICE_ROWS = 4096
 
 
-def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut rows of texts into stretches of about ``max_bytes``, which bounds a task's working memory.
 
     A text is never cut, so a stretch may exceed the size by its last row. No rows give one empty stretch.
     """
-    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in columns)
-    before = offsets_of(np.maximum(sizes, -(-max_bytes // MAX_SLICE_ROWS)))[:-1]
-    for start, stop in pairwise([0, *run_starts(before // max_bytes)[1:], len(sizes)]):
-        yield slice(start, stop)
+    lengths = [pc.binary_length(texts) for texts in columns if not pa.types.is_nested(texts.type)]
+    sizes = sum(length.fill_null(0).to_numpy().astype(np.int64) for length in lengths)
+    return stretches(np.maximum(sizes, -(-max_bytes // MAX_SLICE_ROWS)), max_bytes)
 
 
 def text_function(
@@ -49,11 +47,6 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}

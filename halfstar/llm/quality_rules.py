@@ -79,6 +79,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Coll
     """
     words, lines, windows = (unused_name(docs, stem) for stem in ("words", "lines", "windows"))
     text = F.coalesce("text", F.lit(""))
+    spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.capitalize, str.upper)})
     pieces = {
         words: F.regexp_extract_all(text, F.lit(WORD), 0),
         lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
@@ -88,7 +89,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Coll
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _matched_characters(text, SYMBOLS),
         "n_capitals": _matched_characters(text, CAPITALS),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.when(F.size(windows) > 1, let(F.col(windows), _words_in_repeats)).otherwise(0),

@@ -3,13 +3,72 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.decontamination import find_leaks
+from halfstar.llm.html_extraction import extract_main_text
+from halfstar.llm.language_id import fit_language_tagger
+from halfstar.llm.language_model import fit_language_model
+from halfstar.llm.mixing import mixing_rates
+from halfstar.llm.near_dedup import group_near_duplicates
+from halfstar.llm.quality_classifier import score_quality
 from halfstar.llm.quality_rules import BASE_RULES, apply_rules
 from halfstar.llm.sharding import write_shards
 from halfstar.llm.substring_dedup import remove_repeats
-from halfstar.llm.tables import read_table
+from halfstar.llm.tables import DOMAIN_WEIGHTS, read_domains, read_table
 from halfstar.sources.output import OutputFolder
 
 
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posteriors, and its rate and copies in a mix that gives the domains their target weights."""
+    rated = mixing_rates(read_table(spark, data_dir, "documents"), read_domains(spark, data_dir), DOMAIN_WEIGHTS)
+    posteriors = [F.col("posteriors")[number].alias(f"p_{domain}") for number, domain in enumerate(DOMAIN_WEIGHTS)]
+    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, by its content, by its metadata and by both."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whether it holds benchmark items, how many, and the one that it resembles most."""
+    checked = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    similarity = F.array_max("leaks.similarity")
+    item_id = F.get("leaks.item_id", F.array_position("leaks.similarity", similarity).cast("int") - 1)
+    return checked.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        item_id.alias("item_id"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on four fifths of them, beside the unigram's."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a tagger that never saw a quarter of them, and its number of one-language spans."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    tagged = fit_language_tagger(docs.where(~held_out)).identify(docs)
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether an earlier document stands for it."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into eight shards of equal row counts, and list what the written files hold."""
     shards = write_shards(read_table(spark, data_dir, "documents"), OutputFolder.scratch(spark, "shards"))
@@ -37,3 +96,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, base_failed, "kept", F.concat_ws(",", "failed_rules").alias("reasons"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

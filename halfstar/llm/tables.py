@@ -1,6 +1,10 @@
 """The stored tables of a corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Each labelled domain's share of the tokens in the production mix. A model should meet a little of the bad ones.
+DOMAIN_WEIGHTS = {"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,3 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``domain`` of each labelled ``doc_id``: toxic, else of low quality, else clean; null if labels are lacking."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    domain = F.when(toxic == 1, "toxic").when(quality == 0, "low_quality").when((quality == 1) & (toxic == 0), "clean")
+    return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
