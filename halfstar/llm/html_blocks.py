@@ -73,6 +73,7 @@ class Page:
         # Per open tag: its name, the nearest block element, whether it is furniture, and whether it is in a link.
         self._open = [("", self.elements[0], False, False)]
         self._depths: dict[str, list[int]] = {}
+        self._block_depths = [0]
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -121,6 +122,7 @@ class Page:
             element = element.children[name]
             element.count += 1
         self._depths.setdefault(tag, []).append(len(self._open))
+        self._block_depths.append(len(self._open) if tag in BLOCK_TAGS else self._block_depths[-1])
         self._open.append((tag, element, furniture, linked or tag == "a"))
 
     def _is_furniture(self, tag: str, attributes: str, words: list[str]) -> bool:
@@ -134,7 +136,7 @@ class Page:
         if tag in BLOCK_TAGS:
             self._finish_block()
         # The end of an inline element does not end the blocks that began inside it.
-        if tag in BLOCK_TAGS or self._open[depth][1] is self._open[-1][1]:
+        if tag in BLOCK_TAGS or depth > self._block_depths[-1]:
             self._close(depth)
 
     def _innermost(self, tags: Iterable[str]) -> int:
@@ -144,3 +146,4 @@ class Page:
     def _close(self, depth: int) -> None:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop()[0]].pop()
+            self._block_depths.pop()

@@ -10,7 +10,7 @@ The first factor is the neural model. The second comes from exact counts of all
 on the cluster. Every symbol keeps half a count for each of its tokens, and an ending keeps half for unseen ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,8 +32,11 @@ ENDING_BYTES = 3
 ENDING_SYMBOLS = 512
 WORD_SYMBOLS = 1024
 DIMENSIONS = 16
-# The tasks' parameters are averaged after each of so many parts of the corpus.
-AVERAGINGS = 3
+# The corpus is learned in one part per rate, and the tasks' parameters are averaged after each.
+LEARNING_RATES = (0.06, 0.03, 0.015)
+# Minibatches are as large as leaves this many steps, within the two sizes.
+WANTED_STEPS = 2_000
+MINIBATCH_SIZES = (128, 4096)
 SMOOTHING = 0.5
 
 # The symbol and the token of the end mark, which also pads the context at the start of a text.
@@ -104,9 +107,10 @@ class LanguageModel:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         buckets = scatter(texts, _BATCH_BYTES, min_buckets=shuffle_partitions(docs.sparkSession))
         by_bucket = buckets.rows.select("bucket", "record.*").repartition("bucket").groupBy("bucket")
-        counts = by_bucket.applyInArrow(_wanted_tokens, "asker long, token long").join(self.vocabulary, "token")
-        score_bucket = partial(_scores, self.symbols, Normalised(self.network))
-        return by_bucket.cogroup(counts.groupBy("asker")).applyInArrow(lambda a, b: score_bucket(a, b), _SCORES)
+        wanted = by_bucket.applyInArrow(_wanted_tokens, "asker long, token long")
+        answered = by_bucket.cogroup(wanted.join(self.vocabulary.hint("shuffle_hash"), "token").groupBy("asker"))
+        symbols, network = self.symbols, Normalised(self.network)
+        return answered.applyInArrow(lambda rows, known: _scores(symbols, network, rows, known), _SCORES)
 
 
 def fit_language_model(docs: DataFrame, seed: int = 0) -> LanguageModel:
@@ -121,9 +125,11 @@ def fit_language_model(docs: DataFrame, seed: int = 0) -> LanguageModel:
     symbols = _choose_symbols(counts)
 
     network = LogBilinear.initial(symbols.masses / symbols.masses.sum(), DIMENSIONS, seed)
-    for part in range(AVERAGINGS):
-        texts = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(AVERAGINGS)) == part).select("text")
-        updates = texts.mapInArrow(partial(_train, network, symbols.common, seed + part), "i long, value float, n long")
+    minibatch = int(np.clip(symbols.tokens.sum() // WANTED_STEPS, *MINIBATCH_SIZES))
+    for part, rate in enumerate(LEARNING_RATES):
+        texts = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(len(LEARNING_RATES))) == part).select("text")
+        new_trainer = partial(NoiseContrastiveTrainer, network, minibatch, rate, seed + part)
+        updates = texts.mapInArrow(partial(_train, new_trainer, symbols.common), "i long, value float, n long")
         means = updates.groupBy("i").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).toArrow()
         if len(means):
             network = network.with_parameters(means.sort_by("i")["value"].to_numpy())
@@ -149,10 +155,10 @@ def _choose_symbols(counts: DataFrame) -> Symbols:
 
 
 def _train(
-    network: LogBilinear, common: np.ndarray, seed: int, batches: Iterator[pa.RecordBatch]
+    new_trainer: Callable[[], NoiseContrastiveTrainer], common: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Train on one partition, and give each parameter's new ``value`` with the number of tokens seen."""
-    trainer, n_tokens = NoiseContrastiveTrainer(network, seed), 0
+    trainer, n_tokens = new_trainer(), 0
     for batch in batches:
         for part in slices(batch["text"]):
             trigrams = _Tokens(batch["text"][part]).trigrams(common)

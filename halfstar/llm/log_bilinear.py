@@ -9,11 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from halfstar.llm.arrays import group_sums
-
 NOISE_SAMPLES = 16
-MINIBATCH = 2048
-LEARNING_RATE = 0.1
 
 _SCORED_AT_ONCE = 1 << 14
 
@@ -53,42 +49,46 @@ class LogBilinear:
         """
         contexts, targets, positions, biases = self.unpacked(self.parameters)
         *before, symbols = trigrams.astype(np.intp)
-        vectors, true_targets = [contexts.take(row, axis=0) for row in before], targets.take(symbols, axis=0)
-        predicted = vectors[0] @ positions[0] + vectors[1] @ positions[1]
+        far, near = contexts @ positions
+        predicted = far.take(before[0], axis=0) + near.take(before[1], axis=0)
+        true_targets = targets.take(symbols, axis=0)
         log_odds = biases - np.float32(np.log(len(noise)))
         pull = _sigmoid(-np.einsum("ij,ij->i", predicted, true_targets) - log_odds[symbols])[:, None]
         push = -_sigmoid(predicted @ targets[noise].T + log_odds[noise])
 
         gradient = np.zeros_like(self.parameters)
         of_contexts, of_targets, of_positions, of_biases = self.unpacked(gradient)
-        of_targets += group_sums(symbols, pull * predicted, len(biases))
+        _add_rows(of_targets, symbols, pull * predicted)
         of_biases += np.bincount(symbols, pull[:, 0], len(biases)) + np.bincount(noise, push.sum(axis=0), len(biases))
-        np.add.at(of_targets, noise, push.T @ predicted)
+        _add_rows(of_targets, noise, push.T @ predicted)
         of_predicted = pull * true_targets + push @ targets[noise]
         for position, row in enumerate(before):
-            of_positions[position] = vectors[position].T @ of_predicted
-            of_contexts += group_sums(row, of_predicted @ positions[position].T, len(biases))
+            of_transformed = np.zeros_like(contexts)
+            _add_rows(of_transformed, row, of_predicted)
+            of_positions[position] = contexts.T @ of_transformed
+            of_contexts += of_transformed @ positions[position].T
         return gradient
 
 
 class NoiseContrastiveTrainer:
     """AdaGrad steps on a private copy of a network."""
 
-    def __init__(self, network: LogBilinear, seed: int) -> None:
+    def __init__(self, network: LogBilinear, minibatch: int, learning_rate: float, seed: int) -> None:
         self.network = network.with_parameters(network.parameters)
+        self._minibatch, self._learning_rate = minibatch, learning_rate
         self._squares = np.full_like(network.parameters, 0.1)
         self._random = np.random.default_rng(seed)
         self._cumulative = np.cumsum(network.frequencies)[:-1]
 
     def train(self, trigrams: np.ndarray) -> None:
         """Learn from each trigram once. A minibatch takes every n-th, so that it mixes many texts."""
-        n_batches = -(-trigrams.shape[1] // MINIBATCH)
+        n_batches = -(-trigrams.shape[1] // self._minibatch)
         for first in range(n_batches):
             quantiles = (np.arange(NOISE_SAMPLES) + self._random.random(NOISE_SAMPLES)) / NOISE_SAMPLES
             noise = np.searchsorted(self._cumulative, quantiles)
             gradient = self.network.contrastive_gradient(trigrams[:, first::n_batches], noise)
             self._squares += gradient**2
-            self.network.parameters[:] += LEARNING_RATE * gradient / np.sqrt(self._squares)
+            self.network.parameters[:] += self._learning_rate * gradient / np.sqrt(self._squares)
 
 
 class Normalised:
@@ -118,5 +118,11 @@ class Normalised:
         return result
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to its row. NumPy does that many times faster with flat indices."""
+    width = table.shape[1]
+    np.add.at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), vectors.ravel())
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

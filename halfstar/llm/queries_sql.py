@@ -2,6 +2,11 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
+# DuckDB has no CRC-32, so it is computed bit by bit, with the reflected polynomial 0xEDB88320.
+_CRC32_OF_ID = """xor(4294967295, list_reduce(
+    flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: [ord(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
+    lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384), 4294967295))"""
+
 TEXT_MEASURES = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS content, {_WORDS} AS words,
@@ -45,7 +50,7 @@ FROM split LEFT JOIN kept USING (doc_id)
 
 UNIGRAM_SCORES = f"""
 WITH lowered AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+    SELECT doc_id, {_CRC32_OF_ID} % 5 = 1 AS held_out,
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents),
 tokens AS (SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM lowered),
