@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import stretches
+from halfstar.session import pinned
+from halfstar.sources.scratch import materialize
 
 SLICE_BYTES = 1 << 20
 MAX_SLICE_ROWS = 4096
@@ -68,6 +70,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return with_results(rows, struct, lambda value: {name: value[name] for name in names})
 
 
-def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """The ``size`` rows with the least hashes of ``keys``: a uniform sample that the row order cannot change."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """A computed, uniform sample of at most ``size`` of the ``doc_id`` in ``docs``, each with its least ``label``.
+
+    The ids of least hash are taken, so the order of the rows does not matter. A bar on the hash comes first, so that
+    the tasks together pass on about twice the sample, however many they are.
+    """
+    known = labels.groupBy("doc_id").agg(F.min("label").cast("long").alias("label"))
+    present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    draw = uniform("doc_id")
+    return pinned(present.where(draw * present.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size))
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but follows from the keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import combine, distinct, group_sums, positions_in, ranges, rows_of, run_starts
 from halfstar.llm.chain import Chains
-from halfstar.llm.frames import list_array, struct_array, text_function, with_fields
+from halfstar.llm.frames import list_array, struct_array, text_function, uniform, with_fields
 from halfstar.llm.words import ALPHABETIC, Words
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import key_counts, lookup
 from halfstar.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -165,15 +165,15 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _sample_passages(docs: DataFrame, size: int, seed: int) -> pa.Table:
-    """One passage each of ``size`` texts. A language's random draws are stretched by its number of documents."""
-    labelled = docs.where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**53))
-    start = 1 + (draw % F.greatest(F.length("text") - (PASSAGE_CHARACTERS - 1), F.lit(1))).cast("int")
-    passage = F.substring("text", start, PASSAGE_CHARACTERS).alias("text")
-    passages = labelled.where(F.col("text").rlike(_LETTER)).select("lang", passage, draw.cast("double").alias("draw"))
-    drawn = lookup(passages, "lang", materialize(sizes), counts=sizes)
-    return drawn.orderBy(F.col("draw") * F.col("n"), "lang").limit(size).toArrow()
+    """One passage each of at most ``size`` texts, drawn the more readily, the fewer texts their language has."""
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    sizes = materialize(key_counts(labelled, "lang"))
+    place = (uniform(F.lit(seed), "doc_id", "text") * F.col("n")).alias("place")
+    drawn = lookup(labelled, "lang", sizes, counts=sizes).where(place * sizes.count() < size)
+    room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(0))
+    passage = F.substring("text", 1 + (uniform("text") * room).cast("int"), PASSAGE_CHARACTERS)
+    passages = drawn.where(F.col("text").rlike(_LETTER)).select("lang", passage.alias("text"), place)
+    return passages.distinct().orderBy("place", "lang").limit(size).toArrow()
 
 
 def _splice(starts: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

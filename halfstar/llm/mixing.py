@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.bags import Bags, packed_content
-from halfstar.llm.frames import hash_sample, list_array, struct_array, text_function, with_fields
+from halfstar.llm.frames import labelled_sample, list_array, struct_array, text_function, uniform, with_fields
 from halfstar.llm.linear import BagClassifier, softmax
 from halfstar.llm.words import Words
 from halfstar.operators.joins import bounded_lookup
-from halfstar.session import pinned
 from halfstar.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -62,9 +61,8 @@ def fit_domain_classifier(
     domains are equally likely.
     """
     numbered = labelled.select("doc_id", (F.array_position(F.lit(list(domains)), F.col("domain")) - 1).alias("label"))
-    known = numbered.where(F.col("label") >= 0).groupBy("doc_id").agg(F.min("label").alias("label"))
-    sample = hash_sample(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), max_labelled, "doc_id")
-    texts = bounded_lookup(docs.select("doc_id", "text"), "doc_id", pinned(sample), how="inner")
+    sample = labelled_sample(docs, numbered.where(F.col("label") >= 0), max_labelled)
+    texts = bounded_lookup(docs.select("doc_id", "text"), "doc_id", sample, how="inner")
     bags = texts.withColumn("bag", text_function(packed_content, "binary")("text"))
     examples = bags.groupBy("doc_id", "label").agg(F.min("bag").alias("bag")).toArrow().sort_by("doc_id")
     fitted = BagClassifier.fit(Bags.unpack(examples["bag"]), examples["label"].to_numpy(), len(domains))
@@ -172,7 +170,7 @@ def mixing_rates(
         return struct_array(n_tokens=n_tokens, posteriors=posteriors, rate=rates)
 
     with_rates = with_fields(docs, text_function(rated, f"struct<{_MEMBERSHIP}, rate: double>")("text"))
-    luck = F.pmod(F.xxhash64(F.lit("copies"), F.lit(seed), "doc_id", "text"), F.lit(2**40)) / 2**40
+    luck = uniform(F.lit("copies"), F.lit(seed), "doc_id", "text")
     return with_rates.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
 

@@ -11,7 +11,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.bags import Bags, packed_content
-from halfstar.llm.frames import hash_sample, struct_array, text_function, with_fields
+from halfstar.llm.frames import labelled_sample, struct_array, text_function, with_fields
 from halfstar.llm.linear import BagClassifier, Softmax, softmax
 from halfstar.operators.joins import bounded_lookup
-from halfstar.session import concurrently, pinned, small_table
+from halfstar.operators.reshape import union_all
+from halfstar.session import pinned
 from halfstar.sources.scratch import materialize
 
 MAX_LABELLED = 10_000
@@ -92,10 +92,8 @@ def co_train(
     views: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, exchanges: int = EXCHANGES
 ) -> QualityModel:
     """Fit on :func:`document_views` and a table of ``doc_id`` and ``label``."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("long").alias("label"))
-    ids = views.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    sample = pinned(hash_sample(known.join(ids, "doc_id", "left_semi"), max_labelled, "doc_id"))
-    labelled = _fetch(views, sample)
+    known = labels.where(F.col("label").isin(0, 1))
+    labelled = _fetch(views, labelled_sample(views, known, max_labelled))
     set_aside = np.arange(len(labelled)) % CALIBRATION_ONE_IN == 0
     examples = {view: labelled.filter(~set_aside).select(["doc_id", "label", view]) for view in _VIEWS}
 
@@ -162,14 +160,13 @@ def _surest(
     scored = fresh.where(F.col("doc_id").isNotNull()).select("doc_id", opinions.alias("opinions"))
     unlabelled = materialize(scored.select("doc_id", "opinions.*").join(known, "doc_id", "left_anti"))
 
-    def best(teacher: str, label: int) -> list[tuple[int, str, int]]:
-        log_odds = F.col(teacher) * (1 if label else -1)
-        sure = unlabelled.where(log_odds >= math.log(CONFIDENCE / (1 - CONFIDENCE)))
-        rows = sure.orderBy(log_odds.desc(), "doc_id").limit(quotas[label]).collect()
-        return [(row.doc_id, teacher, label) for row in rows]
+    def best(teacher: str, label: int) -> DataFrame:
+        sureness = F.col(teacher) * (1 if label else -1)
+        sure = unlabelled.where(sureness >= math.log(CONFIDENCE / (1 - CONFIDENCE)))
+        chosen = sure.orderBy(sureness.desc(), "doc_id").limit(quotas[label])
+        return chosen.select("doc_id", F.lit(teacher).alias("teacher"), F.lit(label).cast("long").alias("label"))
 
-    lists = concurrently(views.sparkSession, *(partial(best, view, label) for view in _VIEWS for label in (0, 1)))
-    return small_table(views.sparkSession, chain(*lists), "doc_id long, teacher string, label long")
+    return pinned(union_all(best(view, label) for view in _VIEWS for label in (0, 1)))
 
 
 def _fetch(views: DataFrame, wanted: DataFrame) -> pa.Table:
