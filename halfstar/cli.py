@@ -19,7 +19,7 @@ from halfstar.plans.refresh import MovieEffectStore
 from halfstar.queries import effects, evaluation, exploration, learning, profiling, serving, splitting, upkeep
 from halfstar.session import build_session
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.tables import Tables
+from halfstar.sources.tables import FILES_PER_BATCH, Tables
 from halfstar.sources.text import read_lines, stream_lines
 from halfstar.streaming import ratings as rating_streams
 from halfstar.streaming import serving as model_streams
@@ -64,6 +64,18 @@ def _study(spark: SparkSession, files: str, output: str) -> DataFrame:
     return study.run_study(spark, files, output)
 
 
+@_command("diagnose")
+def _diagnose(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """From the same folder to the largest residuals, and the best and worst titles before and after shrinkage."""
+    return study.run_diagnostics(spark, files, output)
+
+
+@_command("describe")
+def _describe(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """From the same folder to each split's size, id ranges and density, its columns, and a sample pivot."""
+    return study.run_description(spark, files, output)
+
+
 @_command("report")
 def _report(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Write the statistics, histograms and trend lines of the exploratory report."""
@@ -160,30 +172,55 @@ def _refresh_effects(
 
 
 @_command("stream-ingest")
-def _stream_ingest(spark: SparkSession, files: str, output: str, interval: str | None = None) -> DataFrame:
+def _stream_ingest(
+    spark: SparkSession, files: str, output: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Load rating files as they arrive, each rating once."""
-    return rating_streams.ingest_ratings(stream_lines(spark, files), OutputFolder(spark, output), interval).wait()
+    lines = stream_lines(spark, files, files_per_batch)
+    return rating_streams.ingest_ratings(lines, OutputFolder(spark, output), interval).wait()
 
 
 @_command("stream-track")
-def _stream_track(spark: SparkSession, subject: str, data: str, output: str, interval: str | None = None) -> DataFrame:
+def _stream_track(
+    spark: SparkSession,
+    subject: str,
+    data: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Keep a table current while files are added to the stored ratings."""
-    return TRACKERS[subject](Tables(spark, data).stream("ratings"), OutputFolder(spark, output), interval).wait()
+    ratings = Tables(spark, data).stream("ratings", files_per_batch)
+    return TRACKERS[subject](ratings, OutputFolder(spark, output), interval).wait()
 
 
 @_command("stream-score")
-def _stream_score(spark: SparkSession, model: str, data: str, output: str, interval: str | None = None) -> DataFrame:
+def _stream_score(
+    spark: SparkSession,
+    model: str,
+    data: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Answer requests from a saved model as they arrive, each one once."""
     tables, folder = Tables(spark, data), OutputFolder(spark, output)
-    requests = tables.stream("score_requests")
+    requests = tables.stream("score_requests", files_per_batch)
     return model_streams.serve_requests(_load(spark, model), requests, tables.movies, folder, interval).wait()
 
 
 @_command("stream-monitor")
-def _stream_monitor(spark: SparkSession, model: str, data: str, output: str, interval: str | None = None) -> DataFrame:
+def _stream_monitor(
+    spark: SparkSession,
+    model: str,
+    data: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Watch a saved model's monthly error while files are added to the holdout ratings."""
     tables, folder = Tables(spark, data), OutputFolder(spark, output)
-    ratings = tables.stream("holdout_ratings")
+    ratings = tables.stream("holdout_ratings", files_per_batch)
     return model_streams.monitor_error(_load(spark, model), ratings, folder, interval, tables.movies).wait()
 
 
@@ -214,7 +251,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, metavar=parameter.name.upper())
             else:
                 option_type = str if parameter.default is None else type(parameter.default)
-                command.add_argument(f"--{parameter.name}", type=option_type, default=parameter.default)
+                option = "--" + parameter.name.replace("_", "-")
+                command.add_argument(option, type=option_type, default=parameter.default)
     return parser
 
 

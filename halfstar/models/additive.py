@@ -28,7 +28,7 @@ from halfstar.models.effects import (
     needs_catalog,
     residual_totals,
 )
-from halfstar.operators.joins import key_counts, narrowed
+from halfstar.operators.joins import fits_broadcast, hot_keys_by_column, narrowed
 from halfstar.operators.reshape import stack
 from halfstar.session import concurrently, pinned
 from halfstar.sources.output import OutputFolder
@@ -64,13 +64,13 @@ class AdditiveModel:
         ``with_counts`` also adds the number of ratings behind each effect.
         """
         effects, counts = dict(self.effects), dict(self.effects)
-        for key in TWO_FACTORS:
-            counts[key] = key_counts(rows, key)
-            if key in effects:
-                effects[key] = narrowed(effects[key], rows, key)
+        per_id = {key: narrowed(effects[key], rows, key) for key in TWO_FACTORS if key in effects}
+        effects |= per_id
         catalog = _required_catalog(self.factors, rows, movies)
         if catalog is not None:
             catalog = narrowed(catalog, rows, MOVIE)
+        if not all(fits_broadcast(table) for table in (*per_id.values(), catalog) if table is not None):
+            counts |= hot_keys_by_column(rows, *TWO_FACTORS)
         dated = rows.withColumn("rating_year", utc_year("ts"))
         return attach_effects(dated, effects, counts, catalog, with_counts).drop("rating_year")
 

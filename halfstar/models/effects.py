@@ -26,6 +26,11 @@ def effect_column(factor: str) -> str:
     return f"{factor.removesuffix('_id')}_effect"
 
 
+def count_column(factor: str) -> str:
+    """The name under which the number of ratings behind an effect is attached, such as ``movie_n``."""
+    return f"{factor.removesuffix('_id')}_n"
+
+
 def effect_sum(factors: Iterable[str], unseen: float | None = None) -> Column:
     """The sum of the attached effects of ``factors``, in which a missing one counts as ``unseen``."""
     return sum((F.coalesce(effect_column(factor), F.lit(unseen)) for factor in factors), F.lit(0.0))
@@ -60,7 +65,7 @@ def attach_effects(
     """
     values = {}
     for factor, table in effects.items():
-        names = {"effect": effect_column(factor), "n": f"{factor.removesuffix('_id')}_n"}
+        names = {"effect": effect_column(factor), "n": count_column(factor)}
         values[factor] = (table if with_counts else table.drop("n")).withColumnsRenamed(names)
 
     per_movie = [values.pop(MOVIE)] if MOVIE in values else []

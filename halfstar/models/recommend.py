@@ -1,23 +1,32 @@
-"""Each user's best unrated movies under the additive model, without pairing users with movies.
+"""Each user's best unrated movies, without pairing users with movies, and how well such lists foresee what users like.
 
-A user's effect moves all of their predictions alike, so everyone orders the movies the same way, and a user's list is
-that order without the movies they have rated. The order is cut into pages of 64, and what a user has rated of a page
-is one 64-bit mask. Everyone reads the first page; a page with too few unrated movies makes them read the next too.
-That is exact for any account, even one that has rated nearly everything.
+A user's effect moves all of their predictions alike, so everyone orders the movies the same way, except that rounding
+can make near ties fall differently. A movie's *tier* is the number of movies that are ahead of it for every user. Who
+has rated r of those can have it among their first k only if its tier is below k + r, so only these few are ranked.
+That is exact for any k and any account, even one that has rated nearly everything.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.bits import bits_below, single_bit
+from halfstar.functions.moments import sum_or_zero
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.effects import MOVIE, USER, attach_effects, effect_sum
-from halfstar.operators.joins import bounded_lookup, lookup
+from halfstar.operators.joins import key_counts, lookup
 from halfstar.operators.ranking import comparable, number_rows
+from halfstar.operators.reshape import stack
 from halfstar.operators.summaries import CURRENT_YEAR
+from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
-PAGE_SIZE = 64
+LIKED_FROM = 4.0
+
+# So many tiers beyond the first k form the head, which is all that most users need.
+HEAD_MARGIN = 64
+TIERS_PER_ROW = 4096
 
 
 def recommend(
@@ -25,74 +34,119 @@ def recommend(
 ) -> DataFrame:
     """For every fitted user, the ``k`` fitted movies they have not rated with the highest prediction for ``year``.
 
-    Returns ``user_id``, ``rank_no``, ``movie_id`` and ``prediction``. The lower id wins a tie, and an age that was not
-    fitted adds nothing. ``ratings`` are those that the model was fitted on.
+    Returns ``user_id``, ``rank_no``, ``movie_id`` and ``prediction``. Of predictions that agree to nine decimals, the
+    lower id wins, and an age that was not fitted adds nothing. ``ratings`` are those that the model was fitted on.
     """
-    if not 0 < k <= PAGE_SIZE:
-        raise ValueError(f"k must be from 1 to {PAGE_SIZE}")
-    pages = _movie_pages(model, movies, year)
-    first_page = pages.where(F.col("page") == 0)
-    rated = ratings.select(USER, MOVIE)
-    users = model.effects[USER].select(USER, F.col("effect").alias("user_effect"))
-    first_masks = _masks(bounded_lookup(rated, MOVIE, first_page, how="inner"))
-    readers = materialize(users.join(first_masks, USER, "left").fillna(0, ["page", "mask"]))
+    return best_unrated(_movie_scores(model, movies, year), model.effects[USER], ratings, k)
+
+
+def best_unrated(scores: DataFrame, users: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """The lists of :func:`recommend`, where a prediction is a movie's ``score`` plus a user's ``effect``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tiers, rated = materialize(_tiers(scores)), ratings.select(USER, MOVIE)
+    head = materialize(tiers.where(F.col("tier") < k + HEAD_MARGIN))
+    in_head = lookup(rated, MOVIE, head.select(F.inline("movies")).select(MOVIE), how="inner")
+    seen = in_head.groupBy(USER).agg(F.collect_set(MOVIE).alias("seen"))
+    readers = users.select(USER, "effect").join(seen, USER, "left")
+    readers = materialize(readers.withColumn("seen", F.coalesce("seen", F.array())))
+    is_avid = F.size("seen") > HEAD_MARGIN
 
     # Partitioned while there is one row per user, the lists are ranked without a shuffle of their own.
-    content = readers.where(~_is_crowded(k)).repartition(USER)
-    from_first_page = bounded_lookup(_unrated_places(content, k), "place", first_page.drop("page"), how="inner")
-    from_all_pages = _read_on(materialize(readers.where(_is_crowded(k))), rated, pages, model, k)
-    return _ranked(from_first_page, k).unionByName(_ranked(from_all_pages, k))
+    tier = F.explode(F.sequence(F.lit(0), k + F.size("seen") - 1))
+    offered = _movies_of(readers.where(~is_avid).repartition(USER).withColumn("tier", tier), head)
+    lists = _ranked(offered.where(~F.array_contains("seen", F.col(MOVIE))), k)
+    avid = readers.where(is_avid).drop("seen")
+    if avid.isEmpty():
+        return lists
+    return lists.unionByName(_ranked(_unrated_beyond_the_head(materialize(avid), rated, tiers, k), k))
+
+
+def evaluate_recommendations(
+    model: AdditiveModel,
+    ratings: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame,
+    k: int = 10,
+    liked_from: float = LIKED_FROM,
+) -> DataFrame:
+    """Score the model's lists, and lists of the most rated movies, by the ``holdout`` movies that users liked.
+
+    A user is judged if the model knows them and they gave at least ``liked_from`` to a movie that they had not rated
+    before. A hit is such a movie on their list. Per ``recommender`` the result has the judged users, the hits, the
+    distinct movies listed, and the users' mean precision, recall and normalised discounted cumulative gain.
+    """
+    favourites = holdout.where(F.col("rating") >= liked_from).select(USER, MOVIE).distinct()
+    liked = materialize(favourites.join(ratings.select(USER, MOVIE).distinct(), [USER, MOVIE], "left_anti"))
+    judged = materialize(key_counts(liked, USER).join(model.effects[USER].drop("n"), USER))
+    wanted = lookup(liked, USER, judged.drop("effect"), how="inner", counts=judged)
+    n_users = F.lit(judged.count()).cast("bigint")
+
+    best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
+    best_gain = F.element_at(best_gains, F.when(F.col("n") > k, k).otherwise(F.col("n")).cast("int"))
+    totals = {
+        "precision": F.count("n") / k,
+        "recall": sum_or_zero(1 / F.col("n")),
+        "ndcg": sum_or_zero(1 / F.log2(F.col("rank_no") + 1) / best_gain),
+    }
+
+    def score(scores: DataFrame, users: DataFrame) -> DataFrame:
+        marked = best_unrated(scores, users, ratings, k).join(wanted, [USER, MOVIE], "left")
+        counts = n_users.alias("n_users"), F.count("n").alias("n_hits"), F.count_distinct(MOVIE).alias("n_movies")
+        means = (F.try_divide(total, n_users).alias(f"{name}_at_{k}") for name, total in totals.items())
+        return marked.agg(*counts, *means)
+
+    popularity = model.effects[MOVIE].select(MOVIE, F.col("n").cast("double").alias("score"))
+    by_model, by_popularity = concurrently(
+        ratings.sparkSession,
+        lambda: score(_movie_scores(model, movies, CURRENT_YEAR), judged),
+        lambda: score(popularity, judged.withColumn("effect", F.lit(0.0))),
+    )
+    return stack({"five_factor": by_model, "most_rated": by_popularity}, "recommender")
 
 
-def _movie_pages(model: AdditiveModel, movies: DataFrame, year: int) -> DataFrame:
-    """Every fitted movie's ``score`` for an average user, its ``place`` from 0 in the common order and its ``page``."""
+def _movie_scores(model: AdditiveModel, movies: DataFrame, year: int) -> DataFrame:
+    """Every fitted movie's ``score`` for an average user."""
     effects = {factor: table for factor, table in model.effects.items() if factor != USER}
     fitted = effects[MOVIE].select(MOVIE, F.lit(year).alias("rating_year"))
     score = model.mu_column() + effect_sum(effects, unseen=0.0)
-    scored = attach_effects(fitted, effects, counts=effects, movies=movies).select(MOVIE, score.alias("score"))
-    ordered = number_rows(scored, [comparable("score").desc(), MOVIE], "place").withColumn("place", F.col("place") - 1)
-    return ordered.withColumn("page", F.floor(F.col("place") / PAGE_SIZE))
+    return attach_effects(fitted, effects, counts=effects, movies=movies).select(MOVIE, score.alias("score"))
 
 
-def _read_on(avid: DataFrame, rated: DataFrame, pages: DataFrame, model: AdditiveModel, k: int) -> DataFrame:
-    """The first ``k`` unrated movies of the few ``avid`` users whose first page is crowded."""
-    theirs = lookup(rated, USER, avid.select(USER), how="inner", counts=model.effects[USER])
-    masks = materialize(_masks(lookup(theirs, MOVIE, pages, how="inner", counts=model.effects[MOVIE])))
+def _tiers(scores: DataFrame) -> DataFrame:
+    """Per ``tier`` its ``movies`` with their scores; several only where different scores nearly tie.
 
-    turned_to = masks.where(_is_crowded(k)).select(USER, (F.col("page") + 1).alias("page"))
-    read = avid.select(USER, "page").unionByName(turned_to).join(masks, [USER, "page"], "left").fillna(0, ["mask"])
-    places = _first_per_user(_unrated_places(read, k), [F.col("place")], k).drop("rank_no")
-    return lookup(places.join(avid.select(USER, "user_effect"), USER), "place", pages.drop("page"), how="inner")
-
-
-def _ranked(candidates: DataFrame, k: int) -> DataFrame:
-    predicted = candidates.withColumn("prediction", F.col("score") + F.col("user_effect"))
-    ranked = _first_per_user(predicted, [comparable("prediction").desc(), F.col(MOVIE)], k)
-    return ranked.select(USER, "rank_no", MOVIE, "prediction")
-
-
-def _is_crowded(k: int) -> Column:
-    return PAGE_SIZE - F.bit_count("mask") < k
+    Surely ahead of a movie are those of exactly its score and a lower id, and those three or more rounding units above.
+    """
+    ordered = number_rows(scores, [F.desc("score"), MOVIE], "place")
+    equals = ordered.groupBy("score").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    unit = comparable("score")
+    within_reach = equals.select(F.explode(F.array(unit, unit - 1, unit - 2)).alias("unit"), "first")
+    far_above = within_reach.groupBy("unit").agg((F.min("first") - 1).alias("above"))
+    shifts = materialize(equals.join(far_above, unit == F.col("unit")))
+    placed = lookup(ordered, "score", shifts.select("score", "first", "above"), counts=shifts)
+    tier = (F.col("above") + F.col("place") - F.col("first")).alias("tier")
+    return placed.groupBy(tier).agg(F.collect_list(F.struct(MOVIE, "score")).alias("movies"))
 
 
-def _masks(rated_places: DataFrame) -> DataFrame:
-    return rated_places.groupBy(USER, "page").agg(F.bit_or(single_bit(F.col("place") % PAGE_SIZE)).alias("mask"))
+def _movies_of(wanted: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Repeat each row for every movie of its ``tier``."""
+    return lookup(wanted, "tier", tiers, how="inner").select(*wanted.columns, F.inline("movies"))
 
 
-def _unrated_places(opened_pages: DataFrame, k: int) -> DataFrame:
-    """Replace ``page`` and ``mask`` by a row for each of the page's first ``k`` places that the mask leaves free."""
-    offset, mask = F.col("offset"), F.col("mask")
-    offsets = F.sequence(F.lit(0), F.least(F.bit_count(mask) + k, F.lit(PAGE_SIZE)) - 1)
-    free_before = offset - F.bit_count(mask.bitwiseAND(bits_below(offset)))
-    return (
-        opened_pages.withColumn("offset", F.explode(offsets))
-        .where((F.getbit(mask, offset) == 0) & (free_before < k))
-        .withColumn("place", F.col("page") * PAGE_SIZE + offset)
-        .drop("page", "mask", "offset")
-    )
+def _unrated_beyond_the_head(avid: DataFrame, rated: DataFrame, tiers: DataFrame, k: int) -> DataFrame:
+    """The candidates of users who have rated much of the head: a tier more for every movie that they have rated."""
+    theirs = materialize(lookup(rated, USER, avid.select(USER), how="inner").distinct())
+    last, start = k + F.col("n") - 1, F.col("start")
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(TIERS_PER_ROW)))
+    spread = avid.join(key_counts(theirs, USER), USER).withColumn("start", starts).repartition(USER, "start")
+    wanted = spread.withColumn("tier", F.explode(F.sequence(start, F.least(start + (TIERS_PER_ROW - 1), last))))
+    return _movies_of(wanted, tiers).join(theirs, [USER, MOVIE], "left_anti")
 
 
-def _first_per_user(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """Spark applies the limit in every task before the shuffle, so no task receives a user's whole list."""
-    numbered = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(USER).orderBy(*order)))
-    return numbered.where(F.col("rank_no") <= k)
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """Spark applies the limit in every task before any shuffle, so no task receives a user's whole list."""
+    order = Window.partitionBy(USER).orderBy(comparable("prediction").desc(), MOVIE)
+    predicted = candidates.withColumn("prediction", F.col("score") + F.col("effect"))
+    ranked = predicted.select(USER, F.row_number().over(order).alias("rank_no"), MOVIE, "prediction")
+    return ranked.where(F.col("rank_no") <= k)

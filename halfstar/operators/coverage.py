@@ -24,20 +24,15 @@ _AUDIT_SCHEMA = (
 
 
 def mark_known(rows: DataFrame, base: DataFrame) -> DataFrame:
-    """Add ``user_known`` and ``movie_known``: whether ``base`` has the row's user, and its movie, anywhere."""
-    everything = stack({"base": base.select(*_FLAGS), "rows": rows.select(*_FLAGS)}, "source")
-    return mark_known_among(rows, everything, F.col("source") == "base")
-
-
-def mark_known_among(rows: DataFrame, everything: DataFrame, in_base: Column) -> DataFrame:
-    """Like :func:`mark_known`, given one table that holds both ``rows`` and the base.
+    """Add ``user_known`` and ``movie_known``: whether ``base`` has the row's user, and its movie, anywhere.
 
     Nearly all keys are known. So it is the unknown ones that are looked up: that list is often short enough to
     broadcast, and the rows then stay where they are.
     """
+    everything = stack({"base": base.select(*_FLAGS), "rows": rows.select(*_FLAGS)}, "source")
 
     def unknown(key: str) -> DataFrame:
-        keys = everything.groupBy(key).agg(F.bool_or(in_base).alias(_FLAGS[key]))
+        keys = everything.groupBy(key).agg(F.bool_or(F.col("source") == "base").alias(_FLAGS[key]))
         return materialize(keys.where(~F.col(_FLAGS[key])))
 
     marked = rows

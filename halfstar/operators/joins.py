@@ -6,8 +6,9 @@ are joined by a shuffle in which every hot key, such as a shared guest account,
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import cached, estimated_bytes, pinned, shuffle_partitions
@@ -16,9 +17,14 @@ from halfstar.session import cached, estimated_bytes, pinned, shuffle_partitions
 HOT_SIZE = 1 / 4
 PIECE_SIZE = 1 / 32
 
+# Up to so many hot keys are written into the plan, which spares the job that a broadcast takes.
+INLINE_KEYS = 16
+
 PIECES = "_pieces"
 SALT = "_salt"
 
+_found_hot_keys: WeakKeyDictionary[DataFrame, dict[str, DataFrame]] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     """Whether the table, or one of ``parts`` equal parts of it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -34,11 +40,29 @@ def hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The keys of a table of counts ``n`` that are too heavy for one task, and the ``PIECES`` to cut each into.
 
     Whatever the data, fewer than ``1 / HOT_SIZE`` keys per shuffle partition can be that heavy. That bound makes the
-    result safe to broadcast. It is computed at once, because both sides of a join must agree on it.
+    result safe to broadcast. It is computed at once, because both sides of a join must agree on it, and only once for
+    one ``counts`` object. Given such a result instead of counts, it returns that.
     """
-    partitions_filled = F.col("n") / counts.agg(F.sum("n")).scalar() * shuffle_partitions(counts.sparkSession)
-    sized = counts.select(key, partitions_filled.alias("size")).where(F.col("size") > HOT_SIZE)
-    return pinned(sized.select(key, F.ceil(F.col("size") / PIECE_SIZE).cast("int").alias(PIECES)))
+    if PIECES in counts.columns:
+        return counts
+    found = _found_hot_keys.setdefault(counts, {})
+    if key not in found:
+        found[key] = pinned(_heavy(counts, counts.agg(F.sum("n")).scalar(), key))
+    return found[key]
+
+
+def hot_keys_by_column(rows: DataFrame, *keys: str) -> dict[str, DataFrame]:
+    """The :func:`hot_keys` of several columns of one type, from a single pass over the rows."""
+    entries = rows.select(F.posexplode(F.array(*keys)).alias("column_no", "value"))
+    counts = entries.groupBy("column_no", "value").agg(F.count("*").alias("n"))
+    hot = pinned(_heavy(counts, counts.agg(F.sum("n") / len(keys)).scalar(), "column_no", "value"))
+    return {key: hot.where(F.col("column_no") == no).drop("column_no").toDF(key, PIECES) for no, key in enumerate(keys)}
+
+
+def _heavy(counts: DataFrame, total: Column, *keys: str) -> DataFrame:
+    partitions_filled = F.col("n") / total * shuffle_partitions(counts.sparkSession)
+    sized = counts.select(*keys, partitions_filled.alias("size")).where(F.col("size") > HOT_SIZE)
+    return sized.select(*keys, F.ceil(F.col("size") / PIECE_SIZE).cast("int").alias(PIECES))
 
 
 def lookup(
@@ -55,8 +79,8 @@ def lookup(
 
     Args:
         how: ``left`` keeps rows without a match, ``inner`` drops them.
-        counts: How many rows ``n`` carry each key, if that is known already; it saves counting them. It only steers
-            the salting and cannot change the result.
+        counts: How many rows ``n`` carry each key, or the hot keys, if that is known already; it saves counting.
+            It only steers the salting and cannot change the result.
         null_matches: Whether a null key finds the table's row with a null key.
     """
     small, large = [], []
@@ -84,7 +108,8 @@ def bounded_lookup(
 def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """If a large table is to meet few rows, only its entries for their ``keys``; else the table as it is.
 
-    A micro-batch, a small delivery or one user's history then costs a scan of the table instead of a shuffle.
+    A micro-batch, a small delivery or one user's history then costs a scan of the table instead of a shuffle. Spark's
+    size estimate ignores filters, so rows that were filtered from a large table must be materialized to count as few.
     """
     if fits_broadcast(table) or not fits_broadcast(rows):
         return table
@@ -115,13 +140,22 @@ def with_salt(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """
     integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
     salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *integers), PIECES), F.lit(0))
-    return bounded_lookup(rows, key, hot, null_matches=True).withColumn(SALT, salt).drop(PIECES)
+    return _with_pieces(rows, hot, key).withColumn(SALT, salt).drop(PIECES)
+
+
+def _with_pieces(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Add the ``PIECES`` of hot keys, null for other keys."""
+    listed = hot.head(INLINE_KEYS + 1)
+    if len(listed) > INLINE_KEYS:
+        return bounded_lookup(rows, key, hot, null_matches=True)
+    cases = [F.when(F.col(key).eqNullSafe(value), pieces) for value, pieces in listed]
+    return rows.withColumn(PIECES, F.coalesce(*cases, F.lit(None).cast("int")))
 
 
 def _with_every_salt(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat the row of each hot key once per piece."""
     salts = F.explode(F.sequence(F.lit(0), F.coalesce(PIECES, F.lit(1)) - 1))
-    salted = bounded_lookup(table, key, hot, null_matches=True).withColumn(SALT, salts).drop(PIECES)
+    salted = _with_pieces(table, hot, key).withColumn(SALT, salts).drop(PIECES)
     # A task that can hold its share of the table in a hash map is spared sorting the rows.
     return salted.hint("shuffle_hash") if fits_broadcast(table, shuffle_partitions(table.sparkSession)) else salted
 

@@ -1,13 +1,24 @@
 """A first look at a rating log: its size, its gaps, its first rows and the reach of its ids."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.bits import single_bit
 from halfstar.functions.moments import sum_or_zero
 from halfstar.operators.features import describe_movies, with_catalog
 from halfstar.operators.joins import key_counts
 from halfstar.operators.ranking import top_rows
-from halfstar.operators.reshape import for_both_keys
+from halfstar.operators.reshape import for_both_keys, stack
+from halfstar.session import concurrently, small_table
+from halfstar.sources.scratch import materialize
+
+_DESCRIPTION_SCHEMA = (
+    "split_name string, n_rows bigint, mean_rating double, n_users bigint, min_user_id bigint, max_user_id bigint, "
+    "n_movies bigint, min_movie_id bigint, max_movie_id bigint, n_genres bigint, density double"
+)
 
 
 def table_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -43,8 +54,11 @@ def table_preview(ratings: DataFrame, movies: DataFrame, size: int = 10) -> Data
 
 
 def user_history(ratings: DataFrame, movies: DataFrame, user_id: int) -> DataFrame:
-    """All rows of one user, with their catalog entries. The filter reaches the scan."""
-    return with_catalog(ratings.where(F.col("user_id") == user_id), movies)
+    """All rows of one user, with their catalog entries. The filter reaches the scan.
+
+    The rows are stored first. Spark then knows if they are few, and a large catalog is scanned instead of shuffled.
+    """
+    return with_catalog(materialize(ratings.where(F.col("user_id") == user_id)), movies)
 
 
 def key_activity(ratings: DataFrame) -> DataFrame:
@@ -52,17 +66,57 @@ def key_activity(ratings: DataFrame) -> DataFrame:
     return for_both_keys(ratings, lambda keyed: key_counts(keyed, "key_id"))
 
 
-def key_profile(ratings: DataFrame) -> DataFrame:
-    """The range and exact number of movie ids and of user ids. ``max_per_distinct`` shows how sparse user ids are."""
+def key_profile(by_movie: DataFrame, by_user: DataFrame) -> DataFrame:
+    """The range and exact number of movie ids and of user ids. ``max_per_distinct`` shows how sparse user ids are.
+
+    Each argument is the ratings, or any roll-up of them that keeps its id.
+    """
     reach = [F.min("key_id").alias("min_id"), F.max("key_id").alias("max_id"), F.count("*").alias("n_distinct")]
-    profile = for_both_keys(ratings, lambda keyed: keyed.select("key_id").distinct().agg(*reach))
+    ids = {"movie": by_movie.select("movie_id"), "user": by_user.select("user_id")}
+    profile = stack({kind: values.toDF("key_id").distinct().agg(*reach) for kind, values in ids.items()}, "kind")
     return profile.withColumn("max_per_distinct", F.when(F.col("kind") == "user", F.try_divide("max_id", "n_distinct")))
 
 
-def distinct_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row: the exact numbers of users, rated movies and their genre strings (null is one), and movies per user."""
-    n_users = ratings.select("user_id").distinct().agg(F.count("*")).scalar()
-    by_genres = ratings.select("movie_id").distinct().join(movies, "movie_id", "left").groupBy("genres").count()
+def distinct_counts(by_movie: DataFrame, by_user: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row: the exact numbers of users, rated movies and their genre strings (null is one), and movies per user.
+
+    The first two arguments are as for :func:`key_profile`.
+    """
+    n_users = by_user.select("user_id").distinct().agg(F.count("*")).scalar()
+    by_genres = by_movie.select("movie_id").distinct().join(movies, "movie_id", "left").groupBy("genres").count()
     counts = by_genres.agg(sum_or_zero("count").alias("n_movies"), F.count("*").alias("n_genres"))
     ratio = F.try_divide("n_movies", "n_users")
     return counts.select(n_users.alias("n_users"), "*").withColumn("movies_per_user", ratio)
+
+
+def describe_splits(parts: Sequence[DataFrame], splits: Mapping[str, Sequence[int]]) -> DataFrame:
+    """One row per split with its size, mean, id ranges, exact distinct counts and filled share of the matrix.
+
+    A split is the union of some ``parts``, which are ratings with their ``genres``, and is given by their numbers. A
+    value's parts are kept as bits, so splits that overlap cost no further shuffle.
+    """
+    rows = stack(dict(enumerate(parts)), "part").withColumn("parts", single_bit(F.col("part")))
+    shared = {name: F.col("parts").bitwiseAND(sum(1 << part for part in numbers)) for name, numbers in splits.items()}
+    names = F.array_compact(F.array(*(F.when(bits > 0, name) for name, bits in shared.items())))
+
+    def per_split(groups: DataFrame, *measures: Column) -> dict[str, list]:
+        measured = groups.withColumn("split_name", F.explode(names)).groupBy("split_name").agg(*measures)
+        return {name: values for name, *values in measured.collect()}
+
+    def distinct(*keys: str) -> dict[str, list]:
+        values = rows.groupBy(*keys).agg(F.bit_or("parts").alias("parts"))
+        return per_split(values, F.count("*"), F.min(keys[0]), F.max(keys[0]))
+
+    totals = rows.groupBy("parts").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    key_sets = [["user_id"], ["movie_id"], ["genres"], ["user_id", "movie_id"]]
+    sizes, *reaches = concurrently(
+        rows.sparkSession,
+        partial(per_split, totals, F.sum("n"), F.sum("total") / F.sum("n")),
+        *(partial(distinct, *keys) for keys in key_sets),
+    )
+    described = []
+    for name in splits:
+        users, movies, genres, pairs = (reach.get(name, (0, None, None)) for reach in reaches)
+        density = pairs[0] / (users[0] * movies[0]) if pairs[0] else None
+        described.append((name, *sizes.get(name, (0, None)), *users, *movies, genres[0], density))
+    return small_table(rows.sparkSession, described, _DESCRIPTION_SCHEMA)

@@ -1,17 +1,24 @@
-"""Exact, repeatable splits of valid ratings into training and test rows."""
+"""Exact, repeatable splits of valid ratings into training and test rows.
+
+A draw takes the rows whose seeded hashes come first, so only rows with an early hash can be drawn. Those are stored as
+a pool, and all searching and repairing happens there. The other rows are only counted, and passed on at the end.
+"""
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import digest_number, draw_digest
-from halfstar.operators.coverage import is_covered, mark_known, mark_known_among
+from halfstar.functions.ratings import digest_number, draw_digest, half_steps
+from halfstar.operators.coverage import is_covered, mark_known
+from halfstar.operators.joins import key_counts, lookup
 from halfstar.operators.reshape import stack, union_all
 from halfstar.operators.selection import BITS_PER_STEP, HASH_BITS, Hit, first_bucket, rows_at
 from halfstar.schema import RATING_COLUMNS
@@ -21,8 +28,14 @@ from halfstar.sources.scratch import materialize
 TEST_SHARE = Fraction(1, 10)
 STRATUM_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
+# The first pool holds this many times the share of the hashes. Where that is too few, it grows by the second factor.
+POOL_MARGIN = Fraction(4, 3)
+POOL_GROWTH = 3
+
 TRAIN, VALIDATION, HOLDOUT = SPLIT_NAMES = ("train", "validation", "holdout")
 
+_BUCKETS = 1 << BITS_PER_STEP
+
 
 def stratified_split(ratings: DataFrame, seed: int = 1, share: Fraction = TEST_SHARE) -> DataFrame:
     """Label each rating with its ``stratum`` and with ``is_test``, true for exactly ``share`` of each, rounded up.
@@ -31,7 +44,13 @@ def stratified_split(ratings: DataFrame, seed: int = 1, share: Fraction = TEST_S
     Instead of ranking the rows, which would leave a stratum to a single task, the last row drawn is looked up; every
     row then compares itself with that one. The ratings are never sorted or shuffled.
     """
-    return _draw(_with_tickets(ratings, [seed]), seed, share).select(*RATING_COLUMNS, "stratum", "is_test")
+
+    def split(pool: _Pool) -> DataFrame:
+        drawn, stratum = pool.draw(pool.rows, seed, share)
+        labelled = drawn.select(*RATING_COLUMNS, "is_test").unionByName(pool.rest.withColumn("is_test", F.lit(False)))
+        return labelled.select(*RATING_COLUMNS, stratum.alias("stratum"), "is_test")
+
+    return _from_pool(ratings, [seed], [], share, split)
 
 
 def covered_split(train: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -51,57 +70,98 @@ def nested_split(ratings: DataFrame, seeds: tuple[int, int] = (1, 2), share: Fra
     After each stratified draw, rows whose user or movie has no undrawn row go back. The two seeds should differ: with
     one seed, the rows that the first draw gave back would be drawn first again.
     """
-    development, holdout = _hold_out(_with_tickets(ratings, seeds), seeds[0], share)
-    train, validation = _hold_out(development, seeds[1], share)
-    labelled = stack({TRAIN: train, VALIDATION: validation, HOLDOUT: holdout}, "split_name")
-    return labelled.select(*RATING_COLUMNS, "split_name")
 
+    def split(pool: _Pool) -> DataFrame:
+        development, holdout = pool.hold_out(pool.rows, seeds[0], share)
+        train, validation = pool.hold_out(development, seeds[1], share)
+        labelled = stack({TRAIN: train, VALIDATION: validation, HOLDOUT: holdout}, "split_name")
+        return labelled.select(*RATING_COLUMNS, "split_name").unionByName(stack({TRAIN: pool.rest}, "split_name"))
 
-def _ticket(seed: int) -> str:
-    return f"ticket_{seed}"
+    return _from_pool(ratings, seeds, ["user_id", "movie_id"], share, split)
 
 
-def _with_tickets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Store the leading bits of each row's hashes as numbers, so that all later passes only compare integers."""
-    tickets = {_ticket(seed): digest_number(seed, HASH_BITS // 4) for seed in seeds}
-    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets))
+class _PoolTooSmall(Exception):
+    """A quota ends beyond the pool, as it can in a tiny stratum or one that consists largely of copies."""
 
 
-def _hold_out(rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The rest, and a test set whose users and movies all occur in the rest."""
-    drawn = _draw(rows, seed, share)
-    undrawn = drawn.where(~F.col("is_test")).select(*rows.columns)
-    candidates = materialize(mark_known_among(drawn.where("is_test").select(*rows.columns), drawn, ~F.col("is_test")))
-    returned = candidates.where(~is_covered()).select(*rows.columns)
-    return undrawn.unionByName(returned), candidates.where(is_covered()).select(*rows.columns)
+class _Pool:
+    """The ``rows`` whose hash for some seed lies in the first ``buckets``, stored with their tickets, and the ``rest``.
 
+    A ticket is the leading bits of a hash as a number. Of the rest, all that is kept is its count per rating value and
+    which values of the ``keys`` it lacks.
+    """
 
-def _draw(rows: DataFrame, seed: int, share: Fraction) -> DataFrame:
-    """Add ``stratum`` and ``is_test`` to rows that have their tickets."""
+    def __init__(self, ratings: DataFrame, seeds: Sequence[int], keys: Sequence[str], buckets: int) -> None:
+        ratings = ratings.select(*RATING_COLUMNS)
+        is_pooled = F.lit(buckets >= _BUCKETS)
+        for seed in seeds:
+            is_pooled |= draw_digest(seed) < f"{buckets:0{BITS_PER_STEP // 4}x}"
+        tickets = {_ticket(seed): digest_number(seed, HASH_BITS // 4) for seed in seeds}
+        self.rows, self.rest = materialize(ratings.where(is_pooled).withColumns(tickets)), ratings.where(~is_pooled)
+        self._buckets, self._key_counts = buckets, {key: key_counts(self.rows, key) for key in keys}
+
+        # Taking the pool's counts from those of all rows spares hashing the rest.
+        signed = stack({1: ratings, -1: self.rows.select(*RATING_COLUMNS)}, "sign")
+        entries = signed.select("sign", F.posexplode(F.array(*keys, half_steps())).alias("kind", "value"))
+        in_rest = entries.groupBy("kind", "value").agg(F.sum("sign").alias("n"))
+        is_rating = F.col("kind") == len(keys)
+        self._census = materialize(in_rest.where(is_rating | (F.col("n") == 0)))
+        self._rest_counts = [(steps / 2, _BUCKETS - 1, n) for _, steps, n in self._census.where(is_rating).collect()]
+
+    def hold_out(self, rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
+        """Of some pooled rows, those that stay, and a test set whose users and movies all occur outside it."""
+        drawn, _ = self.draw(rows, seed, share)
+        entries = drawn.select("is_test", F.posexplode(F.array(*self._key_counts)).alias("kind", "value"))
+        all_drawn = entries.groupBy("kind", "value").agg(F.bool_and("is_test").alias("lost")).where("lost")
+        lost = materialize(all_drawn.join(self._census, ["kind", "value"], "left_semi"))
+
+        candidates, goes_back = drawn.where("is_test"), F.lit(False)
+        for kind, (key, counts) in enumerate(self._key_counts.items()):
+            of_kind = lost.where(F.col("kind") == kind).drop("kind").toDF(key, f"{key}_lost")
+            candidates = lookup(candidates, key, of_kind, counts=counts)
+            goes_back |= F.isnotnull(f"{key}_lost")
+        candidates = materialize(candidates.select(*rows.columns, (~goes_back).alias("is_test")))
+        staying = drawn.unionByName(candidates).where(~F.col("is_test"))
+        return staying.drop("is_test"), candidates.where("is_test").drop("is_test")
+
+    def draw(self, rows: DataFrame, seed: int, share: Fraction) -> tuple[DataFrame, Column]:
+        """Draw from some pooled rows and the rest together: those rows with ``is_test``, and any row's stratum."""
+        ticket = F.col(_ticket(seed))
+        # At most 10 rating values times 4,096 buckets.
+        counted = rows.groupBy("rating", first_bucket(ticket)).count().toArrow()
+        pooled_counts = zip(*(column.to_pylist() for column in counted.columns))
+        counts = pd.DataFrame([*pooled_counts, *self._rest_counts], columns=["rating", "bucket", "n"]).query("n > 0")
+        limits = _inner_stratum_limits(counts.groupby("rating").n.sum().to_dict())
+        strata = 1 + np.searchsorted(limits, counts.rating)
+        sizes = counts.n.groupby(strata).sum().to_dict()
+        quotas = [math.ceil(size * share) for size in sizes.values()]
+        if ((counts.n * (counts.bucket < self._buckets)).groupby(strata).sum() < quotas).any():
+            raise _PoolTooSmall
+
+        # In the order of stratum and then ticket, each quota ends a known number of rows after its stratum starts.
+        stratum = _by_stratum(limits, range(1, len(limits) + 2))
+        sort_key = F.shiftleft(stratum.cast("bigint"), HASH_BITS) + ticket
+        quota_ends = [start + quota for start, quota in zip(accumulate(sizes.values(), initial=0), quotas)]
+        bucket_sizes = counts.n.groupby((strata << BITS_PER_STEP) + counts.bucket).sum().to_dict()
+        hits = rows_at(rows, sort_key, quota_ends, bucket_sizes, tie_breaker=F.struct(draw_digest(seed), "rating"))
+        return _label(rows, ticket, limits, dict(zip(sizes, hits))), stratum
+
+
+def _from_pool(
+    ratings: DataFrame, seeds: Sequence[int], keys: Sequence[str], share: Fraction, split: Callable[[_Pool], DataFrame]
+) -> DataFrame:
+    """Try ``split`` on ever larger pools, the last of which holds every row. All that suffice give the same result."""
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
-    ticket = F.col(_ticket(seed))
-    limits, stratum_sizes, bucket_sizes = _count_strata(rows, ticket)
-
-    # In the order of stratum and then ticket, each quota ends a known number of rows after its stratum starts.
-    stratum = _by_stratum(limits, range(1, len(limits) + 2))
-    sort_key = F.shiftleft(stratum.cast("bigint"), HASH_BITS) + ticket
-    starts = accumulate(stratum_sizes.values(), initial=0)
-    quota_ends = [start + math.ceil(size * share) for start, size in zip(starts, stratum_sizes.values())]
-    hits = rows_at(rows, sort_key, quota_ends, bucket_sizes, tie_breaker=F.struct(draw_digest(seed), "rating"))
-    return _label(rows, ticket, limits, dict(zip(stratum_sizes, hits))).withColumn("stratum", stratum)
-
+    buckets = math.ceil(share * POOL_MARGIN * _BUCKETS)
+    while True:
+        with suppress(_PoolTooSmall):
+            return split(_Pool(ratings, seeds, keys, buckets))
+        buckets *= POOL_GROWTH
 
-def _count_strata(rows: DataFrame, ticket: Column) -> tuple[list[float], dict[int, int], dict[int, int]]:
-    """The limits between strata, and the rows per stratum and per bucket of the sort key.
 
-    All three follow from one count per rating value and bucket of tickets, which has at most 10 times 4,096 rows.
-    """
-    counts = rows.groupBy("rating", first_bucket(ticket).alias("bucket")).count().toArrow().to_pandas()
-    limits = _inner_stratum_limits(counts.groupby("rating")["count"].sum().to_dict())
-    strata = 1 + np.searchsorted(limits, counts["rating"])
-    buckets = (strata << BITS_PER_STEP) + counts["bucket"]
-    return limits, counts["count"].groupby(strata).sum().to_dict(), counts["count"].groupby(buckets).sum().to_dict()
+def _ticket(seed: int) -> str:
+    return f"ticket_{seed}"
 
 
 def _by_stratum(limits: Sequence[float], values: Sequence[int]) -> Column:

@@ -1,6 +1,6 @@
 """Loading raw lines into typed tables. A bad line never stops a load: it goes to a quarantine table."""
 
-from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.current import latest_movies
 from halfstar.schema import RATING_COLUMNS
-from halfstar.session import cached
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.text import OK, parse_movie_lines, parse_rating_lines
+from halfstar.sources.scratch import materialize, temporary_tables
+from halfstar.sources.text import OK, is_rejected, only_if_rejected, parse_movie_lines, parse_rating_lines
+
+# The columns of the two tables of a load of ratings.
+RATING_TABLES = {"ratings": RATING_COLUMNS, "ratings_quarantine": ("file_name", "line", *RATING_COLUMNS, "status")}
 
 
 class Loaded(NamedTuple):
@@ -21,25 +24,20 @@ class Loaded(NamedTuple):
 
 
 def ingest_ratings(lines: DataFrame, output: OutputFolder) -> Loaded:
-    """Write ``ratings``, one row per valid line, and ``ratings_quarantine``. A rerun adds nothing."""
-    parsed = parse_rating_lines(lines.select("file_name", "line"))
-    return _load(parsed, output, "ratings", lambda accepted: accepted.select(*RATING_COLUMNS))
+    """Write ``ratings``, one row per valid line, and ``ratings_quarantine``, in one pass. A rerun adds nothing."""
+    parsed = only_if_rejected(parse_rating_lines(lines.select("file_name", "line")), "file_name", "line", "status")
+    return Loaded(*output.tables(RATING_TABLES, lambda: parsed, is_rejected().cast("int")))
 
 
 def ingest_movies(lines: DataFrame, output: OutputFolder) -> Loaded:
     """Write ``movies``, in which each movie's last line wins, and ``movies_quarantine``. A rerun adds nothing."""
-    return _load(parse_movie_lines(lines), output, "movies", latest_movies)
+    parsed = cache(lambda: materialize(only_if_rejected(parse_movie_lines(lines), "line")))
+    with temporary_tables(output.spark):
+        table = output.table("movies", lambda: latest_movies(parsed().where(~is_rejected())))
+        return Loaded(table, output.table("movies_quarantine", lambda: parsed().where(is_rejected())))
 
 
 def line_statuses(loaded: Loaded) -> DataFrame:
     """The account of a load of ratings: for every line, its four fields and its ``status``."""
     accepted = loaded.table.withColumn("status", F.lit(OK))
     return accepted.unionByName(loaded.quarantine.select(*accepted.columns))
-
-
-def _load(parsed: DataFrame, output: OutputFolder, name: str, to_table: Callable[[DataFrame], DataFrame]) -> Loaded:
-    """Parse once for both tables. Only rejected lines keep their text in the cache."""
-    is_accepted = F.col("status") == OK
-    with cached(parsed.withColumn("line", F.when(~is_accepted, F.col("line")))) as rows:
-        table = output.table(name, to_table(rows.where(is_accepted)))
-        return Loaded(table, output.table(f"{name}_quarantine", rows.where(~is_accepted)))

@@ -1,13 +1,11 @@
 """From ratings, or from raw lines, to train, validation and holdout tables."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import with_features
-from halfstar.operators.reshape import for_both_keys
 from halfstar.operators.splits import SPLIT_NAMES, TRAIN, nested_split
 from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.schema import RATING_COLUMNS
@@ -28,6 +26,11 @@ class Splits(NamedTuple):
     holdout: DataFrame
     movies: DataFrame
 
+    @property
+    def development(self) -> DataFrame:
+        """Everything but the holdout."""
+        return self.train.unionByName(self.validation)
+
     @classmethod
     def stored(cls, tables: Tables) -> "Splits":
         """The splits that a site keeps as separate logs."""
@@ -40,18 +43,22 @@ def write_splits(ratings: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def prepare_splits(rating_lines: DataFrame, movie_lines: DataFrame, output: OutputFolder) -> Splits:
-    """Load raw lines, split the ratings, check the splits, and write each with its features under its own name."""
+    """Load raw lines, split the ratings, and write each split with its features under its own name.
+
+    The splits are written in one pass, and published only after what was written has been verified.
+    """
     ratings, movies = concurrently(
         output.spark,
         lambda: ingest_ratings(rating_lines, output).table,
         lambda: ingest_movies(movie_lines, output).table,
     )
-    if not all(map(output.has, SPLIT_NAMES)):
-        labelled = nested_split(ratings)
-        verify_splits(labelled, ratings)
-        featured = {name: with_features(labelled.where(F.col("split_name") == name), movies) for name in SPLIT_NAMES}
-        concurrently(output.spark, *(partial(output.table, name, rows) for name, rows in featured.items()))
-    return Splits(*map(output.read, SPLIT_NAMES), movies)
+    tables = output.tables(
+        dict.fromkeys(SPLIT_NAMES, ["*"]),
+        lambda: with_features(nested_split(ratings), movies),
+        F.array_position(F.lit(list(SPLIT_NAMES)), F.col("split_name")) - 1,
+        check=lambda written: verify_splits(written, ratings),
+    )
+    return Splits(*tables, movies)
 
 
 def verify_splits(labelled: DataFrame, ratings: DataFrame) -> None:
@@ -62,7 +69,8 @@ def verify_splits(labelled: DataFrame, ratings: DataFrame) -> None:
     checksum = F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)"))
     fingerprint = [F.count("*").alias("rows"), checksum.alias("checksum")]
     trained = F.bool_or(F.col("split_name") == TRAIN).alias("trained")
-    untrained = for_both_keys(labelled, lambda keyed: keyed.groupBy("key_id").agg(trained)).where(~F.col("trained"))
+    entries = labelled.select("split_name", F.posexplode(F.array("user_id", "movie_id")).alias("kind", "key_id"))
+    untrained = entries.groupBy("kind", "key_id").agg(trained).where(~F.col("trained"))
 
     given, split, n_untrained = concurrently(
         ratings.sparkSession, ratings.agg(*fingerprint).first, labelled.agg(*fingerprint).first, untrained.count

@@ -35,21 +35,30 @@ class MovieEffectStore:
             self._publish(totals, small_table(self.folder.spark, [], _LEDGER_SCHEMA))
 
     def apply(self, lines: DataFrame) -> None:
-        """Add the valid ratings in delivered lines, leaving out every file that has been applied before."""
+        """Add the valid ratings in delivered lines, leaving out every file that has been applied before.
+
+        A file is told from the others of a delivery by its ``file_path``, or by its ``file_name`` if the lines have no
+        path. Of several with the same name and content, one counts.
+        """
         latest = self._latest()
         ledger = latest.read("files")
-        delivered = lines.groupBy("file_name").agg(F.count("*").alias("n"), F.sum(F.hash("line")).alias("checksum"))
-        new_files = materialize(delivered.join(ledger, ledger.columns, "left_anti"))
+        if "file_path" not in lines.columns:
+            lines = lines.withColumn("file_path", F.col("file_name"))
+        content = [F.count("*").alias("n"), F.sum(F.hash("line")).alias("checksum")]
+        delivered = lines.groupBy("file_path", "file_name").agg(*content)
+        different = delivered.groupBy(*ledger.columns).agg(F.min("file_path").alias("file_path"))
+        new_files = materialize(different.join(ledger, ledger.columns, "left_anti"))
         if new_files.isEmpty():
             return
 
-        names = new_files.select("file_name")
-        new_lines = lookup(lines.select("file_name", "line"), "file_name", names, how="inner", counts=new_files)
+        paths = new_files.select("file_path")
+        new_lines = lookup(lines.select("file_path", "line"), "file_path", paths, how="inner", counts=new_files)
         # Rejected lines are blanked rather than filtered: Spark would copy the parser into a filter and run it twice.
         accepted = F.when(F.col("status") == OK, F.col("rating"))
         added = movie_totals(parse_rating_lines(new_lines).withColumn("rating", accepted))
         both = latest.read("totals").unionByName(added.where(F.col("n") > 0).withColumn("n_new", F.col("n")))
-        self._publish(both.groupBy("movie_id").agg(*summed("n", "total", "n_new")), ledger.unionByName(new_files))
+        totals = both.groupBy("movie_id").agg(*summed("n", "total", "n_new"))
+        self._publish(totals, ledger.unionByName(new_files.drop("file_path")))
 
     def effects(self, penalty: float = DEFAULT_PENALTY) -> DataFrame:
         """Every movie's ``n``, the delivered ratings ``n_new`` among them, its ``effect``, and ``mu``."""

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators import histograms, pivots, summaries, trends
+from halfstar.operators import histograms, pivots, profiling, summaries, trends
 from halfstar.operators.reshape import stack
+from halfstar.operators.sampling import sample_rows
 from halfstar.operators.summaries import as_moments, group_means, per_movie, roll_up
 from halfstar.session import concurrently
 from halfstar.sources.output import OutputFolder
@@ -18,8 +19,8 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     """Write all tables of the report from the stored ``ratings`` and ``movies``.
 
     ``sections/`` gets the count, mean and standard error per group for eight groupings; those are also returned as one
-    table. ``summaries/``, ``histograms/`` and ``trends/`` get the rest. The ratings are scanned three times, for
-    roll-ups by movie, by user and by month, and everything else is derived from these.
+    table. ``profile/``, ``summaries/``, ``histograms/`` and ``trends/`` get the rest. The ratings are scanned three
+    times, for roll-ups by movie, by user and by month. All but the column profile and the sample derive from these.
     """
     tables = Tables(spark, input_folder)
     output = OutputFolder.for_run(spark, output_folder, "report", tables.path_of("ratings"), tables.path_of("movies"))
@@ -43,6 +44,12 @@ def write_report(spark: SparkSession, input_folder: str, output_folder: str) ->
             "age": lambda: trends.age_trend(by_cell, movies),
             "month": lambda: trends.monthly_trend(by_month),
         },
+        "profile": {
+            "columns": lambda: profiling.table_profile(tables.read("ratings"), movies),
+            "id_ranges": lambda: profiling.key_profile(by_movie, by_user),
+            "distinct_counts": lambda: profiling.distinct_counts(by_movie, by_user, movies),
+            "sample_pivot": lambda: pivots.pivot_by_title(sample_rows(tables.ratings), movies),
+        },
         "summaries": {
             "genre_error_bars": lambda: summaries.genre_error_bars(by_cell, movies),
             "short_genre_error_bars": lambda: summaries.short_genre_error_bars(by_cell, movies),

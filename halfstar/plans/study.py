@@ -1,12 +1,30 @@
-"""The whole study: from raw files to a leaderboard of models and a final model."""
+"""The whole study: from raw files to a description of the data, a leaderboard, diagnostics and a final model.
 
-from pyspark.sql import DataFrame, SparkSession
+The input folder of these jobs holds the raw text as files or folders whose names start with ``ratings`` and with
+``movies``. They may share an output folder, and each goes on from the tables that are finished there.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models import tuning
+from halfstar.models.additive import DEFAULT_PENALTY, fit_additive
+from halfstar.models.diagnostics import extreme_movies, top_residuals
+from halfstar.models.effects import MOVIE, USER
+from halfstar.operators.features import describe_movies
+from halfstar.operators.pivots import pivot_by_title
+from halfstar.operators.profiling import describe_splits
+from halfstar.operators.reshape import union_all
+from halfstar.operators.sampling import sample_rows
+from halfstar.operators.splits import HOLDOUT, TRAIN, VALIDATION
 from halfstar.plans.prepare import Splits, prepare_splits
 from halfstar.plans.training import train_additive
+from halfstar.schema import RATING_COLUMNS
+from halfstar.session import concurrently, small_table
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.scratch import temporary_tables
 from halfstar.sources.text import read_lines
 
 
@@ -16,18 +34,81 @@ def compare_models(splits: Splits, output: OutputFolder) -> DataFrame:
     return output.table("leaderboard", lambda: tuning.leaderboard(curves))
 
 
-def run_study(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Load, split, tune and score, save the model behind the leaderboard's last row, and return the leaderboard.
+def write_diagnostics(splits: Splits, output: OutputFolder, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Write what shows why movie effects need shrinking, and return it as five lists in one table.
 
-    The input folder holds the raw text as files or folders whose names start with ``ratings`` and with ``movies``.
-    After a stop, a run with the same folders goes on from the last finished table.
+    ``top_residuals`` has the development ratings that plain effects miss most, ``extreme_movies`` the best and worst
+    movies by those effects, and ``extreme_movies_shrunk`` the same after a penalised fit on all development ratings.
     """
-    inputs = [f"{input_folder}/ratings*", f"{input_folder}/movies*"]
-    output = OutputFolder.for_run(spark, output_folder, "study", *inputs)
-    splits = prepare_splits(*(read_lines(spark, path) for path in inputs), output)
-    board = compare_models(splits, output)
+    development, movies = splits.development.select(*RATING_COLUMNS), splits.movies
+    with temporary_tables(output.spark):
+        plain, shrunk = concurrently(
+            output.spark,
+            lambda: fit_additive(splits.train, [MOVIE]),
+            lambda: fit_additive(development, [MOVIE], penalty=penalty, centre_on=splits.train).effects[MOVIE],
+        )
+        counts = shrunk.select(MOVIE, "n")
+        builds = {
+            "top_residuals": lambda: describe_movies(top_residuals(plain, development, movies), counts),
+            "extreme_movies": lambda: describe_movies(extreme_movies(plain.effects[MOVIE], movies).drop("n"), counts),
+            "extreme_movies_shrunk": lambda: extreme_movies(shrunk, movies),
+        }
+        writes = (partial(output.table, name, build) for name, build in builds.items())
+        residuals, by_plain, by_shrunk = concurrently(output.spark, *writes)
+
+    def as_list(table: DataFrame, name: Column, user: Column, amount: str) -> DataFrame:
+        listed = table.withColumns({"list_name": name, USER: user.cast("bigint"), "amount": F.col(amount)})
+        return listed.select("list_name", "rank_no", MOVIE, "title", "n", USER, "amount")
+
+    return union_all(
+        [
+            as_list(residuals, F.lit("residuals"), F.col(USER), "residual"),
+            as_list(by_plain, F.col("side"), F.lit(None), "effect"),
+            as_list(by_shrunk, F.concat("side", F.lit("_shrunk")), F.lit(None), "effect"),
+        ]
+    )
+
+
+def write_description(splits: Splits, output: OutputFolder) -> DataFrame:
+    """Write and return the ``description`` of each split; also write their ``profiles`` and a ``sample_pivot``."""
+    parts = {TRAIN: [0], VALIDATION: [1], HOLDOUT: [2], "development": [0, 1]}
+    development = splits.development.select(*RATING_COLUMNS)
+    description, _ = concurrently(
+        output.spark,
+        lambda: output.table("description", lambda: describe_splits(splits[:3], parts)),
+        lambda: output.table("sample_pivot", lambda: pivot_by_title(sample_rows(development), splits.movies)),
+    )
+    profiles = [
+        (split.split_name, number, name, data_type, split.n_rows)
+        for split in description.collect()
+        for number, (name, data_type) in enumerate(splits.train.dtypes, start=1)
+    ]
+    schema = "split_name string, column_no int, column_name string, data_type string, n_rows bigint"
+    output.table("profiles", small_table(output.spark, profiles, schema))
+    return description
+
 
+def run_study(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load, split, describe, diagnose, tune and score; save the final model, and return the leaderboard."""
+    splits, output = _prepared(spark, input_folder, output_folder)
+    jobs = (partial(job, splits, output) for job in (compare_models, write_description, write_diagnostics))
+    board, _, _ = concurrently(spark, *jobs)
     penalty = board.where(F.col("model_name") == "final_holdout").first().lam
-    development = splits.train.unionByName(splits.validation)
-    train_additive(development, splits.movies, output, penalty, centre_on=splits.train)
+    train_additive(splits.development, splits.movies, output, penalty, centre_on=splits.train)
     return board
+
+
+def run_diagnostics(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load and split the raw files, and :func:`write_diagnostics`."""
+    return write_diagnostics(*_prepared(spark, input_folder, output_folder))
+
+
+def run_description(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load and split the raw files, and :func:`write_description`."""
+    return write_description(*_prepared(spark, input_folder, output_folder))
+
+
+def _prepared(spark: SparkSession, input_folder: str, output_folder: str) -> tuple[Splits, OutputFolder]:
+    inputs = [f"{input_folder}/ratings*", f"{input_folder}/movies*"]
+    output = OutputFolder.for_run(spark, output_folder, "study", *inputs)
+    return prepare_splits(*(read_lines(spark, path) for path in inputs), output), output

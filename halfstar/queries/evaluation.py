@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import evaluation, tuning
+from halfstar.models import backtest, evaluation, tuning
 from halfstar.models.additive import DEFAULT_PENALTY, fit_additive
 from halfstar.models.effects import FIVE_FACTORS
 from halfstar.operators.splits import HOLDOUT, VALIDATION
@@ -39,6 +39,12 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_support(tables.ratings, tables.validation, {"plain": 0.0, "shrunk": DEFAULT_PENALTY})
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-factor model's error on each year's ratings, had it been retrained on the past every new year."""
+    tables = Tables(spark, data_dir)
+    return backtest.backtest_by_year(tables.ratings, tables.movies)
+
+
 def sweep_two_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and user model's validation error for 101 penalties."""
     tables = Tables(spark, data_dir)

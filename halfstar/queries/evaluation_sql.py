@@ -82,3 +82,28 @@ choices AS (
 SELECT *, coalesce(rmse < 0.8649, false) AS meets_target FROM choices"""
 
 MODEL_LEADERBOARD = leaderboard(FEATURED_RATINGS, featured(VALIDATION), featured(HOLDOUT))
+
+
+def _refitted(factor: str, earlier: str) -> str:
+    """A table named after the factor: the ``earlier`` one less the factor's effect in the model of each ``cutoff``."""
+    return f"""without_{factor} AS (
+        SELECT * REPLACE (error - coalesce(sum(error) FILTER (fitted) OVER same, 0)
+                          / (count(*) FILTER (fitted) OVER same + 3) AS error),
+               bool_or(fitted) OVER same AS {factor}_known
+        FROM {earlier} WINDOW same AS (PARTITION BY cutoff, {factor}))"""
+
+
+YEARLY_BACKTEST = f"""
+WITH replayed AS (
+    SELECT *, rating_year < cutoff AS fitted
+    FROM {FEATURED_RATINGS}
+    JOIN (SELECT DISTINCT rating_year AS cutoff FROM {FEATURED_RATINGS}) ON rating_year <= cutoff),
+without_mean AS (
+    SELECT *, deviation AS error
+    FROM (SELECT *, rating - avg(rating) FILTER (fitted) OVER (PARTITION BY cutoff) AS deviation FROM replayed)),
+{", ".join(_refitted(factor, f"without_{earlier}") for earlier, factor in zip(("mean", *FIVE), FIVE))}
+SELECT cutoff AS rating_year, count(*) FILTER (fitted) AS n_fitted, count(*) FILTER (NOT fitted) AS n_rows,
+       sqrt(avg(error ^ 2) FILTER (NOT fitted)) AS rmse, sqrt(avg(deviation ^ 2) FILTER (NOT fitted)) AS rmse_mean,
+       count(*) FILTER (known) AS n_known, sqrt(avg(error ^ 2) FILTER (known)) AS rmse_known
+FROM (SELECT *, NOT fitted AND user_id_known AND movie_id_known AS known FROM without_release_year)
+GROUP BY cutoff HAVING bool_or(fitted)"""

@@ -46,13 +46,14 @@ def key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and number of movie ids and of user ids."""
-    return profiling.key_profile(Tables(spark, data_dir).ratings)
+    ratings = Tables(spark, data_dir).ratings
+    return profiling.key_profile(ratings, ratings)
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of users, movies and genre combinations."""
     tables = Tables(spark, data_dir)
-    return profiling.distinct_counts(tables.ratings, tables.movies)
+    return profiling.distinct_counts(tables.ratings, tables.ratings, tables.movies)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models import recommend
 from halfstar.models.additive import DEFAULT_PENALTY, fit_additive
-from halfstar.models.effects import TWO_FACTORS
+from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
 from halfstar.plans import scoring
 from halfstar.plans.training import train_additive
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.tables import Tables
+from halfstar.sources.tables import FILES_PER_BATCH, Tables
 from halfstar.streaming import serving
 
 
@@ -18,11 +19,11 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(model, tables.read("score_requests"), tables.movies, output)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The same predictions, made while the requests stream in."""
     tables, output = Tables(spark, data_dir), OutputFolder.scratch(spark, "stream")
     model = train_additive(tables.ratings, tables.movies, output)
-    return serving.serve_requests(model, tables.stream("score_requests"), tables.movies, output).wait()
+    return serving.serve_requests(model, tables.stream("score_requests", files_per_batch), tables.movies, output).wait()
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,16 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.write_recommendations(model, tables.ratings, tables.movies, output)
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_recommendations(spark: SparkSession, data_dir: str, liked_from: float = recommend.LIKED_FROM) -> DataFrame:
+    """How many of the holdout movies that users liked are on their lists, and on lists of the most rated movies."""
+    tables = Tables(spark, data_dir)
+    ratings, movies = tables.ratings, tables.movies
+    model = fit_additive(ratings, FIVE_FACTORS, movies, DEFAULT_PENALTY)
+    return recommend.evaluate_recommendations(model, ratings, tables.holdout, movies, liked_from=liked_from)
+
+
+def stream_error_monitor(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The monthly error and coverage of the movie and user model while the holdout ratings stream in."""
     tables, output = Tables(spark, data_dir), OutputFolder.scratch(spark, "stream")
     model = fit_additive(tables.ratings, TWO_FACTORS, penalty=DEFAULT_PENALTY)
-    return serving.monitor_error(model, tables.stream("holdout_ratings"), output).wait()
+    return serving.monitor_error(model, tables.stream("holdout_ratings", files_per_batch), output).wait()

@@ -34,6 +34,30 @@ SELECT user_id,
 FROM (SELECT user_id, movie_id, {_LENIENT_PREDICTION} AS prediction FROM {predicted(featured(_UNRATED_IN_2009), FIVE)})
 QUALIFY rank_no <= 10"""
 
+RECOMMENDATION_SCORES = f"""
+WITH liked AS MATERIALIZED (
+    SELECT DISTINCT user_id, movie_id, true AS hit FROM {HOLDOUT} ANTI JOIN {RATINGS} USING (user_id, movie_id)
+    WHERE rating >= 4),
+judged AS (SELECT user_id, count(*) AS n_liked FROM liked SEMI JOIN {RATINGS} USING (user_id) GROUP BY user_id),
+popular AS (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS rank_no, movie_id
+    FROM (FROM judged, (SELECT movie_id, count(*) AS n FROM {RATINGS} GROUP BY movie_id))
+    ANTI JOIN {RATINGS} USING (user_id, movie_id) QUALIFY rank_no <= 10),
+lists AS MATERIALIZED (
+    SELECT 'five_factor' AS recommender, user_id, rank_no, movie_id
+    FROM ({RECOMMEND_MOVIES}) SEMI JOIN judged USING (user_id)
+    UNION ALL SELECT 'most_rated', * FROM popular),
+recommenders AS (SELECT unnest(['five_factor', 'most_rated']) AS recommender),
+per_user AS (
+    SELECT recommender, user_id, n_liked, count(hit) AS hits, sum(if(hit, 1 / log2(rank_no + 1), 0)) AS gain
+    FROM (FROM recommenders, judged) LEFT JOIN lists USING (recommender, user_id)
+    LEFT JOIN liked USING (user_id, movie_id) GROUP BY ALL)
+SELECT recommender, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       (SELECT count(DISTINCT movie_id) FROM lists WHERE lists.recommender = recommenders.recommender) AS n_movies,
+       avg(hits / 10) AS precision_at_10, avg(hits / n_liked) AS recall_at_10,
+       avg(gain / list_sum(list_transform(range(least(n_liked, 10)), lambda place: 1 / log2(place + 2)))) AS ndcg_at_10
+FROM recommenders LEFT JOIN per_user USING (recommender) GROUP BY recommender"""
+
 MONTHLY_ERROR = f"""
 {model(RATINGS, TWO, _PENALTY)}
 SELECT {MONTH_START} AS month_start, count(*) AS n_rows, count(prediction) AS n_scored,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.plans import merge
 from halfstar.plans.refresh import MovieEffectStore
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.tables import Tables
+from halfstar.sources.tables import FILES_PER_BATCH, Tables
 from halfstar.streaming import ratings
 from halfstar.streaming.sinks import StreamJob
 
@@ -35,26 +35,27 @@ def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_whole_stream(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, OutputFolder], StreamJob]
+    spark: SparkSession, data_dir: str, files_per_batch: int, start: Callable[[DataFrame, OutputFolder], StreamJob]
 ) -> DataFrame:
-    return start(Tables(spark, data_dir).stream("ratings"), OutputFolder.scratch(spark, "stream")).wait()
+    stream = Tables(spark, data_dir).stream("ratings", files_per_batch)
+    return start(stream, OutputFolder.scratch(spark, "stream")).wait()
 
 
-def stream_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_mean(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The monthly mean rating, kept current while the ratings stream in."""
-    return _after_whole_stream(spark, data_dir, ratings.track_monthly_mean)
+    return _after_whole_stream(spark, data_dir, files_per_batch, ratings.track_monthly_mean)
 
 
-def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_effects(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Every movie's shrunk effect, kept current while the ratings stream in."""
-    return _after_whole_stream(spark, data_dir, ratings.track_movie_effects)
+    return _after_whole_stream(spark, data_dir, files_per_batch, ratings.track_movie_effects)
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each user's current rating per movie, kept current through changed, resent and late ratings."""
-    return _after_whole_stream(spark, data_dir, ratings.track_latest_ratings)
+    return _after_whole_stream(spark, data_dir, files_per_batch, ratings.track_latest_ratings)
 
 
-def stream_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_bursts(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The minutes in which one user gave ten ratings or more, found while the ratings stream in."""
-    return _after_whole_stream(spark, data_dir, ratings.track_bursts)
+    return _after_whole_stream(spark, data_dir, files_per_batch, ratings.track_bursts)

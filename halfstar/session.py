@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -65,5 +66,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small jobs do not leave the cluster idle."""
     inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit_job_properties(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inherit_job_properties(step)) for step in steps]
         return [future.result() for future in futures]

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, location = _resolve(spark, path)
@@ -36,12 +42,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, destination = _resolve(spark, target)
     if filesystem.exists(destination):
         raise FileExistsError(target)
+    filesystem.mkdirs(destination.getParent())
     if not filesystem.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run has made in its own scratch space."""
+    """Delete a folder that this run has made under a name of its own."""
     filesystem, location = _resolve(spark, path)
     filesystem.delete(location, True)
 

@@ -2,31 +2,33 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.session import small_table
 from halfstar.sources import filesystem
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import scratch_path, temporary_tables
 
 _log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
 _RUN_FILE = "_run.json"
+_FINISHED_FILE = "_FINISHED"
 
 
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder in which a job leaves its tables and models.
 
-    An entry is written under a hidden name and renamed when it is whole, so whatever bears its final name is
-    finished. A job that is run again finds the finished entries and builds only the rest. Nothing is ever overwritten
-    or deleted. One job at a time may write to a folder.
+    An entry is written under a hidden name, renamed when it is whole, and then marked as finished, because an object
+    store renames a folder file by file. A job that is run again finds the finished entries and builds only the rest.
+    No entry is ever overwritten or deleted. One job at a time may write to a folder.
     """
 
     spark: SparkSession
@@ -63,24 +65,28 @@ class OutputFolder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the entry ``name`` is finished."""
-        return filesystem.exists(self.spark, self.path_of(name))
+        """Whether the entry ``name`` is finished. A single file appears whole or not at all, and needs no mark."""
+        path = self.path_of(name)
+        return filesystem.is_file(self.spark, path) or filesystem.exists(self.spark, f"{path}/{_FINISHED_FILE}")
 
     def names(self) -> list[str]:
         """The finished entries, sorted."""
-        return [name for name in filesystem.list_names(self.spark, self.path) if not name.startswith(("_", "."))]
+        listed = filesystem.list_names(self.spark, self.path)
+        return [name for name in listed if not name.startswith(("_", ".")) and self.has(name)]
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill the entry ``name``, unless it is finished already, and return its path."""
-        path = self.path_of(name)
+        """Have ``write`` fill the entry ``name``, unless it is finished already, and return its path.
+
+        The scratch tables that ``write`` makes on its way are freed afterwards.
+        """
         if self.has(name):
-            _log.info("reusing %s", path)
+            _log.info("reusing %s", self.path_of(name))
         else:
-            draft = self.path_of(f"_draft-{uuid4().hex}")
-            write(draft)
-            filesystem.rename(self.spark, draft, path)
-            _log.info("wrote %s", path)
-        return path
+            draft = self._hidden_path("draft")
+            with temporary_tables(self.spark):
+                write(draft)
+            self._finish(draft, name)
+        return self.path_of(name)
 
     def subfolder(self, name: str, fill: Callable[["OutputFolder"], None]) -> "OutputFolder":
         """Publish a folder of several entries that must appear together or not at all."""
@@ -104,6 +110,37 @@ class OutputFolder:
         self.publish(name, write)
         return self.read(name)
 
+    def tables(
+        self,
+        columns: Mapping[str, Sequence[str]],
+        rows: Callable[[], DataFrame],
+        number: Column,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> list[DataFrame]:
+        """Publish several tables from a single pass over ``rows``, and return a scan of each.
+
+        Args:
+            columns: The name of each table, and the columns that it is read with.
+            number: Which of the tables a row goes to, counted from 0.
+            check: Gets all rows as they were written, and may raise an error to keep them from being published.
+        """
+        if not all(map(self.has, columns)):
+            draft = self._hidden_path("draft")
+            with temporary_tables(self.spark):
+                built = rows()
+                built.withColumn("table_no", number).write.parquet(draft, partitionBy="table_no")
+            if check is not None:
+                check(self.spark.read.schema(built.schema).parquet(draft))
+            for table_no, (name, kept) in enumerate(columns.items()):
+                if not self.has(name):
+                    part, schema = f"{draft}/table_no={table_no}", built.select(*kept).schema
+                    if not filesystem.exists(self.spark, part):
+                        small_table(self.spark, [], schema).write.parquet(part)
+                    filesystem.write_text(self.spark, f"{part}/{_SCHEMA_FILE}", schema.json())
+                    self._finish(part, name)
+            filesystem.remove(self.spark, draft)
+        return [self.read(name) for name in columns]
+
     def read(self, name: str) -> DataFrame:
         """A scan of the finished table ``name``, with the schema that it was written with, even if it is empty."""
         schema = StructType.fromJson(self.read_document(f"{name}/{_SCHEMA_FILE}"))
@@ -117,3 +154,16 @@ class OutputFolder:
     def read_document(self, name: str) -> Any:
         """The content of the finished JSON document ``name``."""
         return json.loads(filesystem.read_text(self.spark, self.path_of(name)))
+
+    def _hidden_path(self, label: str) -> str:
+        return self.path_of(f"_{label}-{uuid4().hex}")
+
+    def _finish(self, draft: str, name: str) -> None:
+        """Give a whole draft its name. What a stopped rename has left under that name is set aside first."""
+        path = self.path_of(name)
+        if filesystem.exists(self.spark, path):
+            filesystem.rename(self.spark, path, self._hidden_path("unfinished"))
+        filesystem.rename(self.spark, draft, path)
+        if not self.has(name):
+            filesystem.write_text(self.spark, f"{path}/{_FINISHED_FILE}", "")
+        _log.info("wrote %s", path)

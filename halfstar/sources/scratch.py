@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from halfstar.sources import filesystem
 
 _RUN_TOKEN = uuid4().hex[:12]
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -38,6 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free all tables that are materialized within a ``with`` block when it ends. Nothing may read them later."""
+    paths = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            filesystem.remove(spark, path)
+
+
 class IterationState:
     """The state of an iterative job, of which only the latest version takes up scratch space."""
 
@@ -54,5 +72,6 @@ class IterationState:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
+    _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar import schema
 from halfstar.functions.ratings import is_valid
 
+# A stream works off a backlog in micro-batches of at most so many files.
+FILES_PER_BATCH = 1000
+
 TABLE_SCHEMAS = {
     "ratings": schema.RATINGS,
     "validation_ratings": schema.RATINGS,
@@ -33,11 +36,9 @@ class Tables:
         """All rows of a table, valid or not, in its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder; as a pattern, the path may name a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

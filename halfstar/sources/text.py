@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.parsing import field, parse_decimal, parse_integer, split_fields
 from halfstar.functions.ratings import is_valid_rating, is_valid_time
 from halfstar.sources import filesystem
+from halfstar.sources.tables import FILES_PER_BATCH
 
 OK = "ok"
 
@@ -17,23 +18,25 @@ _LINE_SCHEMA = "line string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at or below a path, which may have wildcards: ``line_id``, ``file_name``, ``line``.
+    """The lines of the text files at or below a path, which may have wildcards.
 
-    ``line_id`` sorts lines by file path and then by place in the file, however Spark splits the files. It is a
-    struct, since consecutive numbers would cost a pass of their own.
+    Each ``line`` has its ``file_path``, its ``file_name`` and a ``line_id``. That sorts lines by path and then by place
+    in the file, however Spark splits the files. It is a struct, since consecutive numbers would cost a pass.
     """
     lines = spark.read.schema(_LINE_SCHEMA).text(filesystem.matching(spark, path), recursiveFileLookup=True)
     located = lines.select("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "line")
     line_id = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("serial"))
-    return located.select(line_id.alias("line_id"), "file_name", "line")
+    return located.select(line_id.alias("line_id"), "file_path", "file_name", "line")
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that arrive below a folder, as a stream of ``file_name`` and ``line``."""
-    reader = spark.readStream.schema(_LINE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path, recursiveFileLookup=True).select("_metadata.file_name", "line")
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The text files that arrive below a folder, as a stream of ``origin``, ``file_name`` and ``line``.
+
+    ``origin`` tells apart the stretches of files that tasks read.
+    """
+    reader = spark.readStream.schema(_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("origin")
+    return reader.text(path, recursiveFileLookup=True).select(origin, "_metadata.file_name", "line")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -72,6 +75,16 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("status", F.when(F.isnull("movie_id"), "bad_key").otherwise(OK))
 
 
+def is_rejected() -> Column:
+    """Whether a parsed line's ``status`` names a fault."""
+    return F.coalesce(F.col("status") != OK, F.lit(False))
+
+
+def only_if_rejected(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Blank these columns in the accepted lines, where they would only take up room."""
+    return parsed.withColumns({column: F.when(is_rejected(), F.col(column)) for column in columns})
+
+
 def _with_fields(lines: DataFrame, *parsed: Column) -> DataFrame:
     """Split each line into the array ``fields`` and add the columns parsed from it.
 

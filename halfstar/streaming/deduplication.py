@@ -1,16 +1,34 @@
 """Dropping resent rows from a stream, however late they come."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives. It needs the update output mode.
+def first_arrivals(rows: DataFrame, keys: Sequence[str], exempt: str | None = None) -> DataFrame:
+    """Of the rows of a stream that agree in ``keys``, one, in the batch in which it first arrives.
+
+    ``dropDuplicates`` alone would shuffle every copy to the one task that holds the row's state. So each task first
+    merges the copies within every Arrow batch, which makes a flood of retries harmless.
 
-    ``dropDuplicates`` would shuffle every copy to the one task that holds the row's state. An aggregate merges copies
-    before the shuffle, so a flood of retries is harmless. The state is the time of the first and the latest batch
-    with the row; Spark fixes one time per batch and logs it, so a replayed batch gives the same answer.
+    Args:
+        exempt: A column that is null but for rows which must all pass, and for those names the stretch of a file that
+            they come from. They are numbered in reading order, which a retried task repeats.
     """
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").select(*rows.columns)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = 0
+        for batch in batches:
+            if exempt is not None:
+                ordinary = batch[exempt].is_null().to_numpy(zero_copy_only=False)
+                serials = pa.array(read + np.arange(len(batch)), mask=ordinary)
+                batch = batch.drop_columns("serial").append_column("serial", serials)
+                read += len(batch)
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    numbered = rows.withColumn("serial", F.lit(None).cast("bigint"))
+    merged = numbered.mapInArrow(merge_copies, numbered.schema)
+    return merged.dropDuplicates(list(keys) if exempt is None else [*keys, exempt, "serial"]).drop("serial")

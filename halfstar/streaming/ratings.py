@@ -14,27 +14,28 @@ from halfstar.models.incremental import effects_from_totals, movie_totals
 from halfstar.operators.current import RATING_KEY, combine_latest_ratings, latest_ratings
 from halfstar.operators.raters import BURST_SIZE, minute_activity
 from halfstar.operators.summaries import as_moments, monthly_mean
+from halfstar.plans.ingest import RATING_TABLES
 from halfstar.schema import RATING_COLUMNS
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.text import OK, parse_rating_lines
+from halfstar.sources.text import is_rejected, only_if_rejected, parse_rating_lines
 from halfstar.streaming.deduplication import first_arrivals
-from halfstar.streaming.sinks import StreamJob, append_sink, combining_sink, upsert_sink
+from halfstar.streaming.sinks import StreamJob, combining_sink, dividing_sink, upsert_sink
 
 
 def ingest_ratings(lines: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
-    """Append each valid rating in raw lines once to ``ratings``, and every bad line to ``ratings_quarantine``."""
-    parsed = parse_rating_lines(lines)
-    is_accepted = F.col("status") == OK
-    new_ratings = first_arrivals(parsed.where(is_accepted).select(*RATING_COLUMNS))
-    accepted = append_sink(new_ratings, output, "ratings", interval)
-    rejected = append_sink(parsed.where(~is_accepted), output, "ratings_quarantine", interval)
-    return StreamJob(accepted.queries + rejected.queries, accepted.read)
+    """Append each valid rating in streamed lines once to ``ratings``, and every bad line to ``ratings_quarantine``.
+
+    One query reads and parses each file once, and writes both tables.
+    """
+    parsed = only_if_rejected(parse_rating_lines(lines), *lines.columns, "status")
+    arrivals = first_arrivals(parsed, RATING_COLUMNS, exempt="origin").drop("origin")
+    return dividing_sink(arrivals, RATING_TABLES, is_rejected().cast("int"), output, interval)
 
 
 def track_monthly_mean(ratings: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:
-    """Keep ``monthly_mean``, the count and mean rating per nearest month start. There are under 820 months."""
+    """Keep ``monthly_mean``, the count and mean rating per nearest month start."""
     months = monthly_mean(as_moments(ratings.where(is_valid())))
-    return upsert_sink(months, ["month_start"], output, "monthly_mean", interval, state_partitions=1)
+    return upsert_sink(months, ["month_start"], output, "monthly_mean", interval)
 
 
 def track_latest_ratings(ratings: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamJob:

@@ -22,7 +22,7 @@ def serve_requests(
     model: AdditiveModel, requests: DataFrame, movies: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> StreamJob:
     """Append one row per request to ``predictions``, however late its retries arrive."""
-    new_requests = first_arrivals(requests)
+    new_requests = first_arrivals(requests, ["request_id"])
     return append_sink(new_requests, output, "predictions", interval, partial(answer_requests, model, movies=movies))
 
 

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.session import cached, small_table
+from halfstar.session import small_table
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,42 +32,32 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and a function ``read`` that gives their result as of the last finished batch."""
+    """A running query, and a function ``read`` that gives its result as of the last finished batch."""
 
-    queries: tuple[StreamingQuery, ...]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def viewed_as(self, view: Transform) -> "StreamJob":
         """The same job, with ``view`` applied to its table whenever it is read."""
-        return StreamJob(self.queries, lambda: view(self.read()))
+        return StreamJob(self.query, lambda: view(self.read()))
 
     def wait(self) -> DataFrame:
-        """Block until the queries end, and return the result. If one fails, all are stopped."""
+        """Block until the query ends, and return the result."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        """Stop the queries. Starting the job again on the same output folder resumes them."""
-        for query in self.queries:
-            query.stop()
+        """Stop the query. Starting the job again on the same output folder resumes it."""
+        self.query.stop()
 
 
 def upsert_sink(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    output: OutputFolder,
-    name: str,
-    interval: str | None,
-    state_partitions: int | None = None,
+    aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, interval: str | None
 ) -> StreamJob:
-    """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that a batch changes.
-
-    Every shuffle partition has a state store to commit. For an aggregate of few groups, set ``state_partitions``.
-    """
+    """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that a batch changes."""
     table = KeyedTable(output.child(name), tuple(keys))
 
     def write(changes: DataFrame, batch_id: int) -> None:
@@ -75,35 +66,42 @@ def upsert_sink(
         else:
             _replay(changes)
 
-    query = _start(aggregate, write, output, name, interval, state_partitions)
-    return StreamJob((query,), lambda: table.read() if table.exists() else _no_rows(aggregate))
+    query = _start(aggregate, write, output, name, interval)
+    return StreamJob(query, lambda: table.read() if table.exists() else _no_rows(aggregate))
 
 
 def append_sink(
-    rows: DataFrame, output: OutputFolder, name: str, interval: str | None, per_batch: Transform | None = None
+    rows: DataFrame, output: OutputFolder, name: str, interval: str | None, per_batch: Transform
 ) -> StreamJob:
     """Append each batch, after ``per_batch``, to the Parquet table ``name``, which is partitioned by ``batch``."""
-    folder = output.child(name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entry = f"batch={batch_id}"
-        if folder.has(entry):
+        entry = f"{name}/batch={batch_id}"
+        if output.has(entry):
             _replay(batch)
-        elif per_batch is None:
-            folder.table(entry, batch)
         else:
-            # A transform may scan its input several times, and each scan of an uncached batch would update the state.
-            with cached(batch):
-                batch.count()
-                folder.table(entry, per_batch(batch))
+            # A transform may scan its input several times, and each scan of the batch itself would update the state.
+            output.table(entry, lambda: per_batch(materialize(batch)))
 
-    def read() -> DataFrame:
-        batches = folder.names()
-        if not batches:
-            return _no_rows(rows) if per_batch is None else per_batch(_no_rows(rows))
-        return output.spark.read.schema(folder.read(batches[0]).schema).parquet(folder.path).drop("batch")
+    query = _start(rows, write, output, name, interval)
+    return StreamJob(query, lambda: _finished_batches(output.child(name), lambda: per_batch(_no_rows(rows))))
 
-    return StreamJob((_start(rows, write, output, name, interval),), read)
+
+def dividing_sink(
+    rows: DataFrame, columns: Mapping[str, Sequence[str]], number: Column, output: OutputFolder, interval: str | None
+) -> StreamJob:
+    """Append each row to one of several tables, as :meth:`OutputFolder.tables` does. The job's result is the first."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        entries = {f"{name}/batch={batch_id}": kept for name, kept in columns.items()}
+        if all(map(output.has, entries)):
+            _replay(batch)
+        else:
+            output.tables(entries, lambda: batch, number)
+
+    name, kept = next(iter(columns.items()))
+    query = _start(rows, write, output, name, interval)
+    return StreamJob(query, lambda: _finished_batches(output.child(name), lambda: _no_rows(rows).select(*kept)))
 
 
 def combining_sink(
@@ -126,22 +124,14 @@ def combining_sink(
             table.upsert(per_batch(batch), batch_id)
 
     query = _start(rows, write, output, name, interval)
-    return StreamJob((query,), lambda: table.read() if table.exists() else per_batch(_no_rows(rows)))
+    return StreamJob(query, lambda: table.read() if table.exists() else per_batch(_no_rows(rows)))
 
 
 def _start(
-    stream: DataFrame,
-    write: Callable[[DataFrame, int], None],
-    output: OutputFolder,
-    name: str,
-    interval: str | None,
-    state_partitions: int | None = None,
+    stream: DataFrame, write: Callable[[DataFrame, int], None], output: OutputFolder, name: str, interval: str | None
 ) -> StreamingQuery:
     spark = stream.sparkSession
     settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    if state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-
     checkpoint = output.path_of(f"_checkpoints/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -165,6 +155,13 @@ def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Ite
                 spark.conf.set(key, value)
 
 
+def _finished_batches(folder: OutputFolder, if_none: Callable[[], DataFrame]) -> DataFrame:
+    batches = folder.names()
+    if not batches:
+        return if_none()
+    return folder.spark.read.schema(folder.read(batches[0]).schema).parquet(*map(folder.path_of, batches))
+
+
 def _replay(batch: DataFrame) -> None:
     """Compute a batch whose output exists already, because only computing it commits its state."""
     batch.write.format("noop").mode("append").save()

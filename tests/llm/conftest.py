@@ -20,8 +20,8 @@ def few_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(data_dir):
-    return os.path.join(os.path.dirname(data_dir), "sf0.01")
+def corpus_dir(sample_tables):
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import overall_score
-from halfstar.plans import ingest, merge, prepare, report, study, training
+from halfstar.plans import ingest, merge, prepare, report, study, study_sql, training
 from halfstar.plans.refresh import MovieEffectStore
-from halfstar.queries import common_sql, exploration, upkeep_sql
+from halfstar.queries import common_sql, exploration, profiling, upkeep_sql
 from halfstar.schema import MOVIE_LINES, RATING_LINES
 from halfstar.session import small_table
 from halfstar.sources.output import OutputFolder
@@ -61,11 +61,24 @@ def test_a_stopped_study_resumes_from_its_finished_tables(spark, odd_dir, raw_di
     assert output.read("score_curves").count() == 3 * 101 + 1
     assert {"ratings_quarantine", "movies_quarantine", "train", "validation", "holdout"} < set(output.names())
 
+    assert {"top_residuals", "extreme_movies", "extreme_movies_shrunk", "description"} < set(output.names())
+    assert_matches_sql(study.run_diagnostics(spark, raw_dir, output.path), study_sql.DIAGNOSTIC_LISTS, odd_dir)
+    assert_matches_sql(study.run_description(spark, raw_dir, output.path), study_sql.SPLIT_DESCRIPTION, odd_dir)
+    holdout = output.read("holdout")
+    profile = output.read("profiles").where("split_name = 'holdout'").collect()
+    assert [(row.column_name, row.data_type) for row in profile] == holdout.dtypes
+    assert profile[0].n_rows == holdout.count()
+    assert 1 <= sum(cell is not None for row in output.read("sample_pivot").collect() for cell in row.cells) <= 10
+
 
 def test_the_report_writes_what_the_single_queries_return(spark, odd_dir, output):
     report.write_report(spark, odd_dir, output.path)
     assert len(output.child("sections").names()) == 8
     written_by = {
+        "profile/columns": profiling.table_profile,
+        "profile/id_ranges": profiling.key_profile,
+        "profile/distinct_counts": profiling.distinct_counts,
+        "profile/sample_pivot": profiling.sample_pivot,
         "summaries/numeric": exploration.numeric_summary,
         "summaries/dispersion": exploration.rating_dispersion,
         "summaries/popularity": exploration.movie_popularity,
@@ -121,3 +134,13 @@ def test_a_file_applied_twice_counts_once_and_a_new_file_of_the_same_name_counts
 
     store.apply(small_table(spark, [(1, "ratings-1.dat", "1::777::4::5")], RATING_LINES))
     assert store.effects().where("movie_id = 777").first().n_new == 1
+
+
+def test_files_of_one_name_in_a_growing_folder_each_count_once(spark, ratings_of, output, tmp_path):
+    store, inbox = MovieEffectStore(output), tmp_path / "inbox"
+    store.initialize(ratings_of([]))
+    for day, line in (("day1", "1::7::4::5"), ("day2", "2::8::2::5"), ("resent", "1::7::4::5")):
+        (inbox / day).mkdir(parents=True)
+        (inbox / day / "ratings.dat").write_text(line)
+        store.apply(read_lines(spark, str(inbox)))
+    assert sorted(store.effects().select("movie_id", "n", "effect").collect()) == [(7, 1, 0.25), (8, 1, -0.25)]

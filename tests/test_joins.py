@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins
-from halfstar.session import small_table
+from halfstar.operators.profiling import user_history
+from halfstar.session import estimated_bytes, small_table
 from tests.comparison import assert_same_rows
 
 
@@ -70,6 +71,30 @@ def test_a_large_table_is_narrowed_only_to_few_rows(spark, broadcast_limit):
     assert joins.narrowed(few, few, "id") is few
 
 
+def test_one_users_history_does_not_shuffle_a_large_catalog(spark, stored, broadcast_limit):
+    catalog = spark.range(1_000_000).select(F.col("id").alias("movie_id"), F.col("id").cast("string").alias("title"))
+    broadcast_limit(estimated_bytes(stored.ratings) // 2)
+    user_id = stored.ratings.where("user_id > 1").first().user_id
+    joined = [line for line in planned(user_history(stored.ratings, catalog, user_id)).splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joined[-1] and "LeftSemi" in joined[-1]
+
+
+def test_hot_keys_are_found_once_and_for_several_columns_in_one_pass(rows):
+    counts = joins.key_counts(rows, "key")
+    hot = joins.hot_keys(counts, "key")
+    assert joins.hot_keys(counts, "key") is hot and joins.hot_keys(hot, "key") is hot
+    by_column = joins.hot_keys_by_column(rows, "id", "key")
+    assert by_column["id"].isEmpty()
+    assert_same_rows(by_column["key"], hot)
+
+
+def test_a_long_list_of_hot_keys_salts_like_a_short_one(rows, monkeypatch):
+    hot = joins.hot_keys(joins.key_counts(rows, "key"), "key")
+    inline = joins.with_salt(rows, hot, "key")
+    monkeypatch.setattr(joins, "INLINE_KEYS", 1)
+    assert_same_rows(joins.with_salt(rows, hot, "key"), inline)
+
+
 def test_repeated_lookups_do_not_shuffle_the_rows_again(rows, table, no_broadcasts):
     with joins.repeated_lookup(rows, "key", like=table) as look_up:
         result = look_up(table)

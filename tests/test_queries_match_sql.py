@@ -8,6 +8,8 @@ from itertools import product
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from halfstar.queries import (
     effects,
@@ -25,6 +27,7 @@ from halfstar.queries import (
     upkeep,
     upkeep_sql,
 )
+from halfstar.sources.scratch import materialize
 from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -81,6 +84,7 @@ STATEMENTS = {
     evaluation.strict_rmse: evaluation_sql.STRICT_RMSE,
     evaluation.stagewise_scores: evaluation_sql.STAGEWISE_SCORES,
     evaluation.error_by_support: evaluation_sql.ERROR_BY_SUPPORT,
+    evaluation.backtest_by_year: evaluation_sql.YEARLY_BACKTEST,
     evaluation.sweep_two_factor: evaluation_sql.SWEEP_TWO_FACTOR,
     evaluation.sweep_five_factor: evaluation_sql.SWEEP_FIVE_FACTOR,
     evaluation.cross_validate_penalty: evaluation_sql.CROSS_VALIDATE_PENALTY,
@@ -90,6 +94,7 @@ STATEMENTS = {
     serving.batch_score_requests: serving_sql.SCORED_REQUESTS,
     serving.stream_score_requests: serving_sql.SCORED_REQUESTS,
     serving.recommend_movies: serving_sql.RECOMMEND_MOVIES,
+    serving.evaluate_recommendations: serving_sql.RECOMMENDATION_SCORES,
     serving.stream_error_monitor: serving_sql.MONTHLY_ERROR,
     upkeep.merge_ratings: upkeep_sql.MERGE_RATINGS,
     upkeep.merge_catalog: upkeep_sql.MERGE_CATALOG,
@@ -115,7 +120,9 @@ EMPTY_INPUT_CASES = [
     evaluation.baseline_scores,
     evaluation.cross_validate_penalty,
     evaluation.model_leaderboard,
+    evaluation.backtest_by_year,
     serving.recommend_movies,
+    serving.evaluate_recommendations,
     upkeep.refresh_movie_effects,
     upkeep.stream_movie_effects,
 ]
@@ -125,6 +132,25 @@ CASES = [*product(["data_dir", "odd_dir"], STATEMENTS), *product(["empty_dir"],
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def every_plan_is_checked():
+    """Make each action, also those that a query runs on its way, fail if its plan has a forbidden operator."""
+
+    def checking(action, rows_of):
+        def checked(receiver, *arguments, **options):
+            plan = rows_of(receiver)._jdf.queryExecution().sparkPlan().toString()
+            assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+            return action(receiver, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(DataFrame, name, checking(getattr(DataFrame, name), lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Start all selected cases, a few at a time: on small tables, a single query leaves most cores idle."""
@@ -133,10 +159,9 @@ def runs(request, spark):
         session = spark.newSession()
         if not broadcasts:
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        result = query(session, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return query(session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
     pool = ThreadPoolExecutor(4)
     yield {
         (folder, query): pool.submit(run, query, request.getfixturevalue(folder), broadcasts=folder != "odd_dir")
@@ -147,6 +172,9 @@ def runs(request, spark):
 
 @pytest.mark.parametrize("folder, query", CASES)
 def test_query_matches_sql(request, runs, folder, query):
-    result, plan = runs[folder, query].result()
-    assert_same_table(result, run_sql(STATEMENTS[query], request.getfixturevalue(folder)))
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert_same_table(runs[folder, query].result(), run_sql(STATEMENTS[query], request.getfixturevalue(folder)))
+
+
+def test_the_plan_check_sees_intermediate_tables(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

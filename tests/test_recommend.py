@@ -4,21 +4,22 @@ import pytest
 
 from halfstar.models.additive import fit_additive
 from halfstar.models.effects import TWO_FACTORS
-from halfstar.models.recommend import PAGE_SIZE, recommend
+from halfstar.models.recommend import HEAD_MARGIN, best_unrated, recommend
+from halfstar.session import small_table
 
-MOVIES = range(4 * PAGE_SIZE + 5)
+MOVIES = range(4 * HEAD_MARGIN + 5)
 RATED = {
     1: MOVIES,
     2: MOVIES[:-3],
-    3: MOVIES[:PAGE_SIZE],
+    3: MOVIES[:HEAD_MARGIN],
     4: [movie for movie in MOVIES if movie % 31],
-    5: MOVIES[1 : PAGE_SIZE - 8],
-    6: [movie for movie in MOVIES if movie // PAGE_SIZE != 2 and movie != PAGE_SIZE - 1],
+    5: MOVIES[1 : HEAD_MARGIN - 8],
+    6: [movie for movie in MOVIES if movie // HEAD_MARGIN != 2 and movie != HEAD_MARGIN - 1],
     7: MOVIES[-1:],
 }
 
 
-@pytest.mark.parametrize("k", [10, PAGE_SIZE])
+@pytest.mark.parametrize("k", [10, 100])
 def test_lists_are_exact_however_much_a_user_has_rated(ratings_of, movies_of, k):
     ratings = ratings_of([(user, movie, 5 - movie // 30 / 2) for user, rated in RATED.items() for movie in rated])
     model = fit_additive(ratings, TWO_FACTORS)
@@ -35,7 +36,28 @@ def test_lists_are_exact_however_much_a_user_has_rated(ratings_of, movies_of, k)
     assert {row[:3]: row.prediction for row in lists} == pytest.approx(expected)
 
 
-def test_lists_longer_than_a_page_are_refused(ratings_of, movies_of):
+def test_near_ties_at_the_cut_fall_as_each_users_rounding_says(spark, ratings_of):
+    scores = {movie: 1.0 for movie in range(1000, 1009)}
+    scores |= {movie: 0.5 + (3e-10, 7e-10, 1.3e-9, 4e-9)[movie // 100] for movie in range(302)}
+    rated = {1: [], 2: [300, 301], 3: range(200, 302), 4: range(200, 302), 5: range(95, 1005), 6: [0, 1000, 1001, 1002]}
+    effects = {1: 0.0, 2: 4e-10, 3: 4e-10, 4: 0.0, 5: 1e-10, 6: 1.5e-10}
+
+    expected = []
+    for user, effect in effects.items():
+        unrated = sorted(scores.keys() - rated[user], key=lambda movie: (-round(scores[movie] + effect, 9), movie))
+        expected += [(user, rank, movie) for rank, movie in enumerate(unrated[:10], start=1)]
+    assert {(3, 10, 0), (4, 10, 100)} < set(expected)
+
+    lists = best_unrated(
+        small_table(spark, scores.items(), "movie_id bigint, score double"),
+        small_table(spark, effects.items(), "user_id bigint, effect double"),
+        ratings_of([(user, movie, 3.0) for user, movies in rated.items() for movie in movies]),
+        k=10,
+    )
+    assert sorted(row[:3] for row in lists.collect()) == expected
+
+
+def test_an_empty_list_is_refused(ratings_of, movies_of):
     ratings = ratings_of([(1, 1, 3.0)])
     with pytest.raises(ValueError):
-        recommend(fit_additive(ratings, TWO_FACTORS), ratings, movies_of([]), k=PAGE_SIZE + 1)
+        recommend(fit_additive(ratings, TWO_FACTORS), ratings, movies_of([]), k=0)

@@ -41,6 +41,11 @@ def test_labelling_needs_no_shuffle(stored):
     assert "Exchange" not in stratified_split(stored.ratings)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_rows_that_could_be_drawn_are_stored(spark, stored):
+    scratch_files = set(stratified_split(stored.ratings).inputFiles()) - set(stored.ratings.inputFiles())
+    assert spark.read.parquet(*scratch_files).count() < 0.15 * stored.ratings.count()
+
+
 def test_a_share_outside_zero_to_one_is_refused(ratings_of):
     with pytest.raises(ValueError):
         stratified_split(ratings_of([]), share=Fraction(0))

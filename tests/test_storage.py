@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.session import small_table
+from halfstar.session import concurrently, small_table
 from halfstar.sources.keyed_table import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.scratch import IterationState, checkpoint_root, materialize
@@ -29,6 +29,39 @@ def test_a_failed_write_leaves_no_entry(spark, output):
     assert output.table("numbers", spark.range(3)).count() == 3
 
 
+def test_a_half_renamed_table_is_set_aside_and_built_again(spark, output):
+    spark.range(1).write.parquet(output.path_of("numbers"))
+    assert not output.has("numbers") and output.names() == []
+    assert output.table("numbers", spark.range(3)).count() == 3
+    assert len(list(Path(output.path).glob("_unfinished-*"))) == 1
+
+
+def test_one_pass_publishes_several_tables_but_only_after_their_check(spark, output):
+    def refuse(written):
+        assert written.count() == 5
+        raise InterruptedError
+
+    columns = {"even": ["id"], "odd": ["id", "label"], "neither": ["label"]}
+    arguments = columns, lambda: spark.range(5).withColumn("label", F.lit("x")), F.col("id") % 2
+    with pytest.raises(InterruptedError):
+        output.tables(*arguments, check=refuse)
+    assert output.names() == []
+    even, odd, neither = (sorted(table.collect()) for table in output.tables(*arguments))
+    assert (even, odd, neither) == ([(0,), (2,), (4,)], [(1, "x"), (3, "x")], [])
+
+
+def test_the_scratch_tables_behind_an_output_are_freed(spark, output):
+    earlier, used = materialize(spark.range(2)), []
+
+    def build():
+        (table,) = concurrently(spark, lambda: materialize(earlier))
+        used.extend(table.inputFiles())
+        return table
+
+    assert output.table("numbers", build).count() == earlier.count() == 2
+    assert used and not any(Path(path.removeprefix("file:")).exists() for path in used)
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, output):
     nothing = small_table(spark, [], "part string, value int")
     assert output.table("nothing", nothing, partition_by=["part"]).dtypes == nothing.dtypes

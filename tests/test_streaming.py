@@ -25,14 +25,14 @@ def stop_after_write(monkeypatch):
     """Run a job that fails once its next batch is written, before Spark has recorded that batch as done."""
 
     def run(start):
-        write = OutputFolder.table
+        write = OutputFolder._finish
 
         def write_and_stop(*arguments):
             write(*arguments)
             raise RuntimeError("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patch.setattr(OutputFolder, "table", write_and_stop)
+            patch.setattr(OutputFolder, "_finish", write_and_stop)
             start().wait()
 
     return run
@@ -104,11 +104,23 @@ def test_arriving_files_are_loaded_once_even_if_resent(spark, odd_dir, raw_dir,
     assert_matches_sql(start().wait(), f"SELECT DISTINCT * FROM {common_sql.DELIVERED_RATINGS}", odd_dir)
 
 
+def test_lines_are_read_once_and_only_valid_copies_are_merged(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.dat", "b.dat", "c.dat"):
+        (inbox / name).write_text("1::2::3::4\nbroken\n" * 50)
+    job = ratings.ingest_ratings(stream_lines(spark, str(inbox), files_per_batch=2), output)
+    assert job.wait().collect() == [(1, 2, 3.0, 4)]
+    assert [progress.numInputRows for progress in job.query.recentProgress] == [200, 100]
+    assert spark.read.parquet(output.path_of("ratings_quarantine")).where("line = 'broken'").count() == 150
+
+
 def test_a_running_job_can_be_read_and_leaves_the_session_as_it_was(spark, odd, output):
     job = ratings.track_monthly_mean(odd.stream("ratings"), output, interval="100 milliseconds")
     try:
-        job.queries[0].processAllAvailable()
-        assert job.queries[0].isActive
+        job.query.processAllAvailable()
+        assert job.query.isActive
+        assert job.query.recentProgress[0].stateOperators[0].numShufflePartitions == 8
         assert_matches_sql(job.read(), exploration_sql.MONTHLY_MEAN, odd.folder)
     finally:
         job.stop()
