@@ -8,7 +8,7 @@
 3. A hit aligns the whole item with the document. It counts if their weighted Jaccard similarity on word shingles,
    computed exactly, reaches the threshold.
 
-The benchmark goes to the tasks in blocks of bounded size. The corpus is read once and never shuffled.
+The benchmark goes to the tasks one block of bounded size at a time, and the corpus is read once per block.
 """
 
 import math
@@ -33,8 +33,11 @@ from halfstar.llm.arrays import (
     run_starts,
     stretches,
 )
-from halfstar.llm.frames import list_array, struct_array, text_function, with_results
+from halfstar.llm.frames import list_array, struct_array, text_digest, text_function, unused_name, with_results
 from halfstar.llm.words import ALPHANUMERIC, Words, fold_case
+from halfstar.operators.joins import lookup
+from halfstar.operators.reshape import union_all
+from halfstar.sources.scratch import materialize
 
 RADIUS = 7
 THRESHOLD = 0.5
@@ -61,21 +64,35 @@ def find_leaks(
     """Add the ``leaks`` of benchmark items (``item_id``, ``text``) in each document, and ``contaminated`` if any.
 
     A leak gives the item's id, and the ``first_word`` and ``similarity`` of its best match. Words are runs of letters
-    and digits; case does not count. A shingle weighs the less, the more items of its block share it.
+    and digits; case does not count. A shingle weighs the less, the more items share it.
 
     Every row is judged alone, on its whole text, whatever its id. A null or empty text is clean, and so is everything
     if the benchmark is empty. Items of fewer than five words, which any text may hold by chance, match nothing. A
     repeated item leaks once per copy. Of equally good matches the first is given. An empty table gives no rows.
     """
-    found = [
-        text_function(partial(_search, block, threshold), _MATCHES, _SLICE_BYTES)("text")
-        for block in _benchmark_blocks(benchmark, radius, block_bytes)
-    ]
+    *earlier, last = _benchmark_blocks(benchmark, block_bytes)
+
+    def search(block: tuple[DataFrame, DataFrame]) -> Column:
+        indexed = _Block(*(table.toArrow() for table in block), radius)
+        return text_function(partial(_search, indexed, threshold), _MATCHES, _SLICE_BYTES)("text")
 
     def results(leaks: Column) -> dict[str, Column]:
-        return {"leaks": leaks, "contaminated": F.size(leaks) > 0}
+        return {"leaks": F.sort_array(leaks), "contaminated": F.size(leaks) > 0}
+
+    if not earlier:
+        return with_results(docs, search(last), results)
+    stored = unused_name(docs, "leaks")
+    searched = _with_stored_leaks(docs, map(search, earlier), stored)
+    return with_results(searched, F.concat(stored, search(last)), results).drop(stored)
 
-    return with_results(docs, F.sort_array(F.concat(*found)), results)
+
+def _with_stored_leaks(docs: DataFrame, searches: Iterator[Column], name: str) -> DataFrame:
+    """Run the searches one after another, keep what they find per distinct text, and add it as the column ``name``."""
+    key = unused_name(docs, "digest")
+    keyed = docs.withColumn(key, text_digest())
+    hits = [materialize(keyed.select(key, found.alias(name)).where(F.size(name) > 0).distinct()) for found in searches]
+    by_text = materialize(union_all(hits).groupBy(key).agg(F.flatten(F.collect_list(name)).alias(name)))
+    return lookup(keyed, key, by_text).withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
 class WindowHasher:
@@ -146,16 +163,13 @@ class _Windows:
 class _Block:
     """Some items of the benchmark, with their weighted shingles and the fingerprints of their windows."""
 
-    def __init__(self, items: pa.Table, radius: int) -> None:
-        words = Words.of(fold_case(items["text"]), ALPHANUMERIC)
+    def __init__(self, items: pa.Table, shared: pa.Table, radius: int) -> None:
+        words = _words(items["text"])
         hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
         self.ids, self.offsets, self.lengths = items["item_id"].combine_chunks(), words.offsets, words.counts
         self.shingles = rolling_hashes(hashes, SHINGLE_WORDS)
-
-        whole = np.flatnonzero(remaining >= SHINGLE_WORDS)
-        once_per_item = whole[distinct(combine(self.shingles[whole], owners[whole]))[1]]
-        shingles, n_items = np.unique(self.shingles[once_per_item], return_counts=True)
-        self._shared, self._weights = shingles[n_items > 1], np.append(1 / np.sqrt(n_items[n_items > 1]), 1.0)
+        self._shared = shared["shingle"].to_numpy().view(np.uint64)
+        self._weights = np.append(1 / np.sqrt(shared["n_items"].to_numpy()), 1.0)
 
         sizes = np.append(0, WINDOW_SIZES)[np.searchsorted(WINDOW_SIZES, self.lengths, side="right")]
         hasher, self.windows = WindowHasher(hashes), []
@@ -169,15 +183,34 @@ class _Block:
         return self._weights[positions_in(self._shared, shingles)]
 
 
-def _benchmark_blocks(benchmark: DataFrame, radius: int, block_bytes: int) -> Iterator[_Block]:
+def _words(texts: pa.Array) -> Words:
+    return Words.of(fold_case(texts), ALPHANUMERIC)
+
+
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[tuple[DataFrame, DataFrame]]:
+    """Per block of about ``block_bytes`` its items, and those of their shingles that several items of all have."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") > 0)
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    for number in range(n_blocks):
-        yield _Block(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow(), radius)
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    listed = text_function(_distinct_shingles, "array<long>")("text")
+    shingles = items.select("block", F.explode(listed).alias("shingle")).groupBy("shingle")
+    shared = shingles.agg(F.count("*").alias("n_items"), F.collect_set("block").alias("blocks")).where("n_items > 1")
+    return [
+        (items.where(F.col("block") == number), shared.where(F.array_contains("blocks", number)).drop("blocks"))
+        for number in range(n_blocks)
+    ]
+
+
+def _distinct_shingles(texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    whole = words.remaining() >= SHINGLE_WORDS
+    shingles, owners = rolling_hashes(words.hashes(), SHINGLE_WORDS)[whole], words.owners()[whole]
+    once = np.sort(distinct(combine(shingles, owners))[1])
+    return list_array(np.searchsorted(owners[once], np.arange(len(texts) + 1)), shingles[once].view(np.int64))
 
 
 def _search(block: _Block, threshold: float, texts: pa.Array) -> pa.Array:
-    words = Words.of(fold_case(texts), ALPHANUMERIC)
+    words = _words(texts)
     hashes = words.hashes()
     docs, items, aligned = _candidates(block, words, hashes)
     starts = np.maximum(aligned, words.offsets[docs])

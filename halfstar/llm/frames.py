@@ -85,3 +85,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 def uniform(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but follows from the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53
+
+
+def text_digest() -> Column:
+    """Sixteen bytes that stand for a row's ``text``. A null text is empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``domain`` of each labelled ``doc_id``: toxic, else of low quality, else clean; null if labels are lacking."""
+    """The ``domain`` of each labelled ``doc_id``: toxic, else of low quality, else clean; null if unknown."""
     quality, toxic = F.col("quality"), F.col("toxic")
     domain = F.when(toxic == 1, "toxic").when(quality == 0, "low_quality").when((quality == 1) & (toxic == 0), "clean")
     return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))

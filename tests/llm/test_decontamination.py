@@ -29,7 +29,8 @@ def test_items_of_any_length_are_found_anywhere_in_any_case(docs_of, benchmark_o
     for length in lengths:
         for before, after in ((0, 0), (0, 9), (37, 0)):
             expected[len(rows)] = [(length, before, 1.0)]
-            rows.append((len(rows), f"{text(1, before)} ({',  '.join(prose(length, length)).upper()}) {text(2, after)}"))
+            shouted = ",  ".join(prose(length, length)).upper()
+            rows.append((len(rows), f"{text(1, before)} ({shouted}) {text(2, after)}"))
     benchmark = benchmark_of((length, text(length, length)) for length in lengths)
     checked = find_leaks(docs_of(rows), benchmark, block_bytes=block_bytes)
     assert {row.doc_id: row.leaks for row in checked.collect()} == expected
@@ -50,18 +51,23 @@ def test_the_exact_similarity_decides(docs_of, benchmark_of):
     assert found == [similarity and pytest.approx(similarity) for _, similarity in variants.values()]
 
 
-def test_an_instruction_that_all_items_share_is_no_leak(docs_of, benchmark_of):
+@pytest.mark.parametrize("block_bytes", [15_000, 10**6])
+def test_an_instruction_that_all_items_share_is_no_leak(docs_of, benchmark_of, block_bytes):
     items = [(item_id, f"{text(0, 42)} {text(item_id, 10)}") for item_id in range(1, 101)]
-    checked = find_leaks(docs_of([(1, text(0, 42)), (2, items[6][1])]), benchmark_of(items))
+    checked = find_leaks(docs_of([(1, text(0, 42)), (2, items[6][1])]), benchmark_of(items), block_bytes=block_bytes)
     assert {row.doc_id: row.leaks for row in checked.collect()} == {1: [], 2: [(7, 0, 1.0)]}
 
 
-def test_odd_rows_and_odd_items(odd_docs, benchmark_of):
+@pytest.mark.parametrize("block_bytes", [300, 10**6])
+def test_odd_rows_and_odd_items(odd_docs, benchmark_of, block_bytes):
     last_words = " ".join(prose(9, 150_000)[-20:])
     items = [(1, None), (2, ""), (3, "spam spam"), (None, text(8, 20)), (4, last_words), (4, last_words)]
-    checked = find_leaks(odd_docs, benchmark_of(items)).drop("text").collect()
+    checked = find_leaks(odd_docs, benchmark_of(items), block_bytes=block_bytes).drop("text").collect()
     assert ids_of(checked) == ids_of(ODD_DOCUMENTS)
     leaks = {row.doc_id: row.leaks for row in checked if row.contaminated}
     assert leaks == {None: [(None, 0, 1.0)], 2**63 - 1: [(4, 149_980, 1.0)] * 2}
+
+
+def test_an_empty_benchmark_and_an_empty_corpus(odd_docs, benchmark_of):
     assert find_leaks(odd_docs, benchmark_of([])).where("contaminated").collect() == []
-    assert find_leaks(odd_docs.limit(0), benchmark_of(items)).collect() == []
+    assert find_leaks(odd_docs.limit(0), benchmark_of([(1, text(8, 20))])).collect() == []
