@@ -1,7 +1,5 @@
 """Fitted rates meet their targets, or come as close as the bounds allow."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -29,8 +27,8 @@ def test_very_soft_memberships_still_meet_their_targets(spark):
     generator = np.random.default_rng(1)
     tokens, posteriors = generator.integers(1, 500, 400), generator.dirichlet([2, 1, 0.5], 400)
     memberships = small_table(spark, zip(tokens.tolist(), posteriors.tolist()), MEMBERSHIPS).coalesce(2)
-    rates = fit_rates(memberships, [4, 3, 3], total_tokens=50_000).rates(posteriors)
-    assert rates * tokens @ posteriors == pytest.approx([20_000, 15_000, 15_000], rel=0.005)
+    rates = fit_rates(memberships, [7, 6, 7], total_tokens=50_000).rates(posteriors)
+    assert rates * tokens @ posteriors == pytest.approx([17_500, 15_000, 17_500], rel=0.005)
     assert rates.min() == 0 and rates.max() <= 4
 
 
