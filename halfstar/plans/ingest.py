@@ -1,6 +1,5 @@
 """Loading raw lines into typed tables. A bad line never stops a load: it goes to a quarantine table."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,10 +30,12 @@ def ingest_ratings(lines: DataFrame, output: OutputFolder) -> Loaded:
 
 def ingest_movies(lines: DataFrame, output: OutputFolder) -> Loaded:
     """Write ``movies``, in which each movie's last line wins, and ``movies_quarantine``. A rerun adds nothing."""
-    parsed = cache(lambda: materialize(only_if_rejected(parse_movie_lines(lines), "line")))
-    with temporary_tables(output.spark):
-        table = output.table("movies", lambda: latest_movies(parsed().where(~is_rejected())))
-        return Loaded(table, output.table("movies_quarantine", lambda: parsed().where(is_rejected())))
+    if not output.has("movies"):
+        with temporary_tables(output.spark):
+            parsed = materialize(only_if_rejected(parse_movie_lines(lines), "line"))
+            output.table("movies_quarantine", parsed.where(is_rejected()))
+            output.table("movies", latest_movies(parsed.where(~is_rejected())))
+    return Loaded(output.read("movies"), output.read("movies_quarantine"))
 
 
 def line_statuses(loaded: Loaded) -> DataFrame:
