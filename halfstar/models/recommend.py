@@ -87,7 +87,7 @@ def evaluate_recommendations(
     totals = {
         "precision": F.count("n") / k,
         "recall": sum_or_zero(1 / F.col("n")),
-        "ndcg": sum_or_zero(1 / F.log2(F.col("rank_no") + 1) / best_gain),
+        "ndcg": sum_or_zero(F.when(F.isnotnull("n"), 1 / F.log2(F.col("rank_no") + 1) / best_gain)),
     }
 
     def score(scores: DataFrame, users: DataFrame) -> DataFrame:
