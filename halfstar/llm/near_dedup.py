@@ -4,7 +4,8 @@
 2. Nodes that agree in a band of their signatures share a bucket. Each is compared with the bucket's first node only,
    and the links that hold are joined into components.
 3. A bucket that still spans several components may hide further links. Its nodes go through an exact prefix filter
-   (Xiao et al. 2008), in which a node meets whole components, not their members.
+   (Xiao et al. 2008). There a node first meets each shingle's likeliest partner, which gathers a cloud of variants
+   around its centre. Only what is still apart after that is compared in full.
 
 So no bucket is capped and none is expanded into pairs, whether near copies or a common passage made it large. Counts
 are taken by partial aggregation, and joins on keys that may be hot are between stored tables, which Spark can split.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
 from halfstar.llm.dart_minhash import WeightedShingles, band_keys
-from halfstar.llm.frames import list_array, slices, text_function
+from halfstar.llm.frames import list_array, slices, text_digest, text_function
 from halfstar.operators.joins import narrowed
 from halfstar.sources.scratch import materialize
 
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+    return text_digest().alias("digest")
 
 
 def _first_rows(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -149,11 +150,8 @@ def _with_hidden_links(roots: DataFrame, members: DataFrame, texts: DataFrame, s
     unsettled = texts.join(crowded.join(mixed, "bucket", "left_semi"), "node", "left_semi")
     prefixes = _prefixes(unsettled, similarity)
 
-    # Most nodes that belong to a component link to its likeliest member. Only those that are left meet the others.
-    for every_member in (False, True):
-        pairs = materialize(_prefix_pairs(_with_roots(prefixes, roots), every_member))
-        if pairs.isEmpty():
-            break
+    for propose in (_likeliest_pairs, _remaining_pairs):
+        pairs = propose(_with_roots(prefixes, roots)).select(F.col("node").alias("a"), "b").distinct()
         links = _verified(pairs, texts, similarity)
         if not links.isEmpty():
             roots = connected_components(links.union(roots))
@@ -174,18 +172,31 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(reaching.where(F.col("reach") >= t * total).select("node", "shingle", "total", "reach"))
 
 
-def _prefix_pairs(prefixes: DataFrame, every_member: bool) -> DataFrame:
-    """Pair nodes with the members, or just the likeliest one, of other components that are within mutual reach.
+def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
+    """Pair each entry with at most one node ``b``: its shingle's partner of greatest reach."""
+    best = F.max(F.struct("reach_b", "b", "root_b", "total_b")).alias("best")
+    likeliest = materialize(_partners(prefixes).groupBy("shingle").agg(best).select("shingle", "best.*"))
+    return prefixes.join(likeliest, "shingle").where(_could_link())
 
-    The lighter node of a pair must reach its own weight, which few do on a common shingle without being linked.
+
+def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
+    """Pair each entry with every node ``b`` that it could still link to. It meets whole components first."""
+    partners = _partners(prefixes)
+    bounds = F.min("total_b").alias("total_b"), F.max("reach_b").alias("reach_b")
+    met = prefixes.join(partners.groupBy("shingle", "root_b").agg(*bounds), "shingle").where(_could_link())
+    return met.drop("total_b", "reach_b").join(partners, ["shingle", "root_b"]).where(_could_link())
+
+
+def _partners(prefixes: DataFrame) -> DataFrame:
+    """The entries that can be the lighter side of a pair, which must reach its own weight.
+
+    Few do so on a common shingle without being linked, however many texts quote the same passage.
     """
     lighter = prefixes.where(F.col("reach") >= F.col("total"))
-    members = lighter.withColumnsRenamed({"node": "b", "root": "root_b", "total": "total_b", "reach": "reach_b"})
-    components = members.groupBy("shingle", "root_b").agg(
-        F.max_by("b", "reach_b").alias("b"), F.min("total_b").alias("total_b"), F.max("reach_b").alias("reach_b")
-    )
+    return lighter.withColumnsRenamed({"node": "b", "root": "root_b", "total": "total_b", "reach": "reach_b"})
+
+
+def _could_link() -> Column:
+    """Whether an entry and a lighter partner are in different components and within each other's reach."""
     in_reach = (F.col("total_b") <= F.least("reach", "total")) & (F.col("total") <= F.col("reach_b"))
-    pairs = prefixes.join(components, "shingle").where((F.col("root") != F.col("root_b")) & in_reach)
-    if every_member:
-        pairs = pairs.drop("b", "total_b", "reach_b").join(members, ["shingle", "root_b"]).where(in_reach)
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+    return (F.col("root") != F.col("root_b")) & in_reach
