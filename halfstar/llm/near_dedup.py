@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by banded DartMinHash signatures and exact weighted Jaccard similarity.
 
 1. Equal texts become one node before anything is joined.
-2. Nodes that agree in a band of their signatures share a bucket. Each is compared with the bucket's first node only,
-   and the links that hold are joined into components.
+2. Nodes that agree in a band of their signatures share a bucket. A bucket of two is compared. Of all that a node meets
+   in larger buckets, it is compared with the first only. The links that hold are joined into components.
 3. A bucket that still spans several components may hide further links. Its nodes go through an exact prefix filter
    (Xiao et al. 2008). There a node first meets each shingle's likeliest partner, which gathers a cloud of variants
    around its centre. Only what is still apart after that is compared in full.
@@ -107,8 +107,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
     texts = materialize(_first_rows(docs.select("doc_id", "text"), candidates).select("node", "record.text"))
-    stars = members.where(F.col("node") != F.col("pivot")).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    roots = connected_components(_verified(stars.distinct(), texts, similarity))
+    roots = connected_components(_verified(_pivot_pairs(members), texts, similarity))
     roots = _with_hidden_links(roots, members, texts, similarity)
 
     rooted = _with_roots(nodes, roots)
@@ -130,6 +129,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(entries.join(materialize(buckets.where(F.col("size") > 1)), "bucket"))
 
 
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Pair each node with the pivots of its buckets of two, and with the least pivot of all its larger buckets."""
+    followers = members.where(F.col("node") != F.col("pivot"))
+    only_partner = F.when(F.col("size") == 2, F.col("pivot"))
+    pairs = followers.groupBy(F.col("node").alias("a"), only_partner).agg(F.min("pivot").alias("b"))
+    return pairs.select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of nodes ``a`` and ``b`` whose texts are near copies."""
     compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
