@@ -1,33 +1,67 @@
 """Connected components of a graph that only the cluster can hold."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.scratch import IterationState
 
+LINKS_PER_TASK = 1 << 20
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For links between the integers ``a`` and ``b``, each ``node`` with the least node of its component as ``root``.
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For stored links between the integers ``a`` and ``b``, each ``node`` with its component's least as ``root``.
 
-    The roots themselves are left out. In each step a node takes its least neighbour for its parent and then jumps to
-    its grandparent, and every other link moves to the parents of its ends. Paths halve, so the steps are few. Each
-    step is stored, which cuts the lineage and lets Spark split the join of a parent with very many children.
+    The roots themselves are left out. In each step every task contracts its links into stars, ``links_per_task`` at a
+    time. Then a node takes its least centre for its parent and jumps to its grandparent, and its other links move to
+    the parents of their ends. Paths halve, so the steps are few. Each is stored, which cuts the lineage and lets Spark
+    split the join of a parent with very many children.
     """
-    stored_links, stored_parents = IterationState(), IterationState()
-    links = _ordered(edges, "a", "b")
+    stored_stars, stored_parents = IterationState(), IterationState()
+    links, n_tasks = edges.select("a", "b"), max(math.ceil(edges.count() / links_per_task), 1)
+    contract = partial(_contract, links_per_task)
     while True:
-        parents = stored_parents.replace(links.groupBy("high").agg(F.min("low").alias("parent")))
-        of_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("low_parent"))
-        seen = stored_links.replace(links.distinct().join(parents, "high").join(of_low, "low", "left"))
+        stars = stored_stars.replace(links.coalesce(n_tasks).mapInArrow(contract, "node long, root long"))
+        if _are_apart(stars):
+            return stars
+        parents = stored_parents.replace(stars.groupBy("node").agg(F.min("root").alias("parent")))
+        others = stars.join(parents, "node").where(F.col("root") != F.col("parent")).select("parent", "root")
+        moved = parents.union(others).toDF("a", "b").join(parents.toDF("b", "beyond"), "b", "left")
+        links = moved.select("a", F.coalesce("beyond", "b").alias("b"))
+
+
+def _are_apart(stars: DataFrame) -> bool:
+    """Whether no point of a star has a second link."""
+    ends = stars.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
+    shared = (F.min("side") == 0) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(shared.alias("shared")).where("shared").count() == 0
+
 
-        is_parent = F.col("low") == F.col("parent")
-        if seen.where(~is_parent | F.col("low_parent").isNotNull()).isEmpty():
-            return parents.select(F.col("high").alias("node"), F.col("parent").alias("root"))
-        near_end = F.when(is_parent, F.col("high")).otherwise(F.col("parent"))
-        moved = seen.select(near_end.alias("a"), F.coalesce("low_parent", "low").alias("b"))
-        links = _ordered(moved, "a", "b")
+def _contract(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= at_once:
+            yield _stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
 
 
-def _ordered(edges: DataFrame, *ends: str) -> DataFrame:
-    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return links.where(F.col("high") != F.col("low"))
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Tie each node straight to the least one that these links connect it with."""
+    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    points = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes[points], "root": nodes[roots[points]]})

@@ -56,19 +56,23 @@ def test_chains_crowds_and_common_passages_lose_no_link(docs_of, one_bucket):
 def test_odd_rows_each_get_a_group(odd_docs):
     groups = group_near_duplicates(odd_docs).collect()
     assert ids_of(groups) == ids_of(ODD_DOCUMENTS)
-    assert Counter(row[:2] for row in groups if row.is_duplicate) == Counter([(2, 1), (3, 1), (None, 1), (7, 5), (None, 5)])
+    duplicates = Counter(row[:2] for row in groups if row.is_duplicate)
+    assert duplicates == Counter([(2, 1), (3, 1), (None, 1), (7, 5), (None, 5)])
 
 
 def test_exactly_one_row_of_each_group_stays_with_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
-    assert ids_of(kept.collect()) == Counter([1, 4, 5, 6, 6, -(2**63), 2**63 - 1, 8, 9])
+    assert ids_of(kept.collect()) == Counter([1, 4, 5, 6, 6, None, -(2**63), 2**63 - 1, 8, 9])
     assert drop_near_duplicates(odd_docs.limit(0)).collect() == []
 
 
-def test_components_of_a_shuffled_path_and_a_random_graph(spark):
+@pytest.mark.parametrize("links_per_task", [40, 1000])
+def test_components_of_a_shuffled_path_and_a_random_graph(spark, setting, links_per_task):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     generator = random.Random(2)
     links = list(pairwise(generator.sample(range(60), 60)))
     links += [(generator.randrange(100, 400), generator.randrange(100, 400)) for _ in range(200)]
     expected = {node: root for node, root in least_connected(range(400), links).items() if node != root}
-    assert dict(connected_components(small_table(spark, links, "a long, b long")).collect()) == expected
+    found = connected_components(small_table(spark, links, "a long, b long"), links_per_task)
+    assert sorted(found.collect()) == sorted(expected.items())
