@@ -144,7 +144,8 @@ class OutputFolder:
     def read(self, name: str) -> DataFrame:
         """A scan of the finished table ``name``, with the schema that it was written with, even if it is empty."""
         schema = StructType.fromJson(self.read_document(f"{name}/{_SCHEMA_FILE}"))
-        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)
+        quoted = ["`" + column.replace("`", "``") + "`" for column in schema.names]
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*quoted)
 
     def document(self, name: str, content: Any) -> Any:
         """Publish a small JSON document and return what is stored under that name."""
