@@ -28,7 +28,7 @@ def test_each_kind_of_junk_breaks_its_rule(docs_of):
         "too_short": " ".join(GOOD[:49]),
         "repeated_words": " ".join(GOOD * 2),
         "word_length": " ".join(word * 9 if len(word) > 3 else word for word in GOOD),
-        "symbols": " | ".join(GOOD),
+        "symbols": " ".join(f"#{word}" if len(word) > 3 else word for word in GOOD),
         "shouting": " ".join(GOOD).upper(),
         "few_stop_words": " ".join(f"{word}x" for word in prose(2, 100)),
         "repeated_lines": " ".join(GOOD) + "\nclick" * 9,
