@@ -19,10 +19,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.moments import mean, summed
+from halfstar.functions.moments import mean, sum_or_zero, summed
 from halfstar.models import conjugate_gradient
 from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel
-from halfstar.models.effects import AGE, GENRES, MOVIE, RELEASE_YEAR, USER, attach_effects, effect_sum, lookup_factor
+from halfstar.models.effects import (
+    AGE,
+    GENRES,
+    MOVIE,
+    RELEASE_YEAR,
+    USER,
+    attach_effects,
+    effect_column,
+    effect_sum,
+    lookup_factor,
+)
 from halfstar.operators.features import age
 from halfstar.operators.reshape import union_all
 from halfstar.operators.summaries import as_moments, per_movie, roll_up
@@ -97,6 +107,23 @@ def fit_jointly(
     return JointFit(AdditiveModel(mu, penalty, _effects(levels, solution)), progress)
 
 
+def excess_loss_bound(model: AdditiveModel, ratings: DataFrame, movies: DataFrame | None = None) -> float:
+    """A proven bound on how far the loss of a model that knows all of the ratings' values lies above the least.
+
+    The loss curves by at least the penalty in every direction. So the excess is at most the squared residual of the
+    ridge equations over the penalty, which one pass over the ratings gives.
+    """
+    error = (F.col("rating") - model.mu_column() - effect_sum(model.factors)).alias("error")
+    levels = [
+        F.struct(F.col(factor).cast("string").alias("value"), F.col(effect_column(factor)).alias("effect"))
+        for factor in model.factors
+    ]
+    terms = model.explain(ratings, movies).select(error, F.posexplode(F.array(*levels)).alias("factor_no", "level"))
+    residual = F.sum("error") - model.penalty * F.col("level.effect")
+    equations = terms.groupBy("factor_no", "level").agg(residual.alias("residual"))
+    return equations.agg(sum_or_zero(F.col("residual") ** 2)).first()[0] / model.penalty
+
+
 def _levels(moments: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
     """Per factor, one row for each value, with its sums and an ``id`` that no other value of any factor has."""
     tables = {MOVIE: roll_up(moments, MOVIE), USER: roll_up(moments, USER)}

@@ -44,8 +44,13 @@ def test_five_factors_come_within_a_thousandth_of_the_least_loss(request, tables
     fitted = {level_name(row.factor, row.factor_value): row for row in model.effect_table().collect()}
     assert {name: row.n for name, row in fitted.items()} == dummies.sum().to_dict()
 
-    reached = loss(np.array([fitted[name].effect for name in dummies]))
-    assert reached <= 1.001 * loss(np.linalg.solve(design.T @ design + 3 * np.eye(len(fitted)), design.T @ target))
+    effects = np.array([fitted[name].effect for name in dummies])
+    reached = loss(effects)
+    least = loss(np.linalg.solve(design.T @ design + 3 * np.eye(len(fitted)), design.T @ target))
+    assert reached <= 1.001 * least
+    bound = output.child(MODEL).read_document("excess_loss.json")["at_most"]
+    assert bound == pytest.approx(np.sum((design.T @ (target - design @ effects) - 3 * effects) ** 2) / 3)
+    assert reached - least <= bound
     reported = [row.loss for row in sorted(output.child(MODEL).read("progress").collect())]
     assert reported == sorted(reported, reverse=True)
     assert reported[-1] == pytest.approx(reached)
