@@ -71,6 +71,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into stretches whose sizes add up to ``limit``, or exceed it by the last row. There is always one."""
+    if sizes.sum() < limit:
+        return [slice(0, len(sizes))]
     cuts = run_starts(offsets_of(sizes)[:-1] // limit)[1:].tolist()
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)])]
 

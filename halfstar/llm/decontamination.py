@@ -2,7 +2,8 @@
 
 1. Every window of an item's size, at every word of every document, gets a 64-bit SimHash of its words (Charikar 2002).
    Sizes are rounded down to a ladder, and all windows of that size within an item are indexed, so a copy is met
-   wherever it starts.
+   wherever it starts. An item's windows of at most half its size are indexed too, at half the radius. They meet what
+   a full window misses: an excerpt, a text that is shorter than the item, and a copy with one part reworded.
 2. The index is keyed on each of four 16-bit blocks. Two fingerprints at most ``radius`` apart differ by at most
    ``radius // 4`` bits in some block, so looking up those neighbours finds them all (Norouzi et al. 2012).
 3. A hit aligns the whole item with the document. It counts if their weighted Jaccard similarity on word shingles,
@@ -12,9 +13,10 @@ The benchmark goes to the tasks one block of bounded size at a time, and the cor
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -45,6 +47,8 @@ SHINGLE_WORDS = 3
 BLOCK_BYTES = 4 << 20
 # Each about a third above the last. They are odd, so that no vote ties, and a byte can count up to them.
 WINDOW_SIZES = np.array([5, 7, 9, 13, 17, 23, 31, 41, 55, 73, 97, 129, 171, 227])
+# Every size in use costs a search of the corpus, so the ladder for halves has fewer rungs.
+HALF_SIZES = np.array([5, 7, 13, 31, 73])
 
 _MATCHES = "array<struct<item_id: long, first_word: long, similarity: double>>"
 _KEY_BITS = 16
@@ -64,7 +68,8 @@ def find_leaks(
     """Add the ``leaks`` of benchmark items (``item_id``, ``text``) in each document, and ``contaminated`` if any.
 
     A leak gives the item's id, and the ``first_word`` and ``similarity`` of its best match. Words are runs of letters
-    and digits; case does not count. A shingle weighs the less, the more items share it.
+    and digits; case does not count. A shingle weighs the less, the more items share it. An item of ten words or more
+    is always compared with a text that has half of its words in one unchanged run, as any single edit leaves it.
 
     Every row is judged alone, on its whole text, whatever its id. A null or empty text is clean, and so is everything
     if the benchmark is empty. Items of fewer than five words, which any text may hold by chance, match nothing. A
@@ -137,12 +142,13 @@ class HammingIndex:
     def within_radius(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the positions of a query and of a stored fingerprint near it. A pair may come several times."""
         for keys, (used, offsets, entries) in zip(_keys(queries), self._tables):
-            asking = np.flatnonzero(used[keys])
-            first = offsets[keys[asking]]
-            counts = offsets[1:][keys[asking]] - first
+            asking = np.flatnonzero(used.take(keys))
+            asked = keys[asking].astype(np.intp)
+            first = offsets.take(asked)
+            counts = offsets.take(asked + 1) - first
             for part in stretches(counts, _WORK_AT_ONCE):
-                query, entry = np.repeat(asking[part], counts[part]), entries[ranges(first[part], counts[part])]
-                near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
+                query, entry = np.repeat(asking[part], counts[part]), entries.take(ranges(first[part], counts[part]))
+                near = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry)) <= self._radius
                 yield query[near], entry[near]
 
 
@@ -152,16 +158,15 @@ def _keys(fingerprints: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Windows:
-    """The indexed windows of one size: the item of each, and how many of its words come before."""
+    """Indexed windows of one size: the item of each, and how many of its words come before."""
 
-    size: int
     index: HammingIndex
     items: np.ndarray
     shifts: np.ndarray
 
 
 class _Block:
-    """Some items of the benchmark, with their weighted shingles and the fingerprints of their windows."""
+    """Some items of the benchmark, with their weighted shingles and, by size, their indexed ``windows``."""
 
     def __init__(self, items: pa.Table, shared: pa.Table, radius: int) -> None:
         words = _words(items["text"])
@@ -171,12 +176,13 @@ class _Block:
         self._shared = shared["shingle"].to_numpy().view(np.uint64)
         self._weights = np.append(1 / np.sqrt(shared["n_items"].to_numpy()), 1.0)
 
-        sizes = np.append(0, WINDOW_SIZES)[np.searchsorted(WINDOW_SIZES, self.lengths, side="right")]
-        hasher, self.windows = WindowHasher(hashes), []
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            starts = np.flatnonzero((sizes[owners] == size) & (remaining >= size))
-            index = HammingIndex(hasher.fingerprints(size)[starts], radius)
-            self.windows.append(_Windows(size, index, owners[starts], starts - self.offsets[owners[starts]]))
+        hasher, self.windows = WindowHasher(hashes), defaultdict(list)
+        for ladder, divisor in ((WINDOW_SIZES, 1), (HALF_SIZES, 2)):
+            sizes = np.append(0, ladder)[np.searchsorted(ladder, self.lengths // divisor, side="right")]
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                starts = np.flatnonzero((sizes[owners] == size) & (remaining >= size))
+                index = HammingIndex(hasher.fingerprints(size)[starts], radius // divisor)
+                self.windows[size].append(_Windows(index, owners[starts], starts - self.offsets[owners[starts]]))
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         """1, divided by the root of the number of items if several have the shingle."""
@@ -212,29 +218,51 @@ def _distinct_shingles(texts: pa.Array) -> pa.Array:
 def _search(block: _Block, threshold: float, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     hashes = words.hashes()
-    docs, items, aligned = _candidates(block, words, hashes)
-    starts = np.maximum(aligned, words.offsets[docs])
-    lengths = np.minimum(aligned + block.lengths[items], words.offsets[docs + 1]) - starts
-    parts = stretches(block.lengths[items], _WORK_AT_ONCE)
-    similarity = np.concatenate([_similarity(block, items[at], hashes, starts[at], lengths[at]) for at in parts])
+    matches = [_verified(block, threshold, words, hashes, batch) for batch in _gathered(_hits(block, words, hashes))]
+    docs, items, starts, similarity = map(np.concatenate, zip(*matches))
 
     order = np.lexsort((starts, -similarity, items, docs))
     best = order[run_starts((docs * len(block.ids) + items)[order])]
-    best = best[similarity[best] >= threshold]
     first_words = starts[best] - words.offsets[docs[best]]
     leaks = struct_array(item_id=block.ids.take(items[best]), first_word=first_words, similarity=similarity[best])
     return list_array(np.searchsorted(docs[best], np.arange(len(texts) + 1)), leaks)
 
 
-def _candidates(block: _Block, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct alignments that hits suggest: a text, an item, and the word on which the item would start."""
-    hasher, found = WindowHasher(hashes), [np.empty((3, 0), np.int64)]
-    for windows in block.windows:
-        for starts, entries in windows.index.within_radius(hasher.fingerprints(windows.size)):
-            docs = np.searchsorted(words.offsets, starts, side="right") - 1
-            in_one_text = starts + windows.size <= words.offsets[docs + 1]
-            found.append(np.stack([docs, windows.items[entries], starts - windows.shifts[entries]])[:, in_one_text])
-    return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
+def _hits(block: _Block, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """The alignments that near fingerprints suggest, in three rows: a text, an item, and the word it starts on."""
+    hasher = WindowHasher(hashes)
+    for size, indexed in block.windows.items():
+        fingerprints = hasher.fingerprints(size)
+        for windows in indexed:
+            for starts, entries in windows.index.within_radius(fingerprints):
+                if len(starts):
+                    docs = np.searchsorted(words.offsets, starts, side="right") - 1
+                    in_one_text = starts + size <= words.offsets[docs + 1]
+                    yield np.stack([docs, windows.items[entries], starts - windows.shifts[entries]])[:, in_one_text]
+
+
+def _gathered(hits: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """At least one batch of the alignments, each of bounded size even if all items share a passage."""
+    held = np.empty((3, 0), np.int64)
+    for alignments in hits:
+        if held.shape[1] >= _WORK_AT_ONCE:
+            yield held
+            held = held[:, :0]
+        held = np.concatenate([held, alignments], axis=1)
+    yield held
+
+
+def _verified(
+    block: _Block, threshold: float, words: Words, hashes: np.ndarray, alignments: np.ndarray
+) -> list[np.ndarray]:
+    """The text, item, first word and similarity of the distinct alignments that reach the threshold."""
+    _, once = distinct(reduce(combine, alignments, np.uint64(0)))
+    docs, items, aligned = alignments[:, once]
+    starts = np.maximum(aligned, words.offsets[docs])
+    lengths = np.minimum(aligned + block.lengths[items], words.offsets[docs + 1]) - starts
+    parts = stretches(block.lengths[items], _WORK_AT_ONCE)
+    similarity = np.concatenate([_similarity(block, items[at], hashes, starts[at], lengths[at]) for at in parts])
+    return [values[similarity >= threshold] for values in (docs, items, starts, similarity)]
 
 
 def _similarity(

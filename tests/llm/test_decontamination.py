@@ -1,5 +1,7 @@
 """Benchmark items are found verbatim or lightly changed, and clean texts are left alone."""
 
+import random
+
 import pytest
 
 from halfstar.llm import queries
@@ -51,6 +53,39 @@ def test_the_exact_similarity_decides(docs_of, benchmark_of):
     assert found == [similarity and pytest.approx(similarity) for _, similarity in variants.values()]
 
 
+def test_no_single_edit_and_no_cut_hides_an_item(docs_of, benchmark_of):
+    lengths, rows = [23, 31, 40, 55, 73], []
+    for length in lengths:
+        item = prose(length, length)
+        copies = [item[: length * 2 // 3], item[length // 3 :], item[length // 6 : -length // 6]]
+        for place in range(length):
+            before, word, after = item[:place], item[place], item[place + 1 :]
+            copies += [before + middle + after for middle in ([], ["changed"], [word, "added"])]
+        rows += [(length, " ".join(copy)) for copy in copies]
+    checked = find_leaks(docs_of(rows), benchmark_of((length, text(length, length)) for length in lengths)).collect()
+    assert [[leak.item_id for leak in row.leaks] for row in checked] == [[doc_id] for doc_id, _ in rows]
+
+
+def test_recall_on_reworded_items_against_comparing_every_window(docs_of, benchmark_of):
+    def similarity(item, words):
+        ours, theirs = (set(zip(side, side[1:], side[2:])) for side in (item, words))
+        return len(ours & theirs) / len(ours | theirs)
+
+    generator, items = random.Random(0), {item_id: prose(item_id, 20 + item_id % 40) for item_id in range(300)}
+    rows, expected = [], set()
+    for item_id, item in items.items():
+        changed = generator.sample(range(len(item)), 3)
+        reworded = [f"other{place}" if place in changed else word for place, word in enumerate(item)]
+        words = prose(1000 + item_id, 60) + reworded + prose(2000 + item_id, 60)
+        rows.append((item_id, " ".join(words)))
+        if any(similarity(item, words[start : start + len(item)]) >= 0.5 for start in range(len(words))):
+            expected.add(item_id)
+    checked = find_leaks(docs_of(rows), benchmark_of((item_id, " ".join(item)) for item_id, item in items.items()))
+    found = {row.doc_id for row in checked.where("contaminated").collect()}
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected) > 200
+
+
 @pytest.mark.parametrize("block_bytes", [15_000, 10**6])
 def test_an_instruction_that_all_items_share_is_no_leak(docs_of, benchmark_of, block_bytes):
     items = [(item_id, f"{text(0, 42)} {text(item_id, 10)}") for item_id in range(1, 101)]
