@@ -9,6 +9,9 @@ Each document is cut into non-overlapping blocks of half the shortest repeat, so
 Hits are never paired. Both comparisons group by hash, after a bucket of documents has merged its equal hashes, so a
 passage that a third of the corpus shares costs one entry per bucket. The hashes that a bucket sends to one range of
 the hash space travel as one row; a probe takes four bytes. The texts are shuffled once and read three times.
+
+Two windows count as equal if they agree in a 64-bit hash and in their range, which a second hash picks. There are as
+many ranges as buckets, so a window's chance of a false match, about one in 10**13, does not grow with the corpus.
 """
 
 from collections.abc import Callable
@@ -19,7 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import distinct, group_minima, offsets_of, positions_in, ranges, rolling_hashes, run_starts
+from halfstar.llm.arrays import (
+    combine,
+    distinct,
+    group_minima,
+    mix,
+    offsets_of,
+    positions_in,
+    ranges,
+    rolling_hashes,
+    run_starts,
+)
 from halfstar.llm.buckets import scatter
 from halfstar.llm.frames import list_array, struct_array
 from halfstar.llm.words import Words
@@ -110,18 +123,23 @@ class _Search:
         bucket = _Bucket(rows)
         senders, short_keys, _ = _unpack(hits, np.uint32)
         starts, keys = self._probes(bucket)
-        is_hit = np.zeros(len(bucket.words), bool)
+        is_hit, probes = np.zeros(len(bucket.words), bool), np.zeros(len(bucket.words), np.uint64)
         is_hit[starts] = positions_in(senders.astype(np.uint64) << 32 | short_keys, keys) >= 0
-        hits_before = offsets_of(is_hit)
+        probes[starts] = keys
+        hits_before, to_last_probe = offsets_of(is_hit), self.min_words - self.block_words
 
         starts, hashes = bucket.windows(self.min_words)
-        anchored = hits_before[starts + self.min_words - self.block_words + 1] > hits_before[starts]
+        anchored = hits_before[starts + to_last_probe + 1] > hits_before[starts]
         starts, hashes = starts[anchored], hashes[anchored]
         codes, keys, first_ids = bucket.first_ids(starts, hashes)
+        # A window's first and last probe cover all its words between them.
+        addresses = np.empty_like(keys)
+        addresses[codes] = combine(mix(probes[starts]), probes[starts + to_last_probe]) % self.n_ranges
+
         later = bucket.doc_ids[starts] > first_ids[codes]
-        _, shared_keys, second_ids = bucket.first_ids(starts[later], hashes[later])
-        keys, ids = np.concatenate([keys, shared_keys]), np.concatenate([first_ids, second_ids])
-        return _pack(keys % self.n_ranges, bucket.number, keys, ids)
+        _, shared, second_ids = bucket.first_ids(starts[later], codes[later])
+        sent = np.concatenate([np.arange(len(keys)), shared])
+        return _pack(addresses[sent], bucket.number, keys[sent], np.concatenate([first_ids, second_ids]))
 
     def cut(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """Merge the windows that began in an earlier document into spans, and remove those."""
