@@ -1,7 +1,7 @@
 """Reading a page, however broken, as its block elements and the text blocks within them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -14,16 +14,23 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav noscript object select svg template
-    video""".split()
+    "aside audio button canvas dialog footer label menu nav noscript object select svg template video".split()
 )
-# Words in a class, id or role that mark an element as page furniture, and those that undo this, as in "has-sidebar".
+# The ARIA roles of page furniture.
+FURNITURE_ROLES = "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar"
+# Words in a class or id that mark an element as page furniture, and those that undo this, as in "has-sidebar".
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
+    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe topbar
+    widget""".split()
 )
 LAYOUT_WORDS = frozenset("has no with without".split())
+# Words that name the header of an article, as in "entry-header", and that of a site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+SITE_HEADER_WORDS = frozenset("global header main site top".split())
+# An element that looks like furniture may hold the article if it has the headline and so many characters of prose.
+MIN_WRAPPED_PROSE = 100
 # The open elements that a start tag ends, as far up as the nearest of their containers.
 _IMPLIED_ENDS = {tag: kin for kin in (("li",), ("dt", "dd"), ("td", "th"), ("tr",)) for tag in kin}
 _CONTAINERS = frozenset("ul ol menu dl table".split())
@@ -38,44 +45,78 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none|\saria-hidden\s*=\s*["']?true""", re.IGNORECASE
+)
+_FURNITURE_ROLE = re.compile(rf"""\srole\s*=\s*["']?(?:{"|".join(FURNITURE_ROLES.split())})\b""", re.IGNORECASE)
+_WORD_CHARACTER = re.compile(r"\w")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Elements of a page that have equal names and equal ancestors are one, with a ``count``."""
+    """A block element. Elements of a page that have equal names and equal ancestors are one, with a ``count``.
+
+    ``blocks_before`` counts the page's blocks before the latest of them.
+    """
 
     tag: str
     name: str
     parent: "Element | None"
     count: int = 0
+    blocks_before: int = 0
     children: "dict[str, Element]" = field(default_factory=dict)
 
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block boundaries, with references decoded and white space collapsed."""
+    """Text between two block boundaries, with references decoded and white space collapsed.
+
+    ``prose`` counts its characters outside links, unless those are mere separators.
+    """
 
     text: str
-    link_chars: int
+    prose: int
     element: Element
 
 
+@dataclass(eq=False, slots=True)
+class _Furniture:
+    """An element that is left out, known by the ``position`` of its tag, and what it holds besides other furniture."""
+
+    position: int
+    certain: bool
+    outer: "_Furniture | None"
+    prose: int = 0
+    has_main: bool = False
+    has_headline: bool = False
+
+
+def read_page(html: str | None) -> "Page":
+    """Read a page, and once more if its article lay in what looked like furniture, such as a form around it all."""
+    page = Page(html)
+    wrappers = page.wrappers()
+    return Page(html, wrappers) if wrappers else page
+
+
 class Page:
     """The ``elements`` of a page, each after its parent, and its ``blocks`` in order.
 
-    Scripts, styles, comments, hidden elements, and whatever the markup itself names as furniture are left out.
+    Scripts, styles, comments, hidden elements, and whatever the markup itself names as furniture are left out, except
+    for the elements whose tags stand at the positions ``wrappers``.
     """
 
-    def __init__(self, html: str | None) -> None:
+    def __init__(self, html: str | None, wrappers: Container[int] = ()) -> None:
         self.elements = [Element("", "", None, 1)]
         self.blocks: list[Block] = []
-        # Per open tag: its name, the nearest block element, whether it is furniture, and whether it is in a link.
-        self._open = [("", self.elements[0], False, False)]
+        self._wrappers = wrappers
+        self._doubtful: list[_Furniture] = []
+        self._has_headline = False
+        # Per open tag: its name, the nearest block element, the nearest furniture, and whether it is in a link.
+        self._open: list[tuple[str, Element, _Furniture | None, bool]] = [("", self.elements[0], None, False)]
         self._depths: dict[str, list[int]] = {}
         self._block_depths = [0]
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._unlinked: list[str] = []
 
         html, position = html or "", 0
         for markup in _MARKUP.finditer(html):
@@ -85,23 +126,45 @@ class Page:
             if markup["slash"]:
                 self._end(markup["tag"].lower())
             elif markup["tag"]:
-                self._start(markup["tag"].lower(), markup["attributes"])
+                self._start(markup["tag"].lower(), markup["attributes"], position)
         self._add_text(html[position:])
         self._finish_block()
 
+    def wrappers(self) -> set[int]:
+        """The doubtful furniture around ``main``, or around the only headline and more prose than was kept."""
+
+        def holds_article(one: _Furniture) -> bool:
+            return one.has_main or (one.has_headline and not self._has_headline and one.prose >= least_prose)
+
+        least_prose = max(sum(block.prose for block in self.blocks), MIN_WRAPPED_PROSE)
+        wrapper = max(filter(holds_article, self._doubtful), key=lambda one: (one.has_main, one.prose), default=None)
+        positions = set()
+        while wrapper:
+            positions.add(wrapper.position)
+            wrapper = wrapper.outer
+        return positions
+
     def _add_text(self, text: str) -> None:
         _, _, furniture, linked = self._open[-1]
-        if not furniture:
-            self._pieces.append(unescape(text))
-            self._link_chars += len(text) * linked
+        if furniture:
+            furniture.prose += 0 if linked else len(text.strip())
+            return
+        self._pieces.append(unescape(text))
+        if not linked:
+            self._unlinked.append(self._pieces[-1])
 
     def _finish_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1][1]))
-            self._pieces, self._link_chars = [], 0
-
-    def _start(self, tag: str, attributes: str) -> None:
+        if not self._pieces:
+            return
+        if text := _collapsed(self._pieces):
+            prose = len(text)
+            if len(self._unlinked) < len(self._pieces):
+                unlinked = _collapsed(self._unlinked)
+                prose = len(unlinked) if _WORD_CHARACTER.search(unlinked) else 0
+            self.blocks.append(Block(text, prose, self._open[-1][1]))
+        self._pieces, self._unlinked = [], []
+
+    def _start(self, tag: str, attributes: str, position: int) -> None:
         if tag in BLOCK_TAGS or tag in ("br", "hr"):
             self._finish_block()
         if tag in VOID_TAGS or tag in ("html", "head", "body") or attributes.endswith(('"/', "'/", " /")):
@@ -112,24 +175,50 @@ class Page:
                 self._close(self._innermost(_IMPLIED_ENDS[tag]))
 
         _, element, furniture, linked = self._open[-1]
-        words = [word.lower() for name in _NAMING.findall(attributes) for word in _NAME_WORD.findall(name)]
-        furniture = furniture or self._is_furniture(tag, attributes, words)
-        if tag in BLOCK_TAGS and not furniture:
-            name = ".".join([tag, *words])
-            if name not in element.children:
-                element.children[name] = Element(tag, name, element)
-                self.elements.append(element.children[name])
-            element = element.children[name]
-            element.count += 1
+        if not (furniture and furniture.certain):
+            words = [word.lower() for name in _NAMING.findall(attributes) for word in _NAME_WORD.findall(name)]
+            if self._is_furniture(tag, attributes, words):
+                furniture = _Furniture(position, True, furniture)
+            elif self._looks_like_furniture(tag, words) and position not in self._wrappers:
+                furniture = _Furniture(position, False, furniture)
+                self._doubtful.append(furniture)
+
+            if furniture:
+                furniture.has_main |= tag == "main"
+                furniture.has_headline |= tag == "h1"
+            elif tag in BLOCK_TAGS:
+                element = self._child(element, tag, words)
+                self._has_headline |= tag == "h1"
         self._depths.setdefault(tag, []).append(len(self._open))
         self._block_depths.append(len(self._open) if tag in BLOCK_TAGS else self._block_depths[-1])
         self._open.append((tag, element, furniture, linked or tag == "a"))
 
+    def _child(self, parent: Element, tag: str, words: list[str]) -> Element:
+        name = ".".join([tag, *words])
+        if name not in parent.children:
+            parent.children[name] = Element(tag, name, parent)
+            self.elements.append(parent.children[name])
+        child = parent.children[name]
+        child.count += 1
+        child.blocks_before = len(self.blocks)
+        return child
+
     def _is_furniture(self, tag: str, attributes: str, words: list[str]) -> bool:
-        if tag == "header" and self._innermost(("article",)):
-            return False
+        """Whether the markup says that the element is no part of the article."""
+        if tag in FURNITURE_TAGS or (attributes and (_HIDDEN.search(attributes) or _FURNITURE_ROLE.search(attributes))):
+            return True
+        is_header = tag == "header" or (tag == "div" and "header" in words and SITE_HEADER_WORDS.issuperset(words))
+        return is_header and ARTICLE_WORDS.isdisjoint(words) and not self._innermost(("article", "main"))
+
+    def _looks_like_furniture(self, tag: str, words: list[str]) -> bool:
+        """Whether it is a form, is named like furniture, or is an article within the article, as a comment is."""
         named = not FURNITURE_WORDS.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words) and tag != "main"
-        return named or tag in FURNITURE_TAGS or bool(attributes and _HIDDEN.search(attributes))
+        return named or tag == "form" or (tag == "article" and self._has_headline and self._in_written_article())
+
+    def _in_written_article(self) -> bool:
+        """Whether an article is open that has text of its own already."""
+        depth = self._innermost(("article",))
+        return depth > 0 and len(self.blocks) > self._open[depth][1].blocks_before
 
     def _end(self, tag: str) -> None:
         depth = self._innermost(HEADINGS if tag in HEADINGS else (tag,))
@@ -147,3 +236,7 @@ class Page:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop()[0]].pop()
             self._block_depths.pop()
+
+
+def _collapsed(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())

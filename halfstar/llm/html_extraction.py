@@ -6,7 +6,8 @@
 3. A class is valid if its tokens nest, each under an element of its own class or of a valid class, and keep their
    order from page to page. The valid classes, nested, are the template.
 4. Text that is not part of the template fills its slots. The article is the branch whose slots hold most of the
-   host's prose, which also finds a short article beside a long list of teasers.
+   host's prose, which also finds a short article beside a long list of teasers. Unless the markup says where the
+   article is, bare links before and after its text are taken for menus.
 
 A vector is never built: Spark aggregates a hash of it, so a host of any size costs a row per distinct token. Templates
 are small, and pages are shuffled only if all templates together are too large to broadcast.
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.bits import single_bit
 from halfstar.llm.frames import slices, text_function
-from halfstar.llm.html_blocks import Block, Element, Page
+from halfstar.llm.html_blocks import HEADINGS, Block, Element, read_page
 from halfstar.operators.joins import key_counts, lookup
 from halfstar.sources.scratch import materialize
 
@@ -36,6 +37,7 @@ DOMINANT = 0.6
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SECTIONING_TAGS = frozenset("article center div main section table tbody td tr".split())
+_WRITTEN_TAGS = HEADINGS | {"p"}
 _TOKEN_ROW = pa.schema(
     [
         ("host", pa.string()),
@@ -98,10 +100,6 @@ def _hash(parent: int, content: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def _prose(block: Block) -> int:
-    return len(block.text) - block.link_chars
-
-
 @dataclass(frozen=True)
 class _Tokens:
     """The token of each element of a page, and each block with its token."""
@@ -111,7 +109,7 @@ class _Tokens:
 
     @classmethod
     def of(cls, html: str | None) -> "_Tokens":
-        page = Page(html)
+        page = read_page(html)
         elements = {page.elements[0]: _ROOT}
         for element in page.elements[1:]:
             elements[element] = _hash(elements[element.parent], f"\n{element.name}")
@@ -122,9 +120,9 @@ class _Tokens:
         page = _hash(_ROOT, str([token for _, token in self.blocks]))
         times, prose = Counter(token for _, token in self.blocks), Counter()
         for position, (block, token) in enumerate(self.blocks):
-            prose[block.element] += _prose(block)
+            prose[block.element] += block.prose
             if count := times.pop(token, 0):
-                yield host, page, token, self.elements[block.element], True, count, position, count * _prose(block)
+                yield host, page, token, self.elements[block.element], True, count, position, count * block.prose
         for position, (element, token) in enumerate(self.elements.items()):
             yield host, page, token, self.elements.get(element.parent), False, element.count, position, prose[element]
 
@@ -176,7 +174,7 @@ def _main_text(page: _Tokens, template: list[dict]) -> str:
 
     prose, headlines = Counter(), Counter()
     for block in filling:
-        prose[block.element] += _prose(block)
+        prose[block.element] += block.prose
         headlines[block.element] += block.element.tag == "h1"
     for element in prose:
         prose[element] = usual_prose.get(page.elements[element], prose[element])
@@ -184,11 +182,19 @@ def _main_text(page: _Tokens, template: list[dict]) -> str:
         prose[element.parent] += prose[element]
         headlines[element.parent] += headlines[element]
 
-    inside = {_article(list(page.elements), prose, headlines)}
+    article = _article(list(page.elements), prose, headlines)
+    inside = {article}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    return "\n".join(block.text for block in filling if block.element in inside)
+    blocks = [block for block in filling if block.element in inside]
+    return "\n".join(block.text for block in (blocks if article.tag == "article" else _without_menus(blocks)))
+
+
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """The blocks from the first to the last that has prose, or is a paragraph or a heading."""
+    written = [at for at, block in enumerate(blocks) if block.prose or block.element.tag in _WRITTEN_TAGS]
+    return blocks[written[0] : written[-1] + 1] if written else []
 
 
 def _fixed_texts(page: _Tokens, template: list[dict]) -> set[int]:

@@ -15,6 +15,26 @@ from tests.llm.samples import text
 
 PAGES = "page_id long, url string, html string"
 
+ARTICLE = ["The headline", text(1, 40), text(2, 40)]
+HEADLINE, BODY = f"<h1>{ARTICLE[0]}</h1>", f"<p>{ARTICLE[1]}</p><p>{ARTICLE[2]}</p>"
+STORY, REMARK = HEADLINE + BODY, f"<p>{text(3, 200)}</p>"
+MENU = "<ul>" + "".join(f"<li><a href=/{number}>Section {number}</a>" for number in range(6)) + "</ul>"
+LAYOUTS = {
+    "form around the page": f"<form><nav>no</nav><div>{STORY}</div><footer>no</footer></form>",
+    "wrapper named after the sidebar": f"<div class=content-sidebar-wrap><main>{STORY}</main><aside>no</aside></div>",
+    "article tagged like furniture": f"<article class='post tag-social'>{STORY}<div class=ad>no</div></article>",
+    "article in a widget": f"<form><div class=widget><div>{STORY}</div></div><div class=widget>no</div></form>",
+    "header of main": f"<header>no</header><main><header>{HEADLINE}</header>{BODY}</main>",
+    "header of an entry": f"<header>no</header><div><header class=entry-header>{HEADLINE}</header>{BODY}</div>",
+    "header of the site": f"<div id=site-header><h1>no</h1></div>{STORY}",
+    "unnamed menus": f"{MENU}{STORY}<div><a href=/>Home</a> | <a href=/about>About</a></div>",
+    "table layout": f"<table><tr><td>{MENU}</td><td>{STORY}</td></tr></table>",
+    "comments as articles": f"<article>{STORY}<article>{REMARK}</article><article>{REMARK}</article></article>",
+    "article around the article": f"<div><h1>no</h1></div><article><article>{STORY}</article></article>",
+    "comments with a headline": f"<div>{STORY}</div><div id=disqus_thread><h1>no</h1>{REMARK}</div>",
+    "roles": f"<div>{STORY}<div aria-hidden=true>no</div><div role=dialog>no</div><p role='alert'>no</p></div>",
+}
+
 
 def unmarked_page(number, lines):
     """No tag or class name says what is furniture, and the fixed texts are longer than the article."""
@@ -68,6 +88,21 @@ def test_broken_markup_is_read(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+def test_common_layouts_give_the_article_without_a_template(spark):
+    pages = small_table(spark, [(0, name, markup) for name, markup in LAYOUTS.items()], PAGES)
+    texts = {row.url: row.text.split("\n") for row in extract_main_text(pages).collect()}
+    assert texts == dict.fromkeys(LAYOUTS, ARTICLE)
+
+
+def test_links_within_the_text_stay_and_furniture_alone_is_no_article(spark):
+    cases = {
+        "<p>before<ul><li><a href=/>source</a></ul><p><a href=/>after</a>": "before\nsource\nafter",
+        f"<div class=banner><h1>Site</h1></div>{MENU}<div class=comments>{REMARK}</div>": "",
+    }
+    pages = small_table(spark, [(number, None, markup) for number, markup in enumerate(cases)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == list(cases.values())
+
+
 def test_odd_pages_and_copies(spark):
     long = text(1, 100_000)
     cases = [((1, None, "<p>no url"), "no url"), ((2, "junk", None), ""), ((None, "//a", ""), "")]
