@@ -18,9 +18,12 @@ def age(rating_year: Column) -> Column:
     return rating_year - F.col("release_year")
 
 
-def with_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the catalog's columns to any number of rows. They are null for a movie that the catalog lacks."""
-    return lookup(rows, "movie_id", narrowed(movies, rows, "movie_id"))
+def with_catalog(rows: DataFrame, movies: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Add the catalog's columns to any number of rows. They are null for a movie that the catalog lacks.
+
+    Given the ``counts`` of the rows per movie, the search for hot movies takes no pass of its own.
+    """
+    return lookup(rows, "movie_id", narrowed(movies, rows, "movie_id"), counts=counts)
 
 
 def describe_movies(short_list: DataFrame, movies: DataFrame) -> DataFrame:
@@ -34,10 +37,10 @@ def describe_movies(short_list: DataFrame, movies: DataFrame) -> DataFrame:
     return short_list.join(F.broadcast(entries), "movie_id", "left").select(*short_list.columns, *added)
 
 
-def with_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_features(ratings: DataFrame, movies: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add ``title`` (without its year), ``genres``, ``release_year``, ``rated_at`` and ``age`` to valid ratings."""
     times = {"rated_at": F.timestamp_seconds("ts"), "age": age(utc_year("ts"))}
-    return with_catalog(ratings, movie_features(movies)).withColumns(times)
+    return with_catalog(ratings, movie_features(movies), counts).withColumns(times)
 
 
 def with_report_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """From ratings, or from raw lines, to train, validation and holdout tables."""
 
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.moments import summed
 from halfstar.operators.features import with_features
 from halfstar.operators.splits import SPLIT_NAMES, TRAIN, nested_split
 from halfstar.plans.ingest import ingest_movies, ingest_ratings
 from halfstar.schema import RATING_COLUMNS
 from halfstar.session import concurrently
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Tables
 
 
@@ -52,30 +55,37 @@ def prepare_splits(rating_lines: DataFrame, movie_lines: DataFrame, output: Outp
         lambda: ingest_ratings(rating_lines, output).table,
         lambda: ingest_movies(movie_lines, output).table,
     )
+    per_movie = cache(lambda: materialize(tally_by_movie(ratings)))
     tables = output.tables(
         dict.fromkeys(SPLIT_NAMES, ["*"]),
-        lambda: with_features(nested_split(ratings), movies),
+        lambda: with_features(nested_split(ratings), movies, counts=per_movie()),
         F.array_position(F.lit(list(SPLIT_NAMES)), F.col("split_name")) - 1,
-        check=lambda written: verify_splits(written, ratings),
+        check=lambda written: verify_splits(written, per_movie()),
     )
     return Splits(*tables, movies)
 
 
-def verify_splits(labelled: DataFrame, ratings: DataFrame) -> None:
-    """Raise :class:`SplitError` unless the splits hold exactly ``ratings`` and training has every user and movie.
+def tally_by_movie(ratings: DataFrame) -> DataFrame:
+    """Each movie's number of ratings ``n``, and the sum of their 64-bit hashes as ``checksum``."""
+    return ratings.groupBy("movie_id").agg(*_tallies())
 
-    The rows are compared by their number and the sum of their 64-bit hashes, which needs no shuffle.
+
+def verify_splits(labelled: DataFrame, tally: DataFrame) -> None:
+    """Raise :class:`SplitError` unless the splits hold exactly the tallied ratings and training has all their keys.
+
+    One pass over the splits checks both. The ``tally`` comes from :func:`tally_by_movie`.
     """
-    checksum = F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)"))
-    fingerprint = [F.count("*").alias("rows"), checksum.alias("checksum")]
-    trained = F.bool_or(F.col("split_name") == TRAIN).alias("trained")
-    entries = labelled.select("split_name", F.posexplode(F.array("user_id", "movie_id")).alias("kind", "key_id"))
-    untrained = entries.groupBy("kind", "key_id").agg(trained).where(~F.col("trained"))
-
-    given, split, n_untrained = concurrently(
-        ratings.sparkSession, ratings.agg(*fingerprint).first, labelled.agg(*fingerprint).first, untrained.count
-    )
-    if given != split:
+    entries = labelled.select("*", F.posexplode(F.array("movie_id", "user_id")).alias("kind", "key_id"))
+    keys = entries.groupBy("kind", "key_id").agg(*_tallies(), F.bool_or(F.col("split_name") == TRAIN).alias("trained"))
+    over_movies = (F.sum(F.when(F.col("kind") == 0, F.col(name))) for name in ("n", "checksum"))
+    expected, found = tally.agg(*summed("n", "checksum")), keys.agg(*over_movies, F.count_if(~F.col("trained")))
+
+    given, (*split, n_untrained) = concurrently(tally.sparkSession, expected.first, found.first)
+    if list(given) != split:
         raise SplitError(f"the splits lose or double rows: expected {given}, found {split}")
     if n_untrained:
         raise SplitError(f"{n_untrained} users or movies of the test splits do not occur in training")
+
+
+def _tallies() -> tuple[Column, Column]:
+    return F.count("*").alias("n"), F.sum(F.xxhash64(*RATING_COLUMNS).cast("decimal(28, 0)")).alias("checksum")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.splits import covered_split, nested_split, stratified_split
-from halfstar.plans.prepare import SplitError, verify_splits, write_splits
+from halfstar.plans.prepare import SplitError, tally_by_movie, verify_splits, write_splits
 from tests.comparison import assert_same_rows
 
 
@@ -59,7 +59,7 @@ def test_a_moved_row_does_not_make_others_known(ratings_of):
 
 def test_nested_split_ignores_input_order_and_is_read_split_by_split(spark, odd, output):
     written = write_splits(odd.ratings, output)
-    verify_splits(written, odd.ratings)
+    verify_splits(written, tally_by_movie(odd.ratings))
     assert_same_rows(nested_split(odd.ratings.repartition(7, "movie_id")), written)
     alone = spark.read.parquet(output.path_of("splits/split_name=holdout"))
     assert_same_rows(alone, written.where("split_name = 'holdout'").drop("split_name"))
@@ -67,7 +67,8 @@ def test_nested_split_ignores_input_order_and_is_read_split_by_split(spark, odd,
 
 def test_verification_finds_doubled_rows_and_unknown_keys(ratings_of):
     ratings = ratings_of([(1, 1, 3.0), (1, 2, 4.0)])
+    tally = tally_by_movie(ratings)
     with pytest.raises(SplitError, match="lose or double"):
-        verify_splits(ratings_of([(1, 1, 3.0)] * 2).withColumn("split_name", F.lit("train")), ratings)
+        verify_splits(ratings_of([(1, 1, 3.0)] * 2).withColumn("split_name", F.lit("train")), tally)
     with pytest.raises(SplitError, match="do not occur in training"):
-        verify_splits(ratings.withColumn("split_name", F.expr("if(movie_id = 1, 'train', 'holdout')")), ratings)
+        verify_splits(ratings.withColumn("split_name", F.expr("if(movie_id = 1, 'train', 'holdout')")), tally)
