@@ -4,7 +4,7 @@ Every penalty gets a complete, exact fit, but they all share the data movement:
 
 1. A movie's effect at any penalty follows from two numbers, its count and its total. Those are joined to the ratings.
 2. The ratings are shuffled by user, once. Each task fits the movie and user effects for every penalty and reports
-   sums only (see :mod:`halfstar.models.sweep_task`). Hot users are salted, and their sums are taken beforehand.
+   sums only (see :mod:`halfstar.models.sweep_task`). Hot users are salted; their sums are taken first and broadcast.
 3. The catalog factors are fitted from those sums, and the test error is corrected for them algebraically, in three
    small shuffles with a row per genre string, age or year.
 
@@ -33,11 +33,12 @@ from halfstar.models.sweep_task import (
     TWO_FACTOR_ERROR,
     FitCatalogFactor,
     FitMoviesAndUsers,
+    HotSums,
     TrialFacts,
     level_name,
 )
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import SALT, hot_keys, key_counts, lookup, with_salt
+from halfstar.operators.joins import SALT, bounded_lookup, hot_keys, key_counts, lookup, with_salt
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
@@ -87,24 +88,17 @@ def sweep(
         spark, lambda: _movie_sums(ratings, trials, movies), lambda: hot_keys(key_counts(ratings, USER), USER)
     )
     means = [_mean([parts[part] for part in trial.mean_parts or trial.fit_parts]) for trial in trials]
-    hot_users = sorted(row[USER] for row in hot.collect())
-    hot_counts, hot_sums = _hot_user_sums(ratings, hot_users, movie_sums, trials, means, penalties)
+    hot_sums = spark.sparkContext.broadcast(_hot_user_sums(ratings, hot, movie_sums, trials, means, penalties))
 
+    ages = [frozenset().union(*(parts[part].ages for part in trial.fit_parts)) for trial in trials]
     facts = {
-        number: TrialFacts(
-            trial.fit_parts,
-            trial.test_part,
-            means[number],
-            frozenset().union(*(parts[part].ages for part in trial.fit_parts)),
-            hot_counts[number],
-            hot_sums[number],
-        )
+        number: TrialFacts(trial.fit_parts, trial.test_part, means[number], ages[number])
         for number, trial in enumerate(trials)
         if means[number] is not None
     }
     catalog_factors = () if movies is None else CATALOG_FACTORS
     arranged = _arrange_by_user(ratings, movie_sums, hot)
-    first_task = FitMoviesAndUsers(penalties, facts, np.array(hot_users, dtype=np.int64), catalog_factors)
+    first_task = FitMoviesAndUsers(penalties, facts, hot_sums, catalog_factors)
     sums = arranged.mapInArrow(first_task, from_arrow_schema(sweep_task.SUMS_SCHEMA))
     for factor in catalog_factors:
         sums = sums.repartition("trial", "level").mapInArrow(FitCatalogFactor(factor, penalties), sums.schema)
@@ -171,20 +165,21 @@ def _mean(parts: Sequence[_PartSummary]) -> float | None:
 
 def _hot_user_sums(
     ratings: DataFrame,
-    hot_users: Sequence[int],
+    hot: DataFrame,
     movie_sums: DataFrame,
     trials: Sequence[Trial],
     means: Sequence[float | None],
     penalties: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hot users' fitted rows by (trial, user), and what movie effects leave of them by (trial, penalty, user).
+) -> HotSums:
+    """The sums of the ``hot`` users, of whom there are fewer than four per shuffle partition.
 
     Movies with the same count are shrunk alike, so they are merged before the penalties multiply the rows.
     """
+    hot_users = np.array(sorted(row[USER] for row in hot.collect()), dtype=np.int64)
     counts = np.zeros((len(trials), len(hot_users)), dtype=np.int64)
     sums = np.zeros((len(trials), len(penalties), len(hot_users)))
-    if not hot_users:
-        return counts, sums
+    if not len(hot_users):
+        return hot_users, counts, sums
 
     def in_trial(number: int, trial: Trial) -> Column:
         mu, movie_n = F.lit(means[number] or 0.0), F.col(f"movie_n_{number}")
@@ -198,7 +193,7 @@ def _hot_user_sums(
 
     left = F.col("own_sum") - F.col("movie_sum") / (F.col("movie_n") + F.col("lam"))
     found = (
-        ratings.where(F.col(USER).isin(hot_users))
+        bounded_lookup(ratings, USER, hot, "left_semi")
         .groupBy(USER, MOVIE, "part")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         .join(movie_sums.drop("n"), MOVIE)
@@ -214,7 +209,7 @@ def _hot_user_sums(
     trial, slot, user_id, n, total = (column.to_numpy() for column in found.columns)
     user = np.searchsorted(hot_users, user_id)
     counts[trial, user], sums[trial, slot, user] = n, total
-    return counts, sums
+    return hot_users, counts, sums
 
 
 def _arrange_by_user(ratings: DataFrame, movie_sums: DataFrame, hot: DataFrame) -> DataFrame:

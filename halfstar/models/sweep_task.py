@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 # Small enough that the arrays of a block stay in the processor's cache while the penalties go by.
 ROWS_PER_BLOCK = 50_000
@@ -24,6 +25,10 @@ FIVE_FACTOR_ERROR = "five_factor_error"
 
 FIT, TEST = SIDES = ("fit", "test")
 
+# Of the hot users, whose ratings are spread over several tasks: their sorted ids, their fitted rows by (trial, user),
+# and the sums that the movie effects leave of those rows by (trial, penalty, user).
+HotSums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # ``sums`` holds the number of the level's rows on that side, then what the effects so far leave of them per penalty.
 # ``shared`` tells how many of the rows fall on each level of the later factors.
 SUMS_SCHEMA = pa.schema(
@@ -69,25 +74,21 @@ class TrialFacts:
 
     Attributes:
         fitted_ages: The names of the age levels that occur in the fitted rows.
-        hot_counts: The fitted rows of each hot user, whose ratings are spread over several tasks.
-        hot_sums: Per penalty and hot user, the sum of what the movie effects leave of those rows.
     """
 
     fit_parts: Sequence[int]
     test_part: int
     mu: float
     fitted_ages: frozenset[str]
-    hot_counts: np.ndarray
-    hot_sums: np.ndarray
 
 
 @dataclass(frozen=True)
 class FitMoviesAndUsers:
-    """A function for ``mapInArrow``. Rows must arrive sorted by ``user_id``; ``hot_users`` is sorted too."""
+    """A function for ``mapInArrow``. Rows must arrive sorted by ``user_id``."""
 
     penalties: np.ndarray
     trials: Mapping[int, TrialFacts]
-    hot_users: np.ndarray
+    hot: Broadcast[HotSums]
     catalog_factors: Sequence[str]
     rows_per_block: int = ROWS_PER_BLOCK
 
@@ -101,11 +102,12 @@ class FitMoviesAndUsers:
 
     def _blocks_of_whole_users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Regroup batches so that only hot users, whose effects are known already, span two blocks."""
+        hot_users, _, _ = self.hot.value
         held, size, last_user = [], 0, None
         for batch in filter(len, batches):
             users = batch["user_id"].to_numpy()
             if size >= self.rows_per_block:
-                cut = 0 if last_user in self.hot_users else np.searchsorted(users, last_user, side="right")
+                cut = 0 if last_user in hot_users else np.searchsorted(users, last_user, side="right")
                 if cut < len(batch):
                     yield pa.Table.from_batches([*held, batch[:cut]])
                     held, size, batch = [], 0, batch[cut:]
@@ -117,15 +119,16 @@ class FitMoviesAndUsers:
 
     def _fit_block(self, block: pa.Table, factors: Mapping[str, "_Levels"], trial: int, found: LevelSums) -> None:
         facts = self.trials[trial]
+        hot_users, hot_counts, hot_sums = self.hot.value
         user_ids, user = np.unique(block["user_id"].to_numpy(), return_inverse=True)
-        _, hot_here, hot_known = np.intersect1d(user_ids, self.hot_users, assume_unique=True, return_indices=True)
+        _, hot_here, hot_known = np.intersect1d(user_ids, hot_users, assume_unique=True, return_indices=True)
         part, movie_n = block["part"].to_numpy(), block[f"movie_n_{trial}"].to_numpy().astype(float)
         movie_sum = block[f"movie_total_{trial}"].to_numpy() - movie_n * facts.mu
         rows = _Ratings(user, block["rating"].to_numpy() - facts.mu, movie_n, movie_sum)
 
         fit_at = np.flatnonzero(np.isin(part, facts.fit_parts))
         user_n = np.bincount(user[fit_at], minlength=len(user_ids))
-        user_n[hot_here] = facts.hot_counts[hot_known]
+        user_n[hot_here] = hot_counts[trial, hot_known]
         test_at = np.flatnonzero((part == facts.test_part) & (movie_n > 0) & (user_n[user] > 0))
         fit, test = rows.take(fit_at), rows.take(test_at)
         fit_users, first_rows = np.unique(fit.user, return_index=True)
@@ -140,7 +143,7 @@ class FitMoviesAndUsers:
             fit_left = fit.without_movie_effect(penalty)
             user_sums = np.zeros(len(user_ids))
             user_sums[fit_users] = np.add.reduceat(fit_left, first_rows)
-            user_sums[hot_here] = facts.hot_sums[slot, hot_known]
+            user_sums[hot_here] = hot_sums[trial, slot, hot_known]
             user_effect = user_sums / (np.maximum(user_n, 1) + penalty)
 
             test_left = test.without_movie_effect(penalty) - user_effect[test.user]
