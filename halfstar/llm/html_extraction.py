@@ -1,4 +1,4 @@
-"""Extracting the main text of web pages by deducing each host's template (Arasu and Garcia-Molina 2003).
+"""Extracting the main text of web pages by deducing each host's templates (Arasu and Garcia-Molina 2003).
 
 1. A token is a block element or a block of text, told apart by its path from the root. Its occurrence vector lists
    how often each page of the host has it.
@@ -9,8 +9,12 @@
    host's prose, which also finds a short article beside a long list of teasers. Unless the markup says where the
    article is, bare links before and after its text are taken for menus.
 
-A vector is never built: Spark aggregates a hash of it, so a host of any size costs a row per distinct token. Templates
-are small, and pages are shuffled only if all templates together are too large to broadcast.
+The pages of a host that have text in the same elements share a layout. Classes are sought among the different pages of
+each layout, so that no other page can hide its template, and among those of the whole host, so that a page with an
+element of its own still gets the pieces that it has in common with others.
+
+A vector is never built: Spark aggregates a hash of it, so a layout of any size costs a row per distinct token. A
+template has only tokens of one page, and pages are shuffled only if all templates together are too large to broadcast.
 """
 
 from collections import Counter, defaultdict
@@ -19,18 +23,17 @@ from dataclasses import dataclass
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.bits import single_bit
 from halfstar.llm.frames import slices, text_function
 from halfstar.llm.html_blocks import HEADINGS, Block, Element, read_page
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
-# A token is frequent if this share of the host's pages has it, and at least so many pages with different texts.
-MIN_SHARE = 0.1
+# A token is frequent if at least so many pages with different texts have it.
 MIN_DISTINCT_PAGES = 4
 # A branch stands for its parent if it holds this share of the parent's prose.
 DOMINANT = 0.6
@@ -38,18 +41,26 @@ DOMINANT = 0.6
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SECTIONING_TAGS = frozenset("article center div main section table tbody td tr".split())
 _WRITTEN_TAGS = HEADINGS | {"p"}
-_TOKEN_ROW = pa.schema(
+_TOKEN = pa.struct(
     [
-        ("host", pa.string()),
-        ("page", pa.int64()),
         ("token", pa.int64()),
         ("parent", pa.int64()),
         ("is_text", pa.bool_()),
+        ("is_heading", pa.bool_()),
         ("times", pa.int64()),
         ("position", pa.int64()),
         ("prose", pa.int64()),
     ]
 )
+_PAGE_ROW = pa.schema(
+    [
+        ("host", pa.string()),
+        ("layout", pa.int64()),
+        ("page", pa.int64()),
+        ("title", pa.int64()),
+        ("tokens", pa.list_(_TOKEN)),
+    ]
+)
 _TEMPLATE = "array<struct<token: long, class_no: long, prose: double>>"
 _ROOT = 0
 
@@ -63,7 +74,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ignored, and an empty table gives no rows.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    matched = lookup(hosted, "host", deduce_templates(hosted))
+    different = _different_pages(hosted)
+    sizes = materialize(different.groupBy("layout").agg(F.sum("n").alias("n"), F.count("*").alias("n_pages")))
+    laid_out = hosted.withColumn("layout", text_function(_layouts, "long")("host", "html"))
+    matched = lookup(laid_out, "layout", _deduce_templates(different, sizes), counts=sizes)
     return matched.select("page_id", "url", text_function(_main_texts, "string")("html", "template").alias("text"))
 
 
@@ -72,27 +86,58 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """For each ``host`` of a table with ``html``, the ``template``: the tokens of its valid classes, in page order.
+def _different_pages(pages: DataFrame) -> DataFrame:
+    """One row of tokens for the ``n`` copies of each page. Pages without a host or a text have a null ``layout``."""
+    read = pages.select("host", "html").mapInArrow(_page_rows, from_arrow_schema(_PAGE_ROW))
+    copies = read.groupBy("host", "layout", "page", "title")
+    return materialize(copies.agg(F.count("*").alias("n"), F.min("tokens").alias("tokens")))
+
 
-    Each token has its class's number and the mean characters of ``prose`` in it. A template has at most
-    ``1 / MIN_SHARE`` times the tokens of an average page.
+def _deduce_templates(pages: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each ``layout`` the ``template``: its tokens of the host's valid classes, then of its own, in page order.
+
+    Each token has its class's number and the mean characters of ``prose`` in it. All pages of a layout have the same
+    elements, and a valid text has the vector of one of them, so a token that some of those pages lack cannot be valid.
     """
-    hosted = pages.select("host", "html").where(F.col("host").isNotNull())
-    tokens = hosted.mapInArrow(_token_rows, from_arrow_schema(_TOKEN_ROW)).groupBy("host", "token", "parent", "is_text")
-    described = tokens.agg(
+    identity = ["token", "parent", "is_text", "is_heading"]
+    tokens = pages.select("host", "layout", "page", "title", F.inline("tokens"))
+    described = tokens.groupBy("layout", F.xxhash64("host", "token").alias("host_token"), *identity).agg(
         F.count("*").alias("support"),
-        F.sum(F.xxhash64("page", "times").cast("decimal(19, 0)")).cast("string").alias("vector"),
-        F.bit_count(F.bit_or(single_bit(F.pmod("page", F.lit(64))))).alias("distinct_pages"),
-        F.avg("position").alias("position"),
-        F.avg("prose").alias("prose"),
+        F.sum(F.xxhash64("page", "times").cast("decimal(19, 0)")).alias("vector"),
+        F.sum("position").alias("position"),
+        F.sum("prose").alias("prose"),
+        F.bit_or(single_bit(F.pmod("title", F.lit(64)))).alias("titles"),
+    )
+    sized = lookup(described, "layout", sizes, counts=sizes)
+    in_layout = materialize(sized.where(F.col("support") == F.col("n_pages")).drop("n", "n_pages"))
+
+    frequent = F.when(
+        F.col("support") >= MIN_DISTINCT_PAGES,
+        F.struct(
+            (F.col("position") / F.col("support")).alias("position"),
+            *identity,
+            F.col("vector").cast("string").alias("vector"),
+            (F.col("prose") / F.col("support")).alias("prose"),
+            F.bit_count("titles").alias("titles"),
+        ),
     )
-    sizes = materialize(key_counts(hosted, "host"))
-    sized = lookup(described.where(F.col("distinct_pages") >= MIN_DISTINCT_PAGES), "host", sizes, counts=sizes)
-    frequent = sized.where(F.col("support") >= MIN_SHARE * F.col("n"))
-    listed = F.sort_array(F.collect_list(F.struct("position", "token", "parent", "is_text", "vector", "prose")))
-    by_host = frequent.groupBy("host").agg(listed.alias("tokens"))
-    return materialize(by_host.select("host", F.arrow_udf(_templates, _TEMPLATE)("tokens").alias("template")))
+    sums = [F.sum(name).alias(name) for name in ("support", "vector", "position", "prose")]
+    by_token = _with_slot_prose(in_layout).groupBy("host_token", *identity)
+    in_host = by_token.agg(*sums, F.bit_or("titles").alias("titles"))
+    of_host = materialize(in_host.select("host_token", frequent.alias("of_host")).where(F.col("of_host").isNotNull()))
+    both = lookup(in_layout.withColumn("of_layout", frequent), "host_token", of_host, how="inner")
+    scopes = ["of_host", "of_layout"]
+    listed = both.groupBy("layout").agg(*(F.sort_array(F.collect_list(scope)).alias(scope) for scope in scopes))
+    return materialize(listed.select("layout", F.arrow_udf(_templates, _TEMPLATE)(*scopes).alias("template")))
+
+
+def _with_slot_prose(tokens: DataFrame) -> DataFrame:
+    """Take the texts that come with all articles of a layout out of its ``prose``, lest they mislead other layouts."""
+    recurs = F.col("is_text") & (F.col("support") >= MIN_DISTINCT_PAGES) & (F.bit_count("titles") > 1)
+    recurring = F.when(recurs, F.col("prose")).otherwise(0)
+    element = Window.partitionBy("layout", F.when(F.col("is_text"), F.col("parent")).otherwise(F.col("token")))
+    explained = F.when(F.col("is_text"), recurring).otherwise(F.sum(recurring).over(element))
+    return tokens.withColumn("prose", F.col("prose") - explained)
 
 
 def _hash(parent: int, content: str) -> int:
@@ -115,39 +160,72 @@ class _Tokens:
             elements[element] = _hash(elements[element.parent], f"\n{element.name}")
         return cls(elements, [(block, _hash(elements[block.element], block.text)) for block in page.blocks])
 
-    def rows(self, host: str) -> Iterator[tuple]:
-        """One row per distinct token. The page is named by its text, so that copies of it look alike."""
+    def skeleton(self) -> dict[Element, int]:
+        """The elements that have text in or below them."""
+        filled = {block.element for block, _ in self.blocks}
+        for element in reversed(self.elements):
+            if element in filled:
+                filled.add(element.parent)
+        return {element: token for element, token in self.elements.items() if element in filled}
+
+    def layout(self, host: str | None) -> int | None:
+        """A hash of the host and of the paths that have text; null without either."""
+        paths = sorted({self.elements[block.element] for block, _ in self.blocks})
+        return _hash(_ROOT, f"{host} {paths}") if host and paths else None
+
+    def row(self, host: str | None) -> tuple:
+        """The page is named by its text, so that copies of it look alike, and its title by all of its headings."""
+        if (layout := self.layout(host)) is None:
+            return None, None, None, None, []
         page = _hash(_ROOT, str([token for _, token in self.blocks]))
+        title = _hash(_ROOT, str([token for block, token in self.blocks if block.element.tag in HEADINGS]))
+        return host, layout, page, title, list(self._distinct())
+
+    def _distinct(self) -> Iterator[tuple]:
         times, prose = Counter(token for _, token in self.blocks), Counter()
         for position, (block, token) in enumerate(self.blocks):
             prose[block.element] += block.prose
             if count := times.pop(token, 0):
-                yield host, page, token, self.elements[block.element], True, count, position, count * block.prose
-        for position, (element, token) in enumerate(self.elements.items()):
-            yield host, page, token, self.elements.get(element.parent), False, element.count, position, prose[element]
+                yield token, self.elements[block.element], True, False, count, position, count * block.prose
+        for position, (element, token) in enumerate(self.skeleton().items()):
+            parent = self.elements.get(element.parent)
+            yield token, parent, False, element.tag in HEADINGS, element.count, position, prose[element]
 
 
-def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["html"]):
             pages = zip(batch["host"][part].to_pylist(), batch["html"][part].to_pylist())
-            if rows := [row for host, html in pages for row in _Tokens.of(html).rows(host)]:
-                yield pa.record_batch(list(zip(*rows)), _TOKEN_ROW)
+            if rows := [_Tokens.of(html).row(host) for host, html in pages]:
+                yield pa.record_batch(list(zip(*rows)), _PAGE_ROW)
 
 
-def _templates(frequent_tokens: pa.Array) -> pa.Array:
+def _layouts(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+    pages = zip(hosts.to_pylist(), htmls.to_pylist())
+    return pa.array([_Tokens.of(html).layout(host) for host, html in pages], pa.int64())
+
+
+def _templates(of_hosts: pa.Array, of_layouts: pa.Array) -> pa.Array:
     fields = [("token", pa.int64()), ("class_no", pa.int64()), ("prose", pa.float64())]
-    return pa.array([_nest_classes(tokens.as_py()) for tokens in frequent_tokens], pa.list_(pa.struct(fields)))
+    templates = [_template(of_host.as_py(), of_layout.as_py()) for of_host, of_layout in zip(of_hosts, of_layouts)]
+    return pa.array(templates, pa.list_(pa.struct(fields)))
+
+
+def _template(of_host: list[dict], of_layout: list[dict]) -> list[tuple]:
+    """Where headings tell articles apart, what comes with one title only is from versions of that article."""
+    if any(token["is_heading"] and token["titles"] >= MIN_DISTINCT_PAGES for token in of_host):
+        of_host, of_layout = ([token for token in tokens if token["titles"] > 1] for tokens in (of_host, of_layout))
+    return _nest_classes(of_host, 0) + _nest_classes(of_layout, len(of_host))
 
 
-def _nest_classes(tokens: list[dict]) -> list[tuple]:
+def _nest_classes(tokens: list[dict], first_class: int) -> list[tuple]:
     """Grow the template from the root. A text joins it only under an element of its own class.
 
     That is what tells a notice which comes with every article from a sentence that many articles happen to share.
     """
     class_numbers, children = {}, defaultdict(list)
     for token in tokens:
-        class_numbers.setdefault(token["vector"], len(class_numbers))
+        class_numbers.setdefault(token["vector"], first_class + len(class_numbers))
         children[token["parent"]].append(token)
 
     prose, pending = {}, [(root, frozenset()) for root in children[None]]

@@ -70,6 +70,44 @@ def test_the_template_tells_the_article_from_unmarked_furniture(spark, broadcast
     assert texts == {number: "\n".join(lines) for number, lines in articles.items()}
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_layout_gets_its_template_whatever_else_the_host_has(spark, broadcast_limit, limit):
+    broadcast_limit(limit)
+    crowds = {
+        "another-layout": [f"<div class=a1><h1>{text(300 + n, 5)}</h1>{text(600 + n, 30)}</div>" for n in range(200)],
+        "error-pages": ["<div class=a1>Not found</div><div class=e5>Try again</div>"] * 200,
+        "no-html": [None] * 200,
+    }
+    articles = {n: [text(100 + n, 5), text(200 + n, 120)] for n in range(12)}
+    minority = [unmarked_page(n, lines) for n, lines in articles.items()]
+    rows = [(n, f"//{host}", page) for host, crowd in crowds.items() for n, page in enumerate(minority + crowd)]
+    extracted = extract_main_text(small_table(spark, rows, PAGES))
+    texts = {(row.url[2:], row.page_id): row.text for row in extracted.collect()}
+    for host in crowds:
+        assert {n: texts[host, n].split("\n") for n in articles} == articles
+    assert [texts[host, 12] for host in crowds] == [f"{text(300, 5)}\n{text(600, 30)}", "Not found\nTry again", ""]
+
+
+def test_pages_with_elements_of_their_own_share_the_rest_of_the_template(spark):
+    articles = {n: [text(100 + n, 5), text(200 + n, 120), text(300 + n, 8)] for n in range(12)}
+    pages = [unmarked_page(n, [*lines[:2], f"<blockquote>{lines[2]}</blockquote>"]) for n, lines in articles.items()]
+    pages = [page.replace("<blockquote>", f"<blockquote class={'q' * (n + 1)}>") for n, page in enumerate(pages)]
+    pages += [f"<p>{text(600 + n, 30)}" for n in range(200)]
+    extracted = extract_main_text(small_table(spark, [(n, "//a", page) for n, page in enumerate(pages)], PAGES))
+    assert {row.page_id: row.text.split("\n") for row in extracted.collect() if row.page_id in articles} == articles
+
+
+def test_versions_of_an_article_with_a_layout_of_its_own_keep_their_text(spark):
+    articles = {n: [text(100 + n, 5), text(200 + n, 120)] for n in range(60)}
+    rows = [(n, "//a", unmarked_page(n, lines)) for n, lines in articles.items()]
+    lines = [text(400, 5), text(401, 120), text(402, 8)]
+    for number in range(60, 65):
+        articles[number] = lines
+        rows.append((number, "//a", unmarked_page(number, [*lines[:2], f"<blockquote>{lines[2]}</blockquote>"])))
+    extracted = extract_main_text(small_table(spark, rows, PAGES))
+    assert {row.page_id: row.text.split("\n") for row in extracted.collect()} == articles
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
