@@ -6,8 +6,9 @@
    a full window misses: an excerpt, a text that is shorter than the item, and a copy with one part reworded.
 2. The index is keyed on each of four 16-bit blocks. Two fingerprints at most ``radius`` apart differ by at most
    ``radius // 4`` bits in some block, so looking up those neighbours finds them all (Norouzi et al. 2012).
-3. A hit aligns the whole item with the document. It counts if their weighted Jaccard similarity on word shingles,
-   computed exactly, reaches the threshold.
+3. A hit aligns the whole item with a stretch of the document. It counts if the item's weighted Jaccard similarity on
+   word shingles, computed exactly, reaches the threshold with that stretch or with its best part. The words around an
+   excerpt therefore do not count against it.
 
 The benchmark goes to the tasks one block of bounded size at a time, and the corpus is read once per block.
 """
@@ -20,6 +21,7 @@ from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -261,21 +263,61 @@ def _verified(
     starts = np.maximum(aligned, words.offsets[docs])
     lengths = np.minimum(aligned + block.lengths[items], words.offsets[docs + 1]) - starts
     parts = stretches(block.lengths[items], _WORK_AT_ONCE)
-    similarity = np.concatenate([_similarity(block, items[at], hashes, starts[at], lengths[at]) for at in parts])
+    matches = [_best_matches(block, threshold, items[at], hashes, starts[at], lengths[at]) for at in parts]
+    starts, similarity = map(np.concatenate, zip(*matches))
     return [values[similarity >= threshold] for values in (docs, items, starts, similarity)]
 
 
-def _similarity(
-    block: _Block, items: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """For each item and stretch of words, the weight of the shingles that both have over that which either has."""
-    n_theirs, n_ours = block.lengths[items] - (SHINGLE_WORDS - 1), lengths - (SHINGLE_WORDS - 1)
-    theirs = block.shingles[ranges(block.offsets[items], n_theirs)]
-    ours = rolling_hashes(hashes[ranges(starts, lengths)], SHINGLE_WORDS)[ranges(offsets_of(lengths)[:-1], n_ours)]
-    shingles, pairs = np.concatenate([theirs, ours]), np.concatenate([rows_of(n_theirs), rows_of(n_ours)])
-
-    codes, examples = distinct(combine(shingles, pairs))
-    counts = [np.bincount(side, minlength=len(examples)) for side in np.split(codes, [len(theirs)])]
-    weights = block.weights(shingles[examples])
-    both = np.bincount(pairs[examples], weights * np.minimum(*counts), len(items))
-    return both / np.bincount(pairs[examples], weights * np.maximum(*counts), len(items))
+def _best_matches(
+    block: _Block, threshold: float, items: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the similarity of each stretch, or of its best part if that is more like the item."""
+    whole = _Comparison(block, items, hashes, starts, lengths)
+    starts, similarity = starts.copy(), whole.similarity.copy()
+    # No part can be more similar than the share of the item that the whole stretch contains.
+    at = np.flatnonzero((whole.contained >= threshold) & (whole.contained > similarity))
+    if len(at):
+        skipped, kept = whole.best_parts(threshold)
+        of_part = _Comparison(block, items[at], hashes, starts[at] + skipped[at], kept[at]).similarity
+        starts[at] += np.where(of_part > similarity[at], skipped[at], 0)
+        similarity[at] = np.maximum(of_part, similarity[at])
+    return starts, similarity
+
+
+class _Comparison:
+    """The shingles of items, each against those of a stretch of words.
+
+    ``similarity`` is the weight of those that both have over that which either has, ``contained`` over the item's.
+    """
+
+    def __init__(
+        self, block: _Block, items: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
+        n_theirs, n_ours = block.lengths[items] - (SHINGLE_WORDS - 1), lengths - (SHINGLE_WORDS - 1)
+        theirs = block.shingles[ranges(block.offsets[items], n_theirs)]
+        ours = rolling_hashes(hashes[ranges(starts, lengths)], SHINGLE_WORDS)[ranges(offsets_of(lengths)[:-1], n_ours)]
+        shingles, pairs = np.concatenate([theirs, ours]), np.concatenate([rows_of(n_theirs), rows_of(n_ours)])
+
+        codes, examples = distinct(combine(shingles, pairs))
+        counts = [np.bincount(side, minlength=len(examples)) for side in np.split(codes, [len(theirs)])]
+        weights = block.weights(shingles[examples])
+        both = np.bincount(pairs[examples], weights * np.minimum(*counts), len(items))
+        self.similarity = both / np.bincount(pairs[examples], weights * np.maximum(*counts), len(items))
+        self.contained = both / np.bincount(pairs[examples], weights * counts[0], len(items))
+        self._codes, self._lengths, self._in_item, self._weights = codes[len(theirs) :], n_ours, counts[0], weights
+
+    def best_parts(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, how many words come before the part that clears the threshold by most, and its length.
+
+        A part reaches the threshold if its shared weight, less ``threshold`` times its other weight, is ``threshold``
+        times the item's. The best part is thus the run with the greatest such sum. A shingle is shared the first so
+        many times that the item has it.
+        """
+        pairs = rows_of(self._lengths)
+        shared = pd.Series(self._codes).groupby(self._codes).cumcount().to_numpy() < self._in_item[self._codes]
+        gains = pd.Series(self._weights[self._codes] * np.where(shared, 1, -threshold))
+        through = gains.groupby(pairs).cumsum()
+        before = through - gains
+        last = (through - before.groupby(pairs).cummin()).groupby(pairs).idxmax().to_numpy()
+        first = before.where(before.index <= last[pairs], np.inf).groupby(pairs).idxmin().to_numpy()
+        return first - offsets_of(self._lengths)[:-1], last - first + SHINGLE_WORDS

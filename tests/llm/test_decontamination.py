@@ -1,6 +1,7 @@
 """Benchmark items are found verbatim or lightly changed, and clean texts are left alone."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -66,24 +67,48 @@ def test_no_single_edit_and_no_cut_hides_an_item(docs_of, benchmark_of):
     assert [[leak.item_id for leak in row.leaks] for row in checked] == [[doc_id] for doc_id, _ in rows]
 
 
+def test_an_excerpt_counts_the_same_inside_a_text_as_alone(docs_of, benchmark_of):
+    sizes, rows, expected = {38: (19, 20, 25), 59: (30, 31, 39), 300: (150, 151, 200)}, [], {}
+    for length, taken in ((length, taken) for length in sizes for taken in sizes[length]):
+        item, similarity = prose(length, length), (taken - 2) / (length - 2)
+        for start in (0, 7, length - taken):
+            excerpt = item[start : start + taken]
+            for before, after in (([], []), (prose(1, 200), prose(2, 200)), (prose(1, 3), excerpt)):
+                expected[len(rows)] = [(length, len(before), pytest.approx(similarity))] if similarity >= 0.5 else []
+                rows.append((len(rows), " ".join(before + excerpt + after)))
+    checked = find_leaks(docs_of(rows), benchmark_of((length, text(length, length)) for length in sizes))
+    assert {row.doc_id: row.leaks for row in checked.collect()} == expected
+
+
+def test_neither_an_edit_nor_a_stray_phrase_hides_an_embedded_excerpt(docs_of, benchmark_of):
+    item = prose(3, 62)
+    excerpts = [item[:20] + ["changed"] + item[21:40], item[:34] + prose(4, 20) + item[-3:]]
+    docs = docs_of(enumerate(" ".join(prose(1, 80) + words + prose(2, 80)) for words in excerpts))
+    checked = find_leaks(docs, benchmark_of([(1, " ".join(item))]))
+    expected = {0: [(1, 80, pytest.approx(35 / 63))], 1: [(1, 80, pytest.approx(32 / 60))]}
+    assert {row.doc_id: row.leaks for row in checked.collect()} == expected
+
+
 def test_recall_on_reworded_items_against_comparing_every_window(docs_of, benchmark_of):
     def similarity(item, words):
         ours, theirs = (set(zip(side, side[1:], side[2:])) for side in (item, words))
         return len(ours & theirs) / len(ours | theirs)
 
     generator, items = random.Random(0), {item_id: prose(item_id, 20 + item_id % 40) for item_id in range(300)}
-    rows, expected = [], set()
+    rows, whole, best = [], {}, {}
     for item_id, item in items.items():
         changed = generator.sample(range(len(item)), 3)
         reworded = [f"other{place}" if place in changed else word for place, word in enumerate(item)]
         words = prose(1000 + item_id, 60) + reworded + prose(2000 + item_id, 60)
         rows.append((item_id, " ".join(words)))
-        if any(similarity(item, words[start : start + len(item)]) >= 0.5 for start in range(len(words))):
-            expected.add(item_id)
+        whole[item_id] = max(similarity(item, words[start : start + len(item)]) for start in range(len(words)))
+        best[item_id] = max(similarity(item, reworded[slice(*ends)]) for ends in combinations(range(len(item) + 1), 2))
     checked = find_leaks(docs_of(rows), benchmark_of((item_id, " ".join(item)) for item_id, item in items.items()))
-    found = {row.doc_id for row in checked.where("contaminated").collect()}
-    assert found <= expected
-    assert len(found) >= 0.95 * len(expected) > 200
+    found = {row.doc_id: row.leaks[0].similarity for row in checked.where("contaminated").collect()}
+    assert all(0.5 <= value <= best[item_id] for item_id, value in found.items())
+    for similarities in (whole, best):
+        expected = {item_id for item_id, value in similarities.items() if value >= 0.5}
+        assert len(found.keys() & expected) >= 0.95 * len(expected) > 200
 
 
 @pytest.mark.parametrize("block_bytes", [15_000, 10**6])
