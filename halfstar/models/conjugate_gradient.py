@@ -1,19 +1,39 @@
-"""Conjugate gradients on a sparse matrix and vectors that are tables, for problems with billions of unknowns.
+"""Conjugate gradients on a sparse matrix and vectors that are tables, for problems that no one machine holds.
 
 This is the variant of Chronopoulos and Gear (J. Comput. Appl. Math. 1989) with a diagonal preconditioner. An iteration
 takes one product with the matrix and one aggregate, and only three numbers leave the cluster.
+
+The unknowns are numbered without gaps within blocks, and the matrix is cut into tiles by the blocks that it connects.
+A task multiplies one tile by its few blocks of the vector, so a product shuffles nothing per entry of the matrix. A
+vector is a table with an array for each short segment of a block.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.moments import sum_or_zero
-from halfstar.operators.joins import repeated_lookup
+from halfstar.models import conjugate_gradient_task
+from halfstar.models.conjugate_gradient_task import PLACE_BITS, SEGMENT_BITS, multiply, pack
+from halfstar.operators.joins import bounded_lookup
+from halfstar.operators.reshape import union_all
+from halfstar.session import cached, short_lived_shuffles, small_table
 from halfstar.sources.scratch import IterationState
 
+cloudpickle.register_pickle_by_value(conjugate_gradient_task)
+
+# The upper bounds set a task's memory. Within them blocks are large, as fewer tiles need fewer copies of a vector.
+MIN_BLOCK_UNKNOWNS = 1 << 14
+MAX_BLOCK_UNKNOWNS = 1 << 22
+TERMS_PER_TASK = 1 << 25
+
+_FAMILY_SHIFT = 56
+
 
 @dataclass(frozen=True)
 class Estimate:
@@ -30,67 +50,124 @@ class Estimate:
     deviation: float
 
 
-def solve(unknowns: DataFrame, links: DataFrame, is_good_enough: Callable[[Estimate], bool]) -> Estimate:
+def numbered(table: DataFrame, key: str, family: int) -> DataFrame:
+    """Store a table that has one row per ``key`` with the ``id`` of an unknown. Each table needs its own ``family``."""
+    versions = IterationState()
+    stored = versions.replace(table)
+    size, side = stored.count(), math.sqrt(table.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(max(size / MAX_BLOCK_UNKNOWNS, min(side, size / MIN_BLOCK_UNKNOWNS), 1))
+    ids = F.monotonically_increasing_id() + (family << _FAMILY_SHIFT)
+    return versions.replace(stored.repartition(n_blocks, key).withColumn("id", ids))
+
+
+def solve(
+    unknowns: DataFrame, terms: Sequence[tuple[DataFrame, float]], is_good_enough: Callable[[Estimate], bool]
+) -> Estimate:
     """Improve an estimate, starting from zero, until it ``is_good_enough`` or exact.
 
     The matrix is partitioned once and stays in place; only vectors move. Every iteration is written to scratch space,
-    so plans stay short and a lost executor costs no more than one iteration.
+    so plans stay short and a lost executor costs no more than one iteration and its tiles.
 
     Args:
-        unknowns: One row per unknown: its ``id``, its ``diagonal`` entry of the symmetric, positive definite ``A`` and
-            its entry ``target`` of ``b``.
-        links: The other entries on one side of the diagonal: the ids ``first`` and ``second`` and a ``weight``.
+        unknowns: One row per :func:`numbered` unknown: its ``id``, its ``diagonal`` entry of the symmetric, positive
+            definite ``A`` and its entry ``target`` of ``b``.
+        terms: The rest of ``A``, as tables of ids, each with a weight. A row adds that to the entry of any two of its
+            ids, which must differ. A null names no unknown.
     """
-    directions = [
-        F.struct(F.col(source).alias("source"), F.col(target).alias("id"))
-        for source, target in (("first", "second"), ("second", "first"))
-    ]
-    matrix = links.select(F.inline(F.array(*directions)), "weight")
-    with repeated_lookup(matrix, "source", like=unknowns.select("id", "target")) as with_values:
-
-        def multiply(vector: DataFrame) -> DataFrame:
-            terms = with_values(vector.withColumnRenamed("id", "source"))
-            return terms.groupBy("id").agg(F.sum(F.col("weight") * F.col("value")).alias("from_others"))
-
-        for estimate in _estimates(unknowns, multiply):
+    members = F.sort_array(F.collect_list(F.struct("id", "diagonal", "target"))).alias("members")
+    segments = unknowns.groupBy(F.shiftright("id", SEGMENT_BITS).alias("segment")).agg(members)
+    with _tiled_product(terms) as product, short_lived_shuffles(unknowns.sparkSession):
+        for estimate in _estimates(segments.select("segment", "members.diagonal", "members.target"), product):
             if is_good_enough(estimate):
                 break
     return estimate
 
 
+@contextmanager
+def _tiled_product(terms: Sequence[tuple[DataFrame, float]]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that multiplies the ``values`` of a vector by the matrix without its diagonal."""
+    packed = union_all(
+        ids.mapInArrow(pack, "blocks array<bigint>, places binary, n bigint").withColumn("weight", F.lit(float(weight)))
+        for ids, weight in terms
+    ).withColumn("origin", F.spark_partition_id())
+    spark = packed.sparkSession
+
+    with ExitStack() as stack:
+        with cached(packed, StorageLevel.DISK_ONLY):
+            shares, n_tasks = [], 0
+            for blocks, n in sorted(packed.groupBy("blocks").agg(F.sum("n")).collect()):
+                shares.append((blocks, n_tasks, math.ceil(n / TERMS_PER_TASK)))
+                n_tasks += shares[-1][-1]
+            # Spark would shuffle a lone partition again for every product.
+            n_tasks = max(n_tasks, 2)
+            tiles = small_table(spark, shares, "blocks array<bigint>, first int, tasks int")
+            task = (F.col("first") + F.pmod(F.hash("origin"), "tasks")).alias("task")
+            placed = bounded_lookup(packed, "blocks", tiles).select(task, "blocks", "places", "weight")
+            matrix = placed.repartitionById(n_tasks, "task").sortWithinPartitions("task")
+            stack.enter_context(cached(matrix, StorageLevel.DISK_ONLY)).count()
+        receivers = F.explode(F.sequence("first", F.col("first") + F.col("tasks") - 1))
+        routes = tiles.withColumn("to", receivers).select(F.explode(F.array_distinct("blocks")).alias("block"), "to")
+
+        def product(vector: DataFrame) -> DataFrame:
+            in_blocks = vector.withColumn("block", F.shiftright("segment", PLACE_BITS - SEGMENT_BITS))
+            sent = in_blocks.join(F.broadcast(routes), "block").repartitionById(n_tasks, "to")
+            met = matrix.groupBy("task").cogroup(sent.groupBy("to"))
+            parts = met.applyInArrow(multiply, "segment bigint, from_others array<double>")
+            gathered = parts.groupBy("segment").agg(F.collect_list("from_others").alias("parts"))
+            total = F.aggregate("parts", _zeros_like(F.col("parts")[0]), lambda so_far, part: _plus(so_far, 1.0, part))
+            return gathered.select("segment", total.alias("from_others"))
+
+        yield product
+
+
 def _estimates(unknowns: DataFrame, multiply_off_diagonal: Callable[[DataFrame], DataFrame]) -> Iterator[Estimate]:
-    zeros = dict.fromkeys(("solution", "direction", "direction_product"), F.lit(0.0))
-    state = unknowns.select("id", "diagonal", F.col("target").alias("residual")).withColumns(zeros)
-    correction = F.col("residual") / F.col("diagonal")
-    product = F.col("residual") + F.coalesce("from_others", F.lit(0.0))
+    versions, zeros = IterationState(), _zeros_like("diagonal")
+    state = versions.replace(unknowns.withColumnRenamed("target", "residual"))
+    state = state.withColumns(dict.fromkeys(("solution", "direction", "direction_product"), zeros))
+    correction = F.zip_with("residual", "diagonal", lambda residual, diagonal: residual / diagonal)
+    product = _plus("residual", 1.0, F.coalesce("from_others", zeros))
     measures = [
-        sum_or_zero(correction * F.col("residual")),
-        sum_or_zero(correction * product),
-        F.max(F.abs(correction)),
+        sum_or_zero(_dot(correction, "residual")),
+        sum_or_zero(_dot(correction, product)),
+        F.max(F.greatest(F.array_max(correction), -F.array_min(correction))),
     ]
+    unknown = (F.shiftleft("segment", SEGMENT_BITS) + F.col("place")).alias("id")
     gain, previous_size, previous_step = 0.0, float("inf"), 1.0
-    versions = IterationState()
 
     while True:
-        from_others = multiply_off_diagonal(state.select("id", correction.alias("value")))
-        # The sums are partitioned by id already, so a merge join adds no stage after them, as a broadcast would.
-        state = versions.replace(state.join(from_others.hint("merge"), "id", "left"))
+        from_others = multiply_off_diagonal(state.select("segment", correction.alias("values")))
+        # The sums are partitioned by segment already, so a merge join adds no stage after them, as a broadcast would.
+        state = versions.replace(state.join(from_others.hint("merge"), "segment", "left"))
         size, curvature, deviation = state.agg(*measures).first()
-        yield Estimate(state.select("id", F.col("solution").alias("value")), gain, deviation or 0.0)
+        solution = state.select("segment", F.posexplode("solution").alias("place", "value")).select(unknown, "value")
+        yield Estimate(solution, gain, deviation or 0.0)
 
         momentum = size / previous_size
         curvature -= momentum * size / previous_step
         if size <= 0 or curvature <= 0:
             return
         step = size / curvature
-        direction = correction + momentum * F.col("direction")
-        direction_product = product + momentum * F.col("direction_product")
-        state = state.select(
-            "id",
+        direction = _plus(correction, momentum, "direction")
+        direction_product = _plus(product, momentum, "direction_product")
+        state = state.withColumns({"direction": direction, "direction_product": direction_product}).select(
+            "segment",
             "diagonal",
-            (F.col("residual") - step * direction_product).alias("residual"),
-            (F.col("solution") + step * direction).alias("solution"),
-            direction.alias("direction"),
-            direction_product.alias("direction_product"),
+            _plus("residual", -step, "direction_product").alias("residual"),
+            _plus("solution", step, "direction").alias("solution"),
+            "direction",
+            "direction_product",
         )
         gain, previous_size, previous_step = gain + step * size, size, step
+
+
+def _zeros_like(vector: Column | str) -> Column:
+    return F.array_repeat(F.lit(0.0), F.size(vector))
+
+
+def _plus(vector: Column | str, times: float, other: Column | str) -> Column:
+    return F.zip_with(vector, other, lambda ours, theirs: ours + times * theirs)
+
+
+def _dot(vector: Column | str, other: Column | str) -> Column:
+    products = F.zip_with(vector, other, lambda ours, theirs: ours * theirs)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, entry: so_far + entry)

@@ -13,13 +13,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.moments import mean, sum_or_zero, summed
+from halfstar.functions.times import utc_year
 from halfstar.models import conjugate_gradient
 from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel
 from halfstar.models.effects import (
@@ -27,13 +28,16 @@ from halfstar.models.effects import (
     GENRES,
     MOVIE,
     RELEASE_YEAR,
+    TWO_FACTORS,
     USER,
     attach_effects,
     effect_column,
     effect_sum,
     lookup_factor,
+    needs_catalog,
 )
 from halfstar.operators.features import age
+from halfstar.operators.joins import tile_columns
 from halfstar.operators.reshape import union_all
 from halfstar.operators.summaries import as_moments, per_movie, roll_up
 from halfstar.session import concurrently, small_table
@@ -102,7 +106,7 @@ def fit_jointly(
         return settled(history)
 
     unknowns = union_all(_unknowns(factor, table, mu, penalty) for factor, table in levels.items())
-    solution = conjugate_gradient.solve(unknowns, materialize(_links(moments, levels, penalty)), record).solution
+    solution = conjugate_gradient.solve(unknowns, _terms(moments, levels, penalty), record).solution
     progress = small_table(ratings.sparkSession, history, "iteration int, loss double, deviation double")
     return JointFit(AdditiveModel(mu, penalty, _effects(levels, solution)), progress)
 
@@ -113,15 +117,14 @@ def excess_loss_bound(model: AdditiveModel, ratings: DataFrame, movies: DataFram
     The loss curves by at least the penalty in every direction. So the excess is at most the squared residual of the
     ridge equations over the penalty, which one pass over the ratings gives.
     """
-    error = (F.col("rating") - model.mu_column() - effect_sum(model.factors)).alias("error")
-    levels = [
-        F.struct(F.col(factor).cast("string").alias("value"), F.col(effect_column(factor)).alias("effect"))
-        for factor in model.factors
-    ]
-    terms = model.explain(ratings, movies).select(error, F.posexplode(F.array(*levels)).alias("factor_no", "level"))
-    residual = F.sum("error") - model.penalty * F.col("level.effect")
-    equations = terms.groupBy("factor_no", "level").agg(residual.alias("residual"))
-    return equations.agg(sum_or_zero(F.col("residual") ** 2)).first()[0] / model.penalty
+    catalog = movies if needs_catalog(model.factors, ratings) else None
+    explained = attach_effects(ratings.withColumn("rating_year", utc_year("ts")), model.effects, model.effects, catalog)
+    errors = explained.withColumn("error", F.col("rating") - model.mu_column() - effect_sum(model.factors))
+    levels = [[factor, effect_column(factor)] for factor in model.factors]
+    equations = errors.groupingSets(levels, *chain(*levels)).agg(*summed("error"))
+    residual = F.col("error") - model.penalty * effect_sum(model.factors, unseen=0.0)
+    is_fitted = F.coalesce(*map(effect_column, model.factors)).isNotNull()
+    return equations.where(is_fitted).agg(sum_or_zero(residual**2)).first()[0] / model.penalty
 
 
 def _levels(moments: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
@@ -134,8 +137,8 @@ def _levels(moments: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame
         tables |= {MOVIE: rated, GENRES: genres, AGE: roll_up(yearly, AGE), RELEASE_YEAR: years}
 
     numbered = [
-        partial(materialize, table.withColumn("id", F.monotonically_increasing_id() * len(tables) + number))
-        for number, table in enumerate(tables.values())
+        partial(conjugate_gradient.numbered, table, factor, family)
+        for family, (factor, table) in enumerate(tables.items())
     ]
     return dict(zip(tables, concurrently(moments.sparkSession, *numbered)))
 
@@ -149,29 +152,25 @@ def _unknowns(factor: str, levels: DataFrame, mu: float | None, penalty: float)
     return levels.select("id", diagonal.alias("diagonal"), target.alias("target"))
 
 
-def _links(moments: DataFrame, levels: Mapping[str, DataFrame], penalty: float) -> DataFrame:
-    """The rest of the normal equations: the weight of the ratings and prior rows that name both of two unknowns."""
+def _terms(moments: DataFrame, levels: Mapping[str, DataFrame], penalty: float) -> list[tuple[DataFrame, float]]:
+    """The rest of the normal equations: the unknowns that each rating and each prior row names, and their weight."""
 
     def with_id(rows: DataFrame, factor: str, *kept: str) -> DataFrame:
         ids = levels[factor].select(factor, F.col("id").alias(f"id_of_{factor}"), *kept)
         return lookup_factor(rows, factor, ids, counts=levels[factor])
 
-    def pairs(rows: DataFrame, factors: Sequence[str], weight: Column) -> DataFrame:
-        ids = [F.col(f"id_of_{factor}") for factor in factors]
-        each_pair = [F.struct(first.alias("first"), second.alias("second")) for first, second in combinations(ids, 2)]
-        return rows.select(F.inline(F.array(*each_pair)), weight.alias("weight"))
-
-    ratings = moments.select(USER, MOVIE, "rating_year")
-    if AGE in levels:
-        dated = with_id(ratings, MOVIE, RELEASE_YEAR).withColumn(AGE, age(F.col("rating_year")))
-        priors = levels[MOVIE].select(F.col("id").alias(f"id_of_{MOVIE}"), *_MOVIE_TRAITS)
-        terms = [
-            pairs(with_id(with_id(dated, AGE), USER), [MOVIE, USER, AGE], F.lit(1.0)),
-            pairs(with_id(with_id(priors, GENRES), RELEASE_YEAR), [MOVIE, *_MOVIE_TRAITS], F.lit(float(penalty))),
-        ]
-    else:
-        terms = [pairs(with_id(with_id(ratings, MOVIE), USER), [MOVIE, USER], F.lit(1.0))]
-    return union_all(terms).groupBy("first", "second").agg(*summed("weight"))
+    def ids_of(rows: DataFrame, *factors: str) -> DataFrame:
+        return rows.select(*(f"id_of_{factor}" for factor in factors))
+
+    ratings = moments.select(USER, MOVIE, "rating_year", *tile_columns(moments))
+    if AGE not in levels:
+        return [(ids_of(with_id(with_id(ratings, MOVIE), USER), MOVIE, USER), 1.0)]
+    dated = with_id(ratings, MOVIE, RELEASE_YEAR).withColumn(AGE, age(F.col("rating_year")))
+    priors = levels[MOVIE].select(F.col("id").alias(f"id_of_{MOVIE}"), *_MOVIE_TRAITS)
+    return [
+        (ids_of(with_id(with_id(dated, AGE), USER), MOVIE, USER, AGE), 1.0),
+        (ids_of(with_id(with_id(priors, GENRES), RELEASE_YEAR), MOVIE, *_MOVIE_TRAITS), penalty),
+    ]
 
 
 def _effects(levels: Mapping[str, DataFrame], solution: DataFrame) -> dict[str, DataFrame]:
