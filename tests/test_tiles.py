@@ -58,3 +58,12 @@ def test_many_copies_of_one_pair_are_salted_instead_of_tiled(ratings, no_broadca
     copies = ratings.withColumns(dict.fromkeys(TWO_FACTORS, F.lit(1)))
     with joins.tiled(ratings.union(copies).union(copies).union(copies), TWO_FACTORS) as arranged:
         assert joins.TILE not in arranged.columns
+
+
+def test_a_five_factor_joint_fit_shuffles_the_ratings_once(ratings, movies, output, moves_per_rating):
+    folders = map(output.child, "ab")
+
+    def job():
+        return training.train_jointly(ratings, joint.effects_settled(0.1), next(folders), movies).effect_table()
+
+    assert moves_per_rating(job, ONLY_GENRES) < 2
