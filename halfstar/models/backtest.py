@@ -4,7 +4,8 @@ A random split lets a model see the future. This shows the error that a site wou
 
 All the yearly models are fitted together, in the three passes that a single one takes. Rows carry what each model has
 yet to explain in one column per model, and an effect table has an array with one entry per model. Valid times span 69
-years, which bounds both.
+years, which bounds both. The last pass merges the ratings into a cell per year and combination of catalog factors, and
+keeps the mean and variance of their errors, so that scoring needs no further pass.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,6 @@ from halfstar.models.additive import DEFAULT_PENALTY
 from halfstar.models.effects import (
     AGE,
     CATALOG_FACTORS,
-    FIVE_FACTORS,
     MOVIE,
     TWO_FACTORS,
     USER,
@@ -28,7 +28,7 @@ from halfstar.models.effects import (
     lookup_factor,
 )
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import bounded_lookup, lookup
+from halfstar.operators.joins import lookup, tiled
 from halfstar.operators.summaries import as_moments, roll_up
 from halfstar.session import small_table
 from halfstar.sources.scratch import materialize
@@ -51,32 +51,28 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEF
         return small_table(ratings.sparkSession, [], _SCORES)
     years, counts = [year[_YEAR] for year in yearly[1:]], list(accumulate(year.n for year in yearly[:-1]))
     means = [total / n for total, n in zip(accumulate(year.total for year in yearly), counts)]
-    effects = _YearlyModels(years, means, penalty).fit(rows.select(*TWO_FACTORS, _YEAR, "n", "total"), movies)
-
-    schema = f"model_no int, {_YEAR} int, n_fitted bigint, mu double"
-    models = small_table(ratings.sparkSession, zip(range(len(years)), years, counts, means), schema)
-    scored = bounded_lookup(rows.select(*TWO_FACTORS, _YEAR, "rating"), _YEAR, models, how="inner")
-    for factor in (MOVIE, *CATALOG_FACTORS, USER):
-        table = effects[factor]
-        if factor == MOVIE:
-            scored = lookup(scored, MOVIE, table.drop("n"), movie_features(movies).drop("title"), counts=table)
-            scored = scored.withColumn(AGE, age(F.col(_YEAR)))
-        else:
-            scored = lookup_factor(scored, factor, table.drop("n"), table)
-        scored = scored.withColumn(effect_column(factor), F.col("effects")[F.col("model_no")]).drop("effects")
-
-    deviation = F.col("rating") - F.col("mu")
-    error = deviation - effect_sum(FIVE_FACTORS, unseen=0.0)
-    known_error = F.when(effect_sum(TWO_FACTORS).isNotNull(), error)
-    return scored.groupBy(_YEAR, "n_fitted").agg(
-        F.count("*").alias("n_rows"),
-        F.sqrt(F.avg(error**2)).alias("rmse"),
-        F.sqrt(F.avg(deviation**2)).alias("rmse_mean"),
-        F.count(known_error).alias("n_known"),
-        F.sqrt(F.avg(known_error**2)).alias("rmse_known"),
+    models = _YearlyModels(years, means, penalty)
+    with tiled(rows.select(*TWO_FACTORS, _YEAR, "rating"), TWO_FACTORS, width=len(years)) as arranged:
+        cells = models.cells(arranged, movies)
+    scored = models.with_catalog_effects(cells).where(F.col(_YEAR) >= years[0])
+
+    def rmse(errors: Column) -> Column:
+        bias = errors["mean"] - effect_sum(CATALOG_FACTORS, unseen=0.0)
+        return F.sqrt(F.try_divide(F.sum(errors["n"] * (errors["variance"] + bias**2)), F.sum(errors["n"])))
+
+    return scored.groupBy(_YEAR, models.own(F.lit(counts)).cast("bigint").alias("n_fitted")).agg(
+        F.sum("n").alias("n_rows"),
+        rmse(F.col("errors")).alias("rmse"),
+        F.sqrt(F.sum("squared_deviation") / F.sum("n")).alias("rmse_mean"),
+        F.sum("known_errors.n").alias("n_known"),
+        rmse(F.col("known_errors")).alias("rmse_known"),
     )
 
 
+def _spread(error: Column) -> Column:
+    return F.struct(F.count(error).alias("n"), F.avg(error).alias("mean"), F.var_pop(error).alias("variance"))
+
+
 @dataclass(frozen=True)
 class _YearlyModels:
     """A model for each of the ``years``, fitted on all earlier ones around its entry of ``means``."""
@@ -90,38 +86,50 @@ class _YearlyModels:
         """The columns with the sum that each model has yet to explain."""
         return [f"left_{year}" for year in self.years]
 
-    def fit(self, rows: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
-        """Per factor, each value with its ratings ``n`` and its ``effects``, null in the models that never saw it."""
-        centred = {left: F.col("total") - F.col("n") * mean for left, mean in zip(self.lefts, self.means)}
-        effects = {MOVIE: self._effects(rows.withColumns(centred), MOVIE)}
-        without_movies = self._subtract(self._with_effects(rows, MOVIE, effects).withColumns(centred))
-        effects[USER] = self._effects(without_movies, USER)
-
-        # A movie has at most one row per year here, so none is hot.
-        by_movie = self._merged(self._subtract(self._with_effects(rows, USER, effects).withColumns(centred)), MOVIE)
-        by_movie = self._subtract(by_movie.join(effects[MOVIE].drop("n"), MOVIE))
-        featured = by_movie.join(movie_features(movies), MOVIE, "left").withColumn(AGE, age(F.col(_YEAR)))
-        cells = materialize(self._merged(featured, *CATALOG_FACTORS))
+    def own(self, per_model: Column) -> Column:
+        """The array's entry for the model that scores the row's year; null in the first year."""
+        return F.get(per_model, F.array_position(F.lit(self.years), F.col(_YEAR)).cast("int") - 1)
+
+    def cells(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        """Fit movies and users. Per year and catalog values, give what they leave to fit and their errors."""
+        centred = {
+            left: F.when(F.col(_YEAR) < year, F.col("rating") - mean)
+            for left, year, mean in zip(self.lefts, self.years, self.means)
+        }
+        centred["n"] = F.lit(1).cast("bigint")
+        by_movie = self._effects(ratings.withColumns(centred), MOVIE)
+        with_movies = lookup(ratings, MOVIE, by_movie.drop("n"), counts=by_movie)
+        by_user = self._effects(self._subtract(with_movies.withColumns(centred), MOVIE), USER)
+
+        rows = lookup(ratings, USER, by_user.drop("n"), counts=by_user)
+        rows = lookup(rows, MOVIE, by_movie.drop("n"), movie_features(movies).drop("title"), counts=by_movie)
+        rows = self._subtract(self._subtract(rows.withColumns(centred), MOVIE), USER).withColumn(AGE, age(F.col(_YEAR)))
+        deviation = F.col("rating") - self.own(F.lit(self.means))
+        errors = [
+            F.sum(deviation**2).alias("squared_deviation"),
+            _spread(deviation - effect_sum(TWO_FACTORS, unseen=0.0)).alias("errors"),
+            _spread(deviation - effect_sum(TWO_FACTORS)).alias("known_errors"),
+        ]
+        return materialize(rows.groupBy(*CATALOG_FACTORS, _YEAR).agg(*summed("n", *self.lefts), *errors))
+
+    def with_catalog_effects(self, cells: DataFrame) -> DataFrame:
+        """Fit the catalog factors, and add to each cell their effects in the model that scores it."""
         for factor in CATALOG_FACTORS:
-            effects[factor] = self._effects(cells, factor)
-            cells = self._subtract(self._with_effects(cells, factor, effects))
-        return effects
+            table = self._effects(cells, factor)
+            cells = self._subtract(lookup_factor(cells, factor, table.drop("n"), table), factor)
+        return cells
 
     def _effects(self, groups: DataFrame, factor: str) -> DataFrame:
+        """Each value with its ratings ``n`` and an array of its effects, null in the models that never saw it."""
+
         def shrunk(left: str, year: int) -> Column:
-            total, n = (F.sum(F.when(F.col(_YEAR) < year, F.col(column))) for column in (left, "n"))
-            return total / (n + self.penalty)
+            return F.sum(left) / (F.sum(F.when(F.col(_YEAR) < year, F.col("n"))) + self.penalty)
 
-        effects = F.array(*map(shrunk, self.lefts, self.years)).alias("effects")
+        effects = F.array(*map(shrunk, self.lefts, self.years)).alias(f"{factor}_effects")
         return materialize(groups.groupBy(factor).agg(*summed("n"), effects))
 
-    def _merged(self, groups: DataFrame, *keys: str) -> DataFrame:
-        return groups.groupBy(*keys, _YEAR).agg(*summed("n", *self.lefts))
-
-    def _subtract(self, groups: DataFrame) -> DataFrame:
-        remaining = {left: F.col(left) - F.col("n") * F.col("effects")[index] for index, left in enumerate(self.lefts)}
-        return groups.withColumns(remaining).drop("effects")
-
-    @staticmethod
-    def _with_effects(groups: DataFrame, factor: str, effects: dict[str, DataFrame]) -> DataFrame:
-        return lookup_factor(groups, factor, effects[factor].drop("n"), effects[factor])
+    def _subtract(self, groups: DataFrame, factor: str) -> DataFrame:
+        """Take a factor's attached effects out of what is left, and keep that of the model which scores the row."""
+        effects = F.col(f"{factor}_effects")
+        remaining = {left: F.col(left) - F.col("n") * effects[index] for index, left in enumerate(self.lefts)}
+        return groups.withColumns({**remaining, effect_column(factor): self.own(effects)}).drop(effects)

@@ -67,3 +67,7 @@ def test_a_five_factor_joint_fit_shuffles_the_ratings_once(ratings, movies, outp
         return training.train_jointly(ratings, joint.effects_settled(0.1), next(folders), movies).effect_table()
 
     assert moves_per_rating(job, ONLY_GENRES) < 2
+
+
+def test_a_backtest_shuffles_the_ratings_once(ratings, movies, moves_per_rating):
+    assert moves_per_rating(lambda: backtest.backtest_by_year(ratings, movies)) < 1.5
