@@ -8,6 +8,7 @@ The penalty pulls effects that rest on few ratings toward zero. Predictions are
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,13 +23,14 @@ from halfstar.models.effects import (
     FIVE_FACTORS,
     MOVIE,
     TWO_FACTORS,
+    USER,
     attach_effects,
     effect_column,
     effect_sum,
     needs_catalog,
     residual_totals,
 )
-from halfstar.operators.joins import fits_broadcast, hot_keys_by_column, narrowed
+from halfstar.operators.joins import fits_broadcast, hot_keys_by_column, narrowed, tile_columns, tiled
 from halfstar.operators.reshape import stack
 from halfstar.session import concurrently, pinned
 from halfstar.sources.output import OutputFolder
@@ -117,7 +119,8 @@ def fit_additive(
     """Fit the model on valid ratings.
 
     Five factors take three passes over the ratings, not five: once only catalog factors are left, the ratings are
-    merged into one cell per combination of their values, and the remaining stages run on those.
+    merged into one cell per combination of their values, and the remaining stages run on those. If the effects are too
+    large to broadcast, the passes share one shuffle of the ratings.
 
     Args:
         factors: Any of ``FIVE_FACTORS``, in any order. The order changes the result.
@@ -129,9 +132,20 @@ def fit_additive(
     catalog = _required_catalog(factors, ratings.select(*TWO_FACTORS), movies)
     count = F.lit(1).cast("bigint") if weight is None else weight
     groups = ratings.select(
-        *TWO_FACTORS, utc_year("ts").alias("rating_year"), count.alias("n"), (count * F.col("rating")).alias("total")
+        *TWO_FACTORS,
+        *tile_columns(ratings),
+        utc_year("ts").alias("rating_year"),
+        count.alias("n"),
+        (count * F.col("rating")).alias("total"),
     )
+    joins_both_ids = USER in factors and len(factors) > 2
+    with tiled(groups, TWO_FACTORS) if joins_both_ids else nullcontext(groups) as arranged:
+        return _fit_in_turn(arranged, factors, catalog, penalty, centre_on)
 
+
+def _fit_in_turn(
+    groups: DataFrame, factors: Sequence[str], catalog: DataFrame | None, penalty: float, centre_on: DataFrame | None
+) -> AdditiveModel:
     mu = None if centre_on is None else mean_rating(centre_on)
     effects, not_yet_removed = {}, {}
     for position, factor in enumerate(factors):

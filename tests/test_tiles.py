@@ -60,6 +60,10 @@ def test_many_copies_of_one_pair_are_salted_instead_of_tiled(ratings, no_broadca
         assert joins.TILE not in arranged.columns
 
 
+def test_five_factor_predictions_shuffle_the_ratings_once(ratings, few, movies, moves_per_rating):
+    assert moves_per_rating(lambda: fit_additive(ratings, FIVE_FACTORS, movies).predict(few, movies)) < 1.5
+
+
 def test_a_five_factor_joint_fit_shuffles_the_ratings_once(ratings, movies, output, moves_per_rating):
     folders = map(output.child, "ab")
 
