@@ -75,3 +75,17 @@ def test_a_five_factor_joint_fit_shuffles_the_ratings_once(ratings, movies, outp
 
 def test_a_backtest_shuffles_the_ratings_once(ratings, movies, moves_per_rating):
     assert moves_per_rating(lambda: backtest.backtest_by_year(ratings, movies)) < 1.5
+
+
+def test_a_tree_shuffles_the_ratings_once_and_stores_its_examples_once(spark, ratings, movies, broadcast_limit):
+    broadcast_limit(ONLY_GENRES)
+    with measured(spark) as traffic:
+        effects = trees.fit_tree(ratings, movies, depth=1).effects
+    assert traffic.rows < 2.5 * N_RATINGS
+
+    def examples(rows):
+        inputs = [F.round(name, 9).alias(name) for name in (*trees.INPUTS, "label")]
+        return trees.training_examples(rows, movies, effects).select(*inputs)
+
+    with joins.tiled(ratings, TWO_FACTORS) as arranged:
+        assert_same_rows(examples(arranged), examples(ratings))
