@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel, fit_additive
-from halfstar.models.effects import FIVE_FACTORS
+from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
 from halfstar.models.evaluation import rmse
-from halfstar.operators.joins import fits_broadcast, lookup
+from halfstar.operators.joins import TILE, fits_broadcast, lookup, tiled
 from halfstar.operators.reshape import stack
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -17,11 +17,11 @@ SUSPECT_WEIGHT = 0.1
 def mark_suspects(ratings: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``suspect``: whether the rating's user is in ``suspects``, a table with one row per ``user_id``.
 
-    A fit reads the result several times, so it is stored if it took a shuffle to make.
+    A fit reads the result several times, so it is stored if the ratings had to be shuffled for it.
     """
     flags = suspects.select("user_id", F.lit(True).alias("suspect"))
     marked = lookup(ratings, "user_id", flags).withColumn("suspect", F.isnotnull("suspect"))
-    return marked if fits_broadcast(flags) else materialize(marked)
+    return marked if fits_broadcast(flags) or TILE in ratings.columns else materialize(marked)
 
 
 def fit_discounted(
@@ -54,12 +54,13 @@ def compare_discounting(
     The second score is the one that matters. Suspects rate in the test set too, and predicting them well helps nobody.
     """
     suspects = materialize(suspects.select("user_id"))
-    plain, discounted, n_suspects = concurrently(
-        train.sparkSession,
-        lambda: fit_additive(train, FIVE_FACTORS, movies, penalty),
-        lambda: fit_discounted(train, suspects, movies, weight, penalty),
-        suspects.count,
-    )
+    with tiled(train, TWO_FACTORS) as arranged:
+        plain, discounted, n_suspects = concurrently(
+            train.sparkSession,
+            lambda: fit_additive(arranged, FIVE_FACTORS, movies, penalty),
+            lambda: fit_discounted(arranged, suspects, movies, weight, penalty),
+            suspects.count,
+        )
     marked = mark_suspects(test, suspects)
     if_trusted = F.when(~F.col("suspect"), F.col("prediction"))
 

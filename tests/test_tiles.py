@@ -89,3 +89,8 @@ def test_a_tree_shuffles_the_ratings_once_and_stores_its_examples_once(spark, ra
 
     with joins.tiled(ratings, TWO_FACTORS) as arranged:
         assert_same_rows(examples(arranged), examples(ratings))
+
+
+def test_the_plain_and_the_discounted_fit_share_one_shuffle(spark, ratings, few, movies, moves_per_rating):
+    suspects = spark.range(20).toDF(USER)
+    assert moves_per_rating(lambda: discounting.compare_discounting(ratings, few, suspects, movies)) < 2
