@@ -5,14 +5,17 @@
    in larger buckets, it is compared with the first only. The links that hold are joined into components.
 3. A bucket that still spans several components may hide further links. Its nodes go through an exact prefix filter
    (Xiao et al. 2008). There a node first meets each shingle's likeliest partner, which gathers a cloud of variants
-   around its centre. Only what is still apart after that is compared in full.
+   around its centre. A cloud with many centres is gathered by meeting a few components per shingle, drawn anew for as
+   long as that joins many. Only what is still apart after that is compared in full.
 
 So no bucket is capped and none is expanded into pairs, whether near copies or a common passage made it large. Counts
 are taken by partial aggregation, and joins on keys that may be hot are between stored tables, which Spark can split.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,10 @@ from halfstar.sources.scratch import materialize
 # Keeps the rounding of sums from losing a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
+# How many components a draw takes per shingle. Drawing ends with a draw that makes at most this share of the merges.
+_DRAWN = 4
+_LAST_DRAW_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -157,12 +164,19 @@ def _with_hidden_links(roots: DataFrame, members: DataFrame, texts: DataFrame, s
     unsettled = texts.join(crowded.join(mixed, "bucket", "left_semi"), "node", "left_semi")
     prefixes = _prefixes(unsettled, similarity)
 
-    for propose in (_likeliest_pairs, _remaining_pairs):
-        pairs = propose(_with_roots(prefixes, roots)).select(F.col("node").alias("a"), "b").distinct()
-        links = _verified(pairs, texts, similarity)
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-    return roots
+    def merged(roots: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        pairs = materialize(propose(_with_roots(prefixes, roots)).select(F.col("node").alias("a"), "b").distinct())
+        links = pairs if pairs.isEmpty() else _verified(pairs, texts, similarity)
+        return roots if links.isEmpty() else connected_components(links.union(roots))
+
+    roots = merged(roots, _likeliest_pairs)
+    n_linked = [roots.count()]
+    for draw in count():
+        roots = merged(roots, partial(_drawn_pairs, draw=draw))
+        n_linked.append(roots.count())
+        if n_linked[-1] - n_linked[-2] <= _LAST_DRAW_SHARE * (n_linked[-1] - n_linked[0]):
+            break
+    return merged(roots, _remaining_pairs)
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,6 +200,20 @@ def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
     return prefixes.join(likeliest, "shingle").where(_could_link())
 
 
+def _drawn_pairs(prefixes: DataFrame, draw: int) -> DataFrame:
+    """On each shingle with many partners, pair every component with a few drawn ones, by their nodes of most reach."""
+    best = F.max(F.struct("reach", "node", "total")).alias("best")
+    n_partners = F.count_if(F.col("reach") >= F.col("total")).alias("n")
+    fronts = materialize(prefixes.groupBy("shingle", "root").agg(best, n_partners))
+    lots = [F.xxhash64(F.lit(draw), F.lit(lot), "shingle", "root") for lot in range(_DRAWN)]
+    winners = F.array_distinct(F.array(*(F.min_by("best", lot) for lot in lots))).alias("winners")
+    crowded = fronts.where(F.col("n") > 0).groupBy("shingle").agg(winners, F.sum("n").alias("n"))
+    drawn = materialize(crowded.where(F.col("n") > _DRAWN).select("shingle", F.explode("winners").alias("drawn")))
+    in_reach = (F.col("drawn.total") <= F.col("best.reach")) & (F.col("best.total") <= F.col("drawn.reach"))
+    met = fronts.join(drawn, "shingle").where((F.col("best.node") != F.col("drawn.node")) & in_reach)
+    return met.select("best.node", F.col("drawn.node").alias("b"))
+
+
 def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     """Pair each entry with every node ``b`` that it could still link to. It meets whole components first."""
     partners = _partners(prefixes)

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import near_dedup, queries
 from halfstar.llm.components import connected_components
 from halfstar.llm.frames import list_array
 from halfstar.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
@@ -53,6 +53,25 @@ def test_chains_crowds_and_common_passages_lose_no_link(docs_of, one_bucket):
     assert sorted(groups.collect()) == by_brute_force(rows)
 
 
+def test_a_cloud_with_many_centres_is_gathered_before_the_full_comparison(docs_of, monkeypatch):
+    # Made up for the test: edited copies of one text, each with a twin that differs in the last word only.
+    generator, original, texts = random.Random(3), prose(6, 300), []
+    for copy in range(120):
+        edits = generator.sample(range(300), generator.choice([2, 4, 4, 4]))
+        words = [f"edit{copy}" if place in edits else word for place, word in enumerate(original)]
+        texts += [words, [*words[:-1], f"end{copy}"]]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    remaining_pairs, compared = near_dedup._remaining_pairs, []
+
+    def counted(prefixes):
+        compared.append(remaining_pairs(prefixes).count())
+        return remaining_pairs(prefixes)
+
+    monkeypatch.setattr(near_dedup, "_remaining_pairs", counted)
+    assert sorted(group_near_duplicates(docs_of(rows)).collect()) == by_brute_force(rows)
+    assert sum(compared) < len(rows)
+
+
 def test_odd_rows_each_get_a_group(odd_docs):
     groups = group_near_duplicates(odd_docs).collect()
     assert ids_of(groups) == ids_of(ODD_DOCUMENTS)
