@@ -94,3 +94,10 @@ def test_a_tree_shuffles_the_ratings_once_and_stores_its_examples_once(spark, ra
 def test_the_plain_and_the_discounted_fit_share_one_shuffle(spark, ratings, few, movies, moves_per_rating):
     suspects = spark.range(20).toDF(USER)
     assert moves_per_rating(lambda: discounting.compare_discounting(ratings, few, suspects, movies)) < 2
+
+
+def test_strict_scores_shuffle_the_ratings_once(ratings, few, movies, moves_per_rating):
+    def job():
+        return evaluation.strict_scores(fit_additive(ratings, FIVE_FACTORS, movies), {"a": few, "b": few}, movies)
+
+    assert moves_per_rating(job) < 1.5
