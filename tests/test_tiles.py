@@ -101,3 +101,10 @@ def test_strict_scores_shuffle_the_ratings_once(ratings, few, movies, moves_per_
         return evaluation.strict_scores(fit_additive(ratings, FIVE_FACTORS, movies), {"a": few, "b": few}, movies)
 
     assert moves_per_rating(job) < 1.5
+
+
+def test_stagewise_scores_shuffle_the_ratings_once(ratings, few, movies, moves_per_rating):
+    def job():
+        return evaluation.stagewise_scores(fit_additive(ratings, FIVE_FACTORS, movies, 3), ratings, few, movies)
+
+    assert moves_per_rating(job) < 1.5
