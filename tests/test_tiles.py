@@ -108,3 +108,12 @@ def test_stagewise_scores_shuffle_the_ratings_once(ratings, few, movies, moves_p
         return evaluation.stagewise_scores(fit_additive(ratings, FIVE_FACTORS, movies, 3), ratings, few, movies)
 
     assert moves_per_rating(job) < 1.5
+
+
+def test_the_final_refit_shuffles_the_ratings_once(ratings, few, movies, output, moves_per_rating):
+    folders = map(output.child, "ab")
+
+    def job():
+        return training.train_additive(ratings.union(few), movies, next(folders), centre_on=ratings).effect_table()
+
+    assert moves_per_rating(job) < 1.5
