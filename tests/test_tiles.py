@@ -117,3 +117,7 @@ def test_the_final_refit_shuffles_the_ratings_once(ratings, few, movies, output,
         return training.train_additive(ratings.union(few), movies, next(folders), centre_on=ratings).effect_table()
 
     assert moves_per_rating(job) < 1.5
+
+
+def test_explained_predictions_shuffle_the_ratings_once(ratings, few, movies, moves_per_rating):
+    assert moves_per_rating(lambda: fit_additive(ratings, FIVE_FACTORS, movies, 3).explain(few, movies)) < 1.5
