@@ -54,7 +54,9 @@ def numbered(table: DataFrame, key: str, family: int) -> DataFrame:
     """Store a table that has one row per ``key`` with the ``id`` of an unknown. Each table needs its own ``family``."""
     versions = IterationState()
     stored = versions.replace(table)
-    size, side = stored.count(), math.sqrt(table.sparkSession.sparkContext.defaultParallelism)
+    size, cores = stored.count(), table.sparkSession.sparkContext.defaultParallelism
+    # The tiles between two successive families then make one wave of tasks, not one and a bit.
+    side = math.isqrt(cores) if family % 2 else cores // math.isqrt(cores)
     n_blocks = math.ceil(max(size / MAX_BLOCK_UNKNOWNS, min(side, size / MIN_BLOCK_UNKNOWNS), 1))
     ids = F.monotonically_increasing_id() + (family << _FAMILY_SHIFT)
     return versions.replace(stored.repartition(n_blocks, key).withColumn("id", ids))

@@ -10,7 +10,7 @@ This describes the same loss and takes about a third of the iterations.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -36,7 +36,7 @@ from halfstar.models.effects import (
     lookup_factor,
     needs_catalog,
 )
-from halfstar.operators.features import age
+from halfstar.operators.features import age, movie_features
 from halfstar.operators.joins import tile_columns
 from halfstar.operators.reshape import union_all
 from halfstar.operators.summaries import as_moments, per_movie, roll_up
@@ -115,18 +115,37 @@ def excess_loss_bound(model: AdditiveModel, ratings: DataFrame, movies: DataFram
     """A proven bound on how far the loss of a model that knows all of the ratings' values lies above the least.
 
     The loss curves by at least the penalty in every direction. So the excess is at most the squared residual of the
-    ridge equations over the penalty, which one pass over the ratings gives.
+    ridge equations over the penalty, which one pass over the ratings gives. What belongs to the movie meets the ratings
+    as a single number, and the errors of genres and years are added up from those of their movies.
     """
-    catalog = movies if needs_catalog(model.factors, ratings) else None
-    explained = attach_effects(ratings.withColumn("rating_year", utc_year("ts")), model.effects, model.effects, catalog)
-    errors = explained.withColumn("error", F.col("rating") - model.mu_column() - effect_sum(model.factors))
-    levels = [[factor, effect_column(factor)] for factor in model.factors]
-    equations = errors.groupingSets(levels, *chain(*levels)).agg(*summed("error"))
+    rows = ratings.withColumn("error", F.col("rating") - model.mu_column())
+    direct, of_movie = dict(model.effects), {}
+    if needs_catalog(model.factors, ratings):
+        of_movie = {factor: direct.pop(factor) for factor in (MOVIE, *_MOVIE_TRAITS) if factor in direct}
+        rated = of_movie.get(MOVIE, ratings).select(MOVIE).distinct()
+        rated = rated.join(movie_features(movies).drop("title"), MOVIE, "left")
+        rated = materialize(attach_effects(rated, of_movie, counts=of_movie, movies=None))
+        offsets = rated.select(MOVIE, RELEASE_YEAR, effect_sum(of_movie).alias("offset"))
+        rows = lookup_factor(rows, MOVIE, offsets, counts=of_movie.get(MOVIE))
+        rows = rows.withColumns({AGE: age(utc_year("ts")), "error": F.col("error") - F.col("offset")})
+    errors = attach_effects(rows, direct, direct, movies=None).withColumn("error", F.col("error") - effect_sum(direct))
+    if of_movie:
+        sums = materialize(_error_sums(errors, direct, MOVIE))
+        by_movie = _error_sums(sums.select(MOVIE, "error").join(rated, MOVIE), of_movie)
+        equations = sums.unionByName(by_movie, allowMissingColumns=True)
+    else:
+        equations = _error_sums(errors, direct)
     residual = F.col("error") - model.penalty * effect_sum(model.factors, unseen=0.0)
     is_fitted = F.coalesce(*map(effect_column, model.factors)).isNotNull()
     return equations.where(is_fitted).agg(sum_or_zero(residual**2)).first()[0] / model.penalty
 
 
+def _error_sums(errors: DataFrame, factors: Iterable[str], *keys: str) -> DataFrame:
+    """The total ``error`` for each value of each factor, beside its effect, and for each value of further ``keys``."""
+    levels = [[factor, effect_column(factor)] for factor in factors] + [[key] for key in keys]
+    return errors.groupingSets(levels, *chain(*levels)).agg(*summed("error"))
+
+
 def _levels(moments: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
     """Per factor, one row for each value, with its sums and an ``id`` that no other value of any factor has."""
     tables = {MOVIE: roll_up(moments, MOVIE), USER: roll_up(moments, USER)}

@@ -1,8 +1,11 @@
 """Joint fits move blocks of their vectors, not single unknowns."""
 
 import numpy as np
+import pytest
 
 from halfstar.models import conjugate_gradient, joint
+from halfstar.models.additive import fit_additive
+from halfstar.models.effects import AGE, FIVE_FACTORS, GENRES, TWO_FACTORS, effect_column
 from tests.traffic import dense_catalog, dense_ratings, measured
 
 
@@ -24,3 +27,16 @@ def test_small_blocks_and_split_tiles_take_the_same_steps(spark, monkeypatch):
     monkeypatch.setattr(conjugate_gradient, "MAX_BLOCK_UNKNOWNS", 200)
     monkeypatch.setattr(conjugate_gradient, "TERMS_PER_TASK", 10_000)
     np.testing.assert_allclose(first_steps(), expected)
+
+
+@pytest.mark.parametrize("factors", [FIVE_FACTORS, TWO_FACTORS, (GENRES, AGE)])
+def test_the_excess_loss_bound_is_the_squared_residual_of_every_equation(spark, factors):
+    ratings, movies = dense_ratings(spark, 3000), dense_catalog(spark)
+    model = fit_additive(ratings, factors, movies, penalty=3)
+    rows = model.explain(ratings, movies).toArrow().to_pandas()
+    rows["error"] = rows.rating - model.mu - rows[list(map(effect_column, factors))].sum(axis=1)
+    expected = 0.0
+    for factor in factors:
+        levels = rows.groupby(factor, dropna=False)
+        expected += ((levels.error.sum() - 3 * levels[effect_column(factor)].first()) ** 2).sum() / 3
+    assert joint.excess_loss_bound(model, ratings, movies) == pytest.approx(expected)

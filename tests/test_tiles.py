@@ -121,3 +121,14 @@ def test_the_final_refit_shuffles_the_ratings_once(ratings, few, movies, output,
 
 def test_explained_predictions_shuffle_the_ratings_once(ratings, few, movies, moves_per_rating):
     assert moves_per_rating(lambda: fit_additive(ratings, FIVE_FACTORS, movies, 3).explain(few, movies)) < 1.5
+
+
+@pytest.mark.parametrize("cores", [8, 12])
+def test_tiles_fill_one_wave_of_tasks(spark, ratings, no_broadcasts, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    with joins.tiled(ratings, TWO_FACTORS) as arranged:
+        assert arranged.select(joins.TILE).distinct().count() == cores
+
+
+def test_bands_stay_within_their_size_and_follow_each_key():
+    assert joins.band_counts([1150, 30], per_band=100, cores=12) == (12, 2)
