@@ -130,17 +130,17 @@ def fit_additive(
     """
     _check_settings(factors, penalty)
     catalog = _required_catalog(factors, ratings.select(*TWO_FACTORS), movies)
-    count = F.lit(1).cast("bigint") if weight is None else weight
+    sums = {"total": F.col("rating")} if weight is None else {"n": weight, "total": weight * F.col("rating")}
     groups = ratings.select(
+        *(value.alias(name) for name, value in sums.items()),
         *TWO_FACTORS,
         *tile_columns(ratings),
         utc_year("ts").alias("rating_year"),
-        count.alias("n"),
-        (count * F.col("rating")).alias("total"),
     )
     joins_both_ids = USER in factors and len(factors) > 2
     with tiled(groups, TWO_FACTORS) if joins_both_ids else nullcontext(groups) as arranged:
-        return _fit_in_turn(arranged, factors, catalog, penalty, centre_on)
+        counted = arranged.withColumn("n", F.lit(1).cast("bigint")) if weight is None else arranged
+        return _fit_in_turn(counted, factors, catalog, penalty, centre_on)
 
 
 def _fit_in_turn(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.moments import summed
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import TILE, bounded_lookup, lookup
+from halfstar.operators.joins import TILE, bounded_lookup, lookup, tile_columns
 
 MOVIE, USER = TWO_FACTORS = ("movie_id", "user_id")
 GENRES, AGE, RELEASE_YEAR = CATALOG_FACTORS = ("genres", "age", "release_year")
@@ -99,10 +99,14 @@ def residual_totals(
 
 
 def _per_movie_and_year(groups: DataFrame, effects: Mapping[str, DataFrame], movies: DataFrame) -> DataFrame:
-    """What user and movie effects leave, with the catalog factors. A movie has at most 69 rows, so none is hot."""
+    """What user and movie effects leave, with the catalog factors.
+
+    Tiles are merged where they lie, so their sums take only the shuffle of the join. A movie has at most 69 rows in each,
+    or in all if there are no tiles, so none is hot.
+    """
     if USER in effects:
         groups = _subtract(groups, {USER: effects[USER]})
-    merged = _totals(groups, [MOVIE, "rating_year"]).join(movie_features(movies), MOVIE, "left")
+    merged = _totals(groups, [*tile_columns(groups), MOVIE, "rating_year"]).join(movie_features(movies), MOVIE, "left")
     if MOVIE in effects:
         left = F.col("total") - F.col("n") * F.col("effect")
         merged = merged.join(effects[MOVIE].drop("n"), MOVIE).withColumn("total", left).drop("effect")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models import backtest, discounting, evaluation, joint, trees
 from halfstar.models.additive import fit_additive
-from halfstar.models.effects import FIVE_FACTORS, MOVIE, TWO_FACTORS, USER
+from halfstar.models.effects import CATALOG_FACTORS, FIVE_FACTORS, MOVIE, TWO_FACTORS, USER, residual_totals
 from halfstar.operators import joins
 from halfstar.plans import training
 from tests.comparison import assert_same_rows, assert_same_table
@@ -132,3 +132,13 @@ def test_tiles_fill_one_wave_of_tasks(spark, ratings, no_broadcasts, monkeypatch
 
 def test_bands_stay_within_their_size_and_follow_each_key():
     assert joins.band_counts([1150, 30], per_band=100, cores=12) == (12, 2)
+
+
+def test_the_yearly_sums_of_a_tile_are_shuffled_once(spark, ratings, movies, no_broadcasts):
+    groups = ratings.selectExpr(*TWO_FACTORS, "1990 + user_id % 20 AS rating_year", "1 AS n", "rating AS total")
+    with joins.tiled(groups, TWO_FACTORS) as arranged:
+        n_sums = arranged.select(joins.TILE, MOVIE, "rating_year").distinct().count()
+        with measured(spark) as traffic:
+            cells = residual_totals(arranged, {}, CATALOG_FACTORS, movies).toArrow()
+    assert_same_table(cells, residual_totals(groups, {}, CATALOG_FACTORS, movies).toArrow())
+    assert traffic.rows < n_sums + 2000
