@@ -21,6 +21,9 @@ from halfstar.session import cached, estimated_bytes, pinned, shuffle_partitions
 HOT_SIZE = 1 / 4
 PIECE_SIZE = 1 / 32
 
+# Hot keys are sought in so many hash buckets per shuffle partition, which makes an ordinary bucket far from hot.
+BUCKETS_PER_PARTITION = 32
+
 # Up to so many hot keys are written into the plan, which spares the job that a broadcast takes.
 INLINE_KEYS = 16
 
@@ -69,10 +72,19 @@ def hot_keys(counts: DataFrame, key: str) -> DataFrame:
 
 
 def hot_keys_by_column(rows: DataFrame, *keys: str) -> dict[str, DataFrame]:
-    """The :func:`hot_keys` of several columns of one type, from a single pass over the rows."""
+    """The :func:`hot_keys` of several columns of one type, from two scans of the rows.
+
+    A hot key makes its hash bucket hot. So the buckets are counted first, and then only the keys of the hot ones, which
+    spares shuffling a count for every key.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     entries = rows.select(F.posexplode(F.array(*keys)).alias("column_no", "value"))
-    counts = entries.groupBy("column_no", "value").agg(F.count("*").alias("n"))
-    hot = pinned(_heavy(counts, counts.agg(F.sum("n") / len(keys)).scalar(), "column_no", "value"))
+    bucket = F.pmod(F.xxhash64("value"), F.lit(BUCKETS_PER_PARTITION * partitions)) * len(keys) + F.col("column_no")
+    loads = dict(entries.groupBy(bucket).count().collect())
+    total = max(sum(loads.values()) // len(keys), 1)
+    suspects = entries.where(bucket.isin([number for number, n in loads.items() if n / total * partitions > HOT_SIZE]))
+    counts = suspects.groupBy("column_no", "value").agg(F.count("*").alias("n"))
+    hot = pinned(_heavy(counts, F.lit(total), "column_no", "value"))
     return {key: hot.where(F.col("column_no") == no).drop("column_no").toDF(key, PIECES) for no, key in enumerate(keys)}
 
 

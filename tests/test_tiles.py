@@ -142,3 +142,12 @@ def test_the_yearly_sums_of_a_tile_are_shuffled_once(spark, ratings, movies, no_
             cells = residual_totals(arranged, {}, CATALOG_FACTORS, movies).toArrow()
     assert_same_table(cells, residual_totals(groups, {}, CATALOG_FACTORS, movies).toArrow())
     assert traffic.rows < n_sums + 2000
+
+
+def test_hot_keys_are_found_without_shuffling_every_key(spark):
+    rows = spark.range(N_RATINGS, numPartitions=4).selectExpr("if(id % 10 = 0, -1, id) AS user_id", "id AS movie_id")
+    with measured(spark) as traffic:
+        hot = joins.hot_keys_by_column(rows, *TWO_FACTORS)
+    assert [row[USER] for row in hot[USER].collect()] == [-1]
+    assert hot[MOVIE].isEmpty()
+    assert traffic.rows < N_RATINGS / 10
