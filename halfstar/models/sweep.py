@@ -38,7 +38,7 @@ from halfstar.models.sweep_task import (
     level_name,
 )
 from halfstar.operators.features import age, movie_features
-from halfstar.operators.joins import SALT, bounded_lookup, hot_keys, key_counts, lookup, with_salt
+from halfstar.operators.joins import SALT, TILE, bounded_lookup, hot_keys_by_column, lookup, tile_columns, with_salt
 from halfstar.session import concurrently, small_table
 from halfstar.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def sweep(
     penalties = np.array(penalties, dtype=float)
 
     (movie_sums, parts), hot = concurrently(
-        spark, lambda: _movie_sums(ratings, trials, movies), lambda: hot_keys(key_counts(ratings, USER), USER)
+        spark, lambda: _movie_sums(ratings, trials, movies), lambda: hot_keys_by_column(ratings, USER)[USER]
     )
     means = [_mean([parts[part] for part in trial.mean_parts or trial.fit_parts]) for trial in trials]
     hot_sums = spark.sparkContext.broadcast(_hot_user_sums(ratings, hot, movie_sums, trials, means, penalties))
@@ -214,8 +214,8 @@ def _hot_user_sums(
 
 def _arrange_by_user(ratings: DataFrame, movie_sums: DataFrame, hot: DataFrame) -> DataFrame:
     """Ratings with their movie's sums and features, each user's rows together, and each hot user's in pieces."""
-    rows = ratings.select(USER, MOVIE, "part", "rating", utc_year("ts").alias("rating_year"))
-    rows = lookup(rows, MOVIE, movie_sums.drop("n"), counts=movie_sums)
+    rows = ratings.select(USER, MOVIE, "part", "rating", utc_year("ts").alias("rating_year"), *tile_columns(ratings))
+    rows = lookup(rows, MOVIE, movie_sums.drop("n"), counts=movie_sums).drop(TILE)
     if RELEASE_YEAR in rows.columns:
         rows = rows.withColumn(AGE, age(F.col("rating_year")))
     salted = with_salt(rows, hot, USER).drop(MOVIE, "rating_year")

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from numpy.polynomial import Chebyshev
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.moments import summed
 from halfstar.functions.ratings import fold_number
 from halfstar.models.sweep import Trial, sweep
+from halfstar.operators.joins import tile_columns
 from halfstar.operators.reshape import stack
 from halfstar.schema import RATING_COLUMNS
 from halfstar.session import pinned, small_table
@@ -35,10 +36,20 @@ _CURVE_SCHEMA = "lam double, n_scored bigint, rmse double"
 
 
 def score_curve(
-    train: DataFrame, test: DataFrame, movies: DataFrame | None = None, penalties: Sequence[float] = PENALTY_GRID
+    train: DataFrame,
+    test: DataFrame | Column,
+    movies: DataFrame | None = None,
+    penalties: Sequence[float] = PENALTY_GRID,
 ) -> DataFrame:
-    """The score curve of the five-factor model, or of the movie and user model if no catalog is given."""
-    scores = sweep(_as_parts(train, test), [_VALIDATION_TRIAL], penalties, movies)
+    """The score curve of the five-factor model, or of the movie and user model if no catalog is given.
+
+    ``test`` holds the ratings to score, or is a condition that sets them aside from ``train``, which may then be tiled.
+    """
+    if isinstance(test, Column):
+        parts = train.select(*RATING_COLUMNS, *tile_columns(train), F.when(test, 1).otherwise(0).alias("part"))
+    else:
+        parts = _as_parts(train, test)
+    scores = sweep(parts, [_VALIDATION_TRIAL], penalties, movies)
     return _curve(scores.where(F.col("n_factors") == (2 if movies is None else 5)))
 
 

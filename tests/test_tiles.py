@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import backtest, discounting, evaluation, joint, trees
+from halfstar.models import backtest, discounting, evaluation, joint, trees, tuning
 from halfstar.models.additive import fit_additive
 from halfstar.models.effects import CATALOG_FACTORS, FIVE_FACTORS, MOVIE, TWO_FACTORS, USER, residual_totals
 from halfstar.operators import joins
@@ -151,3 +151,15 @@ def test_hot_keys_are_found_without_shuffling_every_key(spark):
     assert [row[USER] for row in hot[USER].collect()] == [-1]
     assert hot[MOVIE].isEmpty()
     assert traffic.rows < N_RATINGS / 10
+
+
+def test_tuning_and_the_final_refit_share_their_tiles(spark, ratings, few, movies, output, broadcast_limit):
+    validation = few.withColumn("rating", F.lit(3.0))
+    curve = tuning.score_curve(ratings, validation, movies)
+    refit = fit_additive(ratings.union(validation), FIVE_FACTORS, movies, tuning.best_score(curve).lam, ratings)
+    broadcast_limit(ONLY_GENRES)
+    with measured(spark) as traffic:
+        model = training.train_final_model(ratings, validation, movies, output)
+    assert_same_rows(output.read("validation_scores"), curve)
+    assert_same_rows(model.effect_table(), refit.effect_table())
+    assert traffic.rows < 2.5 * N_RATINGS
