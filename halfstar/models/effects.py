@@ -68,6 +68,11 @@ def attach_effects(
         names = {"effect": effect_column(factor), "n": count_column(factor)}
         values[factor] = (table if with_counts else table.drop("n")).withColumnsRenamed(names)
 
+    # A movie brings several columns from the catalog, which would all travel through a later shuffle by user.
+    user_columns = [name for name in values[USER].columns if name != USER] if USER in values else []
+    if movies is not None and USER in values:
+        rows = lookup_factor(rows, USER, values.pop(USER), counts.get(USER))
+
     per_movie = [values.pop(MOVIE)] if MOVIE in values else []
     if movies is None:
         rows = lookup(rows, MOVIE, *per_movie, counts=counts.get(MOVIE))
@@ -75,11 +80,10 @@ def attach_effects(
         rows = lookup(rows, MOVIE, movie_features(movies).drop("title"), *per_movie, counts=counts.get(MOVIE))
         rows = rows.withColumn(AGE, age(F.col("rating_year")))
 
-    # Users come last, so that genre strings need not travel through their shuffle. Tiled rows take no such shuffle, and
-    # meet the users before a large table of genres can move them.
-    for factor, table in sorted(values.items(), key=lambda entry: entry[0] == USER, reverse=TILE in rows.columns):
+    # Tiled rows must meet the users before a large table of genres can move them.
+    for factor, table in sorted(values.items(), key=lambda entry: entry[0] != USER):
         rows = lookup_factor(rows, factor, table, counts.get(factor))
-    return rows
+    return rows.select(*(name for name in rows.columns if name not in user_columns), *user_columns)
 
 
 def residual_totals(

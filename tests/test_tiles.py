@@ -1,5 +1,7 @@
 """Tiled rows give the results of plain joins, and the jobs built on them shuffle the ratings once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +165,11 @@ def test_tuning_and_the_final_refit_share_their_tiles(spark, ratings, few, movie
     assert_same_rows(output.read("validation_scores"), curve)
     assert_same_rows(model.effect_table(), refit.effect_table())
     assert traffic.rows < 2.5 * N_RATINGS
+
+
+def test_explained_rows_carry_nothing_of_their_movie_through_a_shuffle(few, movies, no_broadcasts, capsys):
+    model = fit_additive(few, [*TWO_FACTORS, "age", "release_year"], movies, 3)
+    model.explain(few, movies).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*\bts#.*)", capsys.readouterr().out)
+    assert len(shuffled) == 2
+    assert not any(name in columns for columns in shuffled for name in ("genres", "movie_effect", "age_effect"))
